@@ -1,0 +1,36 @@
+"""The shared folder that holds checkpoints and the outputs for which no place was named."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanloom.errors import NoSharedFolderError
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. A cluster session is refused,
+    because a machine-local folder would not be there for the other executors.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not configured and not context.master.startswith("local"):
+            raise NoSharedFolderError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loanloom-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """``output`` if given, otherwise the path of a fresh folder in the shared one."""
+    return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, where it outlives lost executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
