@@ -1,7 +1,9 @@
 """Helpers that compare Spark results with DuckDB's and with hand-written rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(wanted)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text: the one that ran if the DataFrame was collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, (int, float)):
         both_nan = math.isnan(got) and math.isnan(want)

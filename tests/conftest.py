@@ -1,11 +1,14 @@
 """Fixtures: one Spark session, the sample tables and a register of odd rows."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from loanloom import build_session
 from loanloom.operators.joins import BROADCAST_SETTING
+from loanloom.sources import folders
 from tests.made_up import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -69,3 +72,25 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A block in which the job under test dies as soon as it has published so many folders."""
+
+    @contextmanager
+    def block(after_publishing):
+        publish, calls = folders.publish, count(1)
+
+        def publish_then_stop(*arguments):
+            call = next(calls)
+            if call <= after_publishing:
+                publish(*arguments)
+            if call >= after_publishing:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(folders, "publish", publish_then_stop)
+            yield
+
+    return block
