@@ -4,14 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also accepts "1d", "NaN" and "inf", so text is matched against these first.
-# Possessive quantifiers keep the match linear on long junk.
-INTEGER_PATTERN = r"[+-]?+\d++"
-DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+INTEGER_PATTERN = r"[+-]?\d+"
+DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+
+# What nearly all figures look like. They are too short to overflow, so one cast settles them.
+_PLAIN_NUMBER = r"^\d{1,20}(?:\.\d*)?\z"
 
 
 def matches_padded(text: Column, pattern: str, padding: str = r"\s") -> Column:
     """True if the whole text is ``pattern`` with any amount of ``padding`` around it."""
-    return text.rlike(rf"\A{padding}*+{pattern}{padding}*+\z")
+    return text.rlike(rf"\A{padding}*{pattern}{padding}*\z")
 
 
 def finite(number: Column) -> Column:
@@ -21,18 +23,19 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column, padding: str = r"\s") -> Column:
     """The value of finite ASCII decimal text as a double, otherwise null."""
-    return F.when(matches_padded(text, DECIMAL_PATTERN, padding), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    unusual = matches_padded(text, DECIMAL_PATTERN, padding)
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(unusual, finite(number))
 
 
 def parse_positive(text: Column) -> Column:
     """Like ``parse_number``, but zero and negative values are null too."""
-    number = text.try_cast("double")
-    return F.when(matches_padded(text, DECIMAL_PATTERN), F.when(finite(number) > 0, number))
+    return F.nullifzero(F.greatest(parse_number(text), F.lit(0.0)))
 
 
 def is_unparsable(text: Column) -> Column:
     """True for text that is present but not a number."""
-    return text.isNotNull() & parse_number(text).isNull()
+    return text.isNotNull() & ~text.rlike(_PLAIN_NUMBER) & parse_number(text).isNull()
 
 
 def fill_then_parse(text: Column) -> Column:

@@ -13,7 +13,8 @@ def trim_space(text: Column) -> Column:
 
 def null_if_blank(text: Column) -> Column:
     """Null for empty or white-space-only text; any other text is left exactly as it is."""
-    return F.when(trim_space(text) != "", text)
+    starts_visibly = text >= "!"
+    return F.when(starts_visibly | (trim_space(text) != ""), text)
 
 
 def normalize_code(text: Column) -> Column:

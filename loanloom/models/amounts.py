@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.logic import present
-from loanloom.functions.numbers import parse_positive
+from loanloom.functions.numbers import parse_number
 from loanloom.operators.outliers import Z_THRESHOLD
 from loanloom.operators.regression import least_squares
 from loanloom.schema import AMOUNT, AREA_INCOME, INCOME, LOAN_KEY, TRACT_INCOME
@@ -20,8 +20,10 @@ def expected_amounts(loans: DataFrame, threshold: float = Z_THRESHOLD) -> DataFr
 
     Only loans with a positive amount and positive applicant, area and tract incomes take part.
     """
-    logs = {name: F.log(parse_positive(F.col(name))) for name in PREDICTORS}
-    rows = loans.where(F.col(AMOUNT) > 0).withColumns(logs).where(present(*PREDICTORS))
+    logs = F.struct(*(F.log(parse_number(F.col(name))).alias(name) for name in PREDICTORS))
+    # Behind a generator the filter reuses the parsed figures instead of parsing them again.
+    parsed = loans.where(F.col(AMOUNT) > 0).select(*LOAN_KEY, AMOUNT, F.inline(F.array(logs)))
+    rows = parsed.where(present(*PREDICTORS))
     model = least_squares(rows, PREDICTORS, F.log(AMOUNT))
     tolerated = max(threshold * model.residual_std, _MIN_RESIDUAL)
     return rows.select(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import clamp, parse_positive
+from loanloom.functions.numbers import clamp, parse_number, parse_positive
 from loanloom.models.holdout import ROLE, Estimates, compare_models, indicator, is_train, row_role
 from loanloom.operators.regression import least_squares, robust_least_squares
 from loanloom.register import is_conforming
 from loanloom.schema import AMOUNT, AREA_INCOME, INCOME, LOAN_KEY, PURCHASE, PURPOSE, TRACT_INCOME
-from loanloom.sources.workspace import checkpoint
+from loanloom.sources.workspace import scratch_table
 
 # Keeps an estimate finite and above zero in doubles.
 _MAX_LOG_INCOME = 700.0
@@ -21,20 +21,20 @@ def estimate_incomes(loans: DataFrame) -> Estimates:
     purpose and the flag. The baseline is the line through the log of the amount alone, and errors
     are mean absolute log ratios.
     """
-    income = parse_positive(F.col(INCOME))
     figures = {
         "amount": F.log(AMOUNT),
-        "area": F.log(parse_positive(F.col(AREA_INCOME))),
-        "tract": F.log(parse_positive(F.col(TRACT_INCOME))),
+        "area": F.log(parse_number(F.col(AREA_INCOME))),
+        "tract": F.log(parse_number(F.col(TRACT_INCOME))),
     }
     flags = {
         "purchase": indicator(F.col(PURPOSE) == PURCHASE),
         "conforming": indicator(is_conforming()),
     }
     listed = [*LOAN_KEY, AMOUNT, "reported_income", ROLE]
-    rows = checkpoint(
+    rows = scratch_table(
         loans.where(F.col(AMOUNT) > 0)
-        .withColumns({"reported_income": income, ROLE: row_role(income), **figures, **flags})
+        .withColumns({"reported_income": parse_positive(F.col(INCOME)), **figures, **flags})
+        .withColumn(ROLE, row_role(F.col("reported_income")))
         .select(*listed, *figures, *flags)
     )
     rows = _tamed(rows.withColumn("log_amount", F.col("amount")), list(figures))

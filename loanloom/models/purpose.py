@@ -12,10 +12,12 @@ from loanloom.operators.regression import LinearModel, logistic_regression
 from loanloom.register import is_conforming
 from loanloom.reports.affordability import loan_to_income
 from loanloom.schema import LENDER, LOAN_KEY, PURCHASE, PURPOSE, REFINANCE, YEAR
-from loanloom.sources.workspace import checkpoint
+from loanloom.sources.workspace import scratch_table
 
 # A lender's record is blended with this many imagined loans of the year's usual mix.
 _PRIOR_LOANS = 8
+# Loan-to-income ratios outside this range are mostly filing errors, and count as its ends.
+_USUAL_LEVERAGE = (0.5, 10.0)
 
 
 def estimate_purposes(loans: DataFrame) -> Estimates:
@@ -31,7 +33,7 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
         row_role(purpose).alias(ROLE),
         indicator(purpose == PURCHASE).alias("purchase"),
         indicator(is_conforming()).alias("conforming"),
-        F.log(clamp(loan_to_income(), 0.5, 10.0)).alias("leverage"),
+        loan_to_income().alias("leverage"),
     )
     rows = _with_train_counts(_with_train_counts(rows, rows, "year", [YEAR]), rows, "lender", LENDER)
     year_rate = _rate("year", prior=F.lit(0.5), prior_loans=2)
@@ -40,11 +42,11 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
         "lender_odds": _log_odds(_rate("lender", prior=F.lit(0.5), prior_loans=2)),
         "blended_odds": _log_odds(_rate("lender", year_rate, _PRIOR_LOANS)),
         "conforming": F.col("conforming"),
-        "leverage": F.zeroifnull("leverage"),
+        "leverage": F.zeroifnull(F.log(clamp(F.col("leverage"), *_USUAL_LEVERAGE))),
         "no_leverage": indicator(F.col("leverage").isNull()),
     }
     listed = [*LOAN_KEY, PURPOSE, ROLE]
-    rows = checkpoint(rows.withColumns(features).select(*listed, "purchase", *features))
+    rows = scratch_table(rows.withColumns(features).select(*listed, "purchase", *features))
 
     start = LinearModel(slopes={"blended_odds": 1.0})
     combined = logistic_regression(rows.where(is_train()), list(features), rows.purchase, start)

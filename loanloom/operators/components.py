@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import Lookup
-from loanloom.sources.workspace import checkpoint
+from loanloom.sources.workspace import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,18 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two non-null columns of one orderable type. The component is named after one of
     its nodes, not necessarily the smallest.
     """
-    edges = checkpoint(_both_ways(links.toDF("node", "neighbour")))
+    edges = scratch_table(_both_ways(links.toDF("node", "neighbour")))
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
-        names = checkpoint(_lowest_nearby(edges, seed=len(renamings)))
+        names = scratch_table(_lowest_nearby(edges, seed=len(renamings)))
         renamings.append(names)
-        edges = checkpoint(_contract(edges, Lookup(names, ["node"])))
+        edges = scratch_table(_contract(edges, Lookup(names, ["node"])))
 
     components = renamings.pop()
     for earlier in reversed(renamings):
         later = Lookup(components.toDF("component", "final"), ["component"])
         final = F.coalesce("final", "component").alias("component")
-        components = checkpoint(later.attach(earlier).select("node", final))
+        components = scratch_table(later.attach(earlier).select("node", final))
     return components
 
 

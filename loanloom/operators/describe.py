@@ -1,6 +1,7 @@
 """Summary statistics of many columns in one pass, as one row per ``column_name``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +25,21 @@ def number_counts(df: DataFrame, columns: Sequence[str], weight: str | None = No
     Text columns are parsed, once per distinct text rather than once per row.
     """
     types = dict(df.dtypes)
-    cells = (
-        F.struct(
-            F.lit(name).alias(COLUMN_NAME),
-            (F.col(name) if types[name] == "string" else F.lit(None)).cast("string").alias("text"),
-            (F.lit(None) if types[name] == "string" else F.col(name)).cast("double").alias("typed"),
-        )
-        for name in columns
-    )
-    spellings = (
-        df.select(F.inline(F.array(*cells)), (F.col(weight) if weight else F.lit(1)).alias(WEIGHT))
-        .groupBy(COLUMN_NAME, "text", "typed")
-        .agg(F.sum(WEIGHT).alias(WEIGHT))
-    )
-    number = F.coalesce(finite(F.col("typed")), parse_number(F.col("text")))
-    return value_counts(spellings, number, [COLUMN_NAME], WEIGHT)
+    texts = [name for name in columns if types[name] == "string"]
+    numbers = [name for name in columns if types[name] != "string"]
+    keep, parts = [weight] if weight else [], []
+    for names, kind, read in ((texts, "string", parse_number), (numbers, "double", finite)):
+        if names:
+            cells = one_row_per_cell(df, names, VALUE, keep, kind)
+            spellings = value_counts(cells, VALUE, [COLUMN_NAME], weight)
+            parts.append(value_counts(spellings, read(F.col(VALUE)), [COLUMN_NAME], WEIGHT))
+    return reduce(DataFrame.union, parts)
 
 
 def describe_numbers(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the finite numbers."""
     counts = _listing_all(number_counts(df, columns, weight), columns)
-    return Distribution(counts, [COLUMN_NAME]).summarize(
+    return Distribution.from_counts(counts, [COLUMN_NAME]).summarize(
         value_count=F.sum(WEIGHT),
         mean=mean(),
         std=deviation(sample=True),

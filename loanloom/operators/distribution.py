@@ -1,16 +1,18 @@
 """Exact quantiles and moments of a column, for a whole table or for each of its groups.
 
 Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here rows are first
-reduced to one count per value, and the counts are accumulated in even slices, so neither a frequent
-value nor a group with billions of distinct values lands on one task.
+reduced to one count per value, and the counts of a large group are accumulated in slices, so neither
+a frequent value nor a group with billions of distinct values lands on one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.ranking import SlicedGroups
+from loanloom.operators.joins import attach_statistics
+from loanloom.operators.ranking import OrderedGroups
 
 VALUE = "value"
 WEIGHT = "weight"
@@ -20,45 +22,62 @@ def value_counts(
     df: DataFrame, value: Column | str, keys: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """One row per group and non-null value, with the rows (or summed ``weight``) behind it."""
-    value = F.col(value) if isinstance(value, str) else value
-    total = F.count("*") if weight is None else F.sum(weight)
-    counts = df.groupBy(*keys, value.alias(VALUE)).agg(total.alias(WEIGHT))
-    return counts.where(F.col(VALUE).isNotNull())
+    rows = df.select(*keys, value, weight or F.lit(1)).toDF(*keys, VALUE, WEIGHT)
+    # Nulls are dropped by their weight. A filter on the value would be pushed down to the rows,
+    # where it would compute a parsed or derived value a second time.
+    total = F.sum(F.when(F.col(VALUE).isNotNull(), F.col(WEIGHT))).alias(WEIGHT)
+    return rows.groupBy(*keys, VALUE).agg(total).where(F.col(WEIGHT).isNotNull())
 
 
+@dataclass(frozen=True)
 class Distribution:
-    """Sorted value counts, ready to be summarised with the aggregates of this module.
+    """Value counts in order, ready to be summarised with the aggregates of this module."""
 
-    ``counts`` has the ``keys``, ``value`` and ``weight``. It may hold further columns for the
-    summary to add up, and rows with a null value as long as their weight is 0.
-    """
-
-    def __init__(self, counts: DataFrame, keys: Sequence[str] = ()) -> None:
-        self.keys = list(keys)
-        self._groups = SlicedGroups(counts, keys, [VALUE])
+    keys: Sequence[str]
+    groups: OrderedGroups
 
     @classmethod
     def of(
         cls, df: DataFrame, value: Column | str, keys: Sequence[str] = (), weight: str | None = None
     ) -> "Distribution":
         """The distribution of the non-null values of a column."""
-        return cls(value_counts(df, value, keys, weight), keys)
+        return cls.from_counts(value_counts(df, value, keys, weight), keys)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> "Distribution":
+        """The distribution of rows of ``keys``, ``value`` and ``weight``.
+
+        They may have further columns for the summary to add up, and a null value of weight 0.
+        """
+        return cls(keys, OrderedGroups.of(counts, keys, [VALUE]))
 
     @property
     def counts(self) -> DataFrame:
         """The value counts. Reading them does not touch the source again."""
-        return self._groups.rows
+        return self.groups.rows
 
     def cumulative(self) -> DataFrame:
         """The value counts with their ``running_weight`` and the group's ``overall_weight``."""
         mass = F.zeroifnull(F.col(VALUE).cast("double") * F.col(WEIGHT))
-        return self._groups.running_sums(weight=F.col(WEIGHT), mass=mass)
+        return self.groups.running_sums(weight=F.col(WEIGHT), mass=mass)
 
     def summarize(self, **aggregates: Column) -> DataFrame:
         """One row per group, with a column for each named aggregate."""
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
         return self.cumulative().groupBy(*self.keys).agg(*named)
 
+    def summarize_with_mad(self, **aggregates: Column) -> DataFrame:
+        """``summarize`` plus the ``median`` and ``mad``, the median distance from it, unscaled."""
+        summary = self.summarize(median=median(), **aggregates)
+
+        def as_distances(counts: DataFrame) -> DataFrame:
+            centred = attach_statistics(counts, summary, self.keys)
+            return centred.withColumn(VALUE, F.abs(F.col(VALUE) - F.col("median")))
+
+        distances = Distribution(self.keys, self.groups.transform(as_distances))
+        carried = {name: F.max(name) for name in ("median", *aggregates)}
+        return distances.summarize(mad=median(), **carried)
+
 
 def quantile(numerator: int, denominator: int) -> Column:
     """The interpolated ``numerator / denominator`` quantile.
@@ -66,11 +85,10 @@ def quantile(numerator: int, denominator: int) -> Column:
     The position is worked out in integers. With a double such as 0.7 it could fall a hair short of
     the row it belongs on, which would move that row's value into the next bin.
     """
-    position = (F.col("overall_weight") - 1) * numerator
-    running, value = F.col("running_weight"), F.col(VALUE).cast("double")
-    below = F.min(F.when(running * denominator > position, value))
-    above = F.min(F.when((running - 1) * denominator >= position, value))
-    return below + (above - below) * F.max(position % denominator) / denominator
+    position = f"(overall_weight - 1) * {numerator}"
+    below = f"min(if(running_weight * {denominator} > {position}, double({VALUE}), NULL))"
+    above = f"min(if((running_weight - 1) * {denominator} >= {position}, double({VALUE}), NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} % {denominator}) / {denominator}")
 
 
 def median() -> Column:

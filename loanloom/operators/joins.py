@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from loanloom.settings import BROADCAST_BYTES
 from loanloom.sources.workspace import checkpoint
 
-BROADCAST_SETTING = "spark.loanloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 _BUCKETS_PER_TASK = 16
@@ -46,10 +44,10 @@ def suffix_clashes(
 class Lookup:
     """A table that other rows are matched against on ``keys``, whatever its size and their skew.
 
-    The table is measured once. If it is within ``spark.loanloom.broadcastBytes`` it is broadcast
-    and the other side is never shuffled. Beyond that both sides are shuffled, and the keys that
-    are crowded on either side are salted over as many tasks as their rows call for. The table is
-    read more than once, so checkpoint one that is costly to compute.
+    The table is measured once. If it is within ``BROADCAST_BYTES`` it is broadcast and the other
+    side is never shuffled. Beyond that both sides are shuffled, and the keys that are crowded on
+    either side are salted over as many tasks as their rows call for. The table is read more than
+    once, so checkpoint one that is costly to compute.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -70,8 +68,7 @@ class Lookup:
 
     @cached_property
     def _fits_broadcast(self) -> bool:
-        setting = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return _measure_bytes(self.table) <= int(setting)
+        return _measure_bytes(self.table) <= BROADCAST_BYTES.get(self.table.sparkSession)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         table = self.table.withColumn("_matched", F.lit(True))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.logic import holds
-from loanloom.operators.distribution import VALUE, Distribution, deviation, mean, median, quantile
+from loanloom.operators.distribution import Distribution, deviation, mean, quantile
 from loanloom.operators.joins import attach_statistics
 
 # Customary cut-offs: interquartile ranges, median absolute deviations and standard deviations.
@@ -64,7 +64,7 @@ def replace_mad_outliers(
     threshold: float = MAD_THRESHOLD,
 ) -> DataFrame:
     """Add ``repaired``, which is the group's median in place of a far value, and ``replaced``."""
-    statistics = _summarize_with_mad(Distribution.of(df, column, keys))
+    statistics = Distribution.of(df, column, keys).summarize_with_mad()
     replaced = far_from_median(F.col(column), threshold)
     return attach_statistics(df, statistics, keys).select(
         *df.columns,
@@ -85,21 +85,9 @@ def zscore_outliers(
 
 def flag_by_every_rule(df: DataFrame, column: str, distribution: Distribution) -> DataFrame:
     """Add one flag per rule, judging ``column`` against the row's group in ``distribution``."""
-    statistics = _summarize_with_mad(
-        distribution,
-        **fences(quantile(1, 4), quantile(3, 4)),
-        mean=mean(),
-        std=deviation(sample=False),
+    statistics = distribution.summarize_with_mad(
+        **fences(quantile(1, 4), quantile(3, 4)), mean=mean(), std=deviation(sample=False)
     )
     tests = (beyond_fences, far_from_median, far_from_mean)
     flags = (test(F.col(column)).alias(rule) for rule, test in zip(RULES, tests, strict=True))
     return attach_statistics(df, statistics, distribution.keys).select(*df.columns, *flags)
-
-
-def _summarize_with_mad(distribution: Distribution, **aggregates: Column) -> DataFrame:
-    """``aggregates``, ``median`` and the unscaled ``mad`` of each group, from the counts alone."""
-    summary = distribution.summarize(median=median(), **aggregates)
-    centred = attach_statistics(distribution.counts, summary, distribution.keys)
-    distances = centred.withColumn(VALUE, F.abs(F.col(VALUE) - F.col("median")))
-    carried = {name: F.max(name) for name in ("median", *aggregates)}
-    return Distribution(distances, distribution.keys).summarize(mad=median(), **carried)

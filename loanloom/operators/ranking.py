@@ -1,15 +1,20 @@
 """Top-k cuts, ranks and running sums that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import null_safe_join
+from loanloom.settings import GROUP_ROWS
 from loanloom.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+_SLICE = "_slice"
+_WHOLE = "_whole"
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``. Ties don't extend the cut.
@@ -29,55 +34,75 @@ def top_overall(df: DataFrame, name: str, score: str, k: int, rank: str) -> Data
     return places.select(name, (F.col(rank) + 1).alias(rank))
 
 
-class SlicedGroups:
-    """Ordered groups, cut into even slices so that a large group spans many tasks.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups of ``keys``, to be accumulated in ``order``. Build it with ``of``.
 
-    A running sum is then the sum within a slice plus what the group's earlier slices carry over.
-    Rows that are equal in ``keys`` and ``order`` share a slice, so aggregate them first. The slices
-    are checkpointed because Spark picks their bounds afresh each time a plan runs.
+    If a group has more than ``GROUP_ROWS`` rows, all rows are cut into even slices along that order
+    and the group spans many tasks. A running sum is then the sum within a slice plus what the
+    group's earlier slices carry over. Rows that are equal in ``keys`` and ``order`` share a slice,
+    so aggregate them first.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order) -> None:
-        self._columns = df.columns
-        self._keys = list(keys) or ["_whole"]
-        self._order = list(order)
-        labels = {"_slice": F.spark_partition_id(), "_whole": F.lit(True)}
-        self._sliced = checkpoint(df.repartitionByRange(*keys, *order).withColumns(labels))
+    placed: DataFrame
+    keys: Sequence[str]
+    order: Order
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "OrderedGroups":
+        """Compute ``df`` once and measure its groups. Without keys the whole table is one group."""
+        groups = cls(checkpoint(df.withColumn(_WHOLE, F.lit(True))), list(keys) or [_WHOLE], order)
+        sizes = groups.placed.groupBy(*groups.keys).count()
+        all_fit = sizes.where(F.col("count") > GROUP_ROWS.get(df.sparkSession)).isEmpty()
+        return groups if all_fit else groups._sliced()
 
     @property
     def rows(self) -> DataFrame:
-        """The rows as given, read from the checkpoint."""
-        return self._sliced.select(self._columns)
+        """The rows as they were given."""
+        return self.placed.drop(_WHOLE, _SLICE)
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        """The groups after a ``change`` that only sets columns, so they need no measuring again."""
+        groups = replace(self, placed=change(self.placed))
+        return groups._sliced() if _SLICE in self.placed.columns else groups
 
     def running_sums(self, **measures: Column) -> DataFrame:
         """The rows with ``running_<name>`` and the group's ``overall_<name>`` for each measure."""
-        piece = Window.partitionBy("_slice", *self._keys).orderBy(*self._order)
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = [
-            (F.sum(measure).over(frame) + F.zeroifnull(f"_{kind}_{name}")).alias(f"{kind}_{name}")
-            for name, measure in measures.items()
-            for kind, frame in (("running", so_far), ("overall", entire))
-        ]
-        carried = F.broadcast(self._carried(measures))
-        joined = null_safe_join(self._sliced, carried, ["_slice", *self._keys])
-        return joined.select(*self._columns, *sums)
+        if _SLICE not in self.placed.columns:
+            return self.placed.withColumns(_sums(self.keys, self.order, measures)).drop(_WHOLE)
+
+        piece = [_SLICE, *self.keys]
+        joined = null_safe_join(self.placed, F.broadcast(self._carried(measures)), piece)
+        within = _sums(piece, self.order, measures)
+        sums = {name: part + F.zeroifnull(f"carried_{name}") for name, part in within.items()}
+        return joined.withColumns(sums).select(*self.rows.columns, *sums)
 
-    def _carried(self, measures: dict[str, Column]) -> DataFrame:
+    def _sliced(self) -> "OrderedGroups":
+        """Checkpointed, because Spark picks the bounds of the slices afresh each time a plan runs."""
+        ranged = self.placed.repartitionByRange(*self.keys, *self.order)
+        return replace(self, placed=checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())))
+
+    def _carried(self, measures: Mapping[str, Column]) -> DataFrame:
         """What a group's other slices add. Only the two end groups of a slice have such a row."""
-        pieces = self._sliced.groupBy("_slice", *self._keys).agg(
-            *(F.sum(measure).alias(f"_{name}") for name, measure in measures.items())
+        pieces = self.placed.groupBy(_SLICE, *self.keys).agg(
+            *(F.sum(measure).alias(name) for name, measure in measures.items())
         )
-        group = Window.partitionBy(*self._keys).orderBy("_slice")
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        entire = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         others = [
-            (F.sum(f"_{name}").over(frame) - F.col(f"_{name}")).alias(f"_{kind}_{name}")
-            for name in measures
-            for kind, frame in (("running", so_far), ("overall", entire))
+            (total - F.col(name.split("_", 1)[1])).alias(f"carried_{name}")
+            for name, total in _sums(self.keys, [_SLICE], {n: F.col(n) for n in measures}).items()
         ]
-        split = (F.count("*").over(entire) > 1).alias("_split")
-        return pieces.select("_slice", *self._keys, split, *others).where("_split")
+        is_split = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        return pieces.select(_SLICE, *self.keys, *others, is_split.alias("_split")).where("_split")
+
+
+def _sums(keys: Sequence[str], order: Order, measures: Mapping[str, Column]) -> dict[str, Column]:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    ends = {"running": Window.currentRow, "overall": Window.unboundedFollowing}
+    return {
+        f"{kind}_{name}": F.sum(measure).over(window.rowsBetween(Window.unboundedPreceding, end))
+        for name, measure in measures.items()
+        for kind, end in ends.items()
+    }
 
 
 def number_in_order(df: DataFrame, order: Order, position: str) -> DataFrame:
@@ -88,17 +113,17 @@ def number_in_order(df: DataFrame, order: Order, position: str) -> DataFrame:
     # The source partition is the last sort key, which lets a mass of equal rows span slices.
     ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
     labels = {
-        "_slice": F.spark_partition_id(),
+        _WHOLE: F.lit(True),
+        _SLICE: F.spark_partition_id(),
         "_serial": F.monotonically_increasing_id(),
-        "_whole": F.lit(True),
     }
     sliced = checkpoint(ranged.drop("_source").sortWithinPartitions(*order).withColumns(labels))
 
-    slices = sliced.groupBy("_whole", "_slice").agg(
+    slices = sliced.groupBy(_WHOLE, _SLICE).agg(
         F.count("*").alias("rows"), F.max("_serial").alias("last_serial")
     )
-    last_position = F.sum("rows").over(Window.partitionBy("_whole").orderBy("_slice"))
-    shift_per_slice = slices.select("_slice", (last_position - F.col("last_serial")).alias("_shift"))
-    return sliced.join(F.broadcast(shift_per_slice), "_slice").select(
+    last_position = F.sum("rows").over(Window.partitionBy(_WHOLE).orderBy(_SLICE))
+    one_per_slice = slices.select(_SLICE, (last_position - F.col("last_serial")).alias("_shift"))
+    return sliced.join(F.broadcast(one_per_slice), _SLICE).select(
         (F.col("_serial") + F.col("_shift")).alias(position), *df.columns
     )

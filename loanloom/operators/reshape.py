@@ -11,10 +11,14 @@ COLUMN_NAME = "column_name"
 
 
 def one_row_per_cell(
-    df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    value: str,
+    keep: Sequence[str] = (),
+    kind: str = "string",
 ) -> DataFrame:
-    """The ``keep`` columns, ``column_name`` and the cell as text, for each row and column."""
-    cells = [F.col(name).cast("string").alias(name) for name in columns]
+    """The ``keep`` columns, ``column_name`` and the cell as a ``kind``, for each row and column."""
+    cells = [F.col(name).cast(kind).alias(name) for name in columns]
     return df.select(*keep, *cells).unpivot(list(keep), list(columns), COLUMN_NAME, value)
 
 

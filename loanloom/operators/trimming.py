@@ -19,9 +19,8 @@ from loanloom.operators.distribution import (
 )
 from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.operators.outliers import Z_THRESHOLD, far_from_mean
-from loanloom.sources.workspace import checkpoint
-
-VALUES_PER_TASK = 1_000_000
+from loanloom.settings import GROUP_ROWS
+from loanloom.sources.workspace import scratch_table
 
 _SUMMARY = (
     "passes int, kept_count bigint, min_kept bigint, max_kept bigint, mean double, std double"
@@ -29,34 +28,31 @@ _SUMMARY = (
 
 
 def trim_until_stable(
-    df: DataFrame,
-    column: str,
-    keys: Sequence[str],
-    threshold: float = Z_THRESHOLD,
-    values_per_task: int = VALUES_PER_TASK,
+    df: DataFrame, column: str, keys: Sequence[str], threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Describe what is left of an integer column in each group, and the ``passes`` that cut it.
 
     Trimming can take a hundred passes, so it works on value counts instead of rows. A group with
-    at most ``values_per_task`` distinct values runs all its passes inside one task. A larger one
+    at most ``GROUP_ROWS`` distinct values runs all its passes inside one task. A larger one
     is trimmed by the whole cluster, pass by pass, until it is stable or small enough.
     """
     if threshold < 1:
         raise ValueError("a threshold below one standard deviation can remove every value")
-    counts = checkpoint(value_counts(df, column, keys))
+    values_per_task = GROUP_ROWS.get(df.sparkSession)
+    counts = scratch_table(value_counts(df, column, keys))
     totals = counts.groupBy(*keys).agg(F.sum(WEIGHT).alias("value_count"))
     summaries: list[DataFrame] = []
     passes = 0
     while True:
         sizes = counts.groupBy(*keys).count()
-        large_groups = checkpoint(sizes.where(F.col("count") > values_per_task).select(*keys))
+        large_groups = scratch_table(sizes.where(F.col("count") > values_per_task).select(*keys))
         if large_groups.isEmpty():
             summaries.append(_finish_in_tasks(counts, keys, threshold, passes))
             break
         large = Lookup(large_groups, keys)
         small = _finish_in_tasks(large.unmatched(counts), keys, threshold, passes)
         stable, counts = _trim_once(large.matching(counts), keys, threshold)
-        summaries.append(checkpoint(small.unionByName(stable.withColumn("passes", F.lit(passes)))))
+        summaries.append(scratch_table(small.unionByName(stable.withColumn("passes", F.lit(passes)))))
         passes += 1
 
     removed = F.col("value_count") - F.col("kept_count")
@@ -68,8 +64,8 @@ def _trim_once(
     counts: DataFrame, keys: Sequence[str], threshold: float
 ) -> tuple[DataFrame, DataFrame]:
     """The summaries of the groups that lose nothing, and the remaining counts of the others."""
-    distribution = Distribution(counts, keys)
-    summary = checkpoint(
+    distribution = Distribution.from_counts(counts, keys)
+    summary = scratch_table(
         distribution.summarize(
             kept_count=F.sum(WEIGHT),
             min_kept=F.min(VALUE),
@@ -81,7 +77,7 @@ def _trim_once(
     loses = far_from_mean(F.col("min_kept"), threshold) | far_from_mean(F.col("max_kept"), threshold)
     losing = Lookup(summary.where(loses).select(*keys, "mean", "std"), keys)
     kept = losing.matching(distribution.counts).where(~far_from_mean(F.col(VALUE), threshold))
-    return summary.where(~loses), checkpoint(kept.select(counts.columns))
+    return summary.where(~loses), scratch_table(kept.select(counts.columns))
 
 
 def _finish_in_tasks(

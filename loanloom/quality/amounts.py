@@ -27,7 +27,7 @@ def repair_incomes(loans: DataFrame) -> DataFrame:
 
 def compare_rules(loans: DataFrame) -> DataFrame:
     """For amounts and incomes, the count and range of the values with each mix of verdicts."""
-    values = Distribution(number_counts(loans, (AMOUNT, INCOME)), [COLUMN_NAME])
+    values = Distribution.from_counts(number_counts(loans, (AMOUNT, INCOME)), [COLUMN_NAME])
     return (
         outliers.flag_by_every_rule(values.counts, VALUE, values)
         .groupBy(COLUMN_NAME, *outliers.RULES)

@@ -63,7 +63,7 @@ def drift(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     ``distribution_gap`` is the Kolmogorov-Smirnov distance. It peaks at, or just below, one of the
     delivery's own amounts, so the stored distribution is only looked up at those.
     """
-    deliveries = Distribution(
+    deliveries = Distribution.from_counts(
         delivered.groupBy(BATCH_DATE, F.col(AMOUNT).alias(VALUE)).agg(
             F.count(AMOUNT).alias(WEIGHT),
             F.count("*").alias("rows"),

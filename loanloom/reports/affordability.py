@@ -34,7 +34,7 @@ def lending_by_income_band(loans: DataFrame) -> DataFrame:
         .agg(F.count(VALUE).alias(WEIGHT), *volume_and_amount())
     )
     totals = {name: F.sum(name) for name in (TOTAL_VOLUME, TOTAL_AMOUNT)}
-    ratios = Distribution(counts, [YEAR, STATE, "income_band"])
+    ratios = Distribution.from_counts(counts, [YEAR, STATE, "income_band"])
     return ratios.summarize(**totals, median_loan_to_income=median())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import percent_of, sum_or_zero
 from loanloom.operators.distribution import VALUE, WEIGHT, Distribution, deviation, mean, quartiles
-from loanloom.operators.ranking import Order, SlicedGroups, top_per_group
+from loanloom.operators.ranking import Order, OrderedGroups, top_per_group
 from loanloom.operators.reshape import crosstab, stack_series
 from loanloom.register import Register, States, conforming_loans
 from loanloom.schema import (
@@ -69,7 +69,7 @@ def league_table(loans: DataFrame) -> DataFrame:
         .groupBy(*LENDER_KEY)
         .agg(sum_or_zero(AMOUNT).alias(TOTAL_AMOUNT))
     )
-    by_year = SlicedGroups(amounts, [YEAR], [F.desc(TOTAL_AMOUNT), *LENDER])
+    by_year = OrderedGroups.of(amounts, [YEAR], [F.desc(TOTAL_AMOUNT), *LENDER])
     return by_year.running_sums(lenders=F.lit(1), amount=F.col(TOTAL_AMOUNT)).select(
         *amounts.columns,
         F.col("running_lenders").alias("lender_rank"),
@@ -82,7 +82,7 @@ def rank_changes(loans: DataFrame, earlier: int, later: int) -> DataFrame:
     """Each lender's count and rank in a state in two years, and whether it entered, left or stayed."""
     in_years = conforming_loans(loans, STATE, *LENDER).where(F.col(YEAR).isin(earlier, later))
     counts = in_years.groupBy(STATE, YEAR, *LENDER).count()
-    ranked = SlicedGroups(counts, [STATE, YEAR], [F.desc("count"), *LENDER]).running_sums(
+    ranked = OrderedGroups.of(counts, [STATE, YEAR], [F.desc("count"), *LENDER]).running_sums(
         lenders=F.lit(1)
     )
     years = {year: F.col(YEAR) == year for year in (earlier, later)}
@@ -102,7 +102,7 @@ def amount_profiles(loans: DataFrame) -> DataFrame:
         .groupBy(*LENDER, F.col(AMOUNT).alias(VALUE))
         .agg(F.count(AMOUNT).alias(WEIGHT), F.count("*").alias("loans"))
     )
-    return Distribution(counts, LENDER).summarize(
+    return Distribution.from_counts(counts, LENDER).summarize(
         loan_count=F.sum("loans"),
         amount_count=F.sum(WEIGHT),
         mean=mean(),

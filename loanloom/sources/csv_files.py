@@ -45,8 +45,9 @@ SKIPPED = "skipped"
 WRONG_HEADER = "wrong_header"
 OUTCOMES = (ACCEPTED, REJECTED, SKIPPED, WRONG_HEADER)
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r'[^,"]*+'
+# None of these patterns backtracks, so a line of any length is matched in one sweep.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_PLAIN_TEXT = r'(?>[^,"]*)'
 _FIELD = rf' *+(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
@@ -95,7 +96,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         "line_no",
         "outcome",
         kept_text,
-        *(_field_text(F.get("fields", i)).alias(name) for i, name in enumerate(schema.names)),
+        *(_field_text(f"get(fields, {i})").alias(name) for i, name in enumerate(schema.names)),
     )
     return texts.withColumns(
         {
@@ -115,7 +116,7 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
         F.col("id").cast("int"), F.lit(None), F.lit(0)
     )
 
-    text = _field_text(F.col("col"))
+    text = _field_text("col")
     kind = (
         F.when(text.isNull(), "missing")
         .when(parse_number(text).isNull(), "text")
@@ -152,8 +153,9 @@ def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     return judged.withColumn("fields", F.when(F.col("outcome") == ACCEPTED, fields))
 
 
-def _field_text(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), F.replace(field, F.lit('""'), F.lit('"')))
+def _field_text(field: str) -> Column:
+    """The text that a raw field, given as SQL, stands for."""
+    return F.expr(f"""if({field} IN {MISSING_TOKENS}, NULL, replace({field}, '""', '"'))""")
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -34,3 +34,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives lost executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: for loops, and for rows that are read many times.
+
+    A checkpoint keeps the optimizer's size estimate, which every join multiplies. Over the passes
+    of a loop that number grows until planning stalls on it, whereas a table has its real size.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 
 from loanloom import build_session
-from loanloom.operators.joins import BROADCAST_SETTING
+from loanloom.settings import BROADCAST_BYTES, GROUP_ROWS
 from loanloom.sources import folders
 from tests.made_up import odd_tables, write_tables
 
@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # Settings under which a few hundred rows take the routes that are meant for billions.
 _AS_ON_A_CLUSTER = {
-    BROADCAST_SETTING: "-1",
+    BROADCAST_BYTES.name: "-1",
+    GROUP_ROWS.name: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -39,15 +40,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Nothing is broadcast by size, and small shuffles stay spread over all their partitions."""
-    for name, value in _AS_ON_A_CLUSTER.items():
-        spark.conf.set(name, value)
-    yield
-    for name in _AS_ON_A_CLUSTER:
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    changed = set()
+
+    def change(settings):
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Nothing is broadcast by size, groups are sliced, and shuffles keep all their partitions."""
+    configure(_AS_ON_A_CLUSTER)
+
+
 @pytest.fixture(params=["small", "as_on_a_cluster"])
 def either_scale(request):
     if request.param != "small":

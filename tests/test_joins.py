@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import BROADCAST_SETTING, Lookup, attach_statistics, suffix_clashes
+from loanloom.operators.joins import Lookup, attach_statistics, suffix_clashes
+from loanloom.settings import BROADCAST_BYTES
 from tests.comparing import assert_rows, plan_of
 from tests.made_up import frame
 
@@ -35,7 +36,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_on_a_cluste
 
 
 def test_the_real_size_of_the_text_decides_on_a_broadcast(spark, as_on_a_cluster):
-    spark.conf.set(BROADCAST_SETTING, "100000")
+    spark.conf.set(BROADCAST_BYTES.name, "100000")
 
     def strategy(text_length):
         table = spark.range(100).withColumn("name", F.repeat(F.lit("x"), text_length))

@@ -5,6 +5,7 @@ import pytest
 
 from loanloom.operators import outliers
 from loanloom.operators.trimming import trim_until_stable
+from loanloom.settings import GROUP_ROWS
 from tests.comparing import assert_rows
 from tests.made_up import frame
 
@@ -55,7 +56,8 @@ def trimmed_by_loop(values):
 
 
 @pytest.mark.parametrize("values_per_task", [1_000, 30, 0])
-def test_trimming_agrees_with_a_loop_however_much_one_task_may_hold(spark, values_per_task):
+def test_trimming_agrees_with_a_loop_whatever_a_task_may_hold(spark, configure, values_per_task):
+    configure({GROUP_ROWS.name: values_per_task})
     rng = np.random.default_rng(5)
     groups = {
         "hidden": [*rng.integers(100, 128, 200).tolist(), 150, 160, 900, 1000, 99_999],
@@ -64,9 +66,7 @@ def test_trimming_agrees_with_a_loop_however_much_one_task_may_hold(spark, value
         None: [0, 0, 0, 0, -10],
     }
     rows = [(group, x) for group, values in groups.items() for x in (*values, None)]
-    result = trim_until_stable(
-        frame(spark, rows, "g string, x long"), "x", ["g"], values_per_task=values_per_task
-    )
+    result = trim_until_stable(frame(spark, rows, "g string, x long"), "x", ["g"])
     assert_rows(result, [(group, *trimmed_by_loop(values)) for group, values in groups.items()])
 
 

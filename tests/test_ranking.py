@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from loanloom.operators.ranking import SlicedGroups, number_in_order, top_overall, top_per_group
+from loanloom.operators.ranking import OrderedGroups, number_in_order, top_overall, top_per_group
 from loanloom.operators.reshape import crosstab, stack_series, with_shares
 from tests.comparing import assert_rows
 from tests.made_up import frame
@@ -28,8 +28,9 @@ def test_running_sums_carry_across_slices(spark, either_scale):
         sums = list(accumulate(row[2] for row in members))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(members, sums)]
 
-    sliced = SlicedGroups(frame(spark, rows, "g string, place int, x int"), ["g"], [F.desc("place")])
-    assert_rows(sliced.running_sums(x=F.col("x")), expected)
+    table = frame(spark, rows, "g string, place int, x int")
+    ordered = OrderedGroups.of(table, ["g"], [F.desc("place")])
+    assert_rows(ordered.running_sums(x=F.col("x")), expected)
 
 
 def test_rows_are_numbered_in_order_without_gaps(spark, either_scale):
