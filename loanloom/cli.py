@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.jobs.analysis import run_analysis
 from loanloom.plans import deliveries, lenders, loading, market, models, outliers, quality, streams
 from loanloom.session import build_session
 from loanloom.sources.folders import write_table
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print the start of its result or save all of it."""
     arguments = vars(_parser().parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    result = jobs()[job](build_session(), **arguments)
+    result = job(build_session(), **arguments)
     if save:
         result = write_table(result, save)
     result.show(show, truncate=False)
@@ -35,23 +36,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loanloom", description="Run a job over the loan register.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in {"analyze_csv_files": run_analysis, **jobs()}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print")
     return parser
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option = "--" + parameter.name.replace("_", "-")
+    """Offer a job's parameter: as an option if it has a default, otherwise as a positional."""
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
-    elif parameter.annotation is bool:
-        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
+    if parameter.annotation is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
     else:
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
-        command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        parsing = {"type": parameter.annotation if parameter.annotation in (int, float) else str}
+    option = "--" + parameter.name.replace("_", "-")
+    command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)

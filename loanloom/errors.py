@@ -5,6 +5,10 @@ class LoanloomError(Exception):
     """Base class of the errors below."""
 
 
+class HeaderError(LoanloomError):
+    """CSV files cannot be read by their header: they disagree on it, or it lacks a column."""
+
+
 class NoSharedFolderError(LoanloomError):
     """The session runs on a cluster but names no folder that all executors can reach."""
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"[+-]?\d+"
 DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
-# What nearly all figures look like. They are too short to overflow, so one cast settles them.
-_PLAIN_NUMBER = r"^\d{1,20}(?:\.\d*)?\z"
+# What nearly all figures look like: positive, and too short to overflow. One cast settles them.
+_PLAIN_NUMBER = r"^0*[1-9]\d{0,19}(?:\.\d*)?\z"
 
 
 def matches_padded(text: Column, pattern: str, padding: str = r"\s") -> Column:
@@ -30,7 +30,7 @@ def parse_number(text: Column, padding: str = r"\s") -> Column:
 
 def parse_positive(text: Column) -> Column:
     """Like ``parse_number``, but zero and negative values are null too."""
-    return F.nullifzero(F.greatest(parse_number(text), F.lit(0.0)))
+    return F.when(text.rlike(_PLAIN_NUMBER) | (parse_number(text) > 0), text.try_cast("double"))
 
 
 def is_unparsable(text: Column) -> Column:

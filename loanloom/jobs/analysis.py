@@ -27,8 +27,9 @@ from loanloom.schema import (
     PURPOSE,
     STATE,
 )
-from loanloom.sources.csv_files import read_lines
+from loanloom.sources.csv_files import read_lines, schema_from_header
 from loanloom.sources.folders import write_once
+from loanloom.sources.journal import Journal
 
 _WORKING_TABLE = "prepare_loans"
 _EXPORT = "json_export_by_state"
@@ -40,20 +41,21 @@ def run_analysis(
     institution_files: str,
     output: str,
     trend_states: States = None,
-    loan_schema: StructType = LOANS,
-    institution_schema: StructType = INSTITUTIONS,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load both sources, then prepare, export, profile, clean, report and check, into ``output``.
 
     Returns each result's ``output_name``, ``row_count`` and ``path``. Every result is published
     whole or not at all, so a run that was stopped is finished by calling this again with the same
     ``output``. It then works from the rows it loaded the first time, whatever the sources now hold.
+
+    The files must have exactly the register's columns, in order, unless ``by_header`` is set. Then
+    columns are found by name, and further ones are carried into the working table and the export.
     """
+    load = partial(_load_once, spark, by_header=by_header)
     sources = {
-        "loans": partial(_load_once, spark, loan_files, f"{output}/loans", loan_schema),
-        "institutions": partial(
-            _load_once, spark, institution_files, f"{output}/institutions", institution_schema
-        ),
+        "loans": partial(load, loan_files, f"{output}/loans", LOANS),
+        "institutions": partial(load, institution_files, f"{output}/institutions", INSTITUTIONS),
     }
     register = Register(**run_together(spark, sources))
     results = _results(register, trend_states)
@@ -90,11 +92,14 @@ def _results(register: Register, trend_states: States) -> dict[str, Callable[[],
     }
 
 
-def _load_once(spark: SparkSession, files: str, folder: str, schema: StructType) -> DataFrame:
-    table = CsvTable(spark, folder, schema)
-    if not table.journal.numbers():
-        table.load(read_lines(spark, files))
-    return table.rows()
+def _load_once(
+    spark: SparkSession, files: str, folder: str, declared: StructType, by_header: bool
+) -> DataFrame:
+    if not Journal(spark, folder).numbers():
+        lines = read_lines(spark, files)
+        schema = schema_from_header(lines, declared) if by_header else declared
+        CsvTable(spark, folder, schema).load(lines)
+    return (CsvTable.open(spark, folder) if by_header else CsvTable(spark, folder, declared)).rows()
 
 
 def _export_once(prepared: DataFrame, root: str) -> str:
@@ -107,12 +112,8 @@ def _export_once(prepared: DataFrame, root: str) -> str:
 
 def _count_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Count the stored rows; with no columns to read, Parquet answers from its footers."""
-    counts = (
-        spark.read.schema(StructType())
-        .parquet(path)
-        .select(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), F.lit(path).alias("path")
-        )
+    tables = (
+        spark.read.schema(StructType()).parquet(path).select(F.lit(name), F.count("*"), F.lit(path))
         for name, path in paths.items()
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, tables).toDF("output_name", "row_count", "path")

@@ -18,11 +18,18 @@ class CsvTable:
     """A table in ``folder`` that is filled from CSV files and accounts for each of their lines."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self.folder = folder
         self.journal = Journal(spark, folder)
         self.schema = schema
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "CsvTable":
+        """A table that already has lines, with the schema that they were loaded with."""
+        stored = spark.read.option("recursiveFileLookup", True).parquet(folder)
+        return cls(spark, folder, stored.drop("outcome", *CSV_LINES.names).schema)
+
     def load(self, lines: DataFrame) -> None:
-        """Load the lines that are not loaded yet: those of new files, and those added to old ones."""
+        """Load the lines of new files, and the lines that known files have gained at their end."""
         if self.journal.numbers():
             seen = self.journal.read(CSV_LINES, *OUTCOMES)
             progress = seen.groupBy("file_name").agg(F.max("line_no").alias("loaded"))
@@ -35,7 +42,7 @@ class CsvTable:
         """Parse lines and file each one under its outcome, in a single pass."""
         entry.route(parse_lines(lines, self.schema), F.col("outcome"))
         if entry.has(WRONG_HEADER):
-            log.warning("headers differ from the schema; see %s in %s", WRONG_HEADER, self.journal.root)
+            log.warning("headers differ from the schema: see %s in %s", WRONG_HEADER, self.folder)
 
     def rows(self) -> DataFrame:
         """The accepted records."""
@@ -51,11 +58,7 @@ class CsvTable:
 
     def records(self) -> DataFrame:
         """Accepted and ``rejected`` lines with their origin; a rejected one has null fields."""
-        stored = StructType([*CSV_LINES, *self.schema])
-        accepted, rejected = (
-            self.journal.read(stored, outcome).select(
-                "file_name", "line_no", F.lit(outcome == REJECTED).alias("rejected"), *self.schema.names
-            )
-            for outcome in (ACCEPTED, REJECTED)
-        )
-        return accepted.union(rejected)
+        stored = StructType([*CSV_LINES, *self.schema]).add("outcome", "string")
+        rejected = (F.col("outcome") == REJECTED).alias("rejected")
+        lines = self.journal.read(stored, ACCEPTED, REJECTED)
+        return lines.select("file_name", "line_no", rejected, *self.schema.names)

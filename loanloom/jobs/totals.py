@@ -104,7 +104,8 @@ def _movements(loans: DataFrame, updates: DataFrame, since: date) -> DataFrame:
         side: F.max("version").over(history.rowsBetween(Window.unboundedPreceding, last))
         for side, last in (("before", -1), ("after", 0))
     }
-    changes = checkpoint(daily.withColumns(newest).drop("version").where(F.col(BATCH_DATE) >= since))
+    changes = daily.withColumns(newest).drop("version")
+    changes = checkpoint(changes.where(F.col(BATCH_DATE) >= since))
 
     first_updates = changes.where(F.col("before").isNull()).select(*LOAN_KEY, BATCH_DATE)
     displaced = Lookup(first_updates, LOAN_KEY).matching(loans.where(is_conforming()))

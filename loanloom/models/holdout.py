@@ -22,7 +22,7 @@ class Estimates:
 
 
 def row_role(label: Column) -> Column:
-    """``impute`` without a label; otherwise ``test`` for every fifth loan number, else ``train``."""
+    """``impute`` without a label, else ``test`` for every fifth loan number, else ``train``."""
     return F.when(label.isNull(), IMPUTE).when(F.col(SEQUENCE) % 5 == 0, TEST).otherwise(TRAIN)
 
 

@@ -52,7 +52,8 @@ def estimate_incomes(loans: DataFrame) -> Estimates:
     model = models[chosen]
     estimate = F.exp(clamp(model.predict(), -_MAX_LOG_INCOME, _MAX_LOG_INCOME))
     trained = F.lit(bool(model.slopes))
-    return Estimates(rows.select(*listed, F.when(trained, estimate).alias("predicted_income")), errors)
+    predicted = F.when(trained, estimate).alias("predicted_income")
+    return Estimates(rows.select(*listed, predicted), errors)
 
 
 def _tamed(rows: DataFrame, figures: list[str]) -> DataFrame:

@@ -35,7 +35,9 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
         indicator(is_conforming()).alias("conforming"),
         loan_to_income().alias("leverage"),
     )
-    rows = _with_train_counts(_with_train_counts(rows, rows, "year", [YEAR]), rows, "lender", LENDER)
+    train = rows.where(is_train())
+    rows = _with_train_counts(rows, train, "year", [YEAR])
+    rows = _with_train_counts(rows, train, "lender", LENDER)
     year_rate = _rate("year", prior=F.lit(0.5), prior_loans=2)
     features = {
         "year_odds": _log_odds(year_rate),

@@ -56,16 +56,17 @@ def text_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None
 
 
 def describe_text(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, distinct count and most frequent value (the smallest of a tie) of ``text_counts``."""
+    """``most_frequent`` for each of the columns behind ``text_counts``."""
+    return most_frequent(_listing_all(counts, columns), [COLUMN_NAME])
+
+
+def most_frequent(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, distinct count and most frequent value (the smallest of a tie) of value counts."""
     candidate = F.struct((-F.col(WEIGHT)).alias("rarity"), VALUE)
-    summary = (
-        _listing_all(counts, columns)
-        .groupBy(COLUMN_NAME)
-        .agg(
-            F.sum(WEIGHT).alias("value_count"),
-            F.count(VALUE).alias("unique_count"),
-            F.min(F.when(F.col(VALUE).isNotNull(), candidate)).alias("top"),
-        )
+    summary = counts.groupBy(*keys).agg(
+        F.sum(WEIGHT).alias("value_count"),
+        F.count(VALUE).alias("unique_count"),
+        F.min(F.when(F.col(VALUE).isNotNull(), candidate)).alias("top"),
     )
     top = {"top_value": F.col("top")[VALUE], "top_count": -F.col("top.rarity")}
     return summary.withColumns(top).drop("top")

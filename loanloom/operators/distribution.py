@@ -1,7 +1,7 @@
 """Exact quantiles and moments of a column, for a whole table or for each of its groups.
 
 Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here rows are first
-reduced to one count per value, and the counts of a large group are accumulated in slices, so neither
+reduced to one count per value, and a large group's counts are accumulated in slices, so neither
 a frequent value nor a group with billions of distinct values lands on one task.
 """
 
@@ -88,7 +88,8 @@ def quantile(numerator: int, denominator: int) -> Column:
     position = f"(overall_weight - 1) * {numerator}"
     below = f"min(if(running_weight * {denominator} > {position}, double({VALUE}), NULL))"
     above = f"min(if((running_weight - 1) * {denominator} >= {position}, double({VALUE}), NULL))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} % {denominator}) / {denominator}")
+    remainder = f"max({position} % {denominator})"
+    return F.expr(f"{below} + ({above} - {below}) * {remainder} / {denominator}")
 
 
 def median() -> Column:

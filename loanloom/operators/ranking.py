@@ -78,7 +78,7 @@ class OrderedGroups:
         return joined.withColumns(sums).select(*self.rows.columns, *sums)
 
     def _sliced(self) -> "OrderedGroups":
-        """Checkpointed, because Spark picks the bounds of the slices afresh each time a plan runs."""
+        """Checkpointed, because Spark picks the slices' bounds afresh each time a plan runs."""
         ranged = self.placed.repartitionByRange(*self.keys, *self.order)
         return replace(self, placed=checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())))
 

@@ -54,7 +54,7 @@ def with_shares(df: DataFrame, keys: Sequence[str], **shares: str) -> DataFrame:
 def stack_series(
     df: DataFrame, index: Sequence[str], column: str, measure: str, series: Sequence[object]
 ) -> DataFrame:
-    """A row per ``index`` and value in ``series``, with the earlier values' sum as ``stack_offset``.
+    """A row per ``index`` and value in ``series``, with the earlier ones' sum as ``stack_offset``.
 
     An absent combination has a null measure and adds nothing to the later offsets.
     """

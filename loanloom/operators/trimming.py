@@ -52,7 +52,8 @@ def trim_until_stable(
         large = Lookup(large_groups, keys)
         small = _finish_in_tasks(large.unmatched(counts), keys, threshold, passes)
         stable, counts = _trim_once(large.matching(counts), keys, threshold)
-        summaries.append(scratch_table(small.unionByName(stable.withColumn("passes", F.lit(passes)))))
+        stable = stable.withColumn("passes", F.lit(passes))
+        summaries.append(scratch_table(small.unionByName(stable)))
         passes += 1
 
     removed = F.col("value_count") - F.col("kept_count")
@@ -74,7 +75,7 @@ def _trim_once(
             std=deviation(sample=False),
         )
     )
-    loses = far_from_mean(F.col("min_kept"), threshold) | far_from_mean(F.col("max_kept"), threshold)
+    loses = F.greatest(*(far_from_mean(F.col(end), threshold) for end in ("min_kept", "max_kept")))
     losing = Lookup(summary.where(loses).select(*keys, "mean", "std"), keys)
     kept = losing.matching(distribution.counts).where(~far_from_mean(F.col(VALUE), threshold))
     return summary.where(~loses), scratch_table(kept.select(counts.columns))

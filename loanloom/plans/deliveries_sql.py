@@ -58,6 +58,18 @@ SELECT batch_date, count(*) AS row_count, count(*) - count(loan_amount_000) AS m
 FROM loan_updates u, (SELECT {fences("loan_amount_000")} FROM loans) GROUP BY batch_date
 """
 
+DELIVERY_CORRECTIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name,
+           count(*) FILTER (l.{name} IS NOT DISTINCT FROM w.{name}) AS unchanged_rows,
+           count(*) FILTER (l.{name} IS NULL AND w.{name} IS NOT NULL) AS filled_rows,
+           count(*) FILTER (l.{name} IS NOT NULL AND w.{name} IS NULL) AS cleared_rows,
+           count(*) FILTER (l.{name} <> w.{name}) AS changed_rows
+    FROM loans l JOIN {_winners("loan_updates", LOAN_KEY)} w USING ({LOAN_KEY}) HAVING count(*) > 0
+    """
+    for name in LOAN_COLUMNS.removeprefix(f"{LOAN_KEY}, ").split(", ")
+)
+
 UPSERT_LOANS = f"""
 WITH winners AS {_winners("loan_updates", LOAN_KEY)}
 SELECT {LOAN_COLUMNS}, update_id FROM winners

@@ -22,7 +22,7 @@ def top_lenders_by_purpose(
 
 
 def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lender's yearly counts in a state with the earlier years' total, for stacked bars."""
+    """Give each lender's yearly counts in a state as the data behind stacked bars."""
     return lenders.yearly_stacks(Register.read(spark, data_dir))
 
 

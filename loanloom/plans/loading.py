@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 from loanloom.jobs import export, prepare
 from loanloom.jobs.analysis import run_analysis
 from loanloom.jobs.ingest import CsvTable
-from loanloom.register import MAIN_STATES, Register, States
+from loanloom.register import MAIN_STATES, Register, States, in_states, is_conforming
 from loanloom.reports.sizes import largest_first
-from loanloom.schema import INSTITUTIONS, LOANS
+from loanloom.schema import INSTITUTIONS, LOAN_KEY, LOANS
 from loanloom.sources.csv_files import infer_types
 from loanloom.sources.folders import write_once
+from loanloom.sources.json_files import json_record
 from loanloom.sources.tables import read_table, table_path
 from loanloom.sources.workspace import output_folder
 
@@ -43,6 +44,18 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_table(spark, data_dir, "loan_csv_lines"), LOANS)
 
 
+def enrich_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every loan with its lender, for ad hoc work that needs no stored table."""
+    return Register.read(spark, data_dir, further_columns=True).joined()
+
+
+def json_records(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
+    """Return each conforming loan as its key and one JSON text, ready for a message queue."""
+    register = Register.read(spark, data_dir, further_columns=True)
+    loans = prepare.working_table(register, keep=is_conforming() & in_states(states))
+    return loans.select(*LOAN_KEY, json_record(loans).alias("record"))
+
+
 def prepare_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the working table: every loan with its lender and its size label."""
     register = Register.read(spark, data_dir, further_columns=True)

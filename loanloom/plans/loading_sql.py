@@ -49,6 +49,8 @@ SELECT column_name,
 FROM kinds GROUP BY column_name
 """
 
+ENRICH_LOANS = f"SELECT * FROM {JOINED}"
+
 PREPARE_LOANS = f"SELECT * FROM {PREPARED}"
 
 PROFILE_AND_CLEAN_LOANS = f"""

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.register import MAIN_STATES, Register, States
 from loanloom.reports import affordability, counties, markets, sizes
 from loanloom.reports import states as by_state
-from loanloom.schema import COUNTY, METRO, PURPOSE
+from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE
 from loanloom.sources.folders import write_once
 from loanloom.sources.tables import read_table
 from loanloom.sources.workspace import output_folder
 
 
-def loan_volume_trend(spark: SparkSession, data_dir: str, states: States = MAIN_STATES) -> DataFrame:
+def loan_volume_trend(
+    spark: SparkSession, data_dir: str, states: States = MAIN_STATES
+) -> DataFrame:
     """Count conforming loans per year in the selected states, as a time series."""
     return by_state.volume_trend(Register.read(spark, data_dir), states)
 
@@ -21,7 +23,9 @@ def loan_volume_share(spark: SparkSession, data_dir: str, states: States = None)
     return by_state.volume_share(Register.read(spark, data_dir), states)
 
 
-def loan_amount_trend(spark: SparkSession, data_dir: str, states: States = MAIN_STATES) -> DataFrame:
+def loan_amount_trend(
+    spark: SparkSession, data_dir: str, states: States = MAIN_STATES
+) -> DataFrame:
     """Add up the amount lent in conforming loans per year in the selected states."""
     return by_state.amount_trend(Register.read(spark, data_dir), states)
 
@@ -41,11 +45,24 @@ def purpose_mix_preview(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     return by_state.purpose_mix_preview(Register.read(spark, data_dir), top)
 
 
+def purpose_stack_offsets(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
+    """Give each year's and state's purchases and refinancings as the data behind stacked bars."""
+    return by_state.purpose_stacks(Register.read(spark, data_dir), states)
+
+
 def purpose_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count conforming loans per year and purpose."""
     return by_state.purpose_volume(Register.read(spark, data_dir))
 
 
+def market_metrics(
+    spark: SparkSession, data_dir: str, dimension: str = LENDER_NAME, top: int = 10
+) -> DataFrame:
+    """Give yearly amount, volume and shares for the busiest values of any loan or lender column."""
+    register = Register.read(spark, data_dir, further_columns=True)
+    return markets.market_metrics(register, dimension, top)
+
+
 def county_market_metrics(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Give yearly amount, volume and shares for the busiest county names."""
     return markets.market_metrics(Register.read(spark, data_dir), COUNTY, top)
@@ -62,7 +79,7 @@ def purpose_market_metrics(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 
 def county_amount_crosstab(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Lay out the busiest counties' amounts, divided by 1000, as a column each and a row per year."""
+    """Lay out the amounts, divided by 1000, with a row per year and a column per busiest county."""
     return markets.market_crosstab(Register.read(spark, data_dir), COUNTY, top=top)
 
 

@@ -28,7 +28,8 @@ def _market_metrics(dimension: str) -> str:
     WITH kept AS (SELECT * FROM {JOINED} WHERE {CONFORMING} AND {dimension} IS NOT NULL),
     ranked AS (
         SELECT {dimension},
-               row_number() OVER (ORDER BY count(loan_amount_000) DESC, {dimension})::INT AS dim_rank
+               row_number() OVER (ORDER BY count(loan_amount_000) DESC, {dimension})::INT
+                   AS dim_rank
         FROM kept GROUP BY {dimension})
     SELECT *, total_loan_amount / 1000 AS amount_k, total_loan_volume / 1000 AS volume_k,
            {_share_of_year("total_loan_amount")} AS amount_percent,
@@ -77,11 +78,19 @@ SELECT as_of_year, row_number() OVER (PARTITION BY as_of_year ORDER BY state)::I
 FROM ({PURPOSE_MIX}) QUALIFY row_position <= 5
 """
 
+PURPOSE_STACK_OFFSETS = f"""
+SELECT as_of_year, state, unnest(['Purchase', 'Refinance']) AS loan_purpose_description,
+       unnest([purchase, refinance]) AS total_loan_volume,
+       unnest([0, coalesce(purchase, 0)]) AS stack_offset
+FROM ({PURPOSE_MIX})
+"""
+
 PURPOSE_VOLUME_BY_YEAR = f"""
 SELECT as_of_year, loan_purpose_description, count(*) AS total_loan_volume
 FROM {JOINED} WHERE {CONFORMING} AND {known("as_of_year, loan_purpose_description")} GROUP BY ALL
 """
 
+MARKET_METRICS = _market_metrics("respondent_name_ts")
 COUNTY_MARKET_METRICS = _market_metrics("county_name")
 METRO_MARKET_METRICS = _market_metrics("msa_md_description")
 PURPOSE_MARKET_METRICS = _market_metrics("loan_purpose_description")
@@ -134,7 +143,8 @@ GROUP BY ALL
 """
 
 LOAN_SIZE_MIX = f"""
-SELECT *, {percent("loan_count", "sum(loan_count) OVER (PARTITION BY as_of_year, state)")} AS percent
+SELECT *,
+       {percent("loan_count", "sum(loan_count) OVER (PARTITION BY as_of_year, state)")} AS percent
 FROM (SELECT as_of_year, state, {DECILE} AS decile, count(*) AS loan_count
       FROM {JOINED}, {EDGES}
       WHERE {CONFORMING} AND {known("as_of_year, state, loan_amount_000")} GROUP BY ALL)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models import amounts, income, lenders, purpose
 from loanloom.models.holdout import Estimates
+from loanloom.reports import lenders as reports
 from loanloom.sources.journal import Journal
 from loanloom.sources.tables import read_table
 from loanloom.sources.workspace import output_folder
@@ -17,7 +18,9 @@ def impute_applicant_income(
     return _report_errors(estimates, output_folder(spark, output))
 
 
-def predict_loan_purpose(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_loan_purpose(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate whether loans without a purpose are purchases, so reports need not drop them."""
     estimates = purpose.estimate_purposes(read_table(spark, data_dir, "loans"))
     return _report_errors(estimates, output_folder(spark, output))
@@ -38,6 +41,12 @@ def lender_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenders.identity_groups(read_table(spark, data_dir, "institutions"))
 
 
+def top_lender_groups(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """List each state's leading lenders with renamed and merged ones counted as one business."""
+    groups = lender_identity_groups(spark, data_dir)
+    return reports.top_lender_groups(read_table(spark, data_dir, "loans"), groups, top)
+
+
 def _report_errors(estimates: Estimates, folder: str) -> DataFrame:
     """Add this fit's test error, beside the baselines', to the ``errors`` table in ``folder``."""
     with Journal(estimates.rows.sparkSession, folder).entry() as entry:

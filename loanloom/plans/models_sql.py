@@ -1,6 +1,6 @@
-"""The result of ``loanloom.plans.models`` that SQL can state, in DuckDB's dialect."""
+"""The results of ``loanloom.plans.models`` that SQL can state, in DuckDB's dialect."""
 
-from loanloom.plans.shared_sql import known, trimmed
+from loanloom.plans.shared_sql import CONFORMING, TOTALS, known, trimmed
 
 LENDER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE roster AS (
@@ -18,3 +18,16 @@ SELECT lender.respondent_id AS respondent_id, lender.agency_code AS agency_code,
        min(member).agency_code AS group_agency_code, count(*) AS group_size
 FROM reach GROUP BY lender
 """
+
+TOP_LENDER_GROUPS = f"""
+SELECT *, row_number() OVER (
+              PARTITION BY state
+              ORDER BY total_loan_volume DESC, group_respondent_id, group_agency_code)::INT
+              AS group_rank
+FROM (SELECT state, coalesce(g.group_respondent_id, respondent_id) AS group_respondent_id,
+             coalesce(g.group_agency_code, agency_code) AS group_agency_code,
+             count(DISTINCT (respondent_id, agency_code)) AS active_lenders, {TOTALS}
+      FROM loans LEFT JOIN ({LENDER_IDENTITY_GROUPS}) g USING (respondent_id, agency_code)
+      WHERE {CONFORMING} AND {known("state, respondent_id, agency_code")} GROUP BY 1, 2, 3)
+QUALIFY group_rank <= 10
+"""

@@ -49,5 +49,5 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_zscore_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each state's core range of amounts, where extreme ones no longer hide lesser outliers."""
+    """Find each state's core range of amounts, in which extremes no longer hide lesser outliers."""
     return amounts.core_ranges(read_table(spark, data_dir, "loans"))

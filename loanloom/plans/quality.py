@@ -78,3 +78,13 @@ def lender_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def conforming_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where loans that are marked conforming exceed their conforming limit."""
     return audits.limit_breaches(read_table(spark, data_dir, "loans"))
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the reports with the register: how many loans each year they miss, and why."""
+    return audits.report_coverage(Register.read(spark, data_dir))
+
+
+def county_area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the counties whose loans disagree on the metro area or the area's median income."""
+    return audits.area_conflicts(read_table(spark, data_dir, "loans"))

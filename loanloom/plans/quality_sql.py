@@ -6,11 +6,13 @@ from loanloom.plans.shared_sql import (
     LENDER_KEY,
     LOAN_KEY,
     MARKET,
+    TOTALS,
     cells,
     fences,
     known,
     number,
     outside,
+    percent,
     same,
     trimmed,
 )
@@ -132,3 +134,28 @@ FROM (SELECT *, loan_amount_000 IS NULL OR coalesce(isnan(conforming_limit_000),
       FROM loans WHERE {CONFORMING} AND {known(MARKET)})
 GROUP BY ALL
 """
+
+REPORT_COVERAGE = f"""
+SELECT *, {percent("total_loan_volume", "sum(total_loan_volume) OVER (PARTITION BY as_of_year)")}
+              AS percent
+FROM (SELECT as_of_year,
+             CASE WHEN upper({trimmed("conventional_conforming_flag")}) IS DISTINCT FROM 'Y'
+                      THEN 'not_conforming'
+                  WHEN NOT {CONFORMING} THEN 'misspelt_flag'
+                  WHEN as_of_year IS NULL THEN 'no_year'
+                  WHEN state IS NULL THEN 'no_state'
+                  WHEN state <> upper({trimmed("state")}) THEN 'misspelt_state'
+                  WHEN respondent_name_ts IS NULL THEN 'no_lender_name'
+                  ELSE 'reported' END AS coverage,
+             {TOTALS}
+      FROM {JOINED} GROUP BY ALL)
+"""
+
+COUNTY_AREA_CONFLICTS = f"""
+SELECT {MARKET}, column_name, sum(n)::BIGINT AS value_count, count(*) AS unique_count,
+       first(cell ORDER BY n DESC, cell) AS top_value, max(n) AS top_count
+FROM (SELECT *, count(*) AS n
+      FROM ({cells("loans", ("msa_md_description", "ffiec_median_family_income"), MARKET)})
+      WHERE {known(f"{MARKET}, cell")} GROUP BY ALL)
+GROUP BY ALL HAVING count(*) > 1
+"""

@@ -35,7 +35,8 @@ def trimmed(text: str) -> str:
 def number(text: str, padding: str = r" \t-\r") -> str:
     """The value of finite ASCII decimal text, otherwise null."""
     decimal = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    value = f"try_cast(regexp_extract({text}, '^[{padding}]*({decimal})[{padding}]*$', 1) AS DOUBLE)"
+    padded = f"^[{padding}]*({decimal})[{padding}]*$"
+    value = f"try_cast(regexp_extract({text}, '{padded}', 1) AS DOUBLE)"
     return f"if(isfinite({value}), {value}, NULL)"
 
 
@@ -47,7 +48,7 @@ def percent(part: str, whole: str) -> str:
 def cells(table: str, columns: tuple[str, ...], keep: str = "") -> str:
     """One row per row and column, with ``column_name`` and the ``cell`` as text."""
     return " UNION ALL ".join(
-        f"SELECT {keep and keep + ', '}'{name}' AS column_name, {name}::VARCHAR AS cell FROM {table}"
+        f"SELECT '{name}' AS column_name, {name}::VARCHAR AS cell, {keep} FROM {table}"
         for name in columns
     )
 
@@ -97,7 +98,8 @@ FROM (SELECT list_sort(list(loan_amount_000::DOUBLE)) AS amounts, count(loan_amo
       FROM {JOINED}))"""
 
 DECILE = "(1 + " + " + ".join(f"(edges[{i}] < loan_amount_000)::INT" for i in range(2, 11)) + ")"
-PREPARED = f"(SELECT j.*, {list(SIZE_LABELS)}[{DECILE}] AS loan_amount_size FROM {JOINED} j, {EDGES})"
+PREPARED = f"""(
+SELECT j.*, {list(SIZE_LABELS)}[{DECILE}] AS loan_amount_size FROM {JOINED} j, {EDGES})"""
 
 
 def csv_fields(lines: str, width: int) -> str:
@@ -108,7 +110,8 @@ def csv_fields(lines: str, width: int) -> str:
            if(rejected, NULL, [if(f IN {MISSING_TOKENS}, NULL, f) FOR f IN unquoted]) AS fields
     FROM (SELECT *, len(raw) > {width} OR NOT regexp_full_match(closed, '(?:{field})+') AS rejected,
                  [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS unquoted
-          FROM (SELECT *, line_text || ',' AS closed, regexp_extract_all(closed, '{field}', 1) AS raw
+          FROM (SELECT *, line_text || ',' AS closed,
+                       regexp_extract_all(closed, '{field}', 1) AS raw
                 FROM {lines} WHERE line_no > 1 AND replace(line_text, ' ', '') <> '')))"""
 
 

@@ -50,14 +50,16 @@ def stream_outlier_alerts(
     return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
 
 
-def stream_daily_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_filings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monitor filings per day and state, with missing amounts and rows that come weeks late."""
     job = DailyFilings(spark, output_folder(spark, output))
     return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
 
 
 def stream_state_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep volume, amount and share per year and state live, with corrections taken into account."""
+    """Keep volume, amount and share per year and state live as loans are added and corrected."""
     job = StateShares(spark, output_folder(spark, output))
     return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
 

@@ -20,7 +20,8 @@ from loanloom.schema import LOANS
 
 STREAM_CSV_INGEST = f"""
 SELECT file_name, count(*) - count(rejected) AS skipped_lines,
-       count(*) FILTER (rejected) AS rejected_lines, count(*) FILTER (NOT rejected) AS accepted_lines,
+       count(*) FILTER (rejected) AS rejected_lines,
+       count(*) FILTER (NOT rejected) AS accepted_lines,
        {AMOUNT_SUM} AS total_loan_amount
 FROM loan_csv_lines LEFT JOIN ({csv_records("loan_csv_lines", LOANS)}) USING (file_name, line_no)
 GROUP BY file_name

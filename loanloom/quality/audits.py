@@ -1,22 +1,40 @@
 """Audits of what the market reports take for granted: the lender join, the filings, the flag."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.logic import present
+from loanloom.functions.logic import holds, present
 from loanloom.functions.numbers import is_unparsable, sum_or_zero
-from loanloom.operators.distribution import Distribution
+from loanloom.functions.text import normalize_code
+from loanloom.operators.describe import most_frequent
+from loanloom.operators.distribution import VALUE, Distribution, value_counts
 from loanloom.operators.joins import attach_statistics
 from loanloom.operators.outliers import beyond_fences, iqr_fences
-from loanloom.register import Register, conforming_loans
-from loanloom.schema import AMOUNT, INCOME, LENDER_KEY, LIMIT, LOAN_KEY, MARKET
+from loanloom.operators.reshape import COLUMN_NAME, one_row_per_cell, sum_per_key, with_shares
+from loanloom.register import Register, conforming_loans, is_conforming
+from loanloom.schema import (
+    AMOUNT,
+    AREA_INCOME,
+    CONFORMING,
+    FLAG,
+    INCOME,
+    LENDER_KEY,
+    LENDER_NAME,
+    LIMIT,
+    LOAN_KEY,
+    MARKET,
+    METRO,
+    STATE,
+    TOTAL_AMOUNT,
+    TOTAL_VOLUME,
+    YEAR,
+)
 
 
 def join_findings(register: Register) -> DataFrame:
-    """Lender keys that have ``no_lender`` or ``no_loans``, or whose loans the join ``multiplied``."""
+    """Lender keys with ``no_lender`` or ``no_loans``, or whose loans the join ``multiplied``."""
     keys = register.loans.select(*LENDER_KEY, F.lit(True).alias("is_loan")).union(
         register.institutions.select(*LENDER_KEY, F.lit(False))
     )
@@ -26,7 +44,9 @@ def join_findings(register: Register) -> DataFrame:
     )
     loans, lenders = F.col("loan_rows"), F.col("institution_rows")
     finding = (
-        F.when(lenders == 0, "no_lender").when(loans == 0, "no_loans").when(lenders > 1, "multiplied")
+        F.when(lenders == 0, "no_lender")
+        .when(loans == 0, "no_loans")
+        .when(lenders > 1, "multiplied")
     )
     extra_rows = loans * F.greatest(lenders - 1, F.lit(0))
     return counts.withColumns({"finding": finding, "extra_rows": extra_rows}).where(
@@ -47,7 +67,7 @@ def filing_scorecard(loans: DataFrame) -> DataFrame:
         .groupBy(*LOAN_KEY)
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(reduce(or_, map(F.col, row_flaws))).alias("flawed"),
+            F.count_if(F.greatest(*row_flaws)).alias("flawed"),
             *(F.count_if(flaw).alias(flaw) for flaw in row_flaws),
         )
     )
@@ -76,3 +96,37 @@ def limit_breaches(loans: DataFrame) -> DataFrame:
             sum_or_zero(F.when(over_limit, F.col(AMOUNT))).alias("over_limit_amount"),
         )
     )
+
+
+def report_coverage(register: Register) -> DataFrame:
+    """Per year, the joined loans by the first reason for which a report misses them, if any.
+
+    The state reports miss loans up to ``no_state`` and list a ``misspelt_state`` apart from its
+    state. The reports by lender name also miss those with ``no_lender_name``.
+    """
+    loan_reason = (
+        F.when(~holds(normalize_code(F.col(FLAG)) == CONFORMING), "not_conforming")
+        .when(~is_conforming(), "misspelt_flag")
+        .when(F.col(YEAR).isNull(), "no_year")
+        .when(F.col(STATE).isNull(), "no_state")
+        .when(normalize_code(F.col(STATE)) != F.col(STATE), "misspelt_state")
+    )
+    judged = Register(
+        register.loans.withColumn("reason", loan_reason),
+        register.institutions.withColumn("named", present(LENDER_NAME)),
+    )
+    coverage = F.coalesce("reason", F.when(F.col("named"), "reported").otherwise("no_lender_name"))
+    totals = judged.totals(YEAR, "reason", "named").select(
+        YEAR, coverage.alias("coverage"), TOTAL_VOLUME, TOTAL_AMOUNT
+    )
+    return with_shares(sum_per_key(totals, [YEAR, "coverage"]), [YEAR], percent=TOTAL_VOLUME)
+
+
+def area_conflicts(loans: DataFrame, columns: Sequence[str] = (METRO, AREA_INCOME)) -> DataFrame:
+    """The markets whose loans disagree on a column that describes the area rather than the loan.
+
+    ``top_value`` is what most of them filed, and so the likely correction for the others.
+    """
+    keys = [*MARKET, COLUMN_NAME]
+    cells = one_row_per_cell(loans.where(present(*MARKET)), columns, VALUE, MARKET)
+    return most_frequent(value_counts(cells, VALUE, keys), keys).where(F.col("unique_count") > 1)

@@ -1,13 +1,15 @@
 """Checks of delivered rows against the rows that are already there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.logic import present
 from loanloom.functions.numbers import sum_or_zero
 from loanloom.operators import outliers
 from loanloom.operators.distribution import VALUE, WEIGHT, Distribution, median, value_counts
-from loanloom.operators.joins import attach_statistics
+from loanloom.operators.duplicates import newest_per_key
+from loanloom.operators.joins import Lookup, attach_statistics
+from loanloom.operators.reshape import COLUMN_NAME, one_row_per_cell
 from loanloom.schema import (
     AMOUNT,
     BATCH_DATE,
@@ -16,7 +18,9 @@ from loanloom.schema import (
     LENDER_NAME,
     LENDER_ZIP,
     LOAN_KEY,
+    VERSION,
 )
+from loanloom.sources.workspace import checkpoint
 
 
 def check_loans(delivered: DataFrame, known: DataFrame) -> DataFrame:
@@ -94,6 +98,36 @@ def drift(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def corrections(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per column, what merging the deliveries would do to the stored rows that they replace.
+
+    A value is ``filled`` if it was null, ``cleared`` if it becomes null, and otherwise ``changed``
+    or ``unchanged``. A column that is cleared far more often than filled points to a bad resend.
+    There are no rows if nothing would be replaced.
+    """
+    columns = stored.drop(*LOAN_KEY).columns
+    winners = newest_per_key(delivered.where(present(*LOAN_KEY)), LOAN_KEY, VERSION)
+    replacements = checkpoint(winners.select(*LOAN_KEY, F.struct(*columns).alias("new")))
+
+    def effect(name: str) -> Column:
+        old, new = F.col(name), F.col("new")[name]
+        return (
+            F.when(old.eqNullSafe(new), "unchanged")
+            .when(old.isNull(), "filled")
+            .when(new.isNull(), "cleared")
+            .otherwise("changed")
+            .alias(name)
+        )
+
+    effects = Lookup(replacements, LOAN_KEY).matching(stored).select(*map(effect, columns))
+    kinds = ("unchanged", "filled", "cleared", "changed")
+    return (
+        one_row_per_cell(effects, columns, "effect")
+        .groupBy(COLUMN_NAME)
+        .agg(*(F.count_if(F.col("effect") == kind).alias(f"{kind}_rows") for kind in kinds))
+    )
+
+
 def _pool(delivered: DataFrame, known: DataFrame, *columns: str) -> DataFrame:
     return delivered.select(*columns, F.lit(True).alias("delivered")).union(
         known.select(*columns, F.lit(False))

@@ -39,7 +39,7 @@ def lending_by_income_band(loans: DataFrame) -> DataFrame:
 
 
 def approximate_ratio_fences(loans: DataFrame) -> DataFrame:
-    """Sketched quartiles of loan-to-income by year and state, and the exact count beyond the fences."""
+    """Sketched loan-to-income quartiles by year and state, and the exact count of outliers."""
     keys = (YEAR, STATE)
     ratios = loans.where(present(*keys)).select(*keys, loan_to_income().alias("ratio"))
     sketch = F.percentile_approx("ratio", [0.25, 0.75], SKETCH_ACCURACY)

@@ -42,7 +42,8 @@ def top_lenders(register: Register, top: int = 10) -> DataFrame:
     """The ``top`` lender names of each market, with their share of all its named loans."""
     measures = (TOTAL_VOLUME, TOTAL_AMOUNT)
     lenders = register.conforming().known_totals(*MARKET, LENDER_NAME)
-    leaders = top_per_group(lenders, MARKET, [F.desc(TOTAL_VOLUME), LENDER_NAME], top, "lender_rank")
+    order = [F.desc(TOTAL_VOLUME), LENDER_NAME]
+    leaders = top_per_group(lenders, MARKET, order, top, "lender_rank")
     markets = lenders.groupBy(*MARKET).agg(*(F.sum(name).alias(name) for name in measures))
     # With a total row beside the leaders, the window sees top + 1 rows of even the largest market.
     market_volume = F.max(TOTAL_VOLUME).over(Window.partitionBy(*MARKET))
@@ -92,7 +93,7 @@ def estimated_lender_counts(loans: DataFrame) -> DataFrame:
 
 
 def rollup(loans: DataFrame) -> DataFrame:
-    """Volume, amount and exact lender count per market, per state and year, per year and overall."""
+    """Volume, amount and exact lender count per market, state and year, year, and overall."""
     lenders = conforming_loans(loans, *MARKET).groupBy(*MARKET, *LENDER).agg(*volume_and_amount())
     grain = F.get(F.lit(["county", "state", "year", "all"]), F.bit_count(F.grouping_id()))
     summary = lenders.rollup(*MARKET).agg(

@@ -6,14 +6,14 @@ The top lists and stacks tell lenders apart by name. The others go by id and nee
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import percent_of, sum_or_zero
 from loanloom.operators.distribution import VALUE, WEIGHT, Distribution, deviation, mean, quartiles
 from loanloom.operators.ranking import Order, OrderedGroups, top_per_group
-from loanloom.operators.reshape import crosstab, stack_series
-from loanloom.register import Register, States, conforming_loans
+from loanloom.operators.reshape import crosstab, stack_series, sum_per_key
+from loanloom.register import Register, States, conforming_loans, volume_and_amount
 from loanloom.schema import (
     AMOUNT,
     LENDER,
@@ -54,6 +54,22 @@ def top_lenders_by_purpose(register: Register, states: States = None, top: int =
     return wide.withColumn("state_lenders", F.count("*").over(Window.partitionBy(STATE)))
 
 
+def top_lender_groups(loans: DataFrame, groups: DataFrame, top: int = 10) -> DataFrame:
+    """Each state's ``top`` businesses by conforming loans, adding up the ids in each of ``groups``.
+
+    ``groups`` comes from ``identity_groups``. A lender that it lacks stands for itself.
+    """
+    lenders = conforming_loans(loans, STATE, *LENDER).groupBy(STATE, *LENDER)
+    business = {f"group_{name}": F.coalesce(f"group_{name}", name) for name in LENDER}
+    members = (
+        lenders.agg(F.lit(1).alias("active_lenders"), *volume_and_amount())
+        .join(groups.select(*LENDER, *business), list(LENDER), "left")
+        .withColumns(business)
+    )
+    totals = sum_per_key(members.drop(*LENDER), [STATE, *business])
+    return top_per_group(totals, [STATE], [F.desc(TOTAL_VOLUME), *business], top, "group_rank")
+
+
 def yearly_stacks(register: Register, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Every lender's count per state and year, with the height of the bars stacked below it."""
     in_years = register.conforming().where(F.col(YEAR).isin(*years))
@@ -79,16 +95,18 @@ def league_table(loans: DataFrame) -> DataFrame:
 
 
 def rank_changes(loans: DataFrame, earlier: int, later: int) -> DataFrame:
-    """Each lender's count and rank in a state in two years, and whether it entered, left or stayed."""
+    """Each lender's count and rank in a state in two years, and if it entered, left or stayed."""
     in_years = conforming_loans(loans, STATE, *LENDER).where(F.col(YEAR).isin(earlier, later))
     counts = in_years.groupBy(STATE, YEAR, *LENDER).count()
-    ranked = OrderedGroups.of(counts, [STATE, YEAR], [F.desc("count"), *LENDER]).running_sums(
-        lenders=F.lit(1)
-    )
-    years = {year: F.col(YEAR) == year for year in (earlier, later)}
+    leagues = OrderedGroups.of(counts, [STATE, YEAR], [F.desc("count"), *LENDER])
+    ranked = leagues.running_sums(lenders=F.lit(1))
+
+    def in_year(year: int, column: str) -> Column:
+        return F.max(F.when(F.col(YEAR) == year, F.col(column)))
+
     paired = ranked.groupBy(STATE, *LENDER).agg(
-        *(sum_or_zero(F.when(its, F.col("count"))).alias(f"loans_{y}") for y, its in years.items()),
-        *(F.max(F.when(its, ranked.running_lenders)).alias(f"rank_{y}") for y, its in years.items()),
+        *(F.zeroifnull(in_year(year, "count")).alias(f"loans_{year}") for year in (earlier, later)),
+        *(in_year(year, "running_lenders").alias(f"rank_{year}") for year in (earlier, later)),
     )
     before, after = F.col(f"rank_{earlier}"), F.col(f"rank_{later}")
     movement = F.when(before.isNull(), "entered").when(after.isNull(), "left").otherwise("stayed")
@@ -116,7 +134,7 @@ def amount_profiles(loans: DataFrame) -> DataFrame:
 def heavy_lenders(loans: DataFrame, percent: float = 1.0) -> DataFrame:
     """The lenders with at least ``percent`` of a state's loans, with both counts.
 
-    No more than ``100 / percent`` lenders of a state can qualify, so only that many leave each task.
+    At most ``100 / percent`` lenders of a state can qualify, so only that many leave each task.
     Counts per lender are small enough to take exactly, which leaves the estimate without error.
     """
     counts = conforming_loans(loans, STATE, *LENDER).groupBy(STATE, *LENDER).count()

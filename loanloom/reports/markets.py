@@ -43,7 +43,9 @@ def market_crosstab(
     return crosstab(scaled, [YEAR], dimension, measure, {value: str(value) for value in values})
 
 
-def _totals_and_leaders(register: Register, dimension: str, top: int) -> tuple[DataFrame, DataFrame]:
+def _totals_and_leaders(
+    register: Register, dimension: str, top: int
+) -> tuple[DataFrame, DataFrame]:
     """Loans without a year count towards the ranking but have no row in the yearly totals."""
     totals = checkpoint(register.conforming().totals(YEAR, dimension).where(present(dimension)))
     overall = totals.groupBy(dimension).agg(F.sum(AMOUNT_COUNT).alias(AMOUNT_COUNT))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import year_start
 from loanloom.operators.ranking import top_per_group
-from loanloom.operators.reshape import crosstab, with_shares
+from loanloom.operators.reshape import crosstab, stack_series, with_shares
 from loanloom.register import Register, States, in_states
 from loanloom.schema import PURPOSE, PURPOSE_COLUMNS, STATE, TOTAL_AMOUNT, TOTAL_VOLUME, YEAR
 
@@ -46,6 +46,12 @@ def purpose_mix_preview(register: Register, rows: int = 5) -> DataFrame:
     return first.select(YEAR, "row_position", STATE, *PURPOSE_COLUMNS.values())
 
 
+def purpose_stacks(register: Register, states: States = None) -> DataFrame:
+    """``purpose_mix`` as stacked bars: refinancings sit on top of purchases."""
+    counts = register.conforming(states).known_totals(YEAR, STATE, PURPOSE)
+    return stack_series(counts, [YEAR, STATE], PURPOSE, TOTAL_VOLUME, list(PURPOSE_COLUMNS))
+
+
 def purpose_volume(register: Register) -> DataFrame:
     """Loans per year and purpose, for every purpose that occurs."""
     return register.conforming().known_totals(YEAR, PURPOSE).select(YEAR, PURPOSE, TOTAL_VOLUME)

@@ -1,4 +1,4 @@
-"""Size limits that choose between a direct route and one for any size. Results never depend on them.
+"""Size limits that choose between a direct route and one for any size. Both give the same result.
 
 Each can be overridden in the session's configuration under its name.
 """

@@ -7,8 +7,16 @@ lines, and the lines are checked, split and typed against a declared schema with
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from loanloom.errors import HeaderError
 from loanloom.functions.numbers import INTEGER_PATTERN, matches_padded, parse_number
 from loanloom.operators.joins import Lookup
 from loanloom.operators.reshape import COLUMN_NAME, crosstab
@@ -53,7 +61,7 @@ _FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of CSV files, or of a ``.parquet`` line table."""
+    """``file_name``, ``line_no`` and ``line_text`` of CSV files or of a ``.parquet`` line table."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(CSV_LINES).parquet(path)
     return number_lines(with_origin(spark.read.text(path)))
@@ -83,6 +91,21 @@ def number_lines(text: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).select(CSV_LINES.names)
 
 
+def schema_from_header(lines: DataFrame, required: StructType) -> StructType:
+    """The columns that the files' header names, in its order.
+
+    The ``required`` columns keep their declared types, and any further ones pass through as text.
+    """
+    headers = lines.where(F.col("line_no") == 1).select(_column_names(F.col("line_text")))
+    found = [names for (names,) in headers.distinct().take(2)]
+    if len(found) != 1:
+        raise HeaderError(f"the files need one common header, but have {found}")
+    if absent := [name for name in required.names if name not in found[0]]:
+        raise HeaderError(f"the header lacks {absent}")
+    types = {field.name: field.dataType for field in required}
+    return StructType([StructField(name, types.get(name, StringType())) for name in found[0]])
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each line's ``outcome`` and, if it is accepted, its fields typed by position.
 
@@ -139,9 +162,7 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
 def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``outcome`` and, if it is accepted, its ``fields`` without outer quotes."""
     line = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
-    header = F.transform(fields, lambda name: F.lower(F.trim(name)))
-    expected_header = header == F.lit([name.lower() for name in schema.names])
+    expected_header = _column_names(line) == F.lit([name.lower() for name in schema.names])
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(schema) - 1}}}+\z")
     outcome = (
         F.when(F.col("line_no") == 1, F.when(expected_header, SKIPPED).otherwise(WRONG_HEADER))
@@ -150,7 +171,18 @@ def _split(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(REJECTED)
     )
     judged = lines.withColumn("outcome", outcome)
-    return judged.withColumn("fields", F.when(F.col("outcome") == ACCEPTED, fields))
+    return judged.withColumn("fields", F.when(F.col("outcome") == ACCEPTED, _raw_fields(line)))
+
+
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+
+
+def _column_names(header: Column) -> Column:
+    """The header's fields in lower case, with underscores for anything but letters and digits."""
+    return F.transform(
+        _raw_fields(header), lambda name: F.regexp_replace(F.lower(F.trim(name)), r"\W", "_")
+    )
 
 
 def _field_text(field: str) -> Column:

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names of the entries of ``folder`` that start with ``prefix``."""
     file_system, location = _locate(spark, folder)

@@ -125,7 +125,7 @@ class IncrementalTable:
     compact_every: int = 16
 
     def add(self, entry: Entry, rows: DataFrame) -> DataFrame:
-        """Add rows as part of ``entry`` and return the table as it will be once that is published."""
+        """Add rows as part of ``entry``, and return the table as it will be after that entry."""
         rows = rows.select(self.schema.names)
         compacted_at = self.journal.last_with(self._snapshot)
         waiting = sum(number > compacted_at for number in self.journal.numbers())

@@ -37,7 +37,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table: for loops, and for rows that are read many times.
+    """Like ``checkpoint``, but as a Parquet table: for loops, and for rows read many times.
 
     A checkpoint keeps the optimizer's size estimate, which every join multiplies. Over the passes
     of a loop that number grows until planning stalls on it, whereas a table has its real size.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from loanloom.sources.csv_files import with_origin
+from loanloom.sources.folders import is_file
 
 # Splits a backlog into batches that a restart can afford to redo.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -15,10 +16,12 @@ BYTES_PER_BATCH = 256 * 1024**3
 def parquet_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that are, or will be, at ``path``: a folder or a single file."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    # Spark's file source takes a single file only if the path is written as a pattern.
-    return _reader(spark, files_per_batch).schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    """The rows of the Parquet files that arrive in the folder ``path``, or of that one file."""
+    if is_file(spark, path):
+        # Spark's file source takes a single file only if its path is written as a pattern.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def csv_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ class CsvIngest(StreamJob):
 
 
 class JsonExport(StreamJob):
-    """Appends each arriving conforming loan, with its lender, to its state's folder of JSON Lines."""
+    """Appends each arriving conforming loan, with its lender, to its state's JSON Lines folder."""
 
     def __init__(self, spark: SparkSession, folder: str, institutions: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -85,7 +85,7 @@ class JsonExport(StreamJob):
         return conforming_loans(arrivals, STATE).select(UPDATE_ID, *LOANS.names)
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
-        """Publish the batch state by state; a replay adds only the states that it had not reached."""
+        """Publish the batch state by state; a replay adds only the states not yet reached."""
         staged = folders.staging_folder(self.folder)
         write_json_lines(self._lenders.attach(batch), staged, state_labels())
         for state in folders.children(self.spark, staged, STATE_FOLDER):

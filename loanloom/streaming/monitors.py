@@ -38,7 +38,8 @@ class DuplicateKeys(StreamJob):
         super().__init__(spark, folder)
         self._stored_keys = loans.select(*LOAN_KEY)
         schema = result_schema(
-            LOAN_KEY, "stored_rows long, streamed_rows long, first_batch_date date, last_batch_date date"
+            LOAN_KEY,
+            "stored_rows long, streamed_rows long, first_batch_date date, last_batch_date date",
         )
         latest = partial(newest_per_key, keys=LOAN_KEY, version=["streamed_rows"])
         self._duplicates = IncrementalTable(self.journal, "duplicates", schema, latest)
@@ -55,7 +56,8 @@ class DuplicateKeys(StreamJob):
         matches = Lookup(touched.select(*LOAN_KEY), LOAN_KEY).matching(self._stored_keys)
         stored = matches.groupBy(*LOAN_KEY).agg(F.count("*").alias("stored_rows"))
         counted = null_safe_join(touched, stored, LOAN_KEY).fillna({"stored_rows": 0})
-        self._duplicates.add(entry, counted.where(F.col("stored_rows") + F.col("streamed_rows") > 1))
+        repeated = F.col("stored_rows") + F.col("streamed_rows") > 1
+        self._duplicates.add(entry, counted.where(repeated))
 
     def result(self) -> DataFrame:
         """Each duplicate key with its stored and streamed rows, and its first and last delivery."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.logic import present
 from loanloom.jobs.totals import VERSION_COLUMNS, replacement_movements
 from loanloom.operators.duplicates import newest_per_key
+from loanloom.operators.joins import Lookup
 from loanloom.operators.ranking import top_per_group
 from loanloom.operators.reshape import sum_per_key, with_shares
 from loanloom.register import conforming_loans
@@ -94,7 +95,7 @@ class TopLenders(StreamJob):
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
         per_lender = batch.groupBy(STATE, *LENDER_KEY).agg(F.count("*").alias("loan_count"))
-        named = self._names.join(checkpoint(per_lender), list(LENDER_KEY)).drop(*LENDER_KEY)
+        named = Lookup(checkpoint(per_lender), LENDER_KEY).matching(self._names).drop(*LENDER_KEY)
         counts = self._counts.add(entry, self._counts.combine(named))
         order = [F.desc("loan_count"), LENDER_NAME]
         entry.write("ranking", top_per_group(counts, [STATE], order, self.top, "lender_rank"))

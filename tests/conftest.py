@@ -14,7 +14,7 @@ from tests.made_up import odd_tables, write_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 # Settings under which a few hundred rows take the routes that are meant for billions.
-_AS_ON_A_CLUSTER = {
+AS_ON_A_CLUSTER = {
     BROADCAST_BYTES.name: "-1",
     GROUP_ROWS.name: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -57,7 +57,7 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure):
     """Nothing is broadcast by size, groups are sliced, and shuffles keep all their partitions."""
-    configure(_AS_ON_A_CLUSTER)
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(params=["small", "as_on_a_cluster"])

@@ -37,7 +37,7 @@ def loan(
     **columns,
 ) -> dict:
     """A sound loan, apart from what the arguments change."""
-    values = (year, lender, 1, number, state, county, "Alder City, VA", purpose, flag, amount, 417.0)
+    values = (year, lender, 1, number, state, county, "Alder, VA", purpose, flag, amount, 417.0)
     return dict(zip(LOANS.names, (*values, "0050", "70000", "900", "101.5"), strict=True)) | columns
 
 
@@ -108,7 +108,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "institutions": lenders,
         "loan_updates": _odd_deliveries(rng, loan_updates),
         "institution_updates": _odd_deliveries(rng, [_odd_lender(rng) for _ in range(70)]),
-        "loan_csv_lines": _odd_lines(rng, "a.csv", loans[:400]) + _odd_lines(rng, "b.csv", loans[:9]),
+        "loan_csv_lines": _odd_lines(rng, "a", loans[:400]) + _odd_lines(rng, "b", loans[:9]),
         "institution_csv_lines": _odd_lines(rng, "lenders.csv", lenders[:90]),
     }
 
@@ -151,7 +151,8 @@ def _odd_loan(rng: random.Random) -> dict:
 
 
 def _odd_lender(rng: random.Random) -> dict:
-    plain = rng.choice(("Bank {}, N.A.", " BANK {}, n.a.\t", "Crédito {}")).format(rng.randint(1, 40))
+    number = rng.randint(1, 40)
+    plain = rng.choice((f"Bank {number}, N.A.", f" BANK {number}, n.a.\t", f"Crédito {number}"))
     name = rng.choice(_ODD_NAMES) if rng.random() < 0.2 else plain
     return _with_nulls(rng, lender(**_odd_key(rng), name=name))
 
@@ -176,7 +177,8 @@ def _odd_lines(rng: random.Random, file_name: str, rows: list[dict]) -> list[dic
     lines = [",".join(rows[0]).title()]
     for row in rows:
         text = io.StringIO()
-        csv.writer(text, quoting=rng.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))).writerow(row.values())
+        quoting = rng.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+        csv.writer(text, quoting=quoting).writerow(row.values())
         line = text.getvalue().removesuffix("\r\n").replace("\n", " ")
         lines.append(rng.choice(damage)(line) if rng.random() < 0.2 else line)
     return numbered(file_name, lines)

@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,10 @@ from loanloom import Register
 from loanloom.errors import WriteError
 from loanloom.jobs import export
 from loanloom.jobs.prepare import working_table
-from loanloom.schema import LENDER_NAME, LENDER_ZIP, LIMIT, LOANS, PURPOSE, SIZE
+from loanloom.plans import shared_sql as sql
+from loanloom.plans.loading import json_records
+from loanloom.schema import LENDER_NAME, LENDER_ZIP, LIMIT, LOAN_KEY, LOANS, PURPOSE, SIZE
+from tests.comparing import connect
 from tests.made_up import lender, loan, register
 
 STATES = ("VA", "va", "VA ", "", "07", "7", "a/b=c%", "_x", "😀" * 300)
@@ -27,7 +32,8 @@ def market(spark):
 
 def records_in(folder):
     assert Path(folder).is_dir()
-    lines = (line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines())
+    files = Path(folder).glob("*.json")
+    lines = (line for file in files for line in file.read_bytes().splitlines())
     return [json.loads(line) for line in lines]
 
 
@@ -93,3 +99,14 @@ def test_further_columns_pass_through_the_working_table(market):
     assert (row.note_x, row.note_y, row["Lien.Status"], row["Parent.Name"]) == (
         ("loan", "lender", 1, "Oak")
     )
+
+
+def test_json_records_hold_the_conforming_rows_of_the_working_table(spark, odd_dir):
+    expected = connect(odd_dir).sql(f"""
+        SELECT * REPLACE ({sql.FINITE_LIMIT} AS {LIMIT}) FROM {sql.PREPARED} WHERE {sql.CONFORMING}
+    """)
+    rows = json_records(spark, odd_dir).collect()
+    records = [json.loads(row.record) for row in rows]
+    assert [row[:4] for row in rows] == [itemgetter(*LOAN_KEY)(record) for record in records]
+    assert {tuple(record) for record in records} == {tuple(sorted(expected.columns))}
+    assert Counter(map(itemgetter(*expected.columns), records)) == Counter(expected.fetchall())

@@ -89,7 +89,8 @@ def test_purpose_estimates_beat_the_year_and_the_lender_alone(spark, data_dir, t
 
     rows = result.fillna(-1).fillna("?").toPandas()
     assert rows.purchase_probability.between(0, 1, "neither").all()
-    train, test, bought = rows.row_role == "train", rows.row_role == "test", rows[PURPOSE] == "Purchase"
+    train, test = rows.row_role == "train", rows.row_role == "test"
+    bought = rows[PURPOSE] == "Purchase"
 
     def loss(probability):
         return -np.log(np.where(bought, probability, 1 - probability))[test].mean()
@@ -114,7 +115,8 @@ def test_purpose_estimates_beat_the_year_and_the_lender_alone(spark, data_dir, t
 def test_the_answers_of_test_rows_do_not_reach_the_model(
     spark, small_dir, estimate, label, other_answer
 ):
-    loans = read_table(spark, small_dir, "loans").where(F.col(PURPOSE).isin("Purchase", "Refinance"))
+    loans = read_table(spark, small_dir, "loans")
+    loans = loans.where(F.col(PURPOSE).isin("Purchase", "Refinance"))
     altered = F.when(F.col(SEQUENCE) % 5 == 0, other_answer).otherwise(F.col(label))
     before, after = estimate(loans).rows, estimate(loans.withColumn(label, altered)).rows
     compared = [*LENDER, SEQUENCE, before.columns[-1]]
@@ -165,7 +167,8 @@ def test_segments_are_stable_and_tighter_than_size_quarters(spark, data_dir):
                count(*) FILTER ({PURPOSE} = 'Purchase') / count(*) AS purchase_fraction,
                count(*) FILTER ({sql.CONFORMING}) / count(*) AS conforming_fraction,
                avg(ln(loan_amount_000)) AS mean_log_amount
-        FROM loans WHERE loan_amount_000 > 0 AND {sql.known("respondent_id, agency_code")} GROUP BY ALL
+        FROM loans WHERE loan_amount_000 > 0 AND {sql.known("respondent_id, agency_code")}
+        GROUP BY ALL
     """
     assert_matches_sql(result.drop("segment"), profiles, data_dir)
     assert_sound_segments(result.toPandas())

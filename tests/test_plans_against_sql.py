@@ -1,34 +1,45 @@
-"""Every job whose result has a SQL statement returns exactly what DuckDB makes of that statement."""
+"""Each job whose result has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from loanloom.cli import jobs
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_ON_A_CLUSTER
 
 STATEMENTS = {
     name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
     for name, job in jobs().items()
 }
 
-each_job = pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
+# The fixture that provides the tables, and the settings that the jobs run with.
+CASES = {"small_dir": {}, "odd_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(jobs()[name](spark, data_dir).drop("path"), STATEMENTS[name], data_dir)
+def compare(spark, settings, name, data_dir):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    assert_matches_sql(jobs()[name](session, data_dir).drop("path"), STATEMENTS[name], data_dir)
 
 
-@each_job
-def test_on_the_sample_register(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side because one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (tables, name): pool.submit(
+                compare, spark, CASES[tables], name, request.getfixturevalue(tables)
+            )
+            for tables, name in ((params["tables"], params["name"]) for params in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_odd_rows_with_salted_joins_and_sliced_groups(spark, odd_dir, as_on_a_cluster, name):
-    check(spark, name, odd_dir)
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
+@pytest.mark.parametrize("tables", CASES)
+def test_result_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -22,7 +22,8 @@ def small(spark):
         loan(2014, "002", state=None, amount=50),
     ]
     names = {"001": "Alder Bank", "002": "Birch, Inc"}
-    return register(spark, loans, [lender(y, *pair) for y in (2013, 2014) for pair in names.items()])
+    roster = [lender(year, *pair) for year in (2013, 2014) for pair in names.items()]
+    return register(spark, loans, roster)
 
 
 def named_loans(spark, *counts):
@@ -89,7 +90,8 @@ def test_markets_rank_by_known_amounts_and_share_among_the_leaders(spark):
     amounts = {"A": [1] * 5, "B": [1, 1, None], "C": [900, *[None] * 9]}
     market = register(spark, [loan(county=c, amount=a) for c in amounts for a in amounts[c]])
     metrics = markets.market_metrics(market, COUNTY, top=2)
-    assert_rows(metrics.select(COUNTY, "dim_rank", "volume_percent"), [("A", 1, 62.5), ("B", 2, 37.5)])
+    shares = metrics.select(COUNTY, "dim_rank", "volume_percent")
+    assert_rows(shares, [("A", 1, 62.5), ("B", 2, 37.5)])
 
 
 def test_any_column_can_be_the_market(small):
@@ -123,6 +125,8 @@ def test_change_is_only_measured_against_the_calendar_year_before(spark):
 
 def test_forecasts_follow_the_trend_and_stop_at_zero(spark):
     counts = {"Up": (10, 20, 30), "Down": (9, 0, 0)}
-    loans = [loan(2012 + i, county=c) for c in counts for i, n in enumerate(counts[c]) for _ in range(n)]
+    yearly = [(county, *pair) for county in counts for pair in enumerate(counts[county], 2012)]
+    loans = [loan(year, county=county) for county, year, n in yearly for _ in range(n)]
     forecast = counties.volume_forecast(frame(spark, loans, LOANS))
-    assert_rows(forecast, [("VA", "Up", "Purchase", 30, 10, 40), ("VA", "Down", "Purchase", 0, -4.5, 0)])
+    expected = [("VA", "Up", "Purchase", 30, 10, 40), ("VA", "Down", "Purchase", 0, -4.5, 0)]
+    assert_rows(forecast, expected)

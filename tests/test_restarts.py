@@ -1,4 +1,4 @@
-"""Batch jobs that are stopped, run again or given further deliveries end up with the same tables."""
+"""Batch jobs that are stopped, rerun or given further deliveries end up with the same tables."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -28,7 +28,8 @@ from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan
 
 
 def weeks(updates, *numbers):
-    return updates.where(F.col(BATCH_DATE).isin([FIRST_DELIVERY + timedelta(weeks=n) for n in numbers]))
+    days = [FIRST_DELIVERY + timedelta(weeks=number) for number in numbers]
+    return updates.where(F.col(BATCH_DATE).isin(days))
 
 
 def stored_files(folder):

@@ -57,12 +57,13 @@ def test_ratio_fences(spark, data_dir):
         assert_near_quantile(values, row.p75, 0.75)
         assert (row.lower_fence, row.upper_fence) == (row.p25 - reach, row.p75 + reach)
         assert row.value_count == len(values)
-        assert row.outlier_count == ((values <= row.lower_fence) | (values >= row.upper_fence)).sum()
+        assert row.outlier_count == sum((values <= row.lower_fence) | (values >= row.upper_fence))
 
 
 def test_distinct_lenders(spark, data_dir):
     counts = connect(data_dir).sql(f"""
-        SELECT state, county_name, as_of_year, count(*), count(DISTINCT (respondent_id, agency_code))
+        SELECT state, county_name, as_of_year,
+               count(*), count(DISTINCT (respondent_id, agency_code))
         FROM loans WHERE {sql.CONFORMING} AND {sql.known(f"{sql.LENDER_KEY}, state, county_name")}
         GROUP BY state, county_name, ROLLUP (as_of_year)
     """)
@@ -82,6 +83,8 @@ def test_distinct_lenders_beyond_the_exact_range_of_the_sketch(spark):
         assert row.lender_estimate == pytest.approx(row.loan_count, rel=0.05)
 
 
-@pytest.mark.parametrize("job", [approx_amount_deciles, approx_ratio_fences, approx_distinct_lenders])
+@pytest.mark.parametrize(
+    "job", [approx_amount_deciles, approx_ratio_fences, approx_distinct_lenders]
+)
 def test_no_loans_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
