@@ -1,6 +1,5 @@
 """The whole analysis, from the two CSV sources to every report and check."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,24 @@ from loanloom.functions.logic import present
 from loanloom.jobs.export import finished_runs, write_by_state
 from loanloom.jobs.ingest import CsvTable
 from loanloom.jobs.prepare import CLEANED_LOANS, profile_and_clean_tables, working_table
-from loanloom.jobs.steps import run_together, write_tables
+from loanloom.jobs.steps import Tables, run_together, write_tables
 from loanloom.operators import outliers
 from loanloom.operators.duplicates import duplicate_keys
-from loanloom.register import Register, States, is_conforming
+from loanloom.register import Register, States, Summary, is_conforming
 from loanloom.reports import lenders, markets, states
 from loanloom.schema import (
     AMOUNT,
     COUNTY,
+    FLAG,
     INSTITUTIONS,
     LENDER_KEY,
+    LENDER_NAME,
     LOAN_KEY,
     LOANS,
     METRO,
     PURPOSE,
     STATE,
+    YEAR,
 )
 from loanloom.sources.csv_files import read_lines, schema_from_header
 from loanloom.sources.folders import write_once
@@ -33,6 +35,8 @@ from loanloom.sources.journal import Journal
 
 _WORKING_TABLE = "prepare_loans"
 _EXPORT = "json_export_by_state"
+_BY_PLACE = "totals_by_place"
+_BY_LENDER = "totals_by_lender"
 
 
 def run_analysis(
@@ -58,19 +62,52 @@ def run_analysis(
         "institutions": partial(load, institution_files, f"{output}/institutions", INSTITUTIONS),
     }
     register = Register(**run_together(spark, sources))
-    results = _results(register, trend_states)
-    stored = write_tables(spark, output, profile_and_clean_tables(register) | results)
+    tables = write_tables(spark, output, _first_tables(register))
 
-    paths = {name: f"{output}/{name}" for name in (*results, "null_counts")}
-    paths["profile_and_clean_loans"] = f"{output}/{CLEANED_LOANS}"
-    paths[_EXPORT] = _export_once(stored[_WORKING_TABLE], f"{output}/{_EXPORT}")
+    reports = _reports(Summary(tables[_BY_PLACE]), Summary(tables[_BY_LENDER]), trend_states)
+    results = _findings(register) | reports
+    last_steps = {
+        _EXPORT: partial(_export_once, tables[_WORKING_TABLE], f"{output}/{_EXPORT}"),
+        "results": partial(write_tables, spark, output, results),
+    }
+    paths = {
+        _EXPORT: run_together(spark, last_steps)[_EXPORT],
+        "profile_and_clean_loans": f"{output}/{CLEANED_LOANS}",
+        **{name: f"{output}/{name}" for name in (_WORKING_TABLE, "null_counts", *results)},
+    }
     return write_once(spark, f"{output}/summary", partial(_count_rows, spark, paths))
 
 
-def _results(register: Register, trend_states: States) -> dict[str, Callable[[], DataFrame]]:
-    loans = register.loans
+def _first_tables(register: Register) -> Tables:
+    """The row-level tables, the profile, and two sets of totals that serve all the reports."""
+    totals = partial(register.conforming().totals, FLAG, YEAR, STATE, PURPOSE)
     return {
         _WORKING_TABLE: partial(working_table, register),
+        _BY_PLACE: partial(totals, COUNTY, METRO),
+        _BY_LENDER: partial(totals, LENDER_NAME),
+        **profile_and_clean_tables(register),
+    }
+
+
+def _reports(by_place: Summary, by_lender: Summary, trend_states: States) -> Tables:
+    return {
+        "loan_volume_trend": partial(states.volume_trend, by_place, trend_states),
+        "loan_volume_share": partial(states.volume_share, by_place),
+        "loan_amount_trend": partial(states.amount_trend, by_place, trend_states),
+        "loan_amount_share": partial(states.amount_share, by_place),
+        "purpose_mix": partial(states.purpose_mix, by_place),
+        "purpose_volume_by_year": partial(states.purpose_volume, by_place),
+        "top_lenders_by_year": partial(lenders.top_lenders_by_year, by_lender),
+        "top_lenders_by_purpose": partial(lenders.top_lenders_by_purpose, by_lender),
+        "county_market_metrics": partial(markets.market_metrics, by_place, COUNTY),
+        "metro_market_metrics": partial(markets.market_metrics, by_place, METRO),
+        "purpose_market_metrics": partial(markets.market_metrics, by_place, PURPOSE),
+    }
+
+
+def _findings(register: Register) -> Tables:
+    loans = register.loans
+    return {
         "mad_replace_outliers": partial(
             outliers.replace_mad_outliers, loans, AMOUNT, "repaired_amount"
         ),
@@ -78,17 +115,6 @@ def _results(register: Register, trend_states: States) -> dict[str, Callable[[],
         "zscore_outliers": partial(outliers.zscore_outliers, loans, AMOUNT),
         "duplicate_loan_keys": partial(duplicate_keys, loans, LOAN_KEY),
         "duplicate_institution_keys": partial(duplicate_keys, register.institutions, LENDER_KEY),
-        "loan_volume_trend": partial(states.volume_trend, register, trend_states),
-        "loan_volume_share": partial(states.volume_share, register),
-        "loan_amount_trend": partial(states.amount_trend, register, trend_states),
-        "loan_amount_share": partial(states.amount_share, register),
-        "purpose_mix": partial(states.purpose_mix, register),
-        "purpose_volume_by_year": partial(states.purpose_volume, register),
-        "top_lenders_by_year": partial(lenders.top_lenders_by_year, register),
-        "top_lenders_by_purpose": partial(lenders.top_lenders_by_purpose, register),
-        "county_market_metrics": partial(markets.market_metrics, register, COUNTY),
-        "metro_market_metrics": partial(markets.market_metrics, register, METRO),
-        "purpose_market_metrics": partial(markets.market_metrics, register, PURPOSE),
     }
 
 

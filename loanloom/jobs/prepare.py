@@ -1,16 +1,13 @@
 """The working table, and its profiled and cleaned form."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 
-from loanloom.jobs.steps import write_tables
-from loanloom.operators.describe import describe_numbers, describe_text, text_counts
+from loanloom.jobs.steps import Tables, write_tables
 from loanloom.quality.cleaning import clean_numbers
-from loanloom.quality.profile import null_counts
+from loanloom.quality.profile import describe_figure, null_counts
 from loanloom.register import Register
 from loanloom.reports.sizes import size_edges, with_size_label
-from loanloom.schema import TOTAL_VOLUME, TRACT_INCOME
+from loanloom.schema import TRACT_INCOME
 
 CLEANED_LOANS = "cleaned_loans"
 
@@ -30,15 +27,10 @@ def profile_and_clean(register: Register, folder: str) -> DataFrame:
     return write_tables(register.loans.sparkSession, folder, tables)[CLEANED_LOANS]
 
 
-def profile_and_clean_tables(register: Register) -> dict[str, Callable[[], DataFrame]]:
-    """How to build the cleaned table and the profile of the values as they were before cleaning.
-
-    The tract income is profiled both as the text that was filed and as the numbers in that text.
-    """
-    tracts, tract = register.totals(TRACT_INCOME), [TRACT_INCOME]
+def profile_and_clean_tables(register: Register) -> Tables:
+    """How to build the cleaned table and the profile of the values as they were before cleaning."""
     return {
-        "tract_income_numbers": lambda: describe_numbers(tracts, tract, TOTAL_VOLUME),
-        "tract_income_text": lambda: describe_text(text_counts(tracts, tract, TOTAL_VOLUME), tract),
+        "tract_income_profile": lambda: describe_figure(register, TRACT_INCOME),
         "null_counts": lambda: null_counts(register),
         CLEANED_LOANS: lambda: clean_numbers(register.joined()),
     }

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Centre = Mapping[str, float]
 
+# Refining settles within a few dozen steps; this only ends a cycle caused by rounding.
+MAX_STEPS = 300
+
 
 def refine_clusters(
     points: DataFrame, scales: Mapping[str, float], start: Column, k: int, tolerance: float = 0.01
@@ -23,17 +26,16 @@ def refine_clusters(
     """
     cluster = start
     centres, _ = _step(points, scales, cluster, cluster)
-    while centres:
+    for _ in range(MAX_STEPS if centres else 0):
+        unused = [number for number in range(1, k + 1) if number not in centres]
+        newcomer = unused and _farthest_point(points, centres, scales)
+        if newcomer:
+            centres[unused[0]] = newcomer
         nearest = _nearest(centres, scales)
-        if len(centres) < k and (outlier := _farthest_point(points, centres, scales)):
-            centres[min(set(range(1, k + 1)) - set(centres))] = outlier
-            cluster = _nearest(centres, scales)
-            centres, _ = _step(points, scales, cluster, cluster)
-            continue
-        next_centres, moved = _step(points, scales, nearest, cluster)
-        if moved <= tolerance:
+        centres, moved = _step(points, scales, nearest, cluster)
+        if moved <= tolerance and not newcomer:
             break
-        cluster, centres = nearest, next_centres
+        cluster = nearest
     return cluster
 
 

@@ -2,28 +2,21 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.operators.distribution import (
-    VALUE,
-    WEIGHT,
-    Distribution,
-    deviation,
-    mean,
-    value_counts,
-)
-from loanloom.operators.joins import Lookup, null_safe_join
+from loanloom.operators.distribution import VALUE, WEIGHT, value_counts
+from loanloom.operators.joins import Lookup
 from loanloom.operators.outliers import Z_THRESHOLD, far_from_mean
 from loanloom.settings import GROUP_ROWS
 from loanloom.sources.workspace import scratch_table
 
 _SUMMARY = (
-    "passes int, kept_count bigint, min_kept bigint, max_kept bigint, mean double, std double"
+    "passes int, kept_count long, removed_count long, "
+    "min_kept long, max_kept long, mean double, std double"
 )
 
 
@@ -33,65 +26,67 @@ def trim_until_stable(
     """Describe what is left of an integer column in each group, and the ``passes`` that cut it.
 
     Trimming can take a hundred passes, so it works on value counts instead of rows. A group with
-    at most ``GROUP_ROWS`` distinct values runs all its passes inside one task. A larger one
-    is trimmed by the whole cluster, pass by pass, until it is stable or small enough.
+    at most ``GROUP_ROWS`` distinct values runs all its passes inside one task. Larger groups are
+    trimmed by the whole cluster, with one aggregate per pass.
     """
     if threshold < 1:
         raise ValueError("a threshold below one standard deviation can remove every value")
-    values_per_task = GROUP_ROWS.get(df.sparkSession)
     counts = scratch_table(value_counts(df, column, keys))
-    totals = counts.groupBy(*keys).agg(F.sum(WEIGHT).alias("value_count"))
-    summaries: list[DataFrame] = []
-    passes = 0
-    while True:
-        sizes = counts.groupBy(*keys).count()
-        large_groups = scratch_table(sizes.where(F.col("count") > values_per_task).select(*keys))
-        if large_groups.isEmpty():
-            summaries.append(_finish_in_tasks(counts, keys, threshold, passes))
-            break
-        large = Lookup(large_groups, keys)
-        small = _finish_in_tasks(large.unmatched(counts), keys, threshold, passes)
-        stable, counts = _trim_once(large.matching(counts), keys, threshold)
-        stable = stable.withColumn("passes", F.lit(passes))
-        summaries.append(scratch_table(small.unionByName(stable)))
-        passes += 1
-
-    removed = F.col("value_count") - F.col("kept_count")
-    described = null_safe_join(reduce(DataFrame.unionByName, summaries), totals, keys)
-    return described.withColumn("removed_count", removed).drop("value_count")
-
-
-def _trim_once(
-    counts: DataFrame, keys: Sequence[str], threshold: float
-) -> tuple[DataFrame, DataFrame]:
-    """The summaries of the groups that lose nothing, and the remaining counts of the others."""
-    distribution = Distribution.from_counts(counts, keys)
-    summary = scratch_table(
-        distribution.summarize(
-            kept_count=F.sum(WEIGHT),
-            min_kept=F.min(VALUE),
-            max_kept=F.max(VALUE),
-            mean=mean(),
-            std=deviation(sample=False),
-        )
+    sizes = counts.groupBy(*keys).count()
+    large_groups = sizes.where(F.col("count") > GROUP_ROWS.get(df.sparkSession)).select(*keys)
+    if large_groups.isEmpty():
+        return _trim_in_tasks(counts, keys, threshold)
+    large = Lookup(scratch_table(large_groups), keys)
+    return _trim_in_tasks(large.unmatched(counts), keys, threshold).unionByName(
+        _trim_across_tasks(scratch_table(large.matching(counts)), keys, threshold)
     )
+
+
+def _trim_across_tasks(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Keep one summary row per group, and narrow its range until both ends pass the rule."""
+    value = F.col(VALUE)
+    unmeasured = counts.groupBy(*keys).agg(
+        F.lit(-1).alias("passes"),
+        F.sum(WEIGHT).alias("kept_count"),
+        F.lit(0).alias("removed_count"),
+        (F.sum(value.cast("double") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean"),
+    )
+    first = _next_summary(Lookup(scratch_table(unmeasured), keys).matching(counts), keys)
+    summary = scratch_table(first)
+
     loses = F.greatest(*(far_from_mean(F.col(end), threshold) for end in ("min_kept", "max_kept")))
-    losing = Lookup(summary.where(loses).select(*keys, "mean", "std"), keys)
-    kept = losing.matching(distribution.counts).where(~far_from_mean(F.col(VALUE), threshold))
-    return summary.where(~loses), scratch_table(kept.select(counts.columns))
+    stays = value.between(F.col("min_kept"), F.col("max_kept")) & ~far_from_mean(value, threshold)
+    while not summary.where(loses).isEmpty():
+        kept = Lookup(summary.where(loses), keys).matching(counts).where(stays)
+        summary = scratch_table(summary.where(~loses).union(_next_summary(kept, keys)))
+    return summary
 
 
-def _finish_in_tasks(
-    counts: DataFrame, keys: Sequence[str], threshold: float, passes_so_far: int
-) -> DataFrame:
-    """Run all remaining passes per group. Each pass peels values off the two ends of the range."""
+def _next_summary(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summarise value counts that carry their last summary. Sums around its mean stay precise."""
+    gap, n = F.col(VALUE) - F.col("mean"), F.sum(WEIGHT)
+    drift = F.sum(gap * F.col(WEIGHT)) / n
+    variance = F.greatest(F.sum(gap * gap * F.col(WEIGHT)) / n - drift * drift, F.lit(0.0))
+    return kept.groupBy(*keys).agg(
+        (F.max("passes") + 1).alias("passes"),
+        n.alias("kept_count"),
+        (F.max("removed_count") + F.max("kept_count") - n).alias("removed_count"),
+        F.min(VALUE).alias("min_kept"),
+        F.max(VALUE).alias("max_kept"),
+        (F.max("mean") + drift).alias("mean"),
+        F.sqrt(variance).alias("std"),
+    )
+
+
+def _trim_in_tasks(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Run all passes of a group at once. Each peels values off the two ends of its range."""
     squared_threshold = Fraction(str(threshold)) ** 2
 
-    def finish(key, group):
+    def trim(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         pairs = sorted(zip(group[VALUE].tolist(), group[WEIGHT].tolist(), strict=True))
         # Python integers keep the sums exact however much is taken off them.
         n, total, squares = (sum(w * x**power for x, w in pairs) for power in range(3))
-        low, high, passes = 0, len(pairs), passes_so_far
+        everything, low, high, passes = n, 0, len(pairs), 0
         while True:
             spread = n * squares - total**2
             start, stop = low, high
@@ -100,11 +95,11 @@ def _finish_in_tasks(
             while (n * pairs[high - 1][0] - total) ** 2 > squared_threshold * spread:
                 high -= 1
             if (low, high) == (start, stop):
-                summary = passes, n, pairs[low][0], pairs[high - 1][0], total / n, spread**0.5 / n
-                return pd.DataFrame([(*key, *summary)])
+                kept = pairs[low][0], pairs[high - 1][0], total / n, spread**0.5 / n
+                return pd.DataFrame([(*key, passes, n, everything - n, *kept)])
             for x, w in pairs[start:low] + pairs[high:stop]:
                 n, total, squares = n - w, total - w * x, squares - w * x * x
             passes += 1
 
     schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(_SUMMARY)])
-    return counts.groupBy(*keys).applyInPandas(finish, schema)
+    return counts.groupBy(*keys).applyInPandas(trim, schema)

@@ -9,10 +9,10 @@ from loanloom.jobs.ingest import CsvTable
 from loanloom.register import MAIN_STATES, Register, States, in_states, is_conforming
 from loanloom.reports.sizes import largest_first
 from loanloom.schema import INSTITUTIONS, LOAN_KEY, LOANS
-from loanloom.sources.csv_files import infer_types
+from loanloom.sources.csv_files import infer_types, read_lines
 from loanloom.sources.folders import write_once
 from loanloom.sources.json_files import json_record
-from loanloom.sources.tables import read_table, table_path
+from loanloom.sources.tables import csv_source, read_table
 from loanloom.sources.workspace import output_folder
 
 
@@ -20,28 +20,28 @@ def full_analysis_run(
     spark: SparkSession, data_dir: str, output: str | None = None, states: States = MAIN_STATES
 ) -> DataFrame:
     """Take both CSV sources through every step of the analysis, and list the stored results."""
-    loans = table_path(data_dir, "loan_csv_lines")
-    institutions = table_path(data_dir, "institution_csv_lines")
+    loans = csv_source(spark, data_dir, "loan")
+    institutions = csv_source(spark, data_dir, "institution")
     return run_analysis(spark, loans, institutions, output_folder(spark, output), states)
 
 
 def ingest_loans_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the loan CSV lines into a typed table, setting malformed lines aside."""
-    lines = read_table(spark, data_dir, "loan_csv_lines")
+    """Load the loan CSV files into a typed table, setting malformed lines aside."""
+    lines = _lines(spark, data_dir, "loan")
     return _load(lines, LOANS, output_folder(spark, output)).records()
 
 
 def ingest_institutions_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the lender CSV lines into a typed roster, setting malformed lines aside."""
-    lines = read_table(spark, data_dir, "institution_csv_lines")
+    """Load the lender CSV files into a typed roster, setting malformed lines aside."""
+    lines = _lines(spark, data_dir, "institution")
     return _load(lines, INSTITUTIONS, output_folder(spark, output)).records()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type that each loan CSV column would need, and how many values force it."""
-    return infer_types(read_table(spark, data_dir, "loan_csv_lines"), LOANS)
+    return infer_types(_lines(spark, data_dir, "loan"), LOANS)
 
 
 def enrich_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,11 @@ def profile_and_clean_loans(
 
 
 def csv_to_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Go from the raw CSV lines to per-state JSON of conforming loans, and read that back."""
+    """Go from the raw CSV files to per-state JSON of conforming loans, and read that back."""
     folder = output_folder(spark, output)
-    loan_lines = read_table(spark, data_dir, "loan_csv_lines")
-    lender_lines = read_table(spark, data_dir, "institution_csv_lines")
     register = Register(
-        _load(loan_lines, LOANS, f"{folder}/loans").rows(),
-        _load(lender_lines, INSTITUTIONS, f"{folder}/institutions").rows(),
+        _load(_lines(spark, data_dir, "loan"), LOANS, f"{folder}/loans").rows(),
+        _load(_lines(spark, data_dir, "institution"), INSTITUTIONS, f"{folder}/roster").rows(),
     )
     return export.export_by_state(register, f"{folder}/export", conforming=True).records()
 
@@ -122,6 +120,10 @@ def sorted_year_extract(
     return write_once(spark, path, lambda: largest_first(loans, year))
 
 
+def _lines(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
+    return read_lines(spark, csv_source(spark, data_dir, subject))
+
+
 def _load(lines: DataFrame, schema: StructType, folder: str) -> CsvTable:
     table = CsvTable(lines.sparkSession, folder, schema)
     table.load(lines)

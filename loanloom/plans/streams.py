@@ -6,32 +6,32 @@ call ``start`` on its class in ``loanloom.streaming``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.schema import TABLES
-from loanloom.sources.tables import read_table, table_path
+from loanloom.schema import LOAN_UPDATES
+from loanloom.sources.tables import csv_source, read_table, table_path
 from loanloom.sources.workspace import output_folder
-from loanloom.streaming.arrivals import parquet_arrivals
+from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
 from loanloom.streaming.loading import CsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load loan CSV lines as they arrive, and account for the lines of each file."""
+    """Load loan CSV files as they arrive, and account for the lines of each file."""
     job = CsvIngest(spark, output_folder(spark, output))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_csv_lines"))
+    return job.catch_up(csv_arrivals(spark, csv_source(spark, data_dir, "loan")))
 
 
 def stream_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each arriving conforming loan, with its lender, to the JSON export of its state."""
     institutions = read_table(spark, data_dir, "institutions")
     job = JsonExport(spark, output_folder(spark, output), institutions)
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_loan_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest version of every delivered loan while deliveries arrive out of order."""
     job = LoanUpsert(spark, output_folder(spark, output))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_duplicate_keys(
@@ -39,7 +39,7 @@ def stream_duplicate_keys(
 ) -> DataFrame:
     """Report, as rows arrive, the loan keys that were already stored or delivered."""
     job = DuplicateKeys(spark, output_folder(spark, output), read_table(spark, data_dir, "loans"))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_outlier_alerts(
@@ -47,7 +47,7 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Raise an alert for each arriving amount outside the fences of its state's stored loans."""
     job = OutlierAlerts(spark, output_folder(spark, output), read_table(spark, data_dir, "loans"))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_daily_filings(
@@ -55,13 +55,13 @@ def stream_daily_filings(
 ) -> DataFrame:
     """Monitor filings per day and state, with missing amounts and rows that come weeks late."""
     job = DailyFilings(spark, output_folder(spark, output))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_state_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep volume, amount and share per year and state live as loans are added and corrected."""
     job = StateShares(spark, output_folder(spark, output))
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_top_lenders(
@@ -70,8 +70,8 @@ def stream_top_lenders(
     """Keep a live list of each state's leading lenders by distinct conforming loans delivered."""
     institutions = read_table(spark, data_dir, "institutions")
     job = TopLenders(spark, output_folder(spark, output), institutions, top)
-    return job.catch_up(_arrivals(spark, data_dir, "loan_updates"))
+    return job.catch_up(_deliveries(spark, data_dir))
 
 
-def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return parquet_arrivals(spark, table_path(data_dir, table), TABLES[table])
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parquet_arrivals(spark, table_path(data_dir, "loan_updates"), LOAN_UPDATES)

@@ -41,13 +41,5 @@ def compare_rules(loans: DataFrame) -> DataFrame:
 
 def core_ranges(loans: DataFrame) -> DataFrame:
     """What is left of each state's amounts once the standard-deviation rule finds nothing more."""
-    return trim_until_stable(loans.where(present(STATE)), AMOUNT, [STATE]).select(
-        STATE,
-        F.col("passes").alias("rounds"),
-        "kept_count",
-        "removed_count",
-        "min_kept",
-        "max_kept",
-        "mean",
-        "std",
-    )
+    trimmed = trim_until_stable(loans.where(present(STATE)), AMOUNT, [STATE])
+    return trimmed.withColumnRenamed("passes", "rounds")

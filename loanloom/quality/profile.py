@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.describe import describe_text, text_counts
+from loanloom.operators.describe import describe_numbers, describe_text, text_counts
 from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.operators.reshape import COLUMN_NAME, one_row_per_cell
 from loanloom.register import COPIES, Register
@@ -66,6 +66,14 @@ def describe_text_columns(register: Register) -> DataFrame:
     return describe_text(counts, LOAN_TEXT_COLUMNS + LENDER_TEXT_COLUMNS)
 
 
+def describe_figure(register: Register, column: str) -> DataFrame:
+    """One row that describes a free-text figure of the joined rows both as text and as numbers."""
+    spellings, columns = checkpoint(register.totals(column)), [column]
+    as_text = describe_text(text_counts(spellings, columns, TOTAL_VOLUME), columns)
+    as_numbers = describe_numbers(spellings, columns, TOTAL_VOLUME)
+    return as_text.join(as_numbers.withColumnRenamed("value_count", "number_count"), COLUMN_NAME)
+
+
 def distinct_values(loans: DataFrame, columns: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Every value of each column, as text and including null."""
     return one_row_per_cell(loans, columns, "column_value").distinct()

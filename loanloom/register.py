@@ -1,7 +1,9 @@
 """The loans together with the roster of their lenders."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.logic import present
 from loanloom.functions.numbers import sum_or_zero
 from loanloom.operators.joins import Lookup, null_safe_join, suffix_clashes
+from loanloom.operators.reshape import sum_per_key
 from loanloom.schema import AMOUNT, CONFORMING, FLAG, LENDER_KEY, STATE, TOTAL_AMOUNT, TOTAL_VOLUME
 from loanloom.sources.tables import read_table
 
@@ -20,6 +23,8 @@ MAIN_STATES = ("VA", "MD")
 AMOUNT_COUNT = "amount_count"
 COPIES = "copies"
 
+_MEASURES = (TOTAL_VOLUME, TOTAL_AMOUNT, AMOUNT_COUNT)
+
 
 def is_conforming() -> Column:
     """True for conventional conforming loans, the only ones that market reports count."""
@@ -50,8 +55,41 @@ def in_states(states: States) -> Column:
     return F.lit(True) if codes is None else F.col(STATE).isin(codes)
 
 
+class LoanTotals(ABC):
+    """What the market reports need: totals of the joined loans, by any of their columns."""
+
+    @abstractmethod
+    def where(self, condition: Column) -> Self:
+        """Only the loans that meet a condition on loan columns."""
+
+    @abstractmethod
+    def totals(self, *dimensions: str) -> DataFrame:
+        """Volume, amount and count of non-null amounts, grouped by loan or lender columns."""
+
+    def conforming(self, states: States = None) -> Self:
+        """Only the conforming loans of the given states."""
+        return self.where(is_conforming() & in_states(states))
+
+    def known_totals(self, *dimensions: str) -> DataFrame:
+        """``totals`` without the groups in which a dimension is null."""
+        return self.totals(*dimensions).where(present(*dimensions))
+
+
 @dataclass(frozen=True)
-class Register:
+class Summary(LoanTotals):
+    """The result of ``totals``, from which reports on its columns run without reading the loans."""
+
+    rows: DataFrame
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
+    def totals(self, *dimensions: str) -> DataFrame:
+        return sum_per_key(self.rows.select(*dimensions, *_MEASURES), dimensions)
+
+
+@dataclass(frozen=True)
+class Register(LoanTotals):
     """Loans left-joined to institutions on the lender key.
 
     Null matches null in the key, a loan without a lender stays, and a key that the roster repeats
@@ -63,28 +101,22 @@ class Register:
     institutions: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, further_columns: bool = False) -> "Register":
+    def read(cls, spark: SparkSession, data_dir: str, further_columns: bool = False) -> Self:
         """The register stored in ``data_dir``."""
         return cls(
             read_table(spark, data_dir, "loans", further_columns),
             read_table(spark, data_dir, "institutions", further_columns),
         )
 
-    def where(self, condition: Column) -> "Register":
-        """The register of the loans that meet a condition on loan columns."""
+    def where(self, condition: Column) -> Self:
         return replace(self, loans=self.loans.where(condition))
 
-    def conforming(self, states: States = None) -> "Register":
-        """The register of the conforming loans of the given states."""
-        return self.where(is_conforming() & in_states(states))
-
     def joined(self) -> DataFrame:
         """Every loan with its lender's columns. Clashing column names get ``_x`` and ``_y``."""
         loans, institutions = suffix_clashes(self.loans, self.institutions, LENDER_KEY)
         return Lookup(institutions, LENDER_KEY).attach(loans)
 
     def totals(self, *dimensions: str) -> DataFrame:
-        """Volume, amount and count of non-null amounts, grouped by columns of either table."""
         extra = [name for name in dimensions if name not in LENDER_KEY]
         of_loans = [name for name in extra if name in self.loans.columns]
         of_lenders = [name for name in extra if name not in of_loans]
@@ -93,17 +125,12 @@ class Register:
         )
         roster = self.roster_counts(*of_lenders) if of_lenders else self.repeated_lenders()
         copies = F.coalesce(COPIES, F.lit(1))
-        measures = (TOTAL_VOLUME, TOTAL_AMOUNT, AMOUNT_COUNT)
         return (
             null_safe_join(loans, roster, LENDER_KEY)
             .groupBy(*dimensions)
-            .agg(*(F.sum(F.col(name) * copies).alias(name) for name in measures))
+            .agg(*(F.sum(F.col(name) * copies).alias(name) for name in _MEASURES))
         )
 
-    def known_totals(self, *dimensions: str) -> DataFrame:
-        """``totals`` without the groups in which a dimension is null."""
-        return self.totals(*dimensions).where(present(*dimensions))
-
     def roster_counts(self, *columns: str) -> DataFrame:
         """The number of roster rows, as ``copies``, per lender key and the given columns."""
         return self.institutions.groupBy(*LENDER_KEY, *columns).agg(F.count("*").alias(COPIES))

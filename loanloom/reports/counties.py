@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.logic import present
 from loanloom.functions.numbers import percent_of
 from loanloom.operators.ranking import top_per_group
-from loanloom.register import Register, conforming_loans, volume_and_amount
+from loanloom.register import LoanTotals, conforming_loans, volume_and_amount
 from loanloom.schema import (
     COUNTY,
     LENDER,
@@ -38,7 +38,7 @@ def year_over_year(loans: DataFrame) -> DataFrame:
     )
 
 
-def top_lenders(register: Register, top: int = 10) -> DataFrame:
+def top_lenders(register: LoanTotals, top: int = 10) -> DataFrame:
     """The ``top`` lender names of each market, with their share of all its named loans."""
     measures = (TOTAL_VOLUME, TOTAL_AMOUNT)
     lenders = register.conforming().known_totals(*MARKET, LENDER_NAME)

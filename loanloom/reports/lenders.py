@@ -13,7 +13,7 @@ from loanloom.functions.numbers import percent_of, sum_or_zero
 from loanloom.operators.distribution import VALUE, WEIGHT, Distribution, deviation, mean, quartiles
 from loanloom.operators.ranking import Order, OrderedGroups, top_per_group
 from loanloom.operators.reshape import crosstab, stack_series, sum_per_key
-from loanloom.register import Register, States, conforming_loans, volume_and_amount
+from loanloom.register import LoanTotals, States, conforming_loans, volume_and_amount
 from loanloom.schema import (
     AMOUNT,
     LENDER,
@@ -30,7 +30,7 @@ from loanloom.schema import (
 
 
 def top_lenders_by_year(
-    register: Register, states: States = None, top: int = 10, years: Sequence[int] = REPORT_YEARS
+    register: LoanTotals, states: States = None, top: int = 10, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """The leaders of each state's latest year, with a ``loans_<year>`` count for each of ``years``.
 
@@ -43,7 +43,7 @@ def top_lenders_by_year(
     return crosstab(counts, [STATE, LENDER_NAME], YEAR, TOTAL_VOLUME, columns)
 
 
-def top_lenders_by_purpose(register: Register, states: States = None, top: int = 10) -> DataFrame:
+def top_lenders_by_purpose(register: LoanTotals, states: States = None, top: int = 10) -> DataFrame:
     """The lenders behind each state's ``top`` largest counts by lender and purpose, over all years.
 
     One lender can take several places, so ``state_lenders`` says how many the state's cut names.
@@ -70,7 +70,7 @@ def top_lender_groups(loans: DataFrame, groups: DataFrame, top: int = 10) -> Dat
     return top_per_group(totals, [STATE], [F.desc(TOTAL_VOLUME), *business], top, "group_rank")
 
 
-def yearly_stacks(register: Register, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def yearly_stacks(register: LoanTotals, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Every lender's count per state and year, with the height of the bars stacked below it."""
     in_years = register.conforming().where(F.col(YEAR).isin(*years))
     counts = in_years.known_totals(STATE, LENDER_NAME, YEAR)
@@ -147,7 +147,7 @@ def heavy_lenders(loans: DataFrame, percent: float = 1.0) -> DataFrame:
     )
 
 
-def _counts_of_leaders(register: Register, series: str, order: Order, top: int) -> DataFrame:
+def _counts_of_leaders(register: LoanTotals, series: str, order: Order, top: int) -> DataFrame:
     """All counts by state, name and ``series`` of the names in a state's first ``top`` counts."""
     counts = register.known_totals(STATE, LENDER_NAME, series)
     cut = top_per_group(counts, [STATE], order, top, "place")

@@ -7,12 +7,12 @@ from loanloom.functions.logic import present
 from loanloom.functions.numbers import in_thousands
 from loanloom.operators.ranking import top_overall
 from loanloom.operators.reshape import crosstab, with_shares
-from loanloom.register import AMOUNT_COUNT, Register
+from loanloom.register import AMOUNT_COUNT, LoanTotals
 from loanloom.schema import TOTAL_AMOUNT, TOTAL_VOLUME, YEAR
 from loanloom.sources.workspace import checkpoint
 
 
-def market_metrics(register: Register, dimension: str, top: int = 10) -> DataFrame:
+def market_metrics(register: LoanTotals, dimension: str, top: int = 10) -> DataFrame:
     """Yearly amount, volume and shares of conforming loans for the ``top`` values of a column.
 
     Values are ranked by how many loans with an amount they have over all years. Shares are of the
@@ -32,7 +32,7 @@ def market_metrics(register: Register, dimension: str, top: int = 10) -> DataFra
 
 
 def market_crosstab(
-    register: Register, dimension: str, measure: str = TOTAL_AMOUNT, top: int = 10
+    register: LoanTotals, dimension: str, measure: str = TOTAL_AMOUNT, top: int = 10
 ) -> DataFrame:
     """A measure of ``market_metrics`` in thousands: a row per year, a column per value by rank."""
     yearly, leaders = _totals_and_leaders(register, dimension, top)
@@ -44,7 +44,7 @@ def market_crosstab(
 
 
 def _totals_and_leaders(
-    register: Register, dimension: str, top: int
+    register: LoanTotals, dimension: str, top: int
 ) -> tuple[DataFrame, DataFrame]:
     """Loans without a year count towards the ranking but have no row in the yearly totals."""
     totals = checkpoint(register.conforming().totals(YEAR, dimension).where(present(dimension)))

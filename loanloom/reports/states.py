@@ -6,62 +6,62 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import year_start
 from loanloom.operators.ranking import top_per_group
 from loanloom.operators.reshape import crosstab, stack_series, with_shares
-from loanloom.register import Register, States, in_states
+from loanloom.register import LoanTotals, States, in_states
 from loanloom.schema import PURPOSE, PURPOSE_COLUMNS, STATE, TOTAL_AMOUNT, TOTAL_VOLUME, YEAR
 
 LOAN_TOTAL = "total_confirmed_loans"
 
 
-def volume_trend(register: Register, states: States = None) -> DataFrame:
+def volume_trend(register: LoanTotals, states: States = None) -> DataFrame:
     """Loans per year and state, with the year also as a timestamp. Empty years are not filled."""
     return _yearly(register, states).select(
         YEAR, year_start(F.col(YEAR)).alias("year_start"), STATE, LOAN_TOTAL
     )
 
 
-def amount_trend(register: Register, states: States = None) -> DataFrame:
+def amount_trend(register: LoanTotals, states: States = None) -> DataFrame:
     """The amount lent per year and state."""
     return _yearly(register, states).select(YEAR, STATE, TOTAL_AMOUNT)
 
 
-def volume_share(register: Register, states: States = None) -> DataFrame:
+def volume_share(register: LoanTotals, states: States = None) -> DataFrame:
     """Each state's percentage of the year's loans in all states, selected or not."""
     return _share_of_year(register, LOAN_TOTAL, states)
 
 
-def amount_share(register: Register, states: States = None) -> DataFrame:
+def amount_share(register: LoanTotals, states: States = None) -> DataFrame:
     """Each state's percentage of the year's amount in all states, selected or not."""
     return _share_of_year(register, TOTAL_AMOUNT, states)
 
 
-def purpose_mix(register: Register, states: States = None) -> DataFrame:
+def purpose_mix(register: LoanTotals, states: States = None) -> DataFrame:
     """Purchases and refinancings per year and state; null where there are none."""
     counts = register.conforming(states).known_totals(YEAR, STATE, PURPOSE)
     return crosstab(counts, [YEAR, STATE], PURPOSE, TOTAL_VOLUME, PURPOSE_COLUMNS)
 
 
-def purpose_mix_preview(register: Register, rows: int = 5) -> DataFrame:
+def purpose_mix_preview(register: LoanTotals, rows: int = 5) -> DataFrame:
     """The first ``rows`` states, in code order, of each year of ``purpose_mix``."""
     first = top_per_group(purpose_mix(register), [YEAR], [STATE], rows, "row_position")
     return first.select(YEAR, "row_position", STATE, *PURPOSE_COLUMNS.values())
 
 
-def purpose_stacks(register: Register, states: States = None) -> DataFrame:
+def purpose_stacks(register: LoanTotals, states: States = None) -> DataFrame:
     """``purpose_mix`` as stacked bars: refinancings sit on top of purchases."""
     counts = register.conforming(states).known_totals(YEAR, STATE, PURPOSE)
     return stack_series(counts, [YEAR, STATE], PURPOSE, TOTAL_VOLUME, list(PURPOSE_COLUMNS))
 
 
-def purpose_volume(register: Register) -> DataFrame:
+def purpose_volume(register: LoanTotals) -> DataFrame:
     """Loans per year and purpose, for every purpose that occurs."""
     return register.conforming().known_totals(YEAR, PURPOSE).select(YEAR, PURPOSE, TOTAL_VOLUME)
 
 
-def _yearly(register: Register, states: States) -> DataFrame:
+def _yearly(register: LoanTotals, states: States) -> DataFrame:
     totals = register.conforming(states).known_totals(YEAR, STATE)
     return totals.withColumnRenamed(TOTAL_VOLUME, LOAN_TOTAL)
 
 
-def _share_of_year(register: Register, measure: str, states: States) -> DataFrame:
+def _share_of_year(register: LoanTotals, measure: str, states: States) -> DataFrame:
     every_state = _yearly(register, None).select(YEAR, STATE, measure)
     return with_shares(every_state, [YEAR], percent=measure).where(in_states(states))

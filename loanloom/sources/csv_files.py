@@ -60,9 +60,14 @@ _FIELD = rf' *+(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
+def is_line_table(path: str) -> bool:
+    """Whether ``path`` names a Parquet table of numbered lines rather than CSV files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of CSV files or of a ``.parquet`` line table."""
-    if path.rstrip("/").endswith(".parquet"):
+    """``file_name``, ``line_no`` and ``line_text`` of CSV files or of a line table."""
+    if is_line_table(path):
         return spark.read.schema(CSV_LINES).parquet(path)
     return number_lines(with_origin(spark.read.text(path)))
 

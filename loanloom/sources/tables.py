@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schema import TABLES
+from loanloom.sources.folders import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,3 +17,9 @@ def read_table(
     """Read a table with its declared schema, or with all it holds if ``further_columns`` is set."""
     reader = spark.read if further_columns else spark.read.schema(TABLES[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def csv_source(spark: SparkSession, data_dir: str, subject: str) -> str:
+    """The folder ``<subject>_csv`` of CSV files or, without one, the table of their lines."""
+    files = f"{data_dir}/{subject}_csv"
+    return files if exists(spark, files) else table_path(data_dir, f"{subject}_csv_lines")

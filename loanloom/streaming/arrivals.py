@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from loanloom.sources.csv_files import with_origin
+from loanloom.schema import CSV_LINES
+from loanloom.sources.csv_files import is_line_table, with_origin
 from loanloom.sources.folders import is_file
 
 # Splits a backlog into batches that a restart can afford to redo.
@@ -24,9 +25,11 @@ def parquet_arrivals(
     return _reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def csv_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV files that arrive in ``folder``, each with its origin."""
-    return with_origin(_reader(spark, files_per_batch).text(folder))
+def csv_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines that arrive in a folder of CSV files or in a line table, each with its origin."""
+    if is_line_table(path):
+        return parquet_arrivals(spark, path, CSV_LINES, files_per_batch)
+    return with_origin(_reader(spark, files_per_batch).text(path))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -51,8 +51,8 @@ def trimmed_by_loop(values):
     kept, passes = np.array(values), 0
     while (far := np.abs(kept - kept.mean()) > 1.96 * kept.std()).any():
         kept, passes = kept[~far], passes + 1
-    summary = (len(kept), kept.min(), kept.max(), kept.mean(), kept.std())
-    return (passes, *summary, len(values) - len(kept))
+    counts = (passes, len(kept), len(values) - len(kept))
+    return (*counts, kept.min(), kept.max(), kept.mean(), kept.std())
 
 
 @pytest.mark.parametrize("values_per_task", [1_000, 30, 0])

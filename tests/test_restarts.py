@@ -1,18 +1,18 @@
 """Batch jobs that are stopped, rerun or given further deliveries end up with the same tables."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.jobs.analysis import run_analysis
 from loanloom.jobs.intake import admit_deliveries, store_deduplicated
 from loanloom.jobs.merge import MergedTable
 from loanloom.jobs.totals import refresh_totals
 from loanloom.plans import deliveries_sql, loading_sql
+from loanloom.plans.loading import full_analysis_run
 from loanloom.quality.deliveries import check_institutions, check_loans
-from loanloom.register import MAIN_STATES
 from loanloom.schema import (
     BATCH_DATE,
     INSTITUTION_UPDATES,
@@ -48,17 +48,17 @@ def updates(spark, odd_dir):
 
 
 def test_the_full_analysis_of_csv_folders_resumes_after_a_stop(spark, odd_dir, tmp_path, stopped):
-    for table in ("loan_csv_lines", "institution_csv_lines"):
-        (tmp_path / table).mkdir()
-        files = f"SELECT file_name, list(line_text ORDER BY line_no) FROM {table} GROUP BY ALL"
+    for folder in ("loan_csv", "institution_csv"):
+        (tmp_path / folder).mkdir()
+        files = f"SELECT file_name, list(line_text ORDER BY line_no) FROM {folder}_lines GROUP BY 1"
         for name, lines in connect(odd_dir).sql(files).fetchall():
-            (tmp_path / table / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    places = [str(tmp_path / name) for name in ("loan_csv_lines", "institution_csv_lines", "out")]
+            (tmp_path / folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    run = partial(full_analysis_run, spark, str(tmp_path), output=str(tmp_path / "out"))
 
     with stopped(after_publishing=12):
-        run_analysis(spark, *places, MAIN_STATES)
+        run()
     finished_before = stored_files(tmp_path / "out")
-    summary = run_analysis(spark, *places, MAIN_STATES)
+    summary = run()
 
     assert finished_before.items() < stored_files(tmp_path / "out").items()
     assert_matches_sql(summary.drop("path"), loading_sql.FULL_ANALYSIS_RUN, odd_dir)
@@ -67,7 +67,7 @@ def test_the_full_analysis_of_csv_folders_resumes_after_a_stop(spark, odd_dir, t
         assert_matches_sql(stored, loading_sql.ANALYSIS_RESULTS[name], odd_dir)
 
     finished = stored_files(tmp_path / "out")
-    run_analysis(spark, *places, MAIN_STATES)
+    run()
     assert stored_files(tmp_path / "out") == finished
 
 
