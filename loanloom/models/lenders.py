@@ -9,7 +9,7 @@ from loanloom.models.holdout import indicator
 from loanloom.operators.clustering import refine_clusters
 from loanloom.operators.components import connected_components
 from loanloom.operators.joins import Lookup, attach_statistics
-from loanloom.operators.ranking import number_in_order
+from loanloom.operators.ranking import OrderedGroups
 from loanloom.register import is_conforming
 from loanloom.schema import AMOUNT, LENDER, LENDER_NAME, PURCHASE, PURPOSE
 from loanloom.sources.workspace import checkpoint
@@ -74,13 +74,14 @@ def business_segments(loans: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy(*LENDER)
         .agg(*(F.avg(feature).alias(name) for name, feature in features.items()))
     )
-    lenders = checkpoint(number_in_order(profiles, ["mean_log_amount", *LENDER], "position"))
-    count, *spreads = lenders.agg(F.count("*"), *map(F.stddev_pop, features)).first()
+    in_size_order = OrderedGroups.of(profiles, (), ["mean_log_amount", *LENDER])
+    lenders = checkpoint(in_size_order.running_sums(lenders=F.lit(1)))
+    spreads = lenders.agg(*(F.zeroifnull(F.stddev_pop(name)) for name in features)).first()
     scales = {
         name: spread
         for name, spread in zip(features, spreads, strict=True)
-        if count and spread > _MIN_SPREAD
+        if spread > _MIN_SPREAD
     }
-    by_size = F.ceil(F.col("position") * segments / max(count, 1)).cast("int")
+    by_size = F.ceil(F.col("running_lenders") * segments / F.col("overall_lenders")).cast("int")
     segment = refine_clusters(lenders, scales, by_size, segments)
     return lenders.select(*profiles.columns, segment.alias("segment"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from loanloom.settings import BROADCAST_BYTES
+from loanloom.settings import BROADCAST_BYTES, shuffle_tasks
 from loanloom.sources.workspace import checkpoint
 
 _ROW_OVERHEAD_BYTES = 32
@@ -96,7 +96,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
     Counting per bucket instead of per key finds every hot key without shuffling the keys. With
     many buckets per task, the rows that are copied along the grid are a small part of each side.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     rows, table = rows.withColumn("_bucket", bucket), table.withColumn("_bucket", bucket)
     grid = _crowded_buckets(rows, table, tasks)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import null_safe_join
-from loanloom.settings import GROUP_ROWS
+from loanloom.settings import GROUP_ROWS, shuffle_tasks
 from loanloom.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -72,7 +72,8 @@ class OrderedGroups:
             return self.placed.withColumns(_sums(self.keys, self.order, measures)).drop(_WHOLE)
 
         piece = [_SLICE, *self.keys]
-        joined = null_safe_join(self.placed, F.broadcast(self._carried(measures)), piece)
+        by_slice = self.placed.repartitionById(shuffle_tasks(self.placed.sparkSession), _SLICE)
+        joined = null_safe_join(by_slice, F.broadcast(self._carried(measures)), piece)
         within = _sums(piece, self.order, measures)
         sums = {name: part + F.zeroifnull(f"carried_{name}") for name, part in within.items()}
         return joined.withColumns(sums).select(*self.rows.columns, *sums)
@@ -110,8 +111,12 @@ def number_in_order(df: DataFrame, order: Order, position: str) -> DataFrame:
 
     The partitions of the result are in order, so writing it gives sorted files.
     """
-    # The source partition is the last sort key, which lets a mass of equal rows span slices.
-    ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    # A mass of equal rows has to span slices. So the source partition is the last sort key, and
+    # the slices go by rows: left to go by compressed bytes, Spark would merge them again.
+    spark = df.sparkSession
+    wanted = min(df.count() // max(1, GROUP_ROWS.get(spark)) + 1, shuffle_tasks(spark))
+    tagged = df.withColumn("_source", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(wanted, *order, "_source")
     labels = {
         _WHOLE: F.lit(True),
         _SLICE: F.spark_partition_id(),

@@ -24,3 +24,8 @@ BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024**2)
 
 # A group with more aggregated rows than this is split over several tasks.
 GROUP_ROWS = Limit("spark.loanloom.groupRowsPerTask", 50_000)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over; salts and slices follow it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.ranking import OrderedGroups, number_in_order, top_overall, top_per_group
 from loanloom.operators.reshape import crosstab, stack_series, with_shares
+from loanloom.settings import GROUP_ROWS
 from tests.comparing import assert_rows
 from tests.made_up import frame
 
@@ -42,7 +43,8 @@ def test_rows_are_numbered_in_order_without_gaps(spark, either_scale):
     assert [tuple(row) for row in numbered] == list(enumerate(in_order, 1))
 
 
-def test_a_mass_of_equal_rows_is_sorted_by_several_tasks(spark, as_on_a_cluster):
+def test_a_mass_of_equal_rows_is_sorted_by_several_tasks(spark, configure):
+    configure({GROUP_ROWS.name: 1000})
     rows = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("x"))
     loads = number_in_order(rows, ["x"], "position").groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in loads.collect()) <= 2000
