@@ -13,6 +13,14 @@ from loanloom.sources.folders import write_table
 
 Job = Callable[..., DataFrame]
 
+# How to read an option, by the type of the job's parameter. Any other type is passed on as text.
+_PARSING = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    Sequence[int]: {"type": int, "nargs": "+"},
+}
+
 
 def jobs() -> dict[str, Job]:
     """The public functions of the ``plans`` modules, by name."""
@@ -53,9 +61,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
-    if parameter.annotation is bool:
-        parsing = {"action": argparse.BooleanOptionalAction}
-    else:
-        parsing = {"type": parameter.annotation if parameter.annotation in (int, float) else str}
+    parsing = _PARSING.get(parameter.annotation, {})
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)

@@ -1,5 +1,6 @@
 """The whole analysis, from the two CSV sources to every report and check."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.logic import present
 from loanloom.jobs.export import finished_runs, write_by_state
-from loanloom.jobs.ingest import CsvTable
+from loanloom.jobs.ingest import load_register
 from loanloom.jobs.prepare import CLEANED_LOANS, profile_and_clean_tables, working_table
 from loanloom.jobs.steps import Tables, run_together, write_tables
 from loanloom.operators import outliers
@@ -19,19 +20,16 @@ from loanloom.schema import (
     AMOUNT,
     COUNTY,
     FLAG,
-    INSTITUTIONS,
     LENDER_KEY,
     LENDER_NAME,
     LOAN_KEY,
-    LOANS,
     METRO,
     PURPOSE,
+    REPORT_YEARS,
     STATE,
     YEAR,
 )
-from loanloom.sources.csv_files import read_lines, schema_from_header
 from loanloom.sources.folders import write_once
-from loanloom.sources.journal import Journal
 
 _WORKING_TABLE = "prepare_loans"
 _EXPORT = "json_export_by_state"
@@ -45,9 +43,10 @@ def run_analysis(
     institution_files: str,
     output: str,
     trend_states: States = None,
+    years: Sequence[int] = REPORT_YEARS,
     by_header: bool = False,
 ) -> DataFrame:
-    """Load both sources, then prepare, export, profile, clean, report and check, into ``output``.
+    """Load loan and lender CSV files, then prepare, export, profile, clean, report and check.
 
     Returns each result's ``output_name``, ``row_count`` and ``path``. Every result is published
     whole or not at all, so a run that was stopped is finished by calling this again with the same
@@ -56,15 +55,13 @@ def run_analysis(
     The files must have exactly the register's columns, in order, unless ``by_header`` is set. Then
     columns are found by name, and further ones are carried into the working table and the export.
     """
-    load = partial(_load_once, spark, by_header=by_header)
-    sources = {
-        "loans": partial(load, loan_files, f"{output}/loans", LOANS),
-        "institutions": partial(load, institution_files, f"{output}/institutions", INSTITUTIONS),
-    }
-    register = Register(**run_together(spark, sources))
+    output = output.rstrip("/")
+    register = load_register(
+        spark, loan_files, institution_files, output, by_header, take_new_lines=False
+    )
     tables = write_tables(spark, output, _first_tables(register))
 
-    reports = _reports(Summary(tables[_BY_PLACE]), Summary(tables[_BY_LENDER]), trend_states)
+    reports = _reports(Summary(tables[_BY_PLACE]), Summary(tables[_BY_LENDER]), trend_states, years)
     results = _findings(register) | reports
     last_steps = {
         _EXPORT: partial(_export_once, tables[_WORKING_TABLE], f"{output}/{_EXPORT}"),
@@ -89,7 +86,9 @@ def _first_tables(register: Register) -> Tables:
     }
 
 
-def _reports(by_place: Summary, by_lender: Summary, trend_states: States) -> Tables:
+def _reports(
+    by_place: Summary, by_lender: Summary, trend_states: States, years: Sequence[int]
+) -> Tables:
     return {
         "loan_volume_trend": partial(states.volume_trend, by_place, trend_states),
         "loan_volume_share": partial(states.volume_share, by_place),
@@ -97,7 +96,7 @@ def _reports(by_place: Summary, by_lender: Summary, trend_states: States) -> Tab
         "loan_amount_share": partial(states.amount_share, by_place),
         "purpose_mix": partial(states.purpose_mix, by_place),
         "purpose_volume_by_year": partial(states.purpose_volume, by_place),
-        "top_lenders_by_year": partial(lenders.top_lenders_by_year, by_lender),
+        "top_lenders_by_year": partial(lenders.top_lenders_by_year, by_lender, years=years),
         "top_lenders_by_purpose": partial(lenders.top_lenders_by_purpose, by_lender),
         "county_market_metrics": partial(markets.market_metrics, by_place, COUNTY),
         "metro_market_metrics": partial(markets.market_metrics, by_place, METRO),
@@ -118,16 +117,6 @@ def _findings(register: Register) -> Tables:
     }
 
 
-def _load_once(
-    spark: SparkSession, files: str, folder: str, declared: StructType, by_header: bool
-) -> DataFrame:
-    if not Journal(spark, folder).numbers():
-        lines = read_lines(spark, files)
-        schema = schema_from_header(lines, declared) if by_header else declared
-        CsvTable(spark, folder, schema).load(lines)
-    return (CsvTable.open(spark, folder) if by_header else CsvTable(spark, folder, declared)).rows()
-
-
 def _export_once(prepared: DataFrame, root: str) -> str:
     """Export the conforming loans unless a run has finished, and return the manifest's path."""
     if not finished_runs(prepared.sparkSession, root):

@@ -1,14 +1,25 @@
 """Loading CSV lines into a typed table, with a quarantine for the lines that cannot be read."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.jobs.steps import run_together
 from loanloom.operators.joins import attach_statistics
-from loanloom.schema import CSV_LINES
-from loanloom.sources.csv_files import ACCEPTED, OUTCOMES, REJECTED, WRONG_HEADER, parse_lines
+from loanloom.register import Register
+from loanloom.schema import CSV_LINES, TABLES
+from loanloom.sources.csv_files import (
+    ACCEPTED,
+    OUTCOMES,
+    REJECTED,
+    WRONG_HEADER,
+    parse_lines,
+    read_lines,
+    schema_from_header,
+)
 from loanloom.sources.journal import Entry, Journal
 
 log = logging.getLogger(__name__)
@@ -62,3 +73,31 @@ class CsvTable:
         rejected = (F.col("outcome") == REJECTED).alias("rejected")
         lines = self.journal.read(stored, ACCEPTED, REJECTED)
         return lines.select("file_name", "line_no", rejected, *self.schema.names)
+
+
+def load_register(
+    spark: SparkSession,
+    loan_files: str,
+    institution_files: str,
+    folder: str,
+    by_header: bool = False,
+    take_new_lines: bool = True,
+) -> Register:
+    """Load both CSV sources into tables in ``folder``, and return the register of their rows.
+
+    The files must have exactly the register's columns, in order, unless ``by_header`` is set. Then
+    columns are found by name and further ones pass through. Without ``take_new_lines``, a table
+    that was loaded before is used as it is.
+    """
+
+    def load(files: str, name: str) -> DataFrame:
+        path, declared = f"{folder}/{name}", TABLES[name]
+        if take_new_lines or not Journal(spark, path).numbers():
+            lines = read_lines(spark, files)
+            schema = schema_from_header(lines, declared) if by_header else declared
+            CsvTable(spark, path, schema).load(lines)
+        return (CsvTable.open(spark, path) if by_header else CsvTable(spark, path, declared)).rows()
+
+    sources = {"loans": loan_files, "institutions": institution_files}
+    steps = {name: partial(load, files, name) for name, files in sources.items()}
+    return Register(**run_together(spark, steps))

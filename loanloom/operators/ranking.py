@@ -19,8 +19,8 @@ _WHOLE = "_whole"
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``. Ties don't extend the cut.
 
-    Spark applies the cut inside each task before the shuffle, so a huge group costs no more than
-    ``k`` rows per task.
+    Spark applies a cut of up to 1000 rows (``spark.sql.optimizer.windowGroupLimitThreshold``)
+    inside each task before the shuffle, so a huge group costs no more than ``k`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(rank, position).where(F.col(rank) <= k)

@@ -1,17 +1,24 @@
 """Jobs that rank and compare lenders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.register import Register, States
 from loanloom.reports import counties, lenders
+from loanloom.schema import REPORT_YEARS
 from loanloom.sources.tables import read_table
 
 
 def top_lenders_by_year(
-    spark: SparkSession, data_dir: str, states: States = None, top: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    states: States = None,
+    top: int = 10,
+    years: Sequence[int] = REPORT_YEARS,
 ) -> DataFrame:
     """List the leading lenders of each state's latest year, with their counts in every year."""
-    return lenders.top_lenders_by_year(Register.read(spark, data_dir), states, top)
+    return lenders.top_lenders_by_year(Register.read(spark, data_dir), states, top, years)
 
 
 def top_lenders_by_purpose(
@@ -21,9 +28,11 @@ def top_lenders_by_purpose(
     return lenders.top_lenders_by_purpose(Register.read(spark, data_dir), states, top)
 
 
-def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_offsets(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
     """Give each lender's yearly counts in a state as the data behind stacked bars."""
-    return lenders.yearly_stacks(Register.read(spark, data_dir))
+    return lenders.yearly_stacks(Register.read(spark, data_dir), years)
 
 
 def county_top_lenders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

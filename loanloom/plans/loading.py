@@ -1,11 +1,10 @@
 """Jobs that load, prepare and export the register."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from loanloom.jobs import export, prepare
 from loanloom.jobs.analysis import run_analysis
-from loanloom.jobs.ingest import CsvTable
+from loanloom.jobs.ingest import CsvTable, load_register
 from loanloom.register import MAIN_STATES, Register, States, in_states, is_conforming
 from loanloom.reports.sizes import largest_first
 from loanloom.schema import INSTITUTIONS, LOAN_KEY, LOANS
@@ -20,28 +19,28 @@ def full_analysis_run(
     spark: SparkSession, data_dir: str, output: str | None = None, states: States = MAIN_STATES
 ) -> DataFrame:
     """Take both CSV sources through every step of the analysis, and list the stored results."""
-    loans = csv_source(spark, data_dir, "loan")
-    institutions = csv_source(spark, data_dir, "institution")
-    return run_analysis(spark, loans, institutions, output_folder(spark, output), states)
+    return run_analysis(spark, *_csv_sources(spark, data_dir), output_folder(spark, output), states)
 
 
 def ingest_loans_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the loan CSV files into a typed table, setting malformed lines aside."""
-    lines = _lines(spark, data_dir, "loan")
-    return _load(lines, LOANS, output_folder(spark, output)).records()
+    table = CsvTable(spark, output_folder(spark, output), LOANS)
+    table.load(read_lines(spark, csv_source(spark, data_dir, "loan")))
+    return table.records()
 
 
 def ingest_institutions_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load the lender CSV files into a typed roster, setting malformed lines aside."""
-    lines = _lines(spark, data_dir, "institution")
-    return _load(lines, INSTITUTIONS, output_folder(spark, output)).records()
+    table = CsvTable(spark, output_folder(spark, output), INSTITUTIONS)
+    table.load(read_lines(spark, csv_source(spark, data_dir, "institution")))
+    return table.records()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type that each loan CSV column would need, and how many values force it."""
-    return infer_types(_lines(spark, data_dir, "loan"), LOANS)
+    return infer_types(read_lines(spark, csv_source(spark, data_dir, "loan")), LOANS)
 
 
 def enrich_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +73,7 @@ def profile_and_clean_loans(
 def csv_to_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from the raw CSV files to per-state JSON of conforming loans, and read that back."""
     folder = output_folder(spark, output)
-    register = Register(
-        _load(_lines(spark, data_dir, "loan"), LOANS, f"{folder}/loans").rows(),
-        _load(_lines(spark, data_dir, "institution"), INSTITUTIONS, f"{folder}/roster").rows(),
-    )
+    register = load_register(spark, *_csv_sources(spark, data_dir), folder)
     return export.export_by_state(register, f"{folder}/export", conforming=True).records()
 
 
@@ -120,11 +116,5 @@ def sorted_year_extract(
     return write_once(spark, path, lambda: largest_first(loans, year))
 
 
-def _lines(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
-    return read_lines(spark, csv_source(spark, data_dir, subject))
-
-
-def _load(lines: DataFrame, schema: StructType, folder: str) -> CsvTable:
-    table = CsvTable(lines.sparkSession, folder, schema)
-    table.load(lines)
-    return table
+def _csv_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return csv_source(spark, data_dir, "loan"), csv_source(spark, data_dir, "institution")

@@ -1,11 +1,13 @@
 """Jobs that report on the market by state, place, purpose and loan size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.register import MAIN_STATES, Register, States
 from loanloom.reports import affordability, counties, markets, sizes
 from loanloom.reports import states as by_state
-from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE
+from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE, REPORT_YEARS
 from loanloom.sources.folders import write_once
 from loanloom.sources.tables import read_table
 from loanloom.sources.workspace import output_folder
@@ -88,9 +90,11 @@ def county_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.year_over_year(read_table(spark, data_dir, "loans"))
 
 
-def county_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_volume_forecast(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
     """Project each county's conforming volume a year ahead, to find growing markets."""
-    return counties.volume_forecast(read_table(spark, data_dir, "loans"))
+    return counties.volume_forecast(read_table(spark, data_dir, "loans"), years)
 
 
 def market_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

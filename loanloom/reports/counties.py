@@ -110,6 +110,8 @@ def volume_forecast(loans: DataFrame, years: Sequence[int] = REPORT_YEARS) -> Da
 
     A year without loans counts as 0, and a negative forecast is cut off at 0.
     """
+    if len(years) < 2:
+        raise ValueError("a trend needs at least two years")
     series = (STATE, COUNTY, PURPOSE)
     last, middle = max(years), fmean(years)
     trend = F.sum(F.col(YEAR) - middle) / sum((year - middle) ** 2 for year in years)

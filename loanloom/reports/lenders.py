@@ -27,18 +27,26 @@ from loanloom.schema import (
     TOTAL_VOLUME,
     YEAR,
 )
+from loanloom.sources.workspace import checkpoint
 
 
 def top_lenders_by_year(
-    register: LoanTotals, states: States = None, top: int = 10, years: Sequence[int] = REPORT_YEARS
+    register: LoanTotals,
+    states: States = None,
+    top: int = 10,
+    years: Sequence[int] | None = REPORT_YEARS,
 ) -> DataFrame:
     """The leaders of each state's latest year, with a ``loans_<year>`` count for each of ``years``.
 
     The cut takes a state's first ``top`` yearly counts, latest year first. It runs into earlier
-    years if the latest has too few lenders, and can then name fewer than ``top`` lenders.
+    years if the latest has too few lenders, and can then name fewer than ``top`` lenders. With
+    ``years=None`` there is a column for every year in which a leader has loans.
     """
     order = [F.desc(YEAR), F.desc(TOTAL_VOLUME), LENDER_NAME]
     counts = _counts_of_leaders(register.conforming(states), YEAR, order, top)
+    if years is None:
+        counts = checkpoint(counts)
+        years = sorted(row[YEAR] for row in counts.select(YEAR).distinct().collect())
     columns = {year: f"loans_{year}" for year in years}
     return crosstab(counts, [STATE, LENDER_NAME], YEAR, TOTAL_VOLUME, columns)
 

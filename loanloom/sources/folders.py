@@ -67,7 +67,7 @@ def publish(spark: SparkSession, staged: str, path: str) -> None:
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging folder that becomes ``path`` if the block ends without an error."""
-    staged = staging_folder(posixpath.dirname(path))
+    staged = staging_folder(posixpath.dirname(path.rstrip("/")))
     try:
         make_folder(spark, staged)
         yield staged

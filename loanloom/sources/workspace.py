@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output`` if given, otherwise the path of a fresh folder in the shared one."""
-    return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

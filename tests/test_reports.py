@@ -66,6 +66,11 @@ def test_a_loan_without_a_lender_is_left_out_of_lender_reports(small):
     assert_rows(lenders.top_lenders_by_year(small, "va", years=[2014]), [("VA", "Alder Bank", 2)])
 
 
+def test_year_columns_can_follow_the_data(small):
+    leaders = lenders.top_lenders_by_year(small, years=None)
+    assert leaders.columns[2:] == ["loans_2013", "loans_2014"]
+
+
 def test_a_repeated_roster_key_multiplies_its_loans_and_null_matches_null(spark):
     doubled = register(spark, [loan(agency_code=None)], [lender(agency_code=None)] * 2)
     assert [row[LENDER_NAME] for row in doubled.joined().collect()] == ["Alder Bank"] * 2

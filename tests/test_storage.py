@@ -28,6 +28,10 @@ def test_a_finished_table_is_not_built_again(spark, tmp_path):
     assert folders.write_once(spark, path, lambda: spark.range(9)).count() == 3
 
 
+def test_a_path_may_end_with_a_slash(spark, tmp_path):
+    assert folders.write_table(spark.range(3), f"{tmp_path}/table/").count() == 3
+
+
 def test_an_entry_that_fails_adds_to_none_of_its_tables(spark, tmp_path):
     journal, rows = Journal(spark, str(tmp_path)), spark.range(3)
     with pytest.raises(KeyError), journal.entry() as entry:
