@@ -40,7 +40,11 @@ class CsvTable:
         return cls(spark, folder, stored.drop("outcome", *CSV_LINES.names).schema)
 
     def load(self, lines: DataFrame) -> None:
-        """Load the lines of new files, and the lines that known files have gained at their end."""
+        """Load the lines of new files, and the lines that known files have gained at their end.
+
+        All given lines are read to tell which those are. Where files only ever arrive whole, the
+        ``CsvIngest`` stream is cheaper, as it does not open a file twice.
+        """
         if self.journal.numbers():
             seen = self.journal.read(CSV_LINES, *OUTCOMES)
             progress = seen.groupBy("file_name").agg(F.max("line_no").alias("loaded"))

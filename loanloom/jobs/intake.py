@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.duplicates import collapse_repeats
 from loanloom.schema import UPDATE_ID
 from loanloom.sources.journal import Journal
+from loanloom.sources.workspace import checkpoint
 
 Check = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -38,11 +39,16 @@ def admit_deliveries(stored: DataFrame, delivered: DataFrame, check: Check, fold
             entry.write(ROWS, stored)
     if journal.has(1):
         checked = journal.read(delivered.schema, ROWS, QUARANTINE, since=1)
-        delivered = delivered.join(checked, UPDATE_ID, "left_anti")
+        delivered = checkpoint(delivered.join(checked, UPDATE_ID, "left_anti"))
 
-    verdicts = check(delivered, journal.read(stored.schema, ROWS, QUARANTINE))
-    with journal.entry() as entry:
-        entry.route(verdicts, F.when(F.col("accepted"), ROWS).otherwise(QUARANTINE))
+    known = journal.read(stored.schema, ROWS, QUARANTINE)
+    if delivered.isEmpty():
+        # Only the verdicts' columns are wanted, so the known rows need not be read.
+        verdicts = check(delivered, known.where(F.lit(False)))
+    else:
+        verdicts = check(delivered, known)
+        with journal.entry() as entry:
+            entry.route(verdicts, F.when(F.col("accepted"), ROWS).otherwise(QUARANTINE))
     return Intake(
         table=journal.read(stored.schema, ROWS),
         quarantine=journal.read(verdicts.schema, QUARANTINE),

@@ -64,16 +64,14 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
 
 
 def _with_train_counts(
-    rows: DataFrame, source: DataFrame, group: str, keys: Sequence[str]
+    rows: DataFrame, train: DataFrame, group: str, keys: Sequence[str]
 ) -> DataFrame:
     """Add the loans and purchases among the train rows of the row's group.
 
     A train row is left out of its own counts, so that it sees no more than an unknown loan would.
     """
     own = {f"{group}_loans": F.lit(1.0), f"{group}_purchases": F.col("purchase")}
-    counts = source.where(is_train()).groupBy(*keys).agg(
-        *(F.sum(part).alias(name) for name, part in own.items())
-    )
+    counts = train.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in own.items()))
     others = {name: F.zeroifnull(name) - part * indicator(is_train()) for name, part in own.items()}
     return attach_statistics(rows, counts, keys).withColumns(others)
 

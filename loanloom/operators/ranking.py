@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import null_safe_join
@@ -13,6 +13,7 @@ from loanloom.sources.workspace import checkpoint
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+# The constant key of a table that is one single group.
 _WHOLE = "_whole"
 
 
@@ -64,19 +65,27 @@ class OrderedGroups:
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """The groups after a ``change`` that only sets columns, so they need no measuring again."""
         groups = replace(self, placed=change(self.placed))
-        return groups._sliced() if _SLICE in self.placed.columns else groups
+        return groups._sliced() if self._is_sliced else groups
 
     def running_sums(self, **measures: Column) -> DataFrame:
         """The rows with ``running_<name>`` and the group's ``overall_<name>`` for each measure."""
-        if _SLICE not in self.placed.columns:
-            return self.placed.withColumns(_sums(self.keys, self.order, measures)).drop(_WHOLE)
+        piece = [_SLICE, *self.keys] if self._is_sliced else self.keys
+        sums = {
+            f"{kind}_{name}": F.sum(measure).over(frame)
+            for kind, frame in _frames(piece, self.order).items()
+            for name, measure in measures.items()
+        }
+        if not self._is_sliced:
+            return self.placed.withColumns(sums).drop(_WHOLE)
 
-        piece = [_SLICE, *self.keys]
         by_slice = self.placed.repartitionById(shuffle_tasks(self.placed.sparkSession), _SLICE)
         joined = null_safe_join(by_slice, F.broadcast(self._carried(measures)), piece)
-        within = _sums(piece, self.order, measures)
-        sums = {name: part + F.zeroifnull(f"carried_{name}") for name, part in within.items()}
-        return joined.withColumns(sums).select(*self.rows.columns, *sums)
+        totals = ((own + F.zeroifnull(f"carried_{name}")).alias(name) for name, own in sums.items())
+        return joined.select(*self.rows.columns, *totals)
+
+    @property
+    def _is_sliced(self) -> bool:
+        return _SLICE in self.placed.columns
 
     def _sliced(self) -> "OrderedGroups":
         """Checkpointed, because Spark picks the slices' bounds afresh each time a plan runs."""
@@ -89,20 +98,19 @@ class OrderedGroups:
             *(F.sum(measure).alias(name) for name, measure in measures.items())
         )
         others = [
-            (total - F.col(name.split("_", 1)[1])).alias(f"carried_{name}")
-            for name, total in _sums(self.keys, [_SLICE], {n: F.col(n) for n in measures}).items()
+            (F.sum(name).over(frame) - F.col(name)).alias(f"carried_{kind}_{name}")
+            for kind, frame in _frames(self.keys, [_SLICE]).items()
+            for name in measures
         ]
         is_split = F.count("*").over(Window.partitionBy(*self.keys)) > 1
         return pieces.select(_SLICE, *self.keys, *others, is_split.alias("_split")).where("_split")
 
 
-def _sums(keys: Sequence[str], order: Order, measures: Mapping[str, Column]) -> dict[str, Column]:
+def _frames(keys: Sequence[str], order: Order) -> dict[str, WindowSpec]:
     window = Window.partitionBy(*keys).orderBy(*order)
-    ends = {"running": Window.currentRow, "overall": Window.unboundedFollowing}
     return {
-        f"{kind}_{name}": F.sum(measure).over(window.rowsBetween(Window.unboundedPreceding, end))
-        for name, measure in measures.items()
-        for kind, end in ends.items()
+        "running": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "overall": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
 
 

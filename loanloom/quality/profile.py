@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.describe import describe_numbers, describe_text, text_counts
-from loanloom.operators.joins import Lookup, null_safe_join
+from loanloom.operators.distribution import WEIGHT, value_counts
+from loanloom.operators.joins import null_safe_join
 from loanloom.operators.reshape import COLUMN_NAME, one_row_per_cell
 from loanloom.register import COPIES, Register
 from loanloom.schema import (
@@ -57,9 +58,7 @@ def null_counts(register: Register, columns: Sequence[str] = WATCHED_COLUMNS) ->
 
 def describe_text_columns(register: Register) -> DataFrame:
     """Count, distinct count and most frequent value of every text column of the joined rows."""
-    repeated = Lookup(checkpoint(register.repeated_lenders()), LENDER_KEY)
-    loans = repeated.attach(register.loans).fillna({COPIES: 1})
-    lenders = register.totals(*LENDER_TEXT_COLUMNS)
+    loans, lenders = register.weighted_loans(), register.totals(*LENDER_TEXT_COLUMNS)
     counts = text_counts(loans, LOAN_TEXT_COLUMNS, COPIES).union(
         text_counts(lenders, LENDER_TEXT_COLUMNS, TOTAL_VOLUME)
     )
@@ -68,9 +67,10 @@ def describe_text_columns(register: Register) -> DataFrame:
 
 def describe_figure(register: Register, column: str) -> DataFrame:
     """One row that describes a free-text figure of the joined rows both as text and as numbers."""
-    spellings, columns = checkpoint(register.totals(column)), [column]
-    as_text = describe_text(text_counts(spellings, columns, TOTAL_VOLUME), columns)
-    as_numbers = describe_numbers(spellings, columns, TOTAL_VOLUME)
+    counts = value_counts(register.weighted_loans(), column, weight=COPIES)
+    spellings, columns = checkpoint(counts.toDF(column, WEIGHT)), [column]
+    as_text = describe_text(text_counts(spellings, columns, WEIGHT), columns)
+    as_numbers = describe_numbers(spellings, columns, WEIGHT)
     return as_text.join(as_numbers.withColumnRenamed("value_count", "number_count"), COLUMN_NAME)
 
 

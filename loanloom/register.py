@@ -14,6 +14,7 @@ from loanloom.operators.joins import Lookup, null_safe_join, suffix_clashes
 from loanloom.operators.reshape import sum_per_key
 from loanloom.schema import AMOUNT, CONFORMING, FLAG, LENDER_KEY, STATE, TOTAL_AMOUNT, TOTAL_VOLUME
 from loanloom.sources.tables import read_table
+from loanloom.sources.workspace import checkpoint
 
 States = str | Iterable[str] | None
 
@@ -116,6 +117,14 @@ class Register(LoanTotals):
         loans, institutions = suffix_clashes(self.loans, self.institutions, LENDER_KEY)
         return Lookup(institutions, LENDER_KEY).attach(loans)
 
+    def weighted_loans(self) -> DataFrame:
+        """Every loan once, with the number of joined rows that it stands for as ``copies``.
+
+        For a column with so many values that ``totals`` could not make a lender's rows few.
+        """
+        repeated = Lookup(checkpoint(self._repeated_lenders()), LENDER_KEY)
+        return repeated.attach(self.loans).withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+
     def totals(self, *dimensions: str) -> DataFrame:
         extra = [name for name in dimensions if name not in LENDER_KEY]
         of_loans = [name for name in extra if name in self.loans.columns]
@@ -123,7 +132,7 @@ class Register(LoanTotals):
         loans = self.loans.groupBy(*LENDER_KEY, *of_loans).agg(
             *volume_and_amount(), F.count(AMOUNT).alias(AMOUNT_COUNT)
         )
-        roster = self.roster_counts(*of_lenders) if of_lenders else self.repeated_lenders()
+        roster = self._roster_counts(*of_lenders) if of_lenders else self._repeated_lenders()
         copies = F.coalesce(COPIES, F.lit(1))
         return (
             null_safe_join(loans, roster, LENDER_KEY)
@@ -131,10 +140,10 @@ class Register(LoanTotals):
             .agg(*(F.sum(F.col(name) * copies).alias(name) for name in _MEASURES))
         )
 
-    def roster_counts(self, *columns: str) -> DataFrame:
+    def _roster_counts(self, *columns: str) -> DataFrame:
         """The number of roster rows, as ``copies``, per lender key and the given columns."""
         return self.institutions.groupBy(*LENDER_KEY, *columns).agg(F.count("*").alias(COPIES))
 
-    def repeated_lenders(self) -> DataFrame:
+    def _repeated_lenders(self) -> DataFrame:
         """The lender keys that multiply their loans; any other loan is exactly one joined row."""
-        return self.roster_counts().where(F.col(COPIES) > 1)
+        return self._roster_counts().where(F.col(COPIES) > 1)

@@ -114,8 +114,8 @@ class IncrementalTable:
     """A table defined as ``combine`` of everything added so far, such as the newest row per key.
 
     Adding writes only the new rows. Every ``compact_every`` entries the combined table is stored
-    instead, so reading never goes further back than that. ``combine`` must keep the schema and
-    give the same result whether or not some of its input was combined before.
+    too, so reading never goes further back than that. ``combine`` must keep the schema and give
+    the same result whether or not some of its input was combined before.
     """
 
     journal: Journal
@@ -125,26 +125,25 @@ class IncrementalTable:
     compact_every: int = 16
 
     def add(self, entry: Entry, rows: DataFrame) -> DataFrame:
-        """Add rows as part of ``entry``, and return the table as it will be after that entry."""
-        rows = rows.select(self.schema.names)
-        compacted_at = self.journal.last_with(self._snapshot)
-        waiting = sum(number > compacted_at for number in self.journal.numbers())
-        if waiting + 1 < self.compact_every:
-            return self._combined(self.increments().union(entry.write(self.name, rows)))
-        return entry.write(self._snapshot, self._combined(self.increments().union(rows)))
+        """Add rows as part of ``entry``, and return them as stored."""
+        stored = entry.write(self.name, rows.select(self.schema.names))
+        if entry.number - self.journal.last_with(self._snapshot) >= self.compact_every:
+            entry.write(self._snapshot, self.read(including=entry))
+        return stored
 
     def increments(self) -> DataFrame:
-        """The stored rows that still count, before they are combined."""
-        since = self.journal.last_with(self._snapshot)
-        return self.journal.read(self.schema, self._snapshot, self.name, since=since)
-
-    def read(self) -> DataFrame:
-        """The current table."""
-        return self._combined(self.increments())
+        """The published rows that still count, before they are combined."""
+        compacted_at = self.journal.last_with(self._snapshot)
+        snapshot = self.journal.read_entry(compacted_at, self.schema, self._snapshot)
+        return snapshot.union(self.journal.read(self.schema, self.name, since=compacted_at + 1))
+
+    def read(self, including: Entry | None = None) -> DataFrame:
+        """The current table, or the table ``including`` an entry that is still being written."""
+        rows = self.increments()
+        if including:
+            rows = rows.union(including.read(self.schema, self.name))
+        return self.combine(rows).select(self.schema.names)
 
     @property
     def _snapshot(self) -> str:
         return f"{self.name}_snapshot"
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).select(self.schema.names)

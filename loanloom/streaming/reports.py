@@ -45,7 +45,7 @@ class StateShares(StreamJob):
         return arrivals.where(present(*LOAN_KEY)).select(self._versions.schema.names)
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
-        arrived = checkpoint(self._versions.combine(batch))
+        arrived = self._versions.add(entry, self._versions.combine(batch))
         known = self._versions.increments().join(arrived, list(LOAN_KEY), "left_semi")
         version = F.struct(*VERSION_COLUMNS)
         changes = (
@@ -57,7 +57,6 @@ class StateShares(StreamJob):
         moved = self.result().drop("volume_percent").union(replacement_movements(changes))
         totals = sum_per_key(moved, [YEAR, STATE]).where(F.col(TOTAL_VOLUME) > 0)
         entry.write("report", with_shares(totals, [YEAR], volume_percent=TOTAL_VOLUME))
-        self._versions.add(entry, arrived)
 
     def result(self) -> DataFrame:
         """The current report."""
@@ -96,7 +95,8 @@ class TopLenders(StreamJob):
     def store(self, batch: DataFrame, entry: Entry) -> None:
         per_lender = batch.groupBy(STATE, *LENDER_KEY).agg(F.count("*").alias("loan_count"))
         named = Lookup(checkpoint(per_lender), LENDER_KEY).matching(self._names).drop(*LENDER_KEY)
-        counts = self._counts.add(entry, self._counts.combine(named))
+        self._counts.add(entry, self._counts.combine(named))
+        counts = self._counts.read(including=entry)
         order = [F.desc("loan_count"), LENDER_NAME]
         entry.write("ranking", top_per_group(counts, [STATE], order, self.top, "lender_rank"))
 

@@ -47,7 +47,8 @@ def test_compaction_keeps_the_table_and_shortens_the_read(spark, tmp_path):
     table = IncrementalTable(journal, "sums", schema, add_up, compact_every=3)
     for step in range(1, 8):
         with journal.entry() as entry:
-            assert_rows(table.add(entry, frame(spark, [(1, 10)], schema)), [(1, 10 * step)])
+            table.add(entry, frame(spark, [(1, 10)], schema))
+            assert_rows(table.read(including=entry), [(1, 10 * step)])
         assert_rows(table.read(), [(1, 10 * step)])
         assert table.increments().count() <= 3
 
