@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegralType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -164,6 +165,22 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
     return counts.select(COLUMN_NAME, inferred.alias("inferred_type"), *cells.values())
 
 
+def inferred_schema(lines: DataFrame, required: StructType) -> StructType:
+    """``schema_from_header`` with the further columns typed by ``infer_types``, in one more pass.
+
+    Codes made of digits lose their leading zeros that way, so declare those as ``required``.
+    """
+    named = schema_from_header(lines, required)
+    kinds = dict(infer_types(lines, named).select(COLUMN_NAME, "inferred_type").collect())
+    types = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
+    return StructType(
+        [
+            required[name] if name in required.names else StructField(name, types[kinds[name]])
+            for name in named.names
+        ]
+    )
+
+
 def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``outcome`` and, if it is accepted, its ``fields`` without outer quotes."""
     line = F.col("line_text")

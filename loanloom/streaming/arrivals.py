@@ -33,6 +33,8 @@ def csv_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)

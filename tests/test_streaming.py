@@ -1,5 +1,6 @@
 """Streams reach the same result however their files are batched and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -71,6 +72,15 @@ def test_a_running_stream_moves_a_corrected_loan_and_ignores_an_older_version(sp
         query.stop()
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    job, inbox = DailyFilings(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    write_file(inbox / "new.parquet", [delivered(loan(), 1)], LOAN_UPDATES)
+    job.catch_up(parquet_arrivals(spark, str(inbox), LOAN_UPDATES))
+    write_file(inbox / "old.parquet", [delivered(loan(), 2)], LOAN_UPDATES)
+    os.utime(inbox / "old.parquet", (0, 0))
+    assert job.catch_up(parquet_arrivals(spark, str(inbox), LOAN_UPDATES)).first().filing_count == 2
+
+
 def test_rows_without_a_whole_key_are_quarantined(spark, odd_dir, tmp_path):
     job = LoanUpsert(spark, str(tmp_path))
     job.catch_up(parquet_arrivals(spark, f"{odd_dir}/loan_updates.parquet", LOAN_UPDATES))
