@@ -6,7 +6,7 @@ class LoanloomError(Exception):
 
 
 class HeaderError(LoanloomError):
-    """CSV files cannot be read by their header: they disagree on it, or it lacks a column."""
+    """CSV files cannot be read by their header: they disagree on it, or its names do not fit."""
 
 
 class NoSharedFolderError(LoanloomError):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.duplicates import collapse_repeats
 from loanloom.schema import UPDATE_ID
 from loanloom.sources.journal import Journal
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 Check = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -22,7 +22,7 @@ from loanloom.schema import (
     YEAR,
 )
 from loanloom.sources.journal import Journal
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 # The columns of a loan version that the totals depend on. Structs of them order by age.
 VERSION_COLUMNS = (*VERSION, STATE, FLAG, AMOUNT)

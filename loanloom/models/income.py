@@ -8,7 +8,7 @@ from loanloom.models.holdout import ROLE, Estimates, compare_models, indicator,
 from loanloom.operators.regression import least_squares, robust_least_squares
 from loanloom.register import is_conforming
 from loanloom.schema import AMOUNT, AREA_INCOME, INCOME, LOAN_KEY, PURCHASE, PURPOSE, TRACT_INCOME
-from loanloom.sources.workspace import scratch_table
+from loanloom.workspace import scratch_table
 
 # Keeps an estimate finite and above zero in doubles.
 _MAX_LOG_INCOME = 700.0

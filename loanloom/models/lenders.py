@@ -12,7 +12,7 @@ from loanloom.operators.joins import Lookup, attach_statistics
 from loanloom.operators.ranking import OrderedGroups
 from loanloom.register import is_conforming
 from loanloom.schema import AMOUNT, LENDER, LENDER_NAME, PURCHASE, PURPOSE
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 # Normalised names that say nothing about who a lender is.
 PLACEHOLDER_NAMES = ("", "NA")

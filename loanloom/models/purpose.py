@@ -12,7 +12,7 @@ from loanloom.operators.regression import LinearModel, logistic_regression
 from loanloom.register import is_conforming
 from loanloom.reports.affordability import loan_to_income
 from loanloom.schema import LENDER, LOAN_KEY, PURCHASE, PURPOSE, REFINANCE, YEAR
-from loanloom.sources.workspace import scratch_table
+from loanloom.workspace import scratch_table
 
 # A lender's record is blended with this many imagined loans of the year's usual mix.
 _PRIOR_LOANS = 8

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import Lookup
-from loanloom.sources.workspace import scratch_table
+from loanloom.workspace import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import Lookup
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

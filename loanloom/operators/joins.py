@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from loanloom.settings import BROADCAST_BYTES, shuffle_tasks
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
@@ -151,6 +151,8 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str
 
     Without keys the whole table is the group, and its statistics become literals.
     """
+    if taken := sorted(set(rows.columns) & set(statistics.columns) - set(keys)):
+        raise ValueError(f"rename the columns {taken}: their names are needed for statistics")
     if keys:
         return Lookup(checkpoint(statistics), keys).attach(rows)
     values = statistics.first() or dict.fromkeys(statistics.columns)

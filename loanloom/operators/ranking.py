@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.joins import null_safe_join
 from loanloom.settings import GROUP_ROWS, shuffle_tasks
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -93,7 +93,7 @@ class OrderedGroups:
         return replace(self, placed=checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())))
 
     def _carried(self, measures: Mapping[str, Column]) -> DataFrame:
-        """What a group's other slices add. Only the two end groups of a slice have such a row."""
+        """What a group's other slices add: at most two rows per slice, for its two end groups."""
         pieces = self.placed.groupBy(_SLICE, *self.keys).agg(
             *(F.sum(measure).alias(name) for name, measure in measures.items())
         )

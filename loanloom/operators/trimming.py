@@ -12,7 +12,7 @@ from loanloom.operators.distribution import VALUE, WEIGHT, value_counts
 from loanloom.operators.joins import Lookup
 from loanloom.operators.outliers import Z_THRESHOLD, far_from_mean
 from loanloom.settings import GROUP_ROWS
-from loanloom.sources.workspace import scratch_table
+from loanloom.workspace import scratch_table
 
 _SUMMARY = (
     "passes int, kept_count long, removed_count long, "

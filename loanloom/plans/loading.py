@@ -12,7 +12,7 @@ from loanloom.sources.csv_files import infer_types, read_lines
 from loanloom.sources.folders import write_once
 from loanloom.sources.json_files import json_record
 from loanloom.sources.tables import csv_source, read_table
-from loanloom.sources.workspace import output_folder
+from loanloom.workspace import output_folder
 
 
 def full_analysis_run(

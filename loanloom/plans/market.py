@@ -10,7 +10,7 @@ from loanloom.reports import states as by_state
 from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE, REPORT_YEARS
 from loanloom.sources.folders import write_once
 from loanloom.sources.tables import read_table
-from loanloom.sources.workspace import output_folder
+from loanloom.workspace import output_folder
 
 
 def loan_volume_trend(

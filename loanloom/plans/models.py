@@ -7,7 +7,7 @@ from loanloom.models.holdout import Estimates
 from loanloom.reports import lenders as reports
 from loanloom.sources.journal import Journal
 from loanloom.sources.tables import read_table
-from loanloom.sources.workspace import output_folder
+from loanloom.workspace import output_folder
 
 
 def impute_applicant_income(

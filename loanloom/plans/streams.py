@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schema import LOAN_UPDATES
 from loanloom.sources.tables import csv_source, read_table, table_path
-from loanloom.sources.workspace import output_folder
 from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
 from loanloom.streaming.loading import CsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
+from loanloom.workspace import output_folder
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

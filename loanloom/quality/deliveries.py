@@ -20,7 +20,7 @@ from loanloom.schema import (
     LOAN_KEY,
     VERSION,
 )
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 
 def check_loans(delivered: DataFrame, known: DataFrame) -> DataFrame:

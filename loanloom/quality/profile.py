@@ -29,7 +29,7 @@ from loanloom.schema import (
     TRACT_INCOME,
     YEAR,
 )
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 NUMERIC_COLUMNS = (AMOUNT, LIMIT, *TEXT_NUMBERS)
 LOAN_TEXT_COLUMNS = (RESPONDENT, STATE, COUNTY, METRO, PURPOSE, FLAG, *TEXT_NUMBERS)

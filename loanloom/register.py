@@ -14,7 +14,7 @@ from loanloom.operators.joins import Lookup, null_safe_join, suffix_clashes
 from loanloom.operators.reshape import sum_per_key
 from loanloom.schema import AMOUNT, CONFORMING, FLAG, LENDER_KEY, STATE, TOTAL_AMOUNT, TOTAL_VOLUME
 from loanloom.sources.tables import read_table
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 States = str | Iterable[str] | None
 

@@ -27,7 +27,7 @@ from loanloom.schema import (
     TOTAL_VOLUME,
     YEAR,
 )
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 
 def top_lenders_by_year(

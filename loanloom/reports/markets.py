@@ -9,7 +9,7 @@ from loanloom.operators.ranking import top_overall
 from loanloom.operators.reshape import crosstab, with_shares
 from loanloom.register import AMOUNT_COUNT, LoanTotals
 from loanloom.schema import TOTAL_AMOUNT, TOTAL_VOLUME, YEAR
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 
 def market_metrics(register: LoanTotals, dimension: str, top: int = 10) -> DataFrame:

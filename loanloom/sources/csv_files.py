@@ -22,7 +22,7 @@ from loanloom.functions.numbers import INTEGER_PATTERN, matches_padded, parse_nu
 from loanloom.operators.joins import Lookup
 from loanloom.operators.reshape import COLUMN_NAME, crosstab
 from loanloom.schema import CSV_LINES
-from loanloom.sources.workspace import checkpoint
+from loanloom.workspace import checkpoint
 
 # Fields that stand for a missing value; the same ones that pandas reads as missing.
 MISSING_TOKENS = (
@@ -54,6 +54,9 @@ SKIPPED = "skipped"
 WRONG_HEADER = "wrong_header"
 OUTCOMES = (ACCEPTED, REJECTED, SKIPPED, WRONG_HEADER)
 
+# Columns that a loaded line has besides its fields.
+_RESERVED = (*CSV_LINES.names, "outcome", "table")
+
 # None of these patterns backtracks, so a line of any length is matched in one sweep.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _PLAIN_TEXT = r'(?>[^,"]*)'
@@ -108,6 +111,8 @@ def schema_from_header(lines: DataFrame, required: StructType) -> StructType:
         raise HeaderError(f"the files need one common header, but have {found}")
     if absent := [name for name in required.names if name not in found[0]]:
         raise HeaderError(f"the header lacks {absent}")
+    if unusable := [name for name in found[0] if name in _RESERVED or found[0].count(name) > 1]:
+        raise HeaderError(f"the header has repeated or reserved names: {unusable}")
     types = {field.name: field.dataType for field in required}
     return StructType([StructField(name, types.get(name, StringType())) for name in found[0]])
 
@@ -168,7 +173,8 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
 def inferred_schema(lines: DataFrame, required: StructType) -> StructType:
     """``schema_from_header`` with the further columns typed by ``infer_types``, in one more pass.
 
-    Codes made of digits lose their leading zeros that way, so declare those as ``required``.
+    Declare codes made of digits as ``required`` text. As integers they would lose their leading
+    zeros, and become null beyond 64 bits.
     """
     named = schema_from_header(lines, required)
     kinds = dict(infer_types(lines, named).select(COLUMN_NAME, "inferred_type").collect())

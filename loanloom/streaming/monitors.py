@@ -24,8 +24,8 @@ from loanloom.schema import (
 )
 from loanloom.sources.folders import write_once
 from loanloom.sources.journal import Entry, IncrementalTable
-from loanloom.sources.workspace import checkpoint
 from loanloom.streaming.job import StreamJob
+from loanloom.workspace import checkpoint
 
 # A row is late if it is delivered more than this many days after it was filed.
 LATE_AFTER_DAYS = 7

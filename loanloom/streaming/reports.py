@@ -24,8 +24,8 @@ from loanloom.schema import (
     result_schema,
 )
 from loanloom.sources.journal import Entry, IncrementalTable
-from loanloom.sources.workspace import checkpoint
 from loanloom.streaming.job import StreamJob
+from loanloom.workspace import checkpoint
 
 
 class StateShares(StreamJob):

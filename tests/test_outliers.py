@@ -47,6 +47,11 @@ def test_each_group_is_judged_on_its_own(spark, either_scale):
     assert_rows(found, [(None, 10, 2.0), ("b", 0, -2.0)])
 
 
+def test_a_column_is_never_replaced_by_a_statistic_of_the_same_name(spark):
+    with pytest.raises(ValueError, match="mean"):
+        outliers.zscore_outliers(frame(spark, [(1, 2.0)], "x long, mean double"), "x")
+
+
 def trimmed_by_loop(values):
     kept, passes = np.array(values), 0
     while (far := np.abs(kept - kept.mean()) > 1.96 * kept.std()).any():

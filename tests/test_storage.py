@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from loanloom import workspace
 from loanloom.errors import NoSharedFolderError, WriteError
 from loanloom.operators.reshape import sum_per_key
-from loanloom.sources import folders, workspace
+from loanloom.sources import folders
 from loanloom.sources.journal import IncrementalTable, Journal
 from tests.comparing import assert_rows
 from tests.made_up import frame
