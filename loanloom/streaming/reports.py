@@ -72,8 +72,7 @@ class TopLenders(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.top = top
-        named = institutions.where(present(LENDER_NAME))
-        self._names = named.select(*LENDER_KEY, LENDER_NAME).distinct()
+        self._names = institutions.where(present(LENDER_NAME)).select(*LENDER_KEY, LENDER_NAME)
         schema = result_schema((STATE, LENDER_NAME), "loan_count long")
         add_up = partial(sum_per_key, keys=[STATE, LENDER_NAME])
         self._counts = IncrementalTable(self.journal, "counts", schema, add_up)
@@ -94,8 +93,8 @@ class TopLenders(StreamJob):
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
         per_lender = batch.groupBy(STATE, *LENDER_KEY).agg(F.count("*").alias("loan_count"))
-        named = Lookup(checkpoint(per_lender), LENDER_KEY).matching(self._names).drop(*LENDER_KEY)
-        self._counts.add(entry, self._counts.combine(named))
+        named = Lookup(checkpoint(per_lender), LENDER_KEY).matching(self._names).distinct()
+        self._counts.add(entry, self._counts.combine(named.drop(*LENDER_KEY)))
         counts = self._counts.read(including=entry)
         order = [F.desc("loan_count"), LENDER_NAME]
         entry.write("ranking", top_per_group(counts, [STATE], order, self.top, "lender_rank"))
