@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import Lookup
-from loanloom.workspace import scratch_table
+from loanloom.workspace import Scratch, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,19 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two non-null columns of one orderable type. The component is named after one of
     its nodes, not necessarily the smallest.
     """
-    edges = scratch_table(_both_ways(links.toDF("node", "neighbour")))
-    renamings: list[DataFrame] = []
-    while not renamings or not edges.isEmpty():
-        names = scratch_table(_lowest_nearby(edges, seed=len(renamings)))
-        renamings.append(names)
-        edges = scratch_table(_contract(edges, Lookup(names, ["node"])))
-
-    components = renamings.pop()
-    for earlier in reversed(renamings):
-        later = Lookup(components.toDF("component", "final"), ["component"])
-        final = F.coalesce("final", "component").alias("component")
-        components = scratch_table(later.attach(earlier).select("node", final))
-    return components
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(_both_ways(links.toDF("node", "neighbour")))
+        renamings: list[DataFrame] = []
+        while not renamings or not edges.isEmpty():
+            names = scratch.table(_lowest_nearby(edges, seed=len(renamings)))
+            renamings.append(names)
+            edges = scratch.table(_contract(edges, Lookup(names, ["node"])))
+
+        components = renamings.pop()
+        while renamings:
+            later = Lookup(components.toDF("component", "final"), ["component"])
+            final = F.coalesce("final", "component").alias("component")
+            components = later.attach(renamings.pop()).select("node", final)
+            if renamings:
+                components = scratch.table(components)
+        return scratch_table(components)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ output and a file system with atomic folder renames, as Structured Streaming che
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,27 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import WriteError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names of the entries of ``folder`` that start with ``prefix``."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -46,10 +52,17 @@ def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def staging_folder(parent: str) -> str:
     """The path of a new folder in ``parent`` that readers of ``parent`` skip."""
     return posixpath.join(parent, "_staging", uuid.uuid4().hex)
@@ -57,8 +70,8 @@ def staging_folder(parent: str) -> str:
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Rename a finished staging folder to ``path``, which must not exist yet."""
-    file_system, target = _locate(spark, path)
-    _, source = _locate(spark, staged)
+    file_system, target = locate(spark, path)
+    _, source = locate(spark, staged)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise WriteError(f"could not publish {staged} as {path}")

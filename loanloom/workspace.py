@@ -1,33 +1,48 @@
 """The shared folder that holds checkpoints and the outputs for which no place was named."""
 
+import io
+import logging
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from typing import Self
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import NoSharedFolderError
+from loanloom.sources.folders import locate, write_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+_has_package: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster session is refused,
-    because a machine-local folder would not be there for the other executors.
+    Without that setting, a session that runs in a single process gets a temporary folder. Any
+    other is refused, because a machine-local folder would not be there for its executors.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise NoSharedFolderError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loanloom-"))
     return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output`` if given, otherwise the path of a fresh folder in the shared one."""
-    return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """``output`` if given, otherwise a fresh path in the shared folder, which is logged."""
+    if output:
+        return output.rstrip("/")
+    path = _fresh_path(spark, "output")
+    _log.warning("No output folder was named; writing to %s", path)
+    return path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -42,7 +57,53 @@ def scratch_table(df: DataFrame) -> DataFrame:
     A checkpoint keeps the optimizer's size estimate, which every join multiplies. Over the passes
     of a loop that number grows until planning stalls on it, whereas a table has its real size.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return _stored(df, _fresh_path(df.sparkSession, "scratch"))
+
+
+class Scratch:
+    """Scratch tables that last for one ``with`` block, in a folder made for that block alone.
+
+    What the block hands on must not read them lazily: collect it or make it a ``scratch_table``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = _fresh_path(spark, "scratch")
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and keep it until the block ends."""
+        return _stored(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable in the application's Python tasks.
+
+    A library that was itself loaded from an archive came through ``--py-files`` and is there.
+    """
+    context, root = spark.sparkContext, Path(__file__).parent
+    if context in _has_package or not root.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in root.rglob("*.py"):
+            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+    path = f"{_fresh_path(spark, root.name)}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _has_package.add(context)
+
+
+def _fresh_path(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
