@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from loanloom.settings import BROADCAST_BYTES, shuffle_tasks
 from loanloom.workspace import checkpoint
@@ -105,8 +105,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
         salts = row_salt.alias("_row_salt"), table_salt.alias("_table_salt")
         return side.join(F.broadcast(grid), "_bucket", "left").select("*", *salts)
 
-    rows = spread(rows, _one_part("_row_parts"), _every_part("_table_parts"))
-    table = spread(table, _every_part("_row_parts"), _one_part("_table_parts"))
+    rows = spread(rows, _one_part(rows, "_row_parts"), _every_part("_table_parts"))
+    table = spread(table, _every_part("_row_parts"), _one_part(table, "_table_parts"))
     if not grid.where(F.col("_table_parts") > 1).isEmpty():
         # Table part 0 alone reports rows without a match, so it has to know every key.
         known_keys = table.where(F.col("_table_salt") > 0).select(*keys, "_row_salt").distinct()
@@ -137,9 +137,14 @@ def _crowded_buckets(rows: DataFrame, table: DataFrame, tasks: int) -> DataFrame
     return loads.withColumns(parts).where(F.greatest(*parts) > 1)
 
 
-def _one_part(parts: str) -> Column:
-    """A salt that separates even identical rows and, unlike a random one, survives a retry."""
-    return F.pmod(F.spark_partition_id(), F.greatest(parts, F.lit(1)))
+def _one_part(side: DataFrame, parts: str) -> Column:
+    """A salt that, unlike a random one, survives a retry.
+
+    A row's whole numbers, such as ids and amounts, spread a hot key within a partition without
+    forcing wide columns to be read. The partition number separates even identical rows.
+    """
+    numbers = (f"`{f.name}`" for f in side.schema if isinstance(f.dataType, IntegralType))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.greatest(parts, F.lit(1)))
 
 
 def _every_part(parts: str) -> Column:
