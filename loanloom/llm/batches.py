@@ -18,6 +18,19 @@ MAX_VOCABULARY_BYTES = 128 * 1024**2
 # 2**64 over the golden ratio: multiplying by it mixes a number into the product's top bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send texts to Python in small batches.
+
+    Spark's default lets a batch grow to tens of megabytes, of which a task holds several copies
+    outside the heap. A size that the session sets itself is left alone.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
 
 def over_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, text: str = "text"
@@ -27,7 +40,7 @@ def over_texts(
     ``compute`` sees null as the empty text and broken UTF-8 as U+FFFD. The function is marked
     non-deterministic only so that a filter on its result does not make Spark run it twice.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
