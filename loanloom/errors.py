@@ -5,8 +5,12 @@ class LoanloomError(Exception):
     """Base class of the errors below."""
 
 
+class ChangedFileError(LoanloomError):
+    """A line that was loaded reads differently now, so the file cannot be loaded any further."""
+
+
 class HeaderError(LoanloomError):
-    """CSV files cannot be read by their header: they disagree on it, or its names do not fit."""
+    """CSV files cannot be read by their header: it is unusable, or its names do not fit."""
 
 
 class NoSharedFolderError(LoanloomError):
@@ -17,5 +21,9 @@ class RepeatedEdgesError(LoanloomError):
     """Quantile bins cannot be told apart because two of their edges are equal."""
 
 
+class UnsettledError(LoanloomError):
+    """An iteration has come back to an earlier state, and so would never settle."""
+
+
 class WriteError(LoanloomError):
     """An output could not be written. Nothing of it was published."""

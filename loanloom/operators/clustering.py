@@ -4,15 +4,15 @@ MLlib's DataFrame k-means starts from random centres. Starting from a grouping t
 makes the result repeatable, and no step can leave the clusters looser than that grouping was.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centre = Mapping[str, float]
+from loanloom.errors import UnsettledError
 
-# Refining settles within a few dozen steps; this only ends a cycle caused by rounding.
-MAX_STEPS = 300
+Centre = Mapping[str, float]
 
 
 def refine_clusters(
@@ -22,11 +22,19 @@ def refine_clusters(
 
     ``scales`` maps each feature to the unit in which distances along it are measured. Refining
     stops when at most a ``tolerance`` share of the points is nearer to another cluster's mean. Each
-    step is one aggregate over ``points``, so checkpoint them.
+    step is one aggregate over ``points``, so checkpoint them. Only rounding could lead the steps in
+    a circle, which raises ``UnsettledError``.
     """
     cluster = start
     centres, _ = _step(points, scales, cluster, cluster)
-    for _ in range(MAX_STEPS if centres else 0):
+    visited = Counter()
+    while centres:
+        # Means are summed in no fixed order, so their last digits cannot be compared.
+        state = frozenset((n, x, f"{centres[n][x]:.12g}") for n in centres for x in scales)
+        visited[state] += 1
+        # The second visit may be the step that confirms that nothing moves any more.
+        if visited[state] > 2:
+            raise UnsettledError("the clusters keep trading the same points; raise the tolerance")
         unused = [number for number in range(1, k + 1) if number not in centres]
         newcomer = unused and _farthest_point(points, centres, scales)
         if newcomer:

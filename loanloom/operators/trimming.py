@@ -1,105 +1,133 @@
-"""The standard-deviation rule, repeated within each group until it removes nothing more."""
+"""The standard-deviation rule, repeated within each group until it removes nothing more.
 
+Trimming can take a hundred passes, so it works on value counts instead of rows, sorted into blocks
+of at most ``GROUP_ROWS`` values. What a group keeps is always a range. A pass therefore needs only
+the sums of the blocks inside that range, and the counts of the two blocks at its edges. A task runs
+passes until an edge moves into another block; a group with one block finishes at once. All sums are
+exact integers, so the result does not depend on the size of the blocks.
+"""
+
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.operators.distribution import VALUE, WEIGHT, value_counts
 from loanloom.operators.joins import Lookup
-from loanloom.operators.outliers import Z_THRESHOLD, far_from_mean
+from loanloom.operators.outliers import Z_THRESHOLD
+from loanloom.operators.ranking import OrderedGroups
 from loanloom.settings import GROUP_ROWS
-from loanloom.workspace import scratch_table
+from loanloom.workspace import Scratch, scratch_table, ship_package
 
-_SUMMARY = (
-    "passes int, kept_count long, removed_count long, "
-    "min_kept long, max_kept long, mean double, std double"
+# A group is settled once it has a summary. Until then it has a range and the blocks at its edges.
+_STATE = (
+    "passes int, low long, high long, edges array<long>, summary struct<"
+    "kept_count long, removed_count long, min_kept long, max_kept long, mean double, std double>"
 )
 
 
 def trim_until_stable(
     df: DataFrame, column: str, keys: Sequence[str], threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """Describe what is left of an integer column in each group, and the ``passes`` that cut it.
-
-    Trimming can take a hundred passes, so it works on value counts instead of rows. A group with
-    at most ``GROUP_ROWS`` distinct values runs all its passes inside one task. Larger groups are
-    trimmed by the whole cluster, with one aggregate per pass.
-    """
+    """Describe what is left of an integer column in each group, and the ``passes`` that cut it."""
     if threshold < 1:
         raise ValueError("a threshold below one standard deviation can remove every value")
-    counts = scratch_table(value_counts(df, column, keys))
-    sizes = counts.groupBy(*keys).count()
-    large_groups = sizes.where(F.col("count") > GROUP_ROWS.get(df.sparkSession)).select(*keys)
-    if large_groups.isEmpty():
-        return _trim_in_tasks(counts, keys, threshold)
-    large = Lookup(scratch_table(large_groups), keys)
-    return _trim_in_tasks(large.unmatched(counts), keys, threshold).unionByName(
-        _trim_across_tasks(scratch_table(large.matching(counts)), keys, threshold)
-    )
+    ship_package(df.sparkSession)
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(_STATE)])
 
+    def advance(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_advance(group, threshold)], to_arrow_schema(schema))
 
-def _trim_across_tasks(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """Keep one summary row per group, and narrow its range until both ends pass the rule."""
-    value = F.col(VALUE)
-    unmeasured = counts.groupBy(*keys).agg(
-        F.lit(-1).alias("passes"),
-        F.sum(WEIGHT).alias("kept_count"),
-        F.lit(0).alias("removed_count"),
-        (F.sum(value.cast("double") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean"),
-    )
-    first = _next_summary(Lookup(scratch_table(unmeasured), keys).matching(counts), keys)
-    summary = scratch_table(first)
-
-    loses = F.greatest(*(far_from_mean(F.col(end), threshold) for end in ("min_kept", "max_kept")))
-    stays = value.between(F.col("min_kept"), F.col("max_kept")) & ~far_from_mean(value, threshold)
-    while not summary.where(loses).isEmpty():
-        kept = Lookup(summary.where(loses), keys).matching(counts).where(stays)
-        summary = scratch_table(summary.where(~loses).union(_next_summary(kept, keys)))
-    return summary
-
-
-def _next_summary(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise value counts that carry their last summary. Sums around its mean stay precise."""
-    gap, n = F.col(VALUE) - F.col("mean"), F.sum(WEIGHT)
-    drift = F.sum(gap * F.col(WEIGHT)) / n
-    variance = F.greatest(F.sum(gap * gap * F.col(WEIGHT)) / n - drift * drift, F.lit(0.0))
-    return kept.groupBy(*keys).agg(
-        (F.max("passes") + 1).alias("passes"),
-        n.alias("kept_count"),
-        (F.max("removed_count") + F.max("kept_count") - n).alias("removed_count"),
-        F.min(VALUE).alias("min_kept"),
-        F.max(VALUE).alias("max_kept"),
-        (F.max("mean") + drift).alias("mean"),
-        F.sqrt(variance).alias("std"),
+    with Scratch(df.sparkSession) as scratch:
+        blocks = scratch.table(_blocks(value_counts(df, column, keys), keys))
+        start = {"passes": F.lit(0), "low": F.lit(-(2**63)), "high": F.lit(2**63 - 1)}
+        first_only = {"counts": F.when(F.col("block") == 0, F.col("counts"))}
+        work, rounds = blocks.withColumns(start | first_only), []
+        while True:
+            states = scratch.table(work.groupBy(*keys).applyInArrow(advance, schema))
+            rounds.append(states.where(F.col("summary").isNotNull()))
+            wanted = states.select(F.explode("edges")).agg(F.collect_set("col")).first()[0]
+            if not wanted:
+                settled = reduce(DataFrame.union, rounds)
+                return scratch_table(settled.select(*keys, "passes", "summary.*"))
+            unsettled = Lookup(states.where(F.col("summary").isNull()).drop("summary"), keys)
+            at_edge = F.array_contains("edges", F.col("block"))
+            opened = unsettled.matching(blocks.where(F.col("block").isin(wanted))).where(at_edge)
+            closed = unsettled.matching(blocks.drop("counts")).where(~at_edge)
+            work = opened.unionByName(closed, allowMissingColumns=True)
+
+
+def _blocks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each block's ``counts``, its ``first`` and ``last`` value, and its ``sums`` as digits."""
+
+    @F.udf("array<string>", useArrow=True)
+    def exact_sums(pairs: list[tuple[int, int]]) -> list[str]:
+        return [str(sum(weight * value**power for value, weight in pairs)) for power in range(3)]
+
+    size = max(1, GROUP_ROWS.get(counts.sparkSession))
+    ranked = OrderedGroups.of(counts, keys, [VALUE]).running_sums(values=F.lit(1))
+    return (
+        ranked.groupBy(*keys, F.floor((F.col("running_values") - 1) / size).alias("block"))
+        .agg(
+            F.min(VALUE).alias("first"),
+            F.max(VALUE).alias("last"),
+            F.sort_array(F.collect_list(F.struct(VALUE, WEIGHT))).alias("counts"),
+        )
+        .withColumn("sums", exact_sums("counts"))
+        .sortWithinPartitions("block")
     )
 
 
-def _trim_in_tasks(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """Run all passes of a group at once. Each peels values off the two ends of its range."""
-    squared_threshold = Fraction(str(threshold)) ** 2
-
-    def trim(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        pairs = sorted(zip(group[VALUE].tolist(), group[WEIGHT].tolist(), strict=True))
-        # Python integers keep the sums exact however much is taken off them.
-        n, total, squares = (sum(w * x**power for x, w in pairs) for power in range(3))
-        everything, low, high, passes = n, 0, len(pairs), 0
-        while True:
-            spread = n * squares - total**2
-            start, stop = low, high
-            while (n * pairs[low][0] - total) ** 2 > squared_threshold * spread:
-                low += 1
-            while (n * pairs[high - 1][0] - total) ** 2 > squared_threshold * spread:
-                high -= 1
-            if (low, high) == (start, stop):
-                kept = pairs[low][0], pairs[high - 1][0], total / n, spread**0.5 / n
-                return pd.DataFrame([(*key, passes, n, everything - n, *kept)])
-            for x, w in pairs[start:low] + pairs[high:stop]:
-                n, total, squares = n - w, total - w * x, squares - w * x * x
-            passes += 1
-
-    schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(_SUMMARY)])
-    return counts.groupBy(*keys).applyInPandas(trim, schema)
+class _Block:
+    """A run of a group's values. Without its counts it can only be kept or dropped as a whole."""
+
+    def __init__(self, row: dict) -> None:
+        self.number, self.first, self.last = row["block"], row["first"], row["last"]
+        self.sums = [int(digits) for digits in row["sums"]]
+        pairs = [(pair[VALUE], pair[WEIGHT]) for pair in row["counts"] or ()]
+        self._values = [value for value, _ in pairs]
+        self._running = [[0, *accumulate(w * x**power for x, w in pairs)] for power in range(3)]
+
+    def within(self, low: int, high: int) -> tuple[int, ...] | None:
+        """Least and greatest value, count, sum and sum of squares in a range that it overlaps."""
+        if low <= self.first and self.last <= high:
+            return self.first, self.last, *self.sums
+        if not self._values:
+            return None
+        start, stop = bisect_left(self._values, low), bisect_right(self._values, high)
+        sums = (running[stop] - running[start] for running in self._running)
+        return self._values[start], self._values[stop - 1], *sums
+
+
+def _advance(group: pa.Table, threshold: float) -> dict[str, object]:
+    """Run a group's passes until it is settled or needs the counts of other blocks."""
+    rows = group.sort_by("block").to_pylist()
+    blocks = [_Block(row) for row in rows]
+    everything = sum(block.sums[0] for block in blocks)
+    passes, low, high = (rows[0][name] for name in ("passes", "low", "high"))
+    while True:
+        blocks = [block for block in blocks if low <= block.last and block.first <= high]
+        parts = [block.within(low, high) for block in blocks]
+        if None in parts:
+            outcome = {"low": low, "high": high, "edges": [blocks[0].number, blocks[-1].number]}
+            break
+        least, greatest = parts[0][0], parts[-1][1]
+        n, total, squares = map(sum, list(zip(*parts))[2:])
+        spread = n * squares - total**2
+        # A value x stays if |n * x - total| is at most this.
+        reach = math.isqrt(math.floor(Fraction(str(threshold)) ** 2 * spread))
+        low, high = max(least, -((reach - total) // n)), min(greatest, (total + reach) // n)
+        if (low, high) == (least, greatest):
+            summary = n, everything - n, least, greatest, total / n, math.sqrt(spread) / n
+            outcome = {"edges": None, "summary": summary}
+            break
+        passes += 1
+    return rows[0] | outcome | {"passes": passes}

@@ -1,15 +1,18 @@
 """The models, against brute-force fits and on rows that they did not learn from."""
 
 import random
+from itertools import cycle
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.errors import UnsettledError
 from loanloom.models.amounts import expected_amounts
 from loanloom.models.income import estimate_incomes
 from loanloom.models.lenders import business_segments, identity_groups
 from loanloom.models.purpose import estimate_purposes
+from loanloom.operators import clustering
 from loanloom.operators.components import connected_components
 from loanloom.plans import models
 from loanloom.plans import shared_sql as sql
@@ -220,3 +223,10 @@ def test_takeovers_link_lenders_but_placeholder_names_do_not(spark):
 )
 def test_no_loans_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_clusters_that_never_settle_are_an_error(spark, monkeypatch):
+    means = cycle([{1: {"x": 0.0}, 2: {"x": 1.0}}, {1: {"x": 1.0}, 2: {"x": 0.0}}])
+    monkeypatch.setattr(clustering, "_step", lambda *_: (next(means), 1.0))
+    with pytest.raises(UnsettledError):
+        clustering.refine_clusters(spark.range(2).toDF("x"), {"x": 1.0}, start=None, k=2)

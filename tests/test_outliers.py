@@ -75,6 +75,14 @@ def test_trimming_agrees_with_a_loop_whatever_a_task_may_hold(spark, configure,
     assert_rows(result, [(group, *trimmed_by_loop(values)) for group, values in groups.items()])
 
 
+@pytest.mark.parametrize("values_per_task", [1_000, 1])
+def test_trimming_keeps_values_that_lie_exactly_on_the_limit(spark, configure, values_per_task):
+    configure({GROUP_ROWS.name: values_per_task})
+    rows = [(base, base + x) for base in (0, 2**62) for x in [100] * 2401 + [107] * 625]
+    result = trim_until_stable(frame(spark, rows, "g long, x long"), "x", ["g"])
+    assert_rows(result.select("passes", "kept_count", "std"), [(0, 3026, 7 * 49 * 25 / 3026)] * 2)
+
+
 def test_trimming_refuses_a_threshold_that_could_empty_a_group(spark):
     with pytest.raises(ValueError, match="threshold"):
         trim_until_stable(frame(spark, [(1, 1)], "g int, x long"), "x", ["g"], threshold=0.5)
