@@ -32,6 +32,16 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repeated.union(single)
 
 
+def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose unique key is not among the ``known`` ones.
+
+    The known keys are looked up in the rows and not the other way round, so that a small batch
+    never shuffles a long history.
+    """
+    seen = Lookup(rows.select(*keys), keys).matching(known.select(*keys))
+    return Lookup(checkpoint(seen), keys).unmatched(rows)
+
+
 def newest_per_key(
     df: DataFrame, keys: Sequence[str], version: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:

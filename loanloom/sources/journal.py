@@ -4,7 +4,7 @@ One entry can add rows to several tables, such as a table and its quarantine. It
 whole, so a job that stops half-way has changed nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.sources import folders
+from loanloom.sources.buckets import BUCKET, find_keys, in_buckets
+
+# A table is rewritten once its waiting changes reach this share of its rows.
+REWRITE_SHARE = 0.05
 
 
 def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
@@ -65,9 +69,9 @@ class Journal:
         """Whether entry ``number`` is published."""
         return folders.exists(self.spark, self._folder(number))
 
-    def last_with(self, table: str) -> int:
-        """The number of the newest entry that wrote to ``table``, or -1."""
-        for number in reversed(self.numbers()):
+    def last_with(self, table: str, since: int = 0) -> int:
+        """The number of the newest entry from ``since`` on that wrote to ``table``, or -1."""
+        for number in reversed([number for number in self.numbers() if number >= since]):
             if folders.exists(self.spark, f"{self._folder(number)}/table={table}"):
                 return number
         return -1
@@ -113,9 +117,12 @@ class Journal:
 class IncrementalTable:
     """A table defined as ``combine`` of everything added so far, such as the newest row per key.
 
-    Adding writes only the new rows. Every ``compact_every`` entries the combined table is stored
-    too, so reading never goes further back than that. ``combine`` must keep the schema and give
-    the same result whether or not some of its input was combined before.
+    Adding writes only the new rows. Every ``compact_every`` entries, the rows added since the last
+    snapshot are combined with each other, so reading never goes further back than that. The
+    snapshot itself is rewritten only once they reach ``REWRITE_SHARE`` of it. ``combine`` must keep
+    the schema and give the same result whether or not some of its input was combined before.
+
+    With ``lookup_keys``, rows are stored in buckets, for ``increments_for``.
     """
 
     journal: Journal
@@ -123,19 +130,34 @@ class IncrementalTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     compact_every: int = 16
+    lookup_keys: Sequence[str] = ()
 
     def add(self, entry: Entry, rows: DataFrame) -> DataFrame:
         """Add rows as part of ``entry``, and return them as stored."""
-        stored = entry.write(self.name, rows.select(self.schema.names))
-        if entry.number - self.journal.last_with(self._snapshot) >= self.compact_every:
-            entry.write(self._snapshot, self.read(including=entry))
-        return stored
+        self._write(entry, self.name, rows)
+        self.compact(entry)
+        return entry.read(self.schema, self.name)
+
+    def compact(self, entry: Entry) -> None:
+        """Combine what has piled up, including what ``entry`` has written, if that is due."""
+        if entry.number - max(self._compacted_at()) < self.compact_every:
+            return
+        snapshot, waiting = self._snapshot_and_waiting(self.schema)
+        waiting = waiting.union(entry.read(self.schema, self.name))
+        if waiting.count() > REWRITE_SHARE * snapshot.count():
+            self._write(entry, f"{self.name}_snapshot", self.combine(snapshot.union(waiting)))
+        else:
+            self._write(entry, f"{self.name}_waiting", self.combine(waiting))
 
     def increments(self) -> DataFrame:
         """The published rows that still count, before they are combined."""
-        compacted_at = self.journal.last_with(self._snapshot)
-        snapshot = self.journal.read_entry(compacted_at, self.schema, self._snapshot)
-        return snapshot.union(self.journal.read(self.schema, self.name, since=compacted_at + 1))
+        return DataFrame.union(*self._snapshot_and_waiting(self.schema))
+
+    def increments_for(self, batch: DataFrame) -> DataFrame:
+        """The ``increments`` with the ``lookup_keys`` of a batch that has each of them once."""
+        bucketed = StructType([*self.schema]).add(BUCKET, "integer")
+        stored = DataFrame.union(*self._snapshot_and_waiting(bucketed))
+        return find_keys(stored, batch.select(*self.lookup_keys))
 
     def read(self, including: Entry | None = None) -> DataFrame:
         """The current table, or the table ``including`` an entry that is still being written."""
@@ -144,6 +166,19 @@ class IncrementalTable:
             rows = rows.union(including.read(self.schema, self.name))
         return self.combine(rows).select(self.schema.names)
 
-    @property
-    def _snapshot(self) -> str:
-        return f"{self.name}_snapshot"
+    def _write(self, entry: Entry, table: str, rows: DataFrame) -> None:
+        rows = rows.select(self.schema.names)
+        entry.write(table, in_buckets(rows, self.lookup_keys) if self.lookup_keys else rows)
+
+    def _compacted_at(self) -> tuple[int, int]:
+        """The entries with the last snapshot, and with the last combination of rows after it."""
+        snapshot = self.journal.last_with(f"{self.name}_snapshot")
+        return snapshot, self.journal.last_with(f"{self.name}_waiting", since=snapshot)
+
+    def _snapshot_and_waiting(self, schema: StructType) -> tuple[DataFrame, DataFrame]:
+        snapshot, combined = self._compacted_at()
+        recent = self.journal.read(schema, self.name, since=max(snapshot, combined) + 1)
+        return (
+            self.journal.read_entry(snapshot, schema, f"{self.name}_snapshot"),
+            self.journal.read_entry(combined, schema, f"{self.name}_waiting").union(recent),
+        )

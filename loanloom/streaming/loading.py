@@ -109,10 +109,9 @@ class LoanUpsert(StreamJob):
         self._loans = IncrementalTable(self.journal, "loans", schema, newest)
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
-        keyed = present(*LOAN_KEY)
-        versions = batch.where(keyed).withColumn("version_count", F.lit(1))
-        self._loans.add(entry, self._loans.combine(versions))
-        entry.write("quarantine", batch.where(~keyed))
+        versions = batch.withColumn("version_count", F.lit(1).cast("long"))
+        entry.route(versions, F.when(present(*LOAN_KEY), self._loans.name).otherwise("quarantine"))
+        self._loans.compact(entry)
 
     def result(self) -> DataFrame:
         """One row per loan key, with the number of versions that were delivered."""

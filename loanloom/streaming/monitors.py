@@ -22,6 +22,7 @@ from loanloom.schema import (
     UPDATE_ID,
     result_schema,
 )
+from loanloom.sources.buckets import find_keys, in_buckets
 from loanloom.sources.folders import write_once
 from loanloom.sources.journal import Entry, IncrementalTable
 from loanloom.streaming.job import StreamJob
@@ -32,11 +33,15 @@ LATE_AFTER_DAYS = 7
 
 
 class DuplicateKeys(StreamJob):
-    """Reports arriving loan keys that are already among ``loans`` or were delivered before."""
+    """Reports arriving loan keys that are already among ``loans`` or were delivered before.
+
+    The keys of ``loans`` are counted once and stored with the job. A batch looks up only its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, loans: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._stored_keys = loans.select(*LOAN_KEY)
+        counts = loans.groupBy(*LOAN_KEY).agg(F.count("*").alias("stored_rows"))
+        self._stored = write_once(spark, f"{folder}/keys", partial(in_buckets, counts, LOAN_KEY))
         schema = result_schema(
             LOAN_KEY,
             "stored_rows long, streamed_rows long, first_batch_date date, last_batch_date date",
@@ -53,8 +58,7 @@ class DuplicateKeys(StreamJob):
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
         touched = checkpoint(batch)
-        matches = Lookup(touched.select(*LOAN_KEY), LOAN_KEY).matching(self._stored_keys)
-        stored = matches.groupBy(*LOAN_KEY).agg(F.count("*").alias("stored_rows"))
+        stored = find_keys(self._stored, touched.select(*LOAN_KEY))
         counted = null_safe_join(touched, stored, LOAN_KEY).fillna({"stored_rows": 0})
         repeated = F.col("stored_rows") + F.col("streamed_rows") > 1
         self._duplicates.add(entry, counted.where(repeated))

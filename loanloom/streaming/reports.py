@@ -39,14 +39,16 @@ class StateShares(StreamJob):
         super().__init__(spark, folder)
         schema = result_schema((*LOAN_KEY, *VERSION_COLUMNS))
         newest = partial(newest_per_key, keys=LOAN_KEY, version=VERSION)
-        self._versions = IncrementalTable(self.journal, "versions", schema, newest)
+        self._versions = IncrementalTable(
+            self.journal, "versions", schema, newest, lookup_keys=LOAN_KEY
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(present(*LOAN_KEY)).select(self._versions.schema.names)
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
         arrived = self._versions.add(entry, self._versions.combine(batch))
-        known = self._versions.increments().join(arrived, list(LOAN_KEY), "left_semi")
+        known = self._versions.increments_for(arrived)
         version = F.struct(*VERSION_COLUMNS)
         changes = (
             known.select(*LOAN_KEY, version.alias("before"), version.alias("after"))

@@ -11,7 +11,7 @@ from loanloom.errors import NoSharedFolderError, WriteError
 from loanloom.operators.reshape import sum_per_key
 from loanloom.sources import folders
 from loanloom.sources.journal import IncrementalTable, Journal
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.made_up import frame
 
 
@@ -54,10 +54,33 @@ def test_compaction_keeps_the_table_and_shortens_the_read(spark, tmp_path):
         assert table.increments().count() <= 3
 
 
-def test_checkpoints_and_default_outputs_lie_in_the_configured_folder(spark):
+def test_small_batches_neither_rewrite_nor_shuffle_the_history(spark, tmp_path):
+    journal, schema = Journal(spark, str(tmp_path)), StructType.fromDDL("key int, n long")
+    add_up = partial(sum_per_key, keys=["key"])
+    table = IncrementalTable(journal, "sums", schema, add_up, compact_every=1, lookup_keys=["key"])
+    for keys in (range(1000), [7], [7]):
+        with journal.entry() as entry:
+            batch = frame(spark, [(key, 1) for key in keys], schema)
+            table.add(entry, batch)
+
+    assert journal.last_with("sums_snapshot") == 0
+    found = table.increments_for(batch)
+    assert_rows(found, [(7, 1), (7, 2)])
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    assert "EqualTo(key_bucket," in plan_of(found)
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.Scratch(spark) as scratch:
+        (file,) = scratch.table(spark.range(3, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
+
+
+def test_checkpoints_and_default_outputs_lie_in_the_configured_folder(spark, caplog):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in workspace.shared_folder(spark)
-    assert configured in workspace.output_folder(spark, None)
+    assert configured in workspace.output_folder(spark, None) in caplog.text
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
