@@ -152,10 +152,16 @@ FROM (SELECT as_of_year,
 """
 
 COUNTY_AREA_CONFLICTS = f"""
+WITH readable AS (
+    SELECT {MARKET},
+           if({trimmed("msa_md_description")} <> '', msa_md_description, NULL) msa_md_description,
+           replace(try_cast({number("ffiec_median_family_income")} AS DECIMAL(18, 2))::VARCHAR,
+                   '.00', '') AS ffiec_median_family_income
+    FROM loans)
 SELECT {MARKET}, column_name, sum(n)::BIGINT AS value_count, count(*) AS unique_count,
        first(cell ORDER BY n DESC, cell) AS top_value, max(n) AS top_count
 FROM (SELECT *, count(*) AS n
-      FROM ({cells("loans", ("msa_md_description", "ffiec_median_family_income"), MARKET)})
+      FROM ({cells("readable", ("msa_md_description", "ffiec_median_family_income"), MARKET)})
       WHERE {known(f"{MARKET}, cell")} GROUP BY ALL)
 GROUP BY ALL HAVING count(*) > 1
 """

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.logic import holds, present
-from loanloom.functions.numbers import is_unparsable, sum_or_zero
-from loanloom.functions.text import normalize_code
+from loanloom.functions.numbers import is_unparsable, parse_number, sum_or_zero
+from loanloom.functions.text import normalize_code, null_if_blank
 from loanloom.operators.describe import most_frequent
 from loanloom.operators.distribution import VALUE, Distribution, value_counts
 from loanloom.operators.joins import attach_statistics
@@ -27,6 +27,7 @@ from loanloom.schema import (
     MARKET,
     METRO,
     STATE,
+    TEXT_NUMBERS,
     TOTAL_AMOUNT,
     TOTAL_VOLUME,
     YEAR,
@@ -125,8 +126,17 @@ def report_coverage(register: Register) -> DataFrame:
 def area_conflicts(loans: DataFrame, columns: Sequence[str] = (METRO, AREA_INCOME)) -> DataFrame:
     """The markets whose loans disagree on a column that describes the area rather than the loan.
 
-    ``top_value`` is what most of them filed, and so the likely correction for the others.
+    ``top_value`` is what most of them filed, and so the likely correction for the others. Blank
+    text and unreadable figures say nothing, and figures are compared by value, to two decimals.
     """
+
+    def stated(name: str) -> Column:
+        if name not in TEXT_NUMBERS:
+            return null_if_blank(F.col(name).cast("string"))
+        figure = parse_number(F.col(name)).try_cast("decimal(18, 2)").cast("string")
+        return F.regexp_replace(figure, r"\.00$", "")
+
     keys = [*MARKET, COLUMN_NAME]
-    cells = one_row_per_cell(loans.where(present(*MARKET)), columns, VALUE, MARKET)
+    readable = loans.where(present(*MARKET)).withColumns({name: stated(name) for name in columns})
+    cells = one_row_per_cell(readable, columns, VALUE, MARKET)
     return most_frequent(value_counts(cells, VALUE, keys), keys).where(F.col("unique_count") > 1)

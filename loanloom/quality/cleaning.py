@@ -15,8 +15,9 @@ from loanloom.functions.text import (
 )
 from loanloom.operators.describe import text_counts
 from loanloom.operators.distribution import VALUE, WEIGHT
+from loanloom.operators.joins import Lookup
 from loanloom.operators.reshape import COLUMN_NAME, one_row_per_cell
-from loanloom.register import Register
+from loanloom.register import COPIES, Register
 from loanloom.schema import (
     AREA_INCOME,
     COUNTY,
@@ -54,8 +55,18 @@ def unparsable_values(loans: DataFrame) -> DataFrame:
 
 
 def na_markers(register: Register) -> DataFrame:
-    """The loan key, column and text of each NA marker left in a lender name or a figure."""
-    return _cells_where(register.joined(), (LENDER_NAME, *TEXT_NUMBERS), is_na_marker)
+    """The loan key, column and text of each NA marker left in a lender name or a figure.
+
+    There is a row for each joined row, but only the markers are joined and not all loans.
+    """
+    figures = _cells_where(register.loans, TEXT_NUMBERS, is_na_marker)
+    weighted = register.with_loans(figures).weighted_loans(*figures.columns)
+    each_copy = F.explode(F.sequence(F.lit(1), COPIES))
+    in_figures = weighted.select(*figures.columns, each_copy).select(figures.columns)
+
+    nameless = register.institutions.where(is_na_marker(F.col(LENDER_NAME)))
+    names = nameless.select(*LENDER_KEY, F.lit(LENDER_NAME).alias(COLUMN_NAME), LENDER_NAME)
+    return in_figures.union(Lookup(names, LENDER_KEY).matching(register.loans.select(*LOAN_KEY)))
 
 
 def code_spellings(loans: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFrame:

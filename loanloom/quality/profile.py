@@ -58,7 +58,8 @@ def null_counts(register: Register, columns: Sequence[str] = WATCHED_COLUMNS) ->
 
 def describe_text_columns(register: Register) -> DataFrame:
     """Count, distinct count and most frequent value of every text column of the joined rows."""
-    loans, lenders = register.weighted_loans(), register.totals(*LENDER_TEXT_COLUMNS)
+    loans = register.weighted_loans(*LOAN_TEXT_COLUMNS)
+    lenders = register.totals(*LENDER_TEXT_COLUMNS)
     counts = text_counts(loans, LOAN_TEXT_COLUMNS, COPIES).union(
         text_counts(lenders, LENDER_TEXT_COLUMNS, TOTAL_VOLUME)
     )
@@ -67,7 +68,7 @@ def describe_text_columns(register: Register) -> DataFrame:
 
 def describe_figure(register: Register, column: str) -> DataFrame:
     """One row that describes a free-text figure of the joined rows both as text and as numbers."""
-    counts = value_counts(register.weighted_loans(), column, weight=COPIES)
+    counts = value_counts(register.weighted_loans(column), column, weight=COPIES)
     spellings, columns = checkpoint(counts.toDF(column, WEIGHT)), [column]
     as_text = describe_text(text_counts(spellings, columns, WEIGHT), columns)
     as_numbers = describe_numbers(spellings, columns, WEIGHT)

@@ -2,7 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from copy import copy
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,19 @@ from loanloom.functions.logic import present
 from loanloom.functions.numbers import sum_or_zero
 from loanloom.operators.joins import Lookup, null_safe_join, suffix_clashes
 from loanloom.operators.reshape import sum_per_key
-from loanloom.schema import AMOUNT, CONFORMING, FLAG, LENDER_KEY, STATE, TOTAL_AMOUNT, TOTAL_VOLUME
+from loanloom.schema import (
+    AMOUNT,
+    CONFORMING,
+    COUNTY,
+    FLAG,
+    LENDER_KEY,
+    METRO,
+    PURPOSE,
+    SIZE,
+    STATE,
+    TOTAL_AMOUNT,
+    TOTAL_VOLUME,
+)
 from loanloom.sources.tables import read_table
 from loanloom.workspace import checkpoint
 
@@ -22,9 +36,11 @@ States = str | Iterable[str] | None
 MAIN_STATES = ("VA", "MD")
 
 AMOUNT_COUNT = "amount_count"
-COPIES = "copies"
+COPIES = "_joined_rows"
 
 _MEASURES = (TOTAL_VOLUME, TOTAL_AMOUNT, AMOUNT_COUNT)
+# Totals by these columns leave even the largest lender few rows, so their join needs no salt.
+_FEW_VALUES = frozenset((STATE, COUNTY, METRO, PURPOSE, FLAG, SIZE))
 
 
 def is_conforming() -> Column:
@@ -89,7 +105,25 @@ class Summary(LoanTotals):
         return sum_per_key(self.rows.select(*dimensions, *_MEASURES), dimensions)
 
 
-@dataclass(frozen=True)
+class _Roster:
+    """The institutions with what has been measured of them, which narrowed registers share."""
+
+    def __init__(self, institutions: DataFrame) -> None:
+        self.lookup = Lookup(institutions, LENDER_KEY)
+
+    def counts(self, *columns: str) -> DataFrame:
+        """The number of roster rows, as ``COPIES``, per lender key and the given columns."""
+        return self.lookup.table.groupBy(*LENDER_KEY, *columns).agg(F.count("*").alias(COPIES))
+
+    def repeated(self) -> DataFrame:
+        """The lender keys that multiply their loans; any other loan is exactly one joined row."""
+        return self.counts().where(F.col(COPIES) > 1)
+
+    @cached_property
+    def repeated_lookup(self) -> Lookup:
+        return Lookup(checkpoint(self.repeated()), LENDER_KEY)
+
+
 class Register(LoanTotals):
     """Loans left-joined to institutions on the lender key.
 
@@ -98,8 +132,10 @@ class Register(LoanTotals):
     figures from counts per key, which is far less to shuffle and leaves no lender hot.
     """
 
-    loans: DataFrame
-    institutions: DataFrame
+    def __init__(self, loans: DataFrame, institutions: DataFrame) -> None:
+        self.loans = loans
+        self.institutions = institutions
+        self._roster = _Roster(institutions)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, further_columns: bool = False) -> Self:
@@ -109,21 +145,26 @@ class Register(LoanTotals):
             read_table(spark, data_dir, "institutions", further_columns),
         )
 
+    def with_loans(self, loans: DataFrame) -> Self:
+        """Other rows with a lender key and the same roster, which is not measured again."""
+        other = copy(self)
+        other.loans = loans
+        return other
+
     def where(self, condition: Column) -> Self:
-        return replace(self, loans=self.loans.where(condition))
+        return self.with_loans(self.loans.where(condition))
 
     def joined(self) -> DataFrame:
         """Every loan with its lender's columns. Clashing column names get ``_x`` and ``_y``."""
         loans, institutions = suffix_clashes(self.loans, self.institutions, LENDER_KEY)
-        return Lookup(institutions, LENDER_KEY).attach(loans)
+        renamed = institutions is not self.institutions
+        return (Lookup(institutions, LENDER_KEY) if renamed else self._roster.lookup).attach(loans)
 
-    def weighted_loans(self) -> DataFrame:
-        """Every loan once, with the number of joined rows that it stands for as ``copies``.
-
-        For a column with so many values that ``totals`` could not make a lender's rows few.
-        """
-        repeated = Lookup(checkpoint(self._repeated_lenders()), LENDER_KEY)
-        return repeated.attach(self.loans).withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+    def weighted_loans(self, *columns: str) -> DataFrame:
+        """These columns of every loan, and as ``COPIES`` the joined rows that it stands for."""
+        narrow = self.loans.select(*dict.fromkeys((*LENDER_KEY, *columns)))
+        copies = F.coalesce(COPIES, F.lit(1)).alias(COPIES)
+        return self._roster.repeated_lookup.attach(narrow).select(*columns, copies)
 
     def totals(self, *dimensions: str) -> DataFrame:
         extra = [name for name in dimensions if name not in LENDER_KEY]
@@ -132,18 +173,11 @@ class Register(LoanTotals):
         loans = self.loans.groupBy(*LENDER_KEY, *of_loans).agg(
             *volume_and_amount(), F.count(AMOUNT).alias(AMOUNT_COUNT)
         )
-        roster = self._roster_counts(*of_lenders) if of_lenders else self._repeated_lenders()
+        roster = self._roster.counts(*of_lenders) if of_lenders else self._roster.repeated()
+        if _FEW_VALUES.issuperset(of_loans):
+            joined = null_safe_join(loans, roster, LENDER_KEY)
+        else:
+            joined = Lookup(checkpoint(roster), LENDER_KEY).attach(checkpoint(loans))
         copies = F.coalesce(COPIES, F.lit(1))
-        return (
-            null_safe_join(loans, roster, LENDER_KEY)
-            .groupBy(*dimensions)
-            .agg(*(F.sum(F.col(name) * copies).alias(name) for name in _MEASURES))
-        )
-
-    def _roster_counts(self, *columns: str) -> DataFrame:
-        """The number of roster rows, as ``copies``, per lender key and the given columns."""
-        return self.institutions.groupBy(*LENDER_KEY, *columns).agg(F.count("*").alias(COPIES))
-
-    def _repeated_lenders(self) -> DataFrame:
-        """The lender keys that multiply their loans; any other loan is exactly one joined row."""
-        return self._roster_counts().where(F.col(COPIES) > 1)
+        sums = (F.sum(F.col(name) * copies).alias(name) for name in _MEASURES)
+        return joined.groupBy(*dimensions).agg(*sums)

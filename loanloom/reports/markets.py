@@ -1,5 +1,8 @@
 """The busiest values of any column, such as counties or metro areas, year by year."""
 
+from collections import Counter
+from itertools import compress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +37,28 @@ def market_metrics(register: LoanTotals, dimension: str, top: int = 10) -> DataF
 def market_crosstab(
     register: LoanTotals, dimension: str, measure: str = TOTAL_AMOUNT, top: int = 10
 ) -> DataFrame:
-    """A measure of ``market_metrics`` in thousands: a row per year, a column per value by rank."""
+    """A measure of ``market_metrics`` in thousands: a row per year, a column per value by rank.
+
+    A column is named after its value. The rank is added, as in ``Kent (2)``, to a name that is
+    blank or that Spark, which ignores case, could not tell from another.
+    """
     yearly, leaders = _totals_and_leaders(register, dimension, top)
     values = [row[dimension] for row in sorted(leaders.collect(), key=lambda row: row.dim_rank)]
     scaled = yearly.where(F.col(dimension).isin(values)).withColumn(
         measure, in_thousands(F.col(measure))
     )
-    return crosstab(scaled, [YEAR], dimension, measure, {value: str(value) for value in values})
+    return crosstab(scaled, [YEAR], dimension, measure, dict(zip(values, _column_names(values))))
+
+
+def _column_names(values: list[object]) -> list[str]:
+    names = [str(value) for value in values]
+    while True:
+        uses = Counter(name.upper().lower() for name in (YEAR, *names))
+        unusable = [uses[name.upper().lower()] > 1 or not name.strip() for name in names]
+        if not any(unusable):
+            return names
+        for place in compress(range(len(names)), unusable):
+            names[place] = f"{names[place]} ({place + 1})".lstrip()
 
 
 def _totals_and_leaders(

@@ -77,3 +77,13 @@ def test_top_lists_read_the_loans_once_and_cut_before_the_shuffle(executed, job)
 )
 def test_row_checks_need_no_shuffle_join_or_python(executed, job):
     assert not re.search("Exchange|Join|Python", executed(job))
+
+
+def test_na_markers_are_picked_out_before_they_are_joined(executed):
+    lines = executed(quality.na_token_rows).splitlines()
+    scans = [n for n, line in enumerate(lines) if "FileScan" in line]
+    text_scans = [n for n in scans if re.search("applicant_income|respondent_name", lines[n])]
+    assert text_scans
+    for scan in text_scans:
+        below_join = "\n".join(lines[:scan]).rpartition("Exchange")[2]
+        assert "(?i)NA" in below_join
