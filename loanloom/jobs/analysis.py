@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.functions.logic import present
-from loanloom.jobs.export import finished_runs, write_by_state
+from loanloom.jobs.export import export_once
 from loanloom.jobs.ingest import load_register
 from loanloom.jobs.prepare import CLEANED_LOANS, profile_and_clean_tables, working_table
 from loanloom.jobs.steps import Tables, run_together, write_tables
 from loanloom.operators import outliers
 from loanloom.operators.duplicates import duplicate_keys
-from loanloom.register import Register, States, Summary, is_conforming
+from loanloom.register import Register, States, Summary
 from loanloom.reports import lenders, markets, states
 from loanloom.schema import (
     AMOUNT,
@@ -64,11 +63,11 @@ def run_analysis(
     reports = _reports(Summary(tables[_BY_PLACE]), Summary(tables[_BY_LENDER]), trend_states, years)
     results = _findings(register) | reports
     last_steps = {
-        _EXPORT: partial(_export_once, tables[_WORKING_TABLE], f"{output}/{_EXPORT}"),
+        _EXPORT: partial(export_once, tables[_WORKING_TABLE], f"{output}/{_EXPORT}"),
         "results": partial(write_tables, spark, output, results),
     }
     paths = {
-        _EXPORT: run_together(spark, last_steps)[_EXPORT],
+        _EXPORT: f"{run_together(spark, last_steps)[_EXPORT]}/manifest",
         "profile_and_clean_loans": f"{output}/{CLEANED_LOANS}",
         **{name: f"{output}/{name}" for name in (_WORKING_TABLE, "null_counts", *results)},
     }
@@ -117,14 +116,6 @@ def _findings(register: Register) -> Tables:
     }
 
 
-def _export_once(prepared: DataFrame, root: str) -> str:
-    """Export the conforming loans unless a run has finished, and return the manifest's path."""
-    if not finished_runs(prepared.sparkSession, root):
-        placed = prepared.where(present(STATE))
-        write_by_state(placed.where(is_conforming()), placed, root)
-    return f"{finished_runs(prepared.sparkSession, root)[0]}/manifest"
-
-
 def _count_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Count the stored rows; with no columns to read, Parquet answers from its footers."""
     tables = (

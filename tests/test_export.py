@@ -7,6 +7,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from loanloom import Register
@@ -73,17 +74,27 @@ def test_every_product_segment_is_alone_in_its_folder(market, tmp_path):
 
 def test_a_failed_run_publishes_nothing_and_leaves_earlier_runs_alone(spark, market, tmp_path):
     root, rows = str(tmp_path), market.loans.where("state IS NOT NULL")
-    first = export.write_by_state(rows, rows, root)
+    counts = rows.groupBy("state").agg(F.count("*").alias("row_count"))
+    first = export.write_by_state(rows, counts, root)
     broken = rows.withColumn("x", F.when(F.col("state") == "DE", F.raise_error("made-up failure")))
     with pytest.raises(WriteError, match="nothing was published"):
-        export.write_by_state(broken, rows, root)
+        export.write_by_state(broken, counts, root)
+    with pytest.raises(WriteError, match="would list 15 records but hold 14"):
+        export.write_by_state(rows.where("state <> 'DE'"), counts, root)
     assert export.finished_runs(spark, root) == [first.folder]
 
-    second = export.write_by_state(rows, rows, root)
+    second = export.write_by_state(rows, counts, root)
     assert export.finished_runs(spark, root) == [first.folder, second.folder]
     assert first.records().count() == second.records().count() == 15
 
 
+def test_a_manifest_is_made_without_reading_the_records(market, tmp_path, monkeypatch):
+    for way_to_read in ("json", "text", "load"):
+        monkeypatch.delattr(DataFrameReader, way_to_read)
+    for run in (export.export_by_state, export.export_by_product):
+        assert sum(row.row_count for row in run(market, str(tmp_path)).manifest().collect()) == 15
+
+
 def test_a_place_that_cannot_be_written_to_is_a_clear_error(market, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(WriteError, match="file/loans_by_product_"):
