@@ -24,7 +24,8 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
     """The probability that each loan is a purchase, for purchases, refinancings and unknowns.
 
     A logistic regression combines the purchase rates of the loan's year and lender with its flag
-    and its loan-to-income ratio. Either rate alone is a baseline, and errors are mean log losses.
+    and its loan-to-income ratio. Either rate alone is a baseline, and errors are mean log losses
+    in which the rows of one loan key share a single weight.
     """
     purpose = F.col(PURPOSE)
     rows = loans.where(purpose.isNull() | purpose.isin(PURCHASE, REFINANCE)).select(
@@ -57,8 +58,11 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
         "lender_baseline": LinearModel(slopes={"lender_odds": 1.0}),
         "combined": combined,
     }
-    losses = {name: _log_loss(model.probability()) for name, model in models.items()}
-    chosen, errors = compare_models(rows, losses, parameters={"combined": len(features)})
+    per_key = rows.groupBy(*LOAN_KEY, ROLE).agg(
+        *(F.avg(_log_loss(model.probability())).alias(name) for name, model in models.items())
+    )
+    losses = {name: F.col(name) for name in models}
+    chosen, errors = compare_models(per_key, losses, parameters={"combined": len(features)})
     probability = models[chosen].probability().alias("purchase_probability")
     return Estimates(rows.select(*listed, probability), errors)
 
