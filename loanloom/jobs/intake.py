@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loanloom.operators.duplicates import collapse_repeats
+from loanloom.operators.duplicates import collapse_repeats, unseen
 from loanloom.schema import UPDATE_ID
 from loanloom.sources.journal import Journal
 from loanloom.workspace import checkpoint
@@ -30,29 +31,32 @@ def admit_deliveries(stored: DataFrame, delivered: DataFrame, check: Check, fold
     """Keep a copy of ``stored`` in ``folder`` and append the delivered rows that pass ``check``.
 
     ``check(delivered, known)`` returns the delivered rows with a boolean ``accepted`` and columns
-    that give the reasons. A row is checked once: its verdict stands on later runs, and it stays
-    known even if it was held back, so that a later row with its key is held back too.
+    that give the reasons. A later row can reveal an earlier one as a duplicate, or move the limits
+    for outliers. So whenever there are new rows, all rows delivered so far are judged together,
+    and these verdicts replace the earlier ones. The order of deliveries does not matter.
     """
     journal = Journal(stored.sparkSession, folder)
     if not journal.has(0):
         with journal.entry(0) as entry:
             entry.write(ROWS, stored)
-    if journal.has(1):
-        checked = journal.read(delivered.schema, ROWS, QUARANTINE, since=1)
-        delivered = checkpoint(delivered.join(checked, UPDATE_ID, "left_anti"))
+    base = journal.read_entry(0, stored.schema, ROWS)
 
-    known = journal.read(stored.schema, ROWS, QUARANTINE)
-    if delivered.isEmpty():
+    def current(schema: StructType, *tables: str) -> DataFrame:
+        return journal.read(schema, *tables, since=max(1, journal.numbers()[-1]))
+
+    earlier = current(delivered.schema, ROWS, QUARANTINE)
+    fresh = checkpoint(unseen(delivered, earlier, [UPDATE_ID])) if journal.has(1) else delivered
+    if fresh.isEmpty():
         # Only the verdicts' columns are wanted, so the known rows need not be read.
-        verdicts = check(delivered, known.where(F.lit(False)))
+        verdicts = check(fresh, base.where(F.lit(False)))
     else:
-        verdicts = check(delivered, known)
+        verdicts = check(earlier.union(fresh), base)
         with journal.entry() as entry:
             entry.route(verdicts, F.when(F.col("accepted"), ROWS).otherwise(QUARANTINE))
     return Intake(
-        table=journal.read(stored.schema, ROWS),
-        quarantine=journal.read(verdicts.schema, QUARANTINE),
-        verdicts=journal.read(verdicts.schema, ROWS, QUARANTINE, since=1),
+        table=base.union(current(stored.schema, ROWS)),
+        quarantine=current(verdicts.schema, QUARANTINE),
+        verdicts=current(verdicts.schema, ROWS, QUARANTINE),
     )
 
 

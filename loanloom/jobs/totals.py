@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.functions.logic import present
+from loanloom.functions.logic import holds, present
+from loanloom.operators.duplicates import unseen
 from loanloom.operators.joins import Lookup
+from loanloom.operators.reshape import sum_per_key
 from loanloom.register import conforming_loans, is_conforming
 from loanloom.schema import (
     AMOUNT,
@@ -18,6 +20,7 @@ from loanloom.schema import (
     STATE,
     TOTAL_AMOUNT,
     TOTAL_VOLUME,
+    UPDATE_ID,
     VERSION,
     YEAR,
 )
@@ -32,31 +35,40 @@ _TOTALS = f"{_DELIVERIES}, {YEAR} int, {STATE} string, {TOTAL_VOLUME} long, {TOT
 
 
 def refresh_totals(loans: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Store the totals after each delivery that is not stored yet, and return the whole history.
+    """Count the updates that are not counted yet, and return the totals after every delivery.
 
-    The totals are carried forward from the last stored delivery, and the register is never rebuilt.
-    Totals of earlier deliveries stay as stored. A delivery that turns up with an old date also
-    gets the deliveries after it stated anew, as they depend on it.
+    Updates are told apart by ``update_id``, so they may come in any order and portions. Only the
+    loans that the new ones touch are looked at again. The totals are stated anew from the earliest
+    date with a new update, and those of earlier dates stay as stored.
     """
-    journal = Journal(loans.sparkSession, folder)
-    delivered = _dates(updates)
-    stored = _dates(journal.read(StructType.fromDDL(_DELIVERIES), "deliveries"))
-    if delivered - stored:
-        first_new = min(delivered - stored)
-        due = sorted(day for day in delivered if day >= first_new)
-        earlier = [day for day in stored if day < first_new]
-        if earlier:
-            opening = totals_history(journal).where(F.col(BATCH_DATE) == max(earlier))
+    spark = loans.sparkSession
+    journal = Journal(spark, folder)
+    fresh = updates.select(*LOAN_KEY, BATCH_DATE, *VERSION_COLUMNS)
+    counted = journal.read(fresh.schema, "versions")
+    if journal.numbers():
+        fresh = unseen(fresh, counted, [UPDATE_ID])
+    if not (new_dates := _dates(fresh)):
+        return totals_history(journal)
+
+    stored_dates = _dates(journal.read(StructType.fromDDL(_DELIVERIES), "deliveries"))
+    due = sorted(day for day in stored_dates | new_dates if day >= min(new_dates))
+    with journal.entry() as entry:
+        fresh = entry.write("versions", fresh)
+        if journal.numbers():
+            touched = Lookup(checkpoint(fresh.select(*LOAN_KEY).distinct()), LOAN_KEY)
+            earlier = checkpoint(touched.matching(counted))
+            undone = {name: -F.col(name) for name in (TOTAL_VOLUME, TOTAL_AMOUNT)}
+            moved = _movements(loans, earlier.union(fresh))
+            moved = moved.union(_movements(loans, earlier).withColumns(undone))
         else:
-            opening = _signed(loans, 1)
-        opening = opening.withColumn(BATCH_DATE, F.lit(first_new))
-        totals = _accumulate(_movements(loans, updates, first_new), opening, due)
-
-        refresh = F.lit(len(journal.numbers())).alias("refresh")
-        days = loans.sparkSession.range(1, numPartitions=1).select(_each_of(due), refresh)
-        with journal.entry() as entry:
-            entry.write("totals", totals.select("*", refresh))
-            entry.write("deliveries", days)
+            opening = _signed(loans, 1).withColumn(BATCH_DATE, F.lit(None))
+            moved = _movements(loans, fresh).unionByName(opening)
+        moved = entry.write("movements", sum_per_key(moved, [BATCH_DATE, YEAR, STATE]))
+
+        totals = _accumulate(journal.read(moved.schema, "movements").union(moved), due)
+        refresh = F.lit(entry.number).alias("refresh")
+        entry.write("totals", totals.select("*", refresh))
+        entry.write("deliveries", spark.range(1, numPartitions=1).select(_each_of(due), refresh))
     return totals_history(journal)
 
 
@@ -91,8 +103,8 @@ def _signed(loans: DataFrame, sign: Column | int, *keep: str) -> DataFrame:
     )
 
 
-def _movements(loans: DataFrame, updates: DataFrame, since: date) -> DataFrame:
-    """What each delivery from ``since`` on takes out of the totals and puts into them."""
+def _movements(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each date takes out of the totals and puts in, given all updates of some loans."""
     daily = (
         updates.where(present(*LOAN_KEY))
         .groupBy(*LOAN_KEY, BATCH_DATE)
@@ -104,26 +116,22 @@ def _movements(loans: DataFrame, updates: DataFrame, since: date) -> DataFrame:
         side: F.max("version").over(history.rowsBetween(Window.unboundedPreceding, last))
         for side, last in (("before", -1), ("after", 0))
     }
-    changes = daily.withColumns(newest).drop("version")
-    changes = checkpoint(changes.where(F.col(BATCH_DATE) >= since))
+    changes = checkpoint(daily.withColumns(newest).drop("version"))
 
     first_updates = changes.where(F.col("before").isNull()).select(*LOAN_KEY, BATCH_DATE)
     displaced = Lookup(first_updates, LOAN_KEY).matching(loans.where(is_conforming()))
     return replacement_movements(changes, BATCH_DATE).union(_signed(displaced, -1, BATCH_DATE))
 
 
-def _accumulate(movements: DataFrame, opening: DataFrame, days: Sequence[date]) -> DataFrame:
-    """For each day, the non-empty totals of all movements up to it."""
-    sums = [F.sum(name).alias(name) for name in (TOTAL_VOLUME, TOTAL_AMOUNT)]
-    per_day = movements.unionByName(opening).groupBy(BATCH_DATE, YEAR, STATE).agg(*sums)
-    return (
-        per_day.withColumnRenamed(BATCH_DATE, "moved_on")
-        .select("*", _each_of(days))
-        .where(F.col(BATCH_DATE) >= F.col("moved_on"))
-        .groupBy(BATCH_DATE, YEAR, STATE)
-        .agg(*sums)
-        .where(F.col(TOTAL_VOLUME) > 0)
+def _accumulate(movements: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each day, the non-empty totals of the movements up to it and of the undated opening."""
+    reaching = (
+        movements.withColumnRenamed(BATCH_DATE, "moved_on")
+        .select(_each_of(days), "*")
+        .where(~holds(F.col("moved_on") > F.col(BATCH_DATE)))
+        .drop("moved_on")
     )
+    return sum_per_key(reaching, [BATCH_DATE, YEAR, STATE]).where(F.col(TOTAL_VOLUME) > 0)
 
 
 def _each_of(days: Sequence[date]) -> Column:

@@ -3,15 +3,18 @@
 from loanloom.plans.shared_sql import (
     CONFORMING,
     INSTITUTION_COLUMNS,
+    JOINED,
     LENDER_KEY,
     LOAN_COLUMNS,
     LOAN_KEY,
     NEWEST_FIRST,
+    PREPARED,
     TOTALS,
     fences,
     flagged,
     known,
     outside,
+    percent,
 )
 
 
@@ -104,3 +107,45 @@ register AS (
 SELECT day AS batch_date, as_of_year, state, {TOTALS}
 FROM register WHERE {CONFORMING} AND {known("as_of_year, state")} GROUP BY ALL
 """
+
+REFRESH_WORKING_TABLE = f"""
+WITH merged_loans AS ({UPSERT_LOANS}), merged_roster AS ({UPSERT_INSTITUTIONS}),
+refreshed AS (
+    WITH loans AS (SELECT {LOAN_COLUMNS} FROM merged_loans), institutions AS (FROM merged_roster)
+    FROM {PREPARED})
+SELECT * EXCLUDE is_new,
+       count(*) FILTER (NOT is_new) AS old_copies, count(*) FILTER (is_new) AS new_copies
+FROM (SELECT *, false AS is_new FROM {PREPARED} UNION ALL SELECT *, true FROM refreshed)
+GROUP BY ALL HAVING old_copies <> new_copies
+"""
+
+LOAN_VERSION_HISTORY = f"""
+WITH days AS (SELECT DISTINCT batch_date AS day FROM loan_updates),
+delivered AS (FROM days JOIN loan_updates ON batch_date <= day),
+winners AS (FROM {_winners("delivered", f"day, {LOAN_KEY}")} WHERE day = batch_date)
+SELECT {LOAN_COLUMNS}, update_id, day AS valid_from,
+       lead(day) OVER (PARTITION BY {LOAN_KEY} ORDER BY day) AS valid_to
+FROM winners
+UNION ALL
+SELECT {LOAN_COLUMNS}, NULL, NULL, day
+FROM loans
+LEFT JOIN (SELECT {LOAN_KEY}, min(day) AS day FROM winners GROUP BY ALL) USING ({LOAN_KEY})
+"""
+
+_STAGE_COLUMNS = "as_of_year, state, conventional_conforming_flag"
+
+CHECKED_MARKET_REPORT = f"""
+WITH sound AS (FROM ({DEDUPLICATE_LOANS}) WHERE NOT key_conflict),
+stages AS (
+    SELECT 'reported' AS stage, {_STAGE_COLUMNS}, loan_amount_000::DOUBLE AS amount FROM {JOINED}
+    UNION ALL SELECT 'filed', {_STAGE_COLUMNS}, loan_amount_000 FROM loans
+    UNION ALL SELECT 'deduplicated', {_STAGE_COLUMNS}, loan_amount_000 FROM sound
+    UNION ALL SELECT 'repaired', {_STAGE_COLUMNS}, if(mad_outlier, middle, loan_amount_000)
+    FROM ({flagged("sound", "loan_amount_000")}))
+SELECT *, {percent("total_loan_volume", "sum(total_loan_volume) OVER whole")} AS volume_percent,
+       {percent("total_loan_amount", "sum(total_loan_amount) OVER whole")} AS amount_percent
+FROM (SELECT stage, as_of_year, state, count(*) AS total_loan_volume,
+             coalesce(sum(amount), 0) AS total_loan_amount
+      FROM stages WHERE {CONFORMING} AND {known("as_of_year, state")} GROUP BY ALL)
+WINDOW whole AS (PARTITION BY stage, as_of_year)
+"""

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom import Register
+from loanloom.jobs.history import VersionHistory
 from loanloom.jobs.intake import admit_deliveries, store_deduplicated
 from loanloom.jobs.merge import MergedTable
+from loanloom.jobs.refresh import refresh_working_table
 from loanloom.jobs.totals import refresh_totals
 from loanloom.plans import deliveries_sql, loading_sql
 from loanloom.plans.loading import full_analysis_run
@@ -24,7 +27,7 @@ from loanloom.schema import (
 )
 from loanloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows, connect
-from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan
+from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan, register
 
 
 def weeks(updates, *numbers):
@@ -118,6 +121,50 @@ def test_totals_are_carried_forward_without_touching_stored_ones(
     assert_matches_sql(history, deliveries_sql.REFRESH_MARKET_TOTALS, odd_dir)
 
 
+def test_a_late_row_of_a_stored_date_enters_the_totals(spark, tmp_path):
+    stored = frame(spark, [loan()], LOANS)
+    first = [delivered(loan(number=2, amount=10), 1)]
+    late = [delivered(loan(number=3, amount=1000), 2)]
+    late += [delivered(loan(number=3, amount=1000, state="MD"), 3, week=1)]
+    for rows in (first, late):
+        history = refresh_totals(stored, frame(spark, rows, LOAN_UPDATES), str(tmp_path))
+    one, two = FIRST_DELIVERY, FIRST_DELIVERY + timedelta(weeks=1)
+    expected = [(one, "VA", 3, 1110), (two, "VA", 2, 110), (two, "MD", 1, 1000)]
+    assert_rows(history.drop("as_of_year"), expected)
+
+
+def test_totals_and_versions_are_the_same_for_any_split(spark, odd_dir, loans, updates, tmp_path):
+    history = VersionHistory(spark, f"{tmp_path}/history", LOANS, LOAN_KEY)
+    for portion in ("update_id % 3 = 0", "update_id % 3 > 0 OR update_id % 2 = 0"):
+        totals = refresh_totals(loans, updates.where(portion), f"{tmp_path}/totals")
+        history.create(loans)
+        history.update(updates.where(portion))
+    assert_matches_sql(totals, deliveries_sql.REFRESH_MARKET_TOTALS, odd_dir)
+    assert_matches_sql(history.read(), deliveries_sql.LOAN_VERSION_HISTORY, odd_dir)
+
+    day = FIRST_DELIVERY + timedelta(weeks=1)
+    so_far = f"(FROM loan_updates WHERE batch_date <= DATE '{day}')"
+    then = history.read_as_of(day).select(*LOANS.names, UPDATE_ID)
+    assert_matches_sql(then, deliveries_sql.UPSERT_LOANS.replace("loan_updates", so_far), odd_dir)
+
+
+def test_a_roster_correction_reaches_the_working_table_and_its_export(spark, tmp_path, stopped):
+    rows = [loan(lender="001" if n == 5 else "002", number=n, amount=n) for n in range(11)]
+    renamed = frame(spark, [delivered(lender(name="Birch Bank"), 1)], INSTITUTION_UPDATES)
+    deliveries = Register(frame(spark, [], LOAN_UPDATES), renamed)
+    stored = register(spark, rows, [lender()])
+    run = partial(refresh_working_table, stored, deliveries, str(tmp_path))
+    with stopped(after_publishing=5):
+        run()
+
+    changes = run().select("sequence_number", "respondent_name_ts", "old_copies", "new_copies")
+    assert_rows(changes, [(5, "Alder Bank", 1, 0), (5, "Birch Bank", 0, 1)])
+    exported = "".join(file.read_text() for file in tmp_path.glob("revision-*/export/l*/**/*.json"))
+    assert (exported.count("\n"), exported.count("Birch Bank"), exported.count("Alder Bank")) == (
+        (11, 1, 0)
+    )
+
+
 def test_only_sound_loans_are_appended_and_only_once(spark, tmp_path):
     stored = frame(spark, [loan(number=n, amount=100 + n) for n in range(20)], LOANS)
     rows = [loan(number=50, amount=110), loan(number=1, amount=110), loan(number=51, amount=9000)]
@@ -129,7 +176,7 @@ def test_only_sound_loans_are_appended_and_only_once(spark, tmp_path):
 
     assert_rows(intake.table.select("sequence_number"), [(n,) for n in (*range(20), 50, 52)])
     reasons = intake.quarantine.select(UPDATE_ID, "key_count", "zscore_outlier")
-    assert_rows(reasons, [(1, 2, False), (2, 1, True), (4, 2, False)])
+    assert_rows(reasons, [(1, 2, False), (2, 2, True), (4, 2, False)])
 
 
 def test_only_new_lenders_are_appended(spark, tmp_path):
@@ -143,6 +190,15 @@ def test_only_new_lenders_are_appended(spark, tmp_path):
     assert_rows(intake.quarantine.select(UPDATE_ID, "status"), [(1, "repeat"), (2, "conflict")])
 
 
+def test_a_later_row_takes_back_the_acceptance_of_one_that_it_contradicts(spark, tmp_path):
+    stored = frame(spark, [], INSTITUTIONS)
+    for update_id, name in enumerate(["Alder Bank", "Birch Bank"]):
+        arrival = frame(spark, [delivered(lender(name=name), update_id)], INSTITUTION_UPDATES)
+        intake = admit_deliveries(stored, arrival, check_institutions, str(tmp_path))
+    assert intake.table.count() == 0
+    assert_rows(intake.quarantine.select("key_count", "status"), [(2, "conflict")] * 2)
+
+
 def test_the_deduplicated_table_has_unique_keys(spark, tmp_path):
     rows = [loan(number=1)] * 2 + [loan(number=2), loan(number=None), loan(number=None, amount=5)]
     for _ in range(2):
