@@ -1,61 +1,95 @@
-"""Loading CSV lines into a typed table, with a quarantine for the lines that cannot be read."""
+"""Loading CSV lines into typed tables, with a quarantine for the lines that cannot be read."""
 
 import logging
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructField, StructType
 
+from loanloom.errors import ChangedFileError, HeaderError
+from loanloom.functions.logic import present
 from loanloom.jobs.steps import run_together
-from loanloom.operators.joins import attach_statistics
+from loanloom.operators.joins import Lookup
+from loanloom.operators.reshape import COLUMN_NAME
 from loanloom.register import Register
 from loanloom.schema import CSV_LINES, TABLES
-from loanloom.sources.csv_files import (
-    ACCEPTED,
-    OUTCOMES,
-    REJECTED,
-    WRONG_HEADER,
-    parse_lines,
-    read_lines,
-    schema_from_header,
-)
+from loanloom.sources import csv_files
+from loanloom.sources.csv_files import ACCEPTED, OUTCOMES, REJECTED, SKIPPED, WRONG_HEADER
 from loanloom.sources.journal import Entry, Journal
+from loanloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+MAX_COLUMNS = 10_000
 
-class CsvTable:
-    """A table in ``folder`` that is filled from CSV files and accounts for each of their lines."""
+_LINE_KEY = ["file_name", "line_no"]
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+
+class _LineLoader(ABC):
+    """Takes in each line of growing files exactly once, in whatever portions they are offered."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.folder = folder
         self.journal = Journal(spark, folder)
-        self.schema = schema
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "CsvTable":
-        """A table that already has lines, with the schema that they were loaded with."""
-        stored = spark.read.option("recursiveFileLookup", True).parquet(folder)
-        return cls(spark, folder, stored.drop("outcome", *CSV_LINES.names).schema)
+    @abstractmethod
+    def write(self, lines: DataFrame, entry: Entry) -> None:
+        """Parse lines and file each one under its outcome."""
 
     def load(self, lines: DataFrame) -> None:
-        """Load the lines of new files, and the lines that known files have gained at their end.
+        """Load the lines that are not in yet, by file name and line number.
 
-        All given lines are read to tell which those are. Where files only ever arrive whole, the
-        ``CsvIngest`` stream is cheaper, as it does not open a file twice.
+        If a line that is in now reads differently, the file was edited and its line numbers no
+        longer say what is new. Then nothing is loaded, and ``ChangedFileError`` is raised.
         """
         if self.journal.numbers():
-            seen = self.journal.read(CSV_LINES, *OUTCOMES)
-            progress = seen.groupBy("file_name").agg(F.max("line_no").alias("loaded"))
-            known = attach_statistics(lines, progress, ["file_name"])
-            lines = known.where(F.col("line_no") > F.zeroifnull("loaded")).drop("loaded")
+            layout = StructType.fromDDL("file_name string, line_no long, line_hash long")
+            hashed = lines.select(*_LINE_KEY, csv_files.line_hash().alias("now"))
+            offered = Lookup(hashed, _LINE_KEY)
+            seen = checkpoint(offered.matching(self.journal.read(layout, *OUTCOMES)))
+            if changed := seen.where(F.col("now") != F.col("line_hash")).sort(_LINE_KEY).first():
+                where = f"line {changed.line_no} of {changed.file_name}"
+                raise ChangedFileError(f"{where} has changed since it was loaded")
+            lines = Lookup(seen.select(_LINE_KEY), _LINE_KEY).unmatched(lines)
         with self.journal.entry() as entry:
             self.write(lines, entry)
 
+    def load_from(self, path: str) -> None:
+        """``load`` a line table or CSV files, leaving closed the files that have not changed."""
+        if csv_files.is_line_table(path):
+            self.load(csv_files.read_lines(self.spark, path))
+            return
+        opened = Journal(self.spark, f"{self.folder}/_files")
+        stamps, names = csv_files.file_stamps(self.spark, path), None
+        if opened.numbers():
+            stamps = stamps.subtract(opened.read(stamps.schema, "stamps"))
+            # At most the listing of the source, which Spark holds in this process anyway.
+            names = [row.file_name for row in stamps.collect()]
+            if not names:
+                return
+        self.load(csv_files.read_lines(self.spark, path, names))
+        with opened.entry() as entry:
+            entry.write("stamps", stamps)
+
+    def quarantine(self) -> DataFrame:
+        """File name, line number and text of the rejected lines."""
+        return self.journal.read(CSV_LINES, REJECTED)
+
+
+class CsvTable(_LineLoader):
+    """A table in ``folder``, filled from CSV files that have the columns of ``schema`` in order."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        super().__init__(spark, folder)
+        self.schema = schema
+
     def write(self, lines: DataFrame, entry: Entry) -> None:
-        """Parse lines and file each one under its outcome, in a single pass."""
-        entry.route(parse_lines(lines, self.schema), F.col("outcome"))
+        entry.route(csv_files.parse_lines(lines, self.schema), F.col("outcome"))
         if entry.has(WRONG_HEADER):
             log.warning("headers differ from the schema: see %s in %s", WRONG_HEADER, self.folder)
 
@@ -63,10 +97,6 @@ class CsvTable:
         """The accepted records."""
         return self.journal.read(self.schema, ACCEPTED)
 
-    def quarantine(self) -> DataFrame:
-        """File name, line number and text of the rejected lines."""
-        return self.journal.read(CSV_LINES, REJECTED)
-
     def wrong_headers(self) -> DataFrame:
         """The first lines that do not name the schema's columns in order, ignoring case."""
         return self.journal.read(CSV_LINES, WRONG_HEADER)
@@ -79,6 +109,132 @@ class CsvTable:
         return lines.select("file_name", "line_no", rejected, *self.schema.names)
 
 
+class HeaderedTable(_LineLoader):
+    """A table in ``folder`` with every column of its CSV files, each read by its own header.
+
+    The ``declared`` columns have fixed types, and the others the narrowest that holds all their
+    values. A file is refused if its header is unusable or lacks a ``required`` column. The text of
+    the cells is kept, so that the table can be typed anew when later lines call for it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, declared: StructType, required: Sequence[str]
+    ) -> None:
+        super().__init__(spark, folder)
+        self.declared = declared
+        self.required = list(required)
+
+    def write(self, lines: DataFrame, entry: Entry) -> None:
+        headers = checkpoint(self._headers(lines))
+        still_refused = self.refused_files().join(headers, "file_name", "left_anti")
+        refused = headers.where(present("reason")).select(still_refused.columns)
+        if not entry.write("refused", refused.union(still_refused)).isEmpty():
+            log.warning("files were refused for their header: see refused in %s", self.folder)
+
+        usable = Lookup(headers.where(~present("reason")).drop("reason"), ["file_name"])
+        parsed = csv_files.parse_by_names(usable.matching(lines))
+        entry.route(parsed, F.col("outcome"))
+        accepted = entry.read(parsed.schema, ACCEPTED)
+
+        known = self._known_columns()
+        cells = accepted.select(F.explode("cells").alias(COLUMN_NAME, "text"))
+        needs = cells.select(COLUMN_NAME, csv_files.type_need(F.col("text"))).toDF(*known.columns)
+        widest = needs.union(known).groupBy(COLUMN_NAME).agg(F.max("need").alias("need"))
+        schema = self._schema(entry.write("columns", widest))
+        if self.journal.numbers() and schema == self._schema(known):
+            entry.write("typed", self._typed_rows(accepted, schema))
+        else:
+            everything = self.journal.read(parsed.schema, ACCEPTED).union(accepted)
+            entry.write("retyped", self._typed_rows(everything, schema))
+
+    def rows(self) -> DataFrame:
+        """The accepted records; a column is null for the files that lack it."""
+        stored = self._stored()
+        return stored.drop(stored.columns[0])
+
+    def cells(self) -> DataFrame:
+        """One row per accepted line and column of its file, with the value under its type."""
+        stored = self._stored()
+        fields = stored.schema.fields[1:]
+        kinds = ("integer", "double", "string")
+        layout = (
+            f"array<struct<{COLUMN_NAME} string, column_type string, "
+            "integer_value long, double_value double, text_value string>>"
+        )
+        cells = []
+        for place, field in enumerate(fields):
+            own = _kind(field.dataType)
+            values = (F.col(f"c{place}") if kind == own else F.lit(None) for kind in kinds)
+            cells.append(F.array(F.struct(F.lit(field.name), F.lit(own), *values)).cast(layout))
+        return (
+            stored.toDF("origin", *(f"c{place}" for place in range(len(fields))))
+            .select("origin.*", F.inline(F.concat(F.array().cast(layout), *cells)))
+            .where(F.array_contains("names", F.col(COLUMN_NAME)))
+            .drop("names")
+        )
+
+    def refused_files(self) -> DataFrame:
+        """The ``file_name`` of each file that is not loaded, and the ``reason``."""
+        return self.journal.latest(StructType.fromDDL("file_name string, reason string"), "refused")
+
+    def _headers(self, lines: DataFrame) -> DataFrame:
+        """The verdict on the header of each file of ``lines``, which may have come in earlier."""
+        header = F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header")
+        earlier = self.journal.read(CSV_LINES, SKIPPED).where(F.col("line_no") == 1)
+        files = lines.groupBy("file_name").agg(header).join(earlier, "file_name", "left")
+        verdict = csv_files.judge_header(F.coalesce("header", "line_text"), self.required)
+        return files.select("file_name", *verdict)
+
+    def _known_columns(self) -> DataFrame:
+        return self.journal.latest(StructType.fromDDL(f"{COLUMN_NAME} string, need int"), "columns")
+
+    def _schema(self, columns: DataFrame) -> StructType:
+        needs = dict(columns.take(MAX_COLUMNS + 1))
+        if len(needs) > MAX_COLUMNS:
+            raise HeaderError(f"the files name more than {MAX_COLUMNS} different columns")
+        further = sorted(set(needs) - set(self.declared.names))
+        inferred = (StructField(name, csv_files.TYPE_BY_NEED[needs[name]]) for name in further)
+        declared = (f for f in self.declared if f.name in needs or f.name in self.required)
+        return StructType([*declared, *inferred])
+
+    def _typed_rows(self, accepted: DataFrame, schema: StructType) -> DataFrame:
+        def value(field: StructField) -> Column:
+            text = F.col("cells")[field.name]
+            if field.name in self.declared.names:
+                return csv_files.typed(text, field.dataType)
+            return text.cast(field.dataType)
+
+        origin = F.struct(*_LINE_KEY, F.map_keys("cells").alias("names"))
+        rows = accepted.select(origin, *map(value, schema))
+        return rows.toDF(_origin_name(schema), *schema.names)
+
+    def _stored(self) -> DataFrame:
+        """The typed table, with each row's origin as its first column."""
+        schema = self._schema(self._known_columns())
+        origin = StructType.fromDDL("file_name string, line_no long, names array<string>")
+        whole = StructType([StructField(_origin_name(schema), origin), *schema])
+        return self.journal.read(whole, "retyped", "typed", since=self.journal.last_with("retyped"))
+
+
+def load_by_header(
+    spark: SparkSession, files: str, folder: str, schema: StructType, take_new_lines: bool = True
+) -> DataFrame:
+    """Load files that must all have the columns of ``schema``, and return the stored rows.
+
+    In the names of further columns, anything but letters and digits becomes an underscore.
+    """
+    table = HeaderedTable(spark, folder, schema, schema.names)
+    if take_new_lines or not table.journal.numbers():
+        table.load_from(files)
+    if refusal := table.refused_files().first():
+        raise HeaderError(f"{refusal.file_name} cannot be loaded: {refusal.reason}")
+    rows = table.rows()
+    names = [re.sub(r"\W", "_", name) for name in rows.columns]
+    if len(set(names)) < len(names):
+        raise HeaderError(f"some columns differ in punctuation only: {rows.columns}")
+    return rows.toDF(*names)
+
+
 def load_register(
     spark: SparkSession,
     loan_files: str,
@@ -90,18 +246,31 @@ def load_register(
     """Load both CSV sources into tables in ``folder``, and return the register of their rows.
 
     The files must have exactly the register's columns, in order, unless ``by_header`` is set. Then
-    columns are found by name and further ones pass through. Without ``take_new_lines``, a table
-    that was loaded before is used as it is.
+    columns are found by name and further ones are typed by their values. Without
+    ``take_new_lines``, a table that was loaded before is used as it is.
     """
 
     def load(files: str, name: str) -> DataFrame:
-        path, declared = f"{folder}/{name}", TABLES[name]
-        if take_new_lines or not Journal(spark, path).numbers():
-            lines = read_lines(spark, files)
-            schema = schema_from_header(lines, declared) if by_header else declared
-            CsvTable(spark, path, schema).load(lines)
-        return (CsvTable.open(spark, path) if by_header else CsvTable(spark, path, declared)).rows()
+        if by_header:
+            return load_by_header(spark, files, f"{folder}/{name}", TABLES[name], take_new_lines)
+        table = CsvTable(spark, f"{folder}/{name}", TABLES[name])
+        if take_new_lines or not table.journal.numbers():
+            table.load_from(files)
+        return table.rows()
 
     sources = {"loans": loan_files, "institutions": institution_files}
     steps = {name: partial(load, files, name) for name, files in sources.items()}
     return Register(**run_together(spark, steps))
+
+
+def _origin_name(schema: StructType) -> str:
+    name = "origin"
+    while name in schema.names:
+        name += "_"
+    return name
+
+
+def _kind(data_type: DataType) -> str:
+    if isinstance(data_type, IntegralType):
+        return "integer"
+    return "double" if isinstance(data_type, DoubleType) else "string"

@@ -1,19 +1,29 @@
 """Jobs that load, prepare and export the register."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.jobs import export, prepare
 from loanloom.jobs.analysis import run_analysis
-from loanloom.jobs.ingest import CsvTable, load_register
+from loanloom.jobs.ingest import CsvTable, HeaderedTable, load_by_header, load_register
 from loanloom.register import MAIN_STATES, Register, States, in_states, is_conforming
 from loanloom.reports.sizes import largest_first
-from loanloom.schema import INSTITUTIONS, LOAN_KEY, LOANS
+from loanloom.schema import INSTITUTIONS, LENDER_KEY, LOAN_KEY, LOANS
 from loanloom.sources.csv_files import infer_types, read_lines
 from loanloom.sources.folders import write_once
 from loanloom.sources.json_files import json_record
 from loanloom.sources.tables import csv_source, read_table
 from loanloom.workspace import output_folder
 
+# What must not be left to inference: keys, the amount, and codes whose leading zeros matter.
+DECLARED_TYPES = (
+    "as_of_year int, respondent_id string, agency_code int, sequence_number long, "
+    "loan_amount_000 long, respondent_zip_code string"
+)
+
 
 def full_analysis_run(
     spark: SparkSession, data_dir: str, output: str | None = None, states: States = MAIN_STATES
@@ -22,20 +32,35 @@ def full_analysis_run(
     return run_analysis(spark, *_csv_sources(spark, data_dir), output_folder(spark, output), states)
 
 
-def ingest_loans_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_loans_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Load the loan CSV files into a typed table, setting malformed lines aside."""
-    table = CsvTable(spark, output_folder(spark, output), LOANS)
-    table.load(read_lines(spark, csv_source(spark, data_dir, "loan")))
-    return table.records()
+    return _ingest(spark, csv_source(spark, data_dir, "loan"), output, LOANS, by_header)
 
 
 def ingest_institutions_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, by_header: bool = False
 ) -> DataFrame:
     """Load the lender CSV files into a typed roster, setting malformed lines aside."""
-    table = CsvTable(spark, output_folder(spark, output), INSTITUTIONS)
-    table.load(read_lines(spark, csv_source(spark, data_dir, "institution")))
-    return table.records()
+    files = csv_source(spark, data_dir, "institution")
+    return _ingest(spark, files, output, INSTITUTIONS, by_header)
+
+
+def ingest_csv_by_header(
+    spark: SparkSession, data_dir: str, output: str | None = None, declared: str = DECLARED_TYPES
+) -> DataFrame:
+    """Load loan and lender files whose columns vary, each by its header, and list the cells."""
+    folder, types = output_folder(spark, output), StructType.fromDDL(declared)
+
+    def load(source: str, files: str) -> DataFrame:
+        table = HeaderedTable(spark, f"{folder}/{source}", types, required=LENDER_KEY)
+        table.load_from(files)
+        return table.cells().select(F.lit(source).alias("source"), "*")
+
+    sources = zip(("loans", "institutions"), _csv_sources(spark, data_dir))
+    cells = run_together(spark, {name: partial(load, name, files) for name, files in sources})
+    return cells["loans"].union(cells["institutions"])
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +95,12 @@ def profile_and_clean_loans(
     return prepare.profile_and_clean(register, output_folder(spark, output))
 
 
-def csv_to_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_to_json_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Go from the raw CSV files to per-state JSON of conforming loans, and read that back."""
     folder = output_folder(spark, output)
-    register = load_register(spark, *_csv_sources(spark, data_dir), folder)
+    register = load_register(spark, *_csv_sources(spark, data_dir), folder, by_header)
     return export.export_by_state(register, f"{folder}/export", conforming=True).records()
 
 
@@ -116,5 +143,16 @@ def sorted_year_extract(
     return write_once(spark, path, lambda: largest_first(loans, year))
 
 
+def _ingest(
+    spark: SparkSession, files: str, output: str | None, schema: StructType, by_header: bool
+) -> DataFrame:
+    """Every line with its origin or, if columns are found ``by_header``, the accepted rows."""
+    if by_header:
+        return load_by_header(spark, files, output_folder(spark, output), schema)
+    table = CsvTable(spark, output_folder(spark, output), schema)
+    table.load_from(files)
+    return table.records()
+
+
 def _csv_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return csv_source(spark, data_dir, "loan"), csv_source(spark, data_dir, "institution")

@@ -5,6 +5,8 @@ missing-value token and drops leading tabs along with leading spaces. So files a
 lines, and the lines are checked, split and typed against a declared schema with column expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,11 +15,9 @@ from pyspark.sql.types import (
     IntegralType,
     LongType,
     StringType,
-    StructField,
     StructType,
 )
 
-from loanloom.errors import HeaderError
 from loanloom.functions.numbers import INTEGER_PATTERN, matches_padded, parse_number
 from loanloom.operators.joins import Lookup
 from loanloom.operators.reshape import COLUMN_NAME, crosstab
@@ -54,13 +54,14 @@ SKIPPED = "skipped"
 WRONG_HEADER = "wrong_header"
 OUTCOMES = (ACCEPTED, REJECTED, SKIPPED, WRONG_HEADER)
 
-# Columns that a loaded line has besides its fields.
-_RESERVED = (*CSV_LINES.names, "outcome", "table")
+# The type of a column whose most demanding cell is missing, an integer, a decimal or text.
+TYPE_BY_NEED = (DoubleType(), LongType(), DoubleType(), StringType())
 
 # None of these patterns backtracks, so a line of any length is matched in one sweep.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _PLAIN_TEXT = r'(?>[^,"]*)'
 _FIELD = rf' *+(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_ANY_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
@@ -69,11 +70,22 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of CSV files or of a line table."""
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of CSV files or of a line table.
+
+    Given the names of ``only`` some files, the others are not opened.
+    """
+    wanted = F.lit(True) if only is None else F.col("file_name").isin(*only)
     if is_line_table(path):
-        return spark.read.schema(CSV_LINES).parquet(path)
-    return number_lines(with_origin(spark.read.text(path)))
+        return spark.read.schema(CSV_LINES).parquet(path).where(wanted)
+    return number_lines(with_origin(spark.read.text(path)).where(wanted))
+
+
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``size`` and time last ``modified`` of CSV files, without opening them."""
+    fields = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    listing = spark.read.format("binaryFile").load(path).select(*fields)
+    return listing.toDF("file_name", "size", "modified")
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -100,21 +112,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).select(CSV_LINES.names)
 
 
-def schema_from_header(lines: DataFrame, required: StructType) -> StructType:
-    """The columns that the files' header names, in its order.
-
-    The ``required`` columns keep their declared types, and any further ones pass through as text.
-    """
-    headers = lines.where(F.col("line_no") == 1).select(_column_names(F.col("line_text")))
-    found = [names for (names,) in headers.distinct().take(2)]
-    if len(found) != 1:
-        raise HeaderError(f"the files need one common header, but have {found}")
-    if absent := [name for name in required.names if name not in found[0]]:
-        raise HeaderError(f"the header lacks {absent}")
-    if unusable := [name for name in found[0] if name in _RESERVED or found[0].count(name) > 1]:
-        raise HeaderError(f"the header has repeated or reserved names: {unusable}")
-    types = {field.name: field.dataType for field in required}
-    return StructType([StructField(name, types.get(name, StringType())) for name in found[0]])
+def line_hash() -> Column:
+    """A hash of ``line_text``, by which a later change to a loaded line is noticed."""
+    return F.xxhash64("line_text").alias("line_hash")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -124,17 +124,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     enclose a whole field, is rejected and keeps its ``line_text``. A short line is padded with
     nulls, and a field that is missing or does not fit its type is null.
     """
-    kept_text = F.when(F.col("outcome") != ACCEPTED, F.col("line_text")).alias("line_text")
     texts = _split(lines, schema).select(
-        "file_name",
-        "line_no",
-        "outcome",
-        kept_text,
+        *_line_columns(),
         *(_field_text(f"get(fields, {i})").alias(name) for i, name in enumerate(schema.names)),
     )
     return texts.withColumns(
         {
-            field.name: _typed(F.col(field.name), field.dataType)
+            field.name: typed(F.col(field.name), field.dataType)
             for field in schema
             if not isinstance(field.dataType, StringType)
         }
@@ -170,22 +166,62 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
     return counts.select(COLUMN_NAME, inferred.alias("inferred_type"), *cells.values())
 
 
-def inferred_schema(lines: DataFrame, required: StructType) -> StructType:
-    """``schema_from_header`` with the further columns typed by ``infer_types``, in one more pass.
+def judge_header(header: Column, required: Sequence[str]) -> tuple[Column, Column]:
+    """The header's trimmed, lower-case ``names``, and the ``reason`` to refuse it, if any."""
+    names = F.transform(_raw_fields(header), lambda name: F.lower(F.trim(_unescaped(name))))
+    absent = F.array_except(F.lit(list(required)).cast("array<string>"), names)
+    reason = (
+        F.when(header.isNull(), "no header")
+        .when(~header.rlike(_ANY_FIELDS), "badly quoted header")
+        .when(F.array_contains(names, ""), "empty column name")
+        .when(F.array_distinct(names) != names, "repeated column name")
+        .when(F.array_size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+    )
+    return names.alias("names"), reason.alias("reason")
 
-    Declare codes made of digits as ``required`` text. As integers they would lose their leading
-    zeros, and become null beyond 64 bits.
-    """
-    named = schema_from_header(lines, required)
-    kinds = dict(infer_types(lines, named).select(COLUMN_NAME, "inferred_type").collect())
-    types = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
-    return StructType(
-        [
-            required[name] if name in required.names else StructField(name, types[kinds[name]])
-            for name in named.names
-        ]
+
+def parse_by_names(lines: DataFrame) -> DataFrame:
+    """Like ``parse_lines`` for lines that carry their file's ``names``: a map of text ``cells``."""
+    line, raw = F.col("line_text"), F.col("raw")
+    outcome = (
+        F.when((F.col("line_no") == 1) | (F.trim(line) == ""), SKIPPED)
+        .when(line.rlike(_ANY_FIELDS) & (F.array_size(raw) <= F.array_size("names")), ACCEPTED)
+        .otherwise(REJECTED)
     )
 
+    def text(_: Column, field: Column) -> Column:
+        return F.when(~field.isin(*MISSING_TOKENS), _unescaped(field))
+
+    accepted = F.col("outcome") == ACCEPTED
+    cells = F.when(accepted, F.map_from_arrays("names", F.zip_with("names", raw, text)))
+    return (
+        lines.withColumn("raw", _raw_fields(line))
+        .withColumn("outcome", outcome)
+        .select(*_line_columns(), cells.alias("cells"))
+    )
+
+
+def type_need(text: Column) -> Column:
+    """The place in ``TYPE_BY_NEED`` of the narrowest type that holds a cell."""
+    is_integer = matches_padded(text, INTEGER_PATTERN) & text.try_cast("long").isNotNull()
+    is_number = parse_number(text).isNotNull()
+    return F.when(text.isNull(), 0).when(is_integer, 1).when(is_number, 2).otherwise(3)
+
+
+def typed(text: Column, data_type: DataType) -> Column:
+    """A field's text as its declared type, or null if it does not fit."""
+    if isinstance(data_type, IntegralType):
+        return F.when(matches_padded(text, INTEGER_PATTERN, " "), text.try_cast(data_type))
+    if isinstance(data_type, DoubleType):
+        return parse_number(text, " ")
+    return text.try_cast(data_type)
+
+
+def _line_columns() -> list[Column | str]:
+    """What is stored of every line besides its fields. An accepted line's text is not needed."""
+    kept_text = F.when(F.col("outcome") != ACCEPTED, F.col("line_text")).alias("line_text")
+    return ["file_name", "line_no", "outcome", kept_text, line_hash()]
+
 
 def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``outcome`` and, if it is accepted, its ``fields`` without outer quotes."""
@@ -218,9 +254,5 @@ def _field_text(field: str) -> Column:
     return F.expr(f"""if({field} IN {MISSING_TOKENS}, NULL, replace({field}, '""', '"'))""")
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegralType):
-        return F.when(matches_padded(text, INTEGER_PATTERN, " "), text.try_cast(data_type))
-    if isinstance(data_type, DoubleType):
-        return parse_number(text, " ")
-    return text.try_cast(data_type)
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
