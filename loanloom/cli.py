@@ -2,39 +2,55 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from loanloom.jobs.analysis import run_analysis
 from loanloom.plans import deliveries, lenders, loading, market, models, outliers, quality, streams
+from loanloom.register import States
 from loanloom.session import build_session
 from loanloom.sources.folders import write_table
 
 Job = Callable[..., DataFrame]
 
+
+def _states(text: str) -> States:
+    return None if text.strip().lower() == "all" else text
+
+
 # How to read an option, by the type of the job's parameter. Any other type is passed on as text.
 _PARSING = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+    States: {"type": _states, "metavar": "CODES|all"},
 }
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of the ``plans`` modules, by name."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that return a DataFrame, by name."""
     return {
         name: job
-        for module in (loading, market, lenders, quality, outliers, deliveries, streams, models)
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and name[0] != "_"
+        if job.__annotations__.get("return") is DataFrame
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs() -> dict[str, Job]:
+    """The jobs of the ``plans`` modules, by name."""
+    return jobs_in(loading, market, lenders, quality, outliers, deliveries, streams, models)
+
+
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print the start of its result or save all of it."""
-    arguments = vars(_parser().parse_args(argv))
+    offered = offered or {"analyze_csv_files": run_analysis, **jobs()}
+    arguments = vars(_parser(offered).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(), **arguments)
     if save:
@@ -42,10 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("loanloom", description="Run a job over the loan register.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("loanloom", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {"analyze_csv_files": run_analysis, **jobs()}.items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs.export import STATE_FOLDER, state_labels
 from loanloom.register import MAIN_STATES, Register, States
-from loanloom.reports import affordability, counties, markets, sizes
+from loanloom.reports import affordability, breakdowns, counties, markets, sizes
 from loanloom.reports import states as by_state
-from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE, REPORT_YEARS
+from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE, REPORT_YEARS, SIZE
 from loanloom.sources.folders import write_once
 from loanloom.sources.tables import read_table
 from loanloom.workspace import output_folder
@@ -60,9 +61,27 @@ def purpose_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_metrics(
     spark: SparkSession, data_dir: str, dimension: str = LENDER_NAME, top: int = 10
 ) -> DataFrame:
-    """Give yearly amount, volume and shares for the busiest values of any loan or lender column."""
+    """Give yearly amount, volume and shares for the busiest values of any working-table column."""
     register = Register.read(spark, data_dir, further_columns=True)
-    return markets.market_metrics(register, dimension, top)
+    register, (column,) = breakdowns.resolve_dimensions(register, [dimension])
+    return markets.market_metrics(register, column, top)
+
+
+def state_report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    states: States = None,
+    dimensions: Sequence[str] = (COUNTY, LENDER_NAME, PURPOSE, SIZE),
+) -> DataFrame:
+    """Store, in a folder per state, its yearly market broken down by working-table columns."""
+    register = Register.read(spark, data_dir, further_columns=True)
+
+    def build() -> DataFrame:
+        return breakdowns.state_reports(register, dimensions, states).withColumns(state_labels())
+
+    path = f"{output_folder(spark, output)}/state_reports"
+    return write_once(spark, path, build, folder_per=[STATE_FOLDER]).drop(STATE_FOLDER)
 
 
 def county_market_metrics(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -7,7 +7,9 @@ from loanloom.plans.shared_sql import (
     EDGES,
     JOINED,
     MARKET,
+    PREPARED,
     TOTALS,
+    cells,
     known,
     number,
     percent,
@@ -163,3 +165,27 @@ FROM (SELECT *, {number("tract_to_msa_md_income_pct")} AS tract,
       FROM loans)
 WHERE {CONFORMING} AND {known("as_of_year, state")} GROUP BY ALL
 """
+
+_PACK_DIMENSIONS = (
+    "state",
+    "county_name",
+    "respondent_name_ts",
+    "loan_purpose_description",
+    "loan_amount_size",
+)
+
+
+def _pack_share(measure: str) -> str:
+    trend = f"sum({measure}) FILTER (dimension = 'state')"
+    return percent(measure, f"if(dimension = 'state', {trend} OVER nation, {trend} OVER own)")
+
+
+STATE_REPORT_PACK = f"""
+WITH market AS (FROM {PREPARED} WHERE {CONFORMING} AND {known("as_of_year, state")})
+SELECT *, {_pack_share("total_loan_volume")} AS volume_percent,
+       {_pack_share("total_loan_amount")} AS amount_percent
+FROM (SELECT state, as_of_year, column_name AS dimension, cell AS dimension_value, {TOTALS}
+      FROM ({cells("market", _PACK_DIMENSIONS, "state, as_of_year, loan_amount_000")})
+      WHERE cell IS NOT NULL GROUP BY ALL)
+WINDOW nation AS (PARTITION BY as_of_year), own AS (PARTITION BY as_of_year, state)
+"""

@@ -7,7 +7,7 @@ output and a file system with atomic folder renames, as Structured Streaming che
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -89,14 +89,18 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     publish(spark, staged, path)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Publish ``df`` as a new Parquet table and return the stored rows."""
+def write_table(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
+    """Publish ``df`` as a new Parquet table, split by any given columns, and read it back."""
     spark = df.sparkSession
     with publishing(spark, path) as staged:
-        df.write.mode("append").parquet(staged)
+        df.write.parquet(staged, mode="append", partitionBy=list(folder_per) or None)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def write_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], folder_per: Sequence[str] = ()
+) -> DataFrame:
     """Return the table at ``path``, building it only if no earlier run finished it."""
-    return spark.read.parquet(path) if exists(spark, path) else write_table(build(), path)
+    if exists(spark, path):
+        return spark.read.parquet(path)
+    return write_table(build(), path, folder_per)

@@ -7,7 +7,7 @@ import pytest
 from loanloom import cli
 from loanloom.plans.lenders import top_lenders_by_year
 from tests.comparing import assert_rows
-from tests.made_up import lender, loan
+from tests.made_up import lender, loan, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -23,6 +23,48 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, small_dir, tmp
     assert_rows(spark.read.parquet(saved), top_lenders_by_year(spark, small_dir, "MD", 3).collect())
 
 
+def saved_result(spark, tmp_path, *arguments):
+    cli.main([*arguments, "--save", f"{tmp_path}/result"])
+    return spark.read.parquet(f"{tmp_path}/result")
+
+
+@pytest.fixture
+def eleven_loans(tmp_path):
+    rows = [loan(amount=n, state="DE" if n == 10 else "VA") for n in range(11)]
+    return write_tables(tmp_path / "data", loans=rows)
+
+
+def test_a_trend_can_cover_all_states(spark, tmp_path, eleven_loans):
+    trend = saved_result(spark, tmp_path, "loan_amount_trend", eleven_loans, "--states", "all")
+    assert_rows(trend, [(2014, "VA", 45), (2014, "DE", 10)])
+
+
+def test_the_size_label_is_a_dimension_in_any_spelling(spark, tmp_path, eleven_loans):
+    options = "--dimension", "Loan_Amount_Size", "--top", "1"
+    metrics = saved_result(spark, tmp_path, "market_metrics", eleven_loans, *options)
+    assert_rows(metrics.select("loan_amount_size", "total_loan_volume"), [("Small", 2)])
+
+
+def test_one_state_of_a_report_pack_can_be_read_alone(spark, tmp_path, eleven_loans):
+    options = "--dimensions", "Agency_Code", "--output", f"{tmp_path}/out"
+    cli.main(["state_report_pack", eleven_loans, *options])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/state_reports/state_part=DE"),
+        [
+            ("DE", 2014, "state", "DE", 1, 10, 9.09, 18.18),
+            ("DE", 2014, "agency_code", "1", 1, 10, 100, 100),
+        ],
+    )
+
+
+def test_a_wider_and_reordered_file_is_ingested_by_its_header(spark, tmp_path):
+    (tmp_path / "institution_csv").mkdir()
+    header = "Assets,Respondent_ZIP_Code,Respondent_Name_TS,Agency_Code,Respondent_ID,As_of_Year"
+    (tmp_path / "institution_csv" / "a.csv").write_text(f"{header}\n70,01234,Oak,1,007,2014\n")
+    rows = saved_result(spark, tmp_path, "ingest_institutions_csv", str(tmp_path), "--by-header")
+    assert_rows(rows, [(2014, "007", 1, "Oak", "01234", 70)])
+
+
 def test_csv_files_with_further_columns_in_another_order_are_analysed(spark, tmp_path):
     sources = {
         "loans.csv": [loan(number=n, amount=n) | {"Lien Status": "First"} for n in range(30)],
