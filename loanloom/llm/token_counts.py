@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from loanloom.llm.batches import balanced_runs, broadcast_vocabulary, over_texts
+from loanloom.llm.batches import (
+    balanced_runs,
+    broadcast_vocabulary,
+    cut_bytes,
+    offsets_of,
+    over_texts,
+    raw_bytes,
+)
 
 BATCH_BYTES = 256 * 1024
 PIECE_CHARS = 16 * 1024
@@ -32,6 +40,15 @@ class _JsonTokenizer:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        splitter = self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.separates_words = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token.content or token.rstrip for token in added)
+        )
 
     def ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -43,6 +60,8 @@ class _JsonTokenizer:
 class _PieceTokenizer:
     """A ``sentencepiece`` model."""
 
+    separates_words = False
+
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
 
@@ -71,7 +90,9 @@ def count_tokens(
 
     Encoding takes about a hundred times a text's size in memory. So texts are cut at the first
     safe boundary after each ``piece_chars`` characters, and encoded in batches of about
-    ``batch_bytes``. A text without a safe boundary is encoded whole.
+    ``batch_bytes``. A text without a safe boundary is encoded whole. For a plain byte-level
+    tokenizer each space between two words is safe, so the words that recur in a slice of the table
+    are taken out of their texts first and encoded only once.
     """
     if (kind := Path(tokenizer_file).suffix) not in _KINDS:
         raise ValueError(f"a tokenizer file ends in {' or '.join(_KINDS)}: {tokenizer_file}")
@@ -91,15 +112,45 @@ def _count(
     kind: str, content: Broadcast, batch_bytes: int, piece_chars: int, texts: pa.Array
 ) -> pa.Array:
     tokenizer = _load(kind, content.value)
+    lengths = partial(_lengths, tokenizer, batch_bytes, piece_chars)
+    if not tokenizer.separates_words:
+        return pa.array(lengths(texts))
+
+    words, bounds = _cut_at_spaces(texts)
+    indices = words.indices.to_numpy()
+    is_repeated = np.bincount(indices, minlength=len(words.dictionary)) > 1
+    by_word = np.zeros(len(is_repeated), np.int64)
+    by_word[is_repeated] = lengths(words.dictionary.filter(is_repeated))
+    remains = ~is_repeated[indices]
+    data, offsets = raw_bytes(words.dictionary.take(indices[remains]))
+    remainders = cut_bytes(data, offsets[offsets_of(remains)[bounds]])
+    return pa.array(np.diff(offsets_of(by_word[indices])[bounds]) + lengths(remainders))
+
+
+def _cut_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space between two visible ASCII characters, and their bounds."""
+    data, offsets = raw_bytes(texts)
+    visible = (data > 0x20) & (data < 0x7F)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = visible[:-2] & (data[1:-1] == 0x20) & visible[2:]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _lengths(
+    tokenizer: _AnyTokenizer, batch_bytes: int, piece_chars: int, texts: pa.Array
+) -> np.ndarray:
     pieces, owners = [], []
-    for row, text in enumerate(texts.to_pylist()):
+    for row, text in enumerate(texts.cast(pa.large_string()).to_pylist()):
         for piece in _safe_pieces(tokenizer, text, piece_chars):
             pieces.append(piece)
             owners.append(row)
+    sizes = np.array([len(piece.encode()) for piece in pieces], np.int64)
     counts = np.zeros(len(texts), np.int64)
-    for batch in balanced_runs(np.array([len(piece.encode()) for piece in pieces]), batch_bytes):
+    for batch in balanced_runs(sizes, batch_bytes):
         np.add.at(counts, owners[batch], tokenizer.lengths(pieces[batch]))
-    return pa.array(counts)
+    return counts
 
 
 def _safe_pieces(tokenizer: _AnyTokenizer, text: str, size: int) -> Iterator[str]:

@@ -27,6 +27,7 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, sample_texts, na
     draw = random.Random(5)
     bits = [*"a  \n\t.'1é日。▁\u0301\u00a0_", "the", "'s", "'ll", "<|endoftext|>", "\r\n"]
     awkward = ["".join(draw.choices(bits, k=40)) for _ in range(150)]
+    awkward += [" ".join(draw.choices(bits, k=n % 9)) for n in range(300)]
     texts = [*sample_texts[:4], *ODD_TEXTS, *awkward, "x" * 5000, "a" + " " * 300 + "b"]
     path, filled = tokenizer_path(name), [text or "" for text in texts]
     counted = count_tokens(documents(spark, enumerate(texts)), path, batch_bytes=99, piece_chars=3)
