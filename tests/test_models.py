@@ -94,9 +94,11 @@ def test_purpose_estimates_beat_the_year_and_the_lender_alone(spark, data_dir, t
     assert rows.purchase_probability.between(0, 1, "neither").all()
     train, test = rows.row_role == "train", rows.row_role == "test"
     bought = rows[PURPOSE] == "Purchase"
+    weights = 1 / rows[test].groupby([YEAR, *LENDER, SEQUENCE]).row_role.transform("size")
 
     def loss(probability):
-        return -np.log(np.where(bought, probability, 1 - probability))[test].mean()
+        losses = -np.log(np.where(bought, probability, 1 - probability))
+        return np.average(losses[test], weights=weights)
 
     def rate(keys):
         groups = [rows[key] for key in keys]

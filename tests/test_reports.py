@@ -111,7 +111,12 @@ def test_the_crosstab_is_the_wide_form_of_the_metrics(spark, request, tables):
     names = [name for _, name in sorted({(row.dim_rank, row[COUNTY]) for row in metrics})]
     cells = {(row[YEAR], row[COUNTY]): row.amount_k for row in metrics}
     wide = county_amount_crosstab(spark, data_dir, top=13)
-    assert wide.columns == [YEAR, *names]
+    lowered = [name.lower() for name in (YEAR, *names)]
+    labels = [
+        name if name.strip() and lowered.count(name.lower()) == 1 else f"{name} ({rank})".lstrip()
+        for rank, name in enumerate(names, 1)
+    ]
+    assert wide.columns == [YEAR, *labels]
     assert_rows(wide, {(year, *(cells.get((year, name)) for name in names)) for year, _ in cells})
 
 
