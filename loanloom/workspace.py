@@ -72,7 +72,11 @@ class Scratch:
 
     def table(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and keep it until the block ends."""
-        return _stored(df, f"{self._folder}/{uuid.uuid4().hex}")
+        return _stored(df, self.path())
+
+    def path(self) -> str:
+        """A new place to write to, which is cleared when the block ends."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def __enter__(self) -> Self:
         return self
