@@ -49,7 +49,12 @@ class UrlClassifier:
         )
         with Scratch(labelled.sparkSession) as scratch:
             examples = scratch.table(sample)
-            return cls(None if examples.isEmpty() else learner.fit(_with_features(examples)))
+            if examples.isEmpty():
+                return cls(None)
+            # A fresh model holds on to its session, which cannot always be sent to the tasks.
+            saved = scratch.path()
+            learner.fit(_with_features(examples)).save(saved)
+            return cls(LogisticRegressionModel.load(saved))
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_score``, the probability that a row's ``host`` and ``path`` are blocked."""
