@@ -1,11 +1,22 @@
 """Equality joins in which null matches null and no task is left alone with a hot key."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from loanloom.settings import BROADCAST_BYTES, shuffle_tasks
 from loanloom.workspace import checkpoint
@@ -41,6 +52,49 @@ def suffix_clashes(
     return (suffixed(left, "_x"), suffixed(right, "_y")) if clashes else (left, right)
 
 
+class _Buckets(NamedTuple):
+    """Hash buckets of a join's keys. Counting them finds every hot key without shuffling the keys.
+
+    Keys are hashed as the ``types`` that both sides share, since 7 as an int hashes otherwise than
+    7 as a long.
+    """
+
+    keys: tuple[str, ...]
+    types: tuple[DataType, ...]
+    tasks: int
+
+    @classmethod
+    def between(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> "_Buckets":
+        common = rows.select(*keys).union(table.select(*keys)).schema
+        types = tuple(field.dataType for field in common)
+        return cls(tuple(keys), types, shuffle_tasks(rows.sparkSession))
+
+    def number(self) -> Column:
+        keys = (F.col(key).cast(kind) for key, kind in zip(self.keys, self.types))
+        return F.pmod(F.xxhash64(*keys), F.lit(self.tasks * _BUCKETS_PER_TASK))
+
+
+class Crowding:
+    """Where the rows of one side of a join pile up, measured when a join first needs to know.
+
+    It steers how a join is cut into tasks and never its result. So one measurement serves all
+    joins of these rows, or of some of them, on the same keys.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._measured: dict[_Buckets, dict[int, int]] = {}
+
+    def parts(self, buckets: _Buckets) -> dict[int, int]:
+        """The buckets with over half a task's share of the rows, and the parts that each needs."""
+        if buckets not in self._measured:
+            loads = self._rows.groupBy(buckets.number()).count().collect()
+            share = max(1, sum(load for _, load in loads) / (2 * buckets.tasks))
+            crowded = {bucket: math.ceil(load / share) for bucket, load in loads if load > share}
+            self._measured[buckets] = crowded
+        return self._measured[buckets]
+
+
 class Lookup:
     """A table that other rows are matched against on ``keys``, whatever its size and their skew.
 
@@ -53,10 +107,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = table
         self.keys = list(keys)
+        self._crowding = Crowding(table)
+
+    def attach(self, rows: DataFrame, crowding: Crowding | None = None) -> DataFrame:
+        """Left join: ``rows`` with the table's other columns, once for each match.
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Left join: ``rows`` with the table's other columns, once for each match."""
-        return self._marked(rows).drop("_matched")
+        Pass the same ``crowding`` to several joins of the same rows to have them measured once.
+        """
+        return self._marked(rows, crowding).drop("_matched")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Inner join: like ``attach``, without the rows that find no match."""
@@ -70,11 +128,16 @@ class Lookup:
     def _fits_broadcast(self) -> bool:
         return _measure_bytes(self.table) <= BROADCAST_BYTES.get(self.table.sparkSession)
 
-    def _marked(self, rows: DataFrame) -> DataFrame:
+    def _marked(self, rows: DataFrame, crowding: Crowding | None = None) -> DataFrame:
         table = self.table.withColumn("_matched", F.lit(True))
         if self._fits_broadcast:
             return null_safe_join(rows, F.broadcast(table), self.keys)
-        return _salted_join(rows, table, self.keys)
+        buckets = _Buckets.between(rows, table, self.keys)
+        row_parts = (crowding or Crowding(rows)).parts(buckets)
+        table_parts = self._crowding.parts(buckets)
+        if not row_parts and not table_parts:
+            return null_safe_join(rows, table, self.keys)
+        return _salted_join(rows, table, buckets, row_parts, table_parts)
 
 
 def _measure_bytes(df: DataFrame) -> int:
@@ -90,16 +153,26 @@ def _measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join that cuts each crowded hash bucket into a grid of row parts by table parts.
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    buckets: _Buckets,
+    row_parts: dict[int, int],
+    table_parts: dict[int, int],
+) -> DataFrame:
+    """Left join that cuts each crowded bucket into a grid of row parts by table parts.
 
-    Counting per bucket instead of per key finds every hot key without shuffling the keys. With
-    many buckets per task, the rows that are copied along the grid are a small part of each side.
+    At most two buckets per task can be crowded on a side, which bounds the broadcast. With many
+    buckets per task, the rows that are copied along the grid are a small part of each side.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    rows, table = rows.withColumn("_bucket", bucket), table.withColumn("_bucket", bucket)
-    grid = _crowded_buckets(rows, table, tasks)
+    keys, crowded = list(buckets.keys), sorted(row_parts | table_parts)
+    rows, table = (side.withColumn("_bucket", buckets.number()) for side in (rows, table))
+    cuts = {
+        "_bucket": crowded,
+        "_row_parts": [row_parts.get(bucket, 1) for bucket in crowded],
+        "_table_parts": [table_parts.get(bucket, 1) for bucket in crowded],
+    }
+    grid = rows.sparkSession.createDataFrame(pa.table(cuts))
 
     def spread(side: DataFrame, row_salt: Column, table_salt: Column) -> DataFrame:
         salts = row_salt.alias("_row_salt"), table_salt.alias("_table_salt")
@@ -107,7 +180,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
 
     rows = spread(rows, _one_part(rows, "_row_parts"), _every_part("_table_parts"))
     table = spread(table, _every_part("_row_parts"), _one_part(table, "_table_parts"))
-    if not grid.where(F.col("_table_parts") > 1).isEmpty():
+    if table_parts:
         # Table part 0 alone reports rows without a match, so it has to know every key.
         known_keys = table.where(F.col("_table_salt") > 0).select(*keys, "_row_salt").distinct()
         known_keys = known_keys.withColumns({"_table_salt": F.lit(0), "_matched": F.lit(False)})
@@ -118,25 +191,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
     return joined.where(F.coalesce("_matched", F.col("_table_salt") == 0)).drop(*salts)
 
 
-def _crowded_buckets(rows: DataFrame, table: DataFrame, tasks: int) -> DataFrame:
-    """The buckets with over half a task's share of either side: at most ``4 * tasks`` rows."""
-    sides = rows.select("_bucket", F.lit(True).alias("is_row")).union(
-        table.select("_bucket", F.lit(False))
-    )
-    loads = checkpoint(
-        sides.groupBy("_bucket").agg(
-            F.count_if("is_row").alias("_row_parts"),
-            F.count_if(~F.col("is_row")).alias("_table_parts"),
-        )
-    )
-    totals = loads.agg(*(F.sum(side).alias(side) for side in ("_row_parts", "_table_parts")))
-    parts = {
-        side: F.ceil(F.col(side) / max(1, (total or 0) / (2 * tasks))).cast("int")
-        for side, total in totals.first().asDict().items()
-    }
-    return loads.withColumns(parts).where(F.greatest(*parts) > 1)
-
-
 def _one_part(side: DataFrame, parts: str) -> Column:
     """A salt that, unlike a random one, survives a retry.
 

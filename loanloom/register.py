@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.logic import present
 from loanloom.functions.numbers import sum_or_zero
-from loanloom.operators.joins import Lookup, null_safe_join, suffix_clashes
+from loanloom.operators.joins import Crowding, Lookup, null_safe_join, suffix_clashes
 from loanloom.operators.reshape import sum_per_key
 from loanloom.schema import (
     AMOUNT,
@@ -136,6 +136,7 @@ class Register(LoanTotals):
         self.loans = loans
         self.institutions = institutions
         self._roster = _Roster(institutions)
+        self._crowding = Crowding(loans)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, further_columns: bool = False) -> Self:
@@ -148,7 +149,7 @@ class Register(LoanTotals):
     def with_loans(self, loans: DataFrame) -> Self:
         """Other rows with a lender key and the same roster, which is not measured again."""
         other = copy(self)
-        other.loans = loans
+        other.loans, other._crowding = loans, Crowding(loans)
         return other
 
     def where(self, condition: Column) -> Self:
@@ -158,13 +159,14 @@ class Register(LoanTotals):
         """Every loan with its lender's columns. Clashing column names get ``_x`` and ``_y``."""
         loans, institutions = suffix_clashes(self.loans, self.institutions, LENDER_KEY)
         renamed = institutions is not self.institutions
-        return (Lookup(institutions, LENDER_KEY) if renamed else self._roster.lookup).attach(loans)
+        lenders = Lookup(institutions, LENDER_KEY) if renamed else self._roster.lookup
+        return lenders.attach(loans, self._crowding)
 
     def weighted_loans(self, *columns: str) -> DataFrame:
         """These columns of every loan, and as ``COPIES`` the joined rows that it stands for."""
         narrow = self.loans.select(*dict.fromkeys((*LENDER_KEY, *columns)))
         copies = F.coalesce(COPIES, F.lit(1)).alias(COPIES)
-        return self._roster.repeated_lookup.attach(narrow).select(*columns, copies)
+        return self._roster.repeated_lookup.attach(narrow, self._crowding).select(*columns, copies)
 
     def totals(self, *dimensions: str) -> DataFrame:
         extra = [name for name in dimensions if name not in LENDER_KEY]

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import Lookup, attach_statistics, suffix_clashes
+from loanloom.operators.joins import Crowding, Lookup, attach_statistics, suffix_clashes
 from loanloom.settings import BROADCAST_BYTES
 from tests.comparing import assert_rows, plan_of
 from tests.made_up import frame
@@ -35,6 +35,34 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_on_a_cluste
     assert max(row["count"] for row in loads.collect()) < 15_000
 
 
+def test_a_hot_key_finds_its_match_in_a_column_of_another_width(spark, either_scale):
+    rows = spark.range(200).select("id", F.lit(7).alias("key"))
+    table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    assert_rows(Lookup(table, ["key"]).attach(rows), [(n, 7, 14) for n in range(200)])
+
+
+def test_sides_that_were_measured_for_one_join_are_not_read_to_plan_the_next(
+    spark, as_on_a_cluster
+):
+    rows = spark.range(200).select("id", (F.col("id") % 2).alias("key"))
+    lookup, crowding = Lookup(spark.range(1).toDF("key"), ["key"]), Crowding(rows)
+    lookup.attach(rows, crowding)
+    spark.sparkContext.addJobTag("planning")
+    try:
+        some = lookup.attach(rows.where("id < 3"), crowding)
+    finally:
+        spark.sparkContext.removeJobTag("planning")
+    assert_rows(some, [(0, 0), (1, 1), (2, 0)])
+    assert not list(spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag("planning"))
+
+
+def test_evenly_spread_keys_are_joined_without_salt(spark, as_on_a_cluster):
+    table = spark.range(5000).withColumn("found", F.lit(1))
+    joined = Lookup(table, ["id"]).attach(spark.range(6000))
+    assert "salt" not in plan_of(joined)
+    assert_rows(joined.groupBy("found").count(), [(1, 5000), (None, 1000)])
+
+
 def test_the_real_size_of_the_text_decides_on_a_broadcast(spark, as_on_a_cluster):
     spark.conf.set(BROADCAST_BYTES.name, "100000")
 
