@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.schema import LOAN_UPDATES
 from loanloom.sources.tables import csv_source, read_table, table_path
 from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
-from loanloom.streaming.loading import CsvIngest, JsonExport, LoanUpsert
+from loanloom.streaming.loading import CsvIngest, HeaderedCsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
 from loanloom.workspace import output_folder
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Load loan CSV files as they arrive, and account for the lines of each file."""
-    job = CsvIngest(spark, output_folder(spark, output))
+    job = (HeaderedCsvIngest if by_header else CsvIngest)(spark, output_folder(spark, output))
     return job.catch_up(csv_arrivals(spark, csv_source(spark, data_dir, "loan")))
 
 

@@ -9,13 +9,14 @@ from pyspark.sql.types import LongType, StructType
 from loanloom.functions.logic import present
 from loanloom.functions.numbers import sum_or_zero
 from loanloom.jobs.export import STATE_FOLDER, state_labels
-from loanloom.jobs.ingest import CsvTable
+from loanloom.jobs.ingest import CsvTable, HeaderedTable
 from loanloom.operators.duplicates import newest_per_key
 from loanloom.operators.joins import Lookup
 from loanloom.operators.reshape import sum_per_key
 from loanloom.register import conforming_loans
 from loanloom.schema import (
     AMOUNT,
+    CSV_LINES,
     FILED_AT,
     LENDER_KEY,
     LOAN_KEY,
@@ -27,10 +28,11 @@ from loanloom.schema import (
     VERSION,
 )
 from loanloom.sources import folders
-from loanloom.sources.csv_files import ACCEPTED, OUTCOMES, REJECTED, number_lines
+from loanloom.sources.csv_files import ACCEPTED, OUTCOMES, REJECTED, number_lines, typed
 from loanloom.sources.journal import Entry, IncrementalTable
 from loanloom.sources.json_files import read_json_lines, write_json_lines
 from loanloom.streaming.job import StreamJob
+from loanloom.workspace import Scratch
 
 
 class CsvIngest(StreamJob):
@@ -50,11 +52,10 @@ class CsvIngest(StreamJob):
         self._account = IncrementalTable(self.journal, "account", schema, add_up)
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
-        self.table.write(batch if "line_no" in batch.columns else number_lines(batch), entry)
-        counted = StructType.fromDDL(f"file_name string, outcome string, {AMOUNT} long")
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
         outcome = F.col("outcome")
         account = (
-            entry.read(counted, *OUTCOMES)
+            self._load(lines, entry)
             .groupBy("file_name")
             .agg(
                 F.count_if(~outcome.isin(ACCEPTED, REJECTED)).alias("skipped_lines"),
@@ -69,6 +70,45 @@ class CsvIngest(StreamJob):
         """Per file, its skipped, rejected and accepted lines and the amount that was loaded."""
         return self._account.read()
 
+    def _load(self, lines: DataFrame, entry: Entry) -> DataFrame:
+        """Store the lines, and return the ``file_name``, ``outcome`` and amount of each."""
+        self.table.write(lines, entry)
+        counted = StructType.fromDDL(f"file_name string, outcome string, {AMOUNT} long")
+        return entry.read(counted, *OUTCOMES)
+
+
+class HeaderedCsvIngest(CsvIngest):
+    """A ``CsvIngest`` that reads each file by its header: in any order, and with further columns.
+
+    A stream offers a line only once, so the lines of a file without a usable header are held. They
+    are loaded, and enter the account, if its header turns up in a later batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = HeaderedTable(spark, self.journal.root, LOANS, required=LOANS.names)
+
+    def held_lines(self) -> DataFrame:
+        """The lines of the files that ``table.refused_files`` lists."""
+        return _of_files(self.journal.read(CSV_LINES, "held"), self.table.refused_files())
+
+    def _load(self, lines: DataFrame, entry: Entry) -> DataFrame:
+        with Scratch(self.spark) as scratch:
+            arrived = scratch.table(lines.select(CSV_LINES.names))
+            headers = arrived.where(F.col("line_no") == 1)
+            released = _of_files(self.journal.read(CSV_LINES, "held"), headers)
+            self.table.write(arrived.union(released), entry)
+            refused = entry.read(StructType([CSV_LINES["file_name"]]), "refused")
+            if not refused.isEmpty():
+                entry.write("held", _of_files(arrived, refused))
+        stored = StructType.fromDDL("file_name string, outcome string, cells map<string, string>")
+        amount = typed(F.col("cells")[AMOUNT], LOANS[AMOUNT].dataType)
+        return entry.read(stored, *OUTCOMES).withColumn(AMOUNT, amount)
+
+
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return Lookup(files.select("file_name").distinct(), ["file_name"]).matching(lines)
+
 
 class JsonExport(StreamJob):
     """Appends each arriving conforming loan, with its lender, to its state's JSON Lines folder."""

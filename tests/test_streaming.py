@@ -5,11 +5,11 @@ import random
 
 import pytest
 
-from loanloom.plans import streams_sql
-from loanloom.schema import LOAN_KEY, LOAN_UPDATES, TABLES
+from loanloom.plans import streams, streams_sql
+from loanloom.schema import CSV_LINES, LOAN_KEY, LOAN_UPDATES, LOANS, TABLES
 from loanloom.sources.tables import read_table
 from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
-from loanloom.streaming.loading import CsvIngest, JsonExport, LoanUpsert
+from loanloom.streaming.loading import CsvIngest, HeaderedCsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
 from tests.comparing import assert_matches_sql, assert_rows
@@ -102,3 +102,44 @@ def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert_rows(account, [(a, 2, 1, 1, 100), (b, 1, 0, 2, 7)])
     assert_rows(job.table.rows().select("state"), [("VA",), ("MD",), ("MD",)])
     assert_rows(job.table.quarantine(), [(a, 4, '2014,"open')])
+
+
+def header_from(*first):
+    """A header of all loan columns that begins with these names."""
+    return ",".join(dict.fromkeys([*first, *LOANS.names]))
+
+
+def test_wider_and_reordered_files_are_streamed_by_their_headers(spark, tmp_path):
+    inbox, output = tmp_path / "loan_csv", str(tmp_path / "job")
+    inbox.mkdir()
+    # The unclosed quote is made up for the test.
+    (inbox / "a.csv").write_text(f'{header_from("lien", "loan_amount_000")}\n2,100\n"open\n')
+    (inbox / "b.csv").write_text(f"{header_from('loan_amount_000', 'state')}\n7,MD\n\n")
+    account = streams.stream_csv_ingest(spark, str(tmp_path), output, by_header=True)
+
+    a, b = (f"file:{inbox}/{name}.csv" for name in "ab")
+    assert_rows(account, [(a, 1, 1, 1, 100), (b, 2, 0, 1, 7)])
+    rows = HeaderedCsvIngest(spark, output).table.rows()
+    assert_rows(rows.select("state", "loan_amount_000", "lien"), [(None, 100, 2), ("MD", 7, None)])
+
+
+def test_lines_wait_for_their_header_even_across_a_stop(spark, tmp_path, stopped):
+    job, inbox = HeaderedCsvIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+
+    def arrive(name, lines):
+        write_file(inbox / name, [dict(zip(CSV_LINES.names, line)) for line in lines], CSV_LINES)
+
+    def catch_up():
+        return job.catch_up(parquet_arrivals(spark, str(inbox), CSV_LINES))
+
+    narrow, early = [("narrow", 1, "state"), ("narrow", 2, "VA")], ("late", 2, "5")
+    arrive("0.parquet", [*narrow, early])
+    assert_rows(catch_up(), [])
+    assert_rows(job.held_lines(), [*narrow, early])
+
+    arrive("1.parquet", [("late", 1, header_from("loan_amount_000")), ("late", 3, "6")])
+    with stopped(after_publishing=1):
+        catch_up()
+    assert_rows(catch_up(), [("late", 1, 0, 2, 11)])
+    assert_rows(job.table.rows().select("loan_amount_000"), [(5,), (6,)])
+    assert_rows(job.held_lines(), narrow)
