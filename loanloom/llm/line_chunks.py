@@ -4,7 +4,8 @@ A rolling hash over the hashes of neighbouring lines gives each gap between two
 texts are cut where that value is a local minimum (Bjørner, Blass and Gurevich, "Content-dependent
 chunking for differential compression", 2010). A cut depends on the few lines around it alone, so a
 shared passage falls into the same chunks wherever it stands. Only its outermost lines may join a
-chunk with their surroundings, and then stay. Everything here is a Spark expression.
+chunk with their surroundings. Where a line is a whole paragraph, that would leave much behind, so
+long lines are also compared on their own. Everything here is a Spark expression.
 """
 
 from collections.abc import Callable
@@ -18,6 +19,8 @@ from loanloom.llm.rows import DOCUMENT_KEY, keyed, seniority, with_fields
 from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.workspace import Scratch, scratch_table
 
+PARAGRAPH_WORDS = 50
+
 
 @dataclass(frozen=True)
 class Chunker:
@@ -37,12 +40,23 @@ class Chunker:
         """The chunks of ``text``, each an array of lines. A text of fewer lines is one chunk."""
 
         def cut(lines: Column) -> Column:
-            hashes = F.transform(lines, lambda line: F.xxhash64(line))
-            starts = _let(_let(hashes, self._rolling_hashes), self._starts)
-            return _let(starts, lambda starts: _slices(lines, starts))
+            return F.transform(self.spans(lines), lambda span: _pick(lines, _line_numbers(span)))
 
         return _let(F.split(text, "\n"), cut)
 
+    def spans(self, lines: Column) -> Column:
+        """The span of line numbers that each chunk of ``lines`` covers."""
+
+        def between(starts: Column) -> Column:
+            def span(start: Column, position: Column) -> Column:
+                stop = F.coalesce(F.get(starts, position + 1), F.array_size(lines))
+                return _span(start, stop - 1)
+
+            return F.transform(starts, span)
+
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return _let(_let(_let(hashes, self._rolling_hashes), self._starts), between)
+
     def _rolling_hashes(self, hashes: Column) -> Column:
         """The cyclic-polynomial hash of the lines around the gap before each line."""
 
@@ -64,21 +78,28 @@ class Chunker:
         return F.filter(F.sequence(F.lit(0), count - 1), is_start)
 
 
-def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, chunker: Chunker = Chunker(), paragraph_words: int | None = PARAGRAPH_WORDS
+) -> DataFrame:
     """Keep only the first occurrence of each multi-line chunk: by ``doc_id``, then by position.
 
+    The same goes for each line of more than ``paragraph_words`` words, unless that is ``None``.
+    Hashes only nominate; a chunk or paragraph goes only if an earlier one has the very same bytes.
+
     Every row comes back, with ``text`` rewritten, ``n_chars`` (if there is one) kept in step, and
-    ``chunks_removed`` and ``lines_removed``, which replace columns of these names. Hashes only
-    nominate chunks; a chunk goes only if an earlier one has the very same bytes.
+    ``chunks_removed`` and ``lines_removed`` (paragraphs included), which replace columns of these
+    names.
 
-    Null texts, single lines and chunks of white space stay as they are. A copy of an earlier text
-    becomes empty. Rows that are equal in id and text are one document and get the same result;
-    null ids rank last, and ties go by a hash of the text.
+    Null texts, texts of one short line and chunks of white space stay as they are. Any other copy
+    of an earlier text becomes empty. Rows that are equal in id and text are one document and get
+    the same result; null ids rank last, and ties go by a hash of the text.
     """
+    if paragraph_words is not None and paragraph_words < 0:
+        raise ValueError("a paragraph cannot have a negative number of words")
     rows = keyed(docs)
-    removals = Lookup(_later_occurrences(rows.drop("row"), chunker), DOCUMENT_KEY)
+    removals = Lookup(_later_occurrences(rows.drop("row"), chunker, paragraph_words), DOCUMENT_KEY)
     untouched = _outcome(F.col("text"), F.lit(0), F.lit(0))
-    rewritten = _let(chunker.chunks(F.col("text")), lambda all_: _without(all_, F.col("removed")))
+    rewritten = _on_lines(lambda lines: _without(lines, F.col("removed")))
     outcome = F.when(F.col("removed").isNull(), untouched).otherwise(rewritten)
     result = with_fields(removals.attach(rows), outcome, "row.*")
     if "n_chars" not in docs.columns:
@@ -88,37 +109,41 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     return result.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
 
 
-def _later_occurrences(rows: DataFrame, chunker: Chunker) -> DataFrame:
-    """The positions of the chunks to be ``removed``, for each document that has any."""
-    chunks = chunker.chunks(F.col("text"))
-    content = F.array_join("lines", "\n")
+def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int | None) -> DataFrame:
+    """The spans to be ``removed``, for each document that has any."""
+
+    def passages(lines: Column) -> Column:
+        spans = F.filter(chunker.spans(lines), lambda span: _length(span) >= chunker.min_lines)
+        if paragraph_words is not None:
+            spans = F.concat(spans, _paragraphs(lines, paragraph_words))
+        return _with_content(lines, spans)
+
     with Scratch(rows.sparkSession) as scratch:
-        has_words = F.exists("lines", lambda line: line.rlike(r"\S"))
         hashed = scratch.table(
-            rows.select(*DOCUMENT_KEY, F.posexplode_outer(chunks).alias("position", "lines"))
-            .where((F.array_size("lines") >= chunker.min_lines) & has_words)
-            .select(*DOCUMENT_KEY, "position", _chunk_hash(content).alias("hash"))
+            rows.select(*DOCUMENT_KEY, F.inline_outer(_on_lines(passages)))
+            .where(F.col("content").rlike(r"\S"))
+            .select(*DOCUMENT_KEY, "span", _chunk_hash(F.col("content")).alias("hash"))
         )
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
         suspects = scratch.table(
             Lookup(scratch.table(repeated), ["hash"])
             .matching(hashed)
             .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_set("position").alias("suspects"))
+            .agg(F.collect_set("span").alias("suspects"))
         )
 
         # Grouping by the bytes themselves is the comparison. Each task first reduces the copies
         # of a chunk to one row, so a chunk that is everywhere weighs no more than any other.
-        suspect_chunks = _let(chunks, lambda all_: _pick(all_, F.col("suspects")))
+        suspect_chunks = _on_lines(lambda lines: _with_content(lines, F.col("suspects")))
         firsts = (
             Lookup(suspects, DOCUMENT_KEY)
             .matching(rows)
             .select(*DOCUMENT_KEY, F.inline_outer(suspect_chunks))
-            .groupBy(content)
-            .agg(F.min(seniority("position")).alias("first"))
+            .groupBy("content")
+            .agg(F.min(seniority("span")).alias("first"))
             .select("first.*")
             .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_list("position").alias("firsts"))
+            .agg(F.collect_list("span").alias("firsts"))
         )
         removed = F.coalesce(F.array_except("suspects", "firsts"), "suspects").alias("removed")
         later = null_safe_join(suspects, firsts, DOCUMENT_KEY).select(*DOCUMENT_KEY, removed)
@@ -129,18 +154,32 @@ def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _pick(chunks: Column, positions: Column) -> Column:
-    def at(position: Column) -> Column:
-        return F.struct(position.alias("position"), chunks[position].alias("lines"))
+def _paragraphs(lines: Column, words: int) -> Column:
+    """The spans of the lines with more than ``words`` words, which ASCII white space separates."""
+
+    def span(line: Column, number: Column) -> Column:
+        is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{words}}}+\S")
+        return F.when((F.octet_length(line) > 2 * words) & is_long, _span(number, number))
+
+    return F.array_compact(F.transform(lines, span))
+
 
-    return F.transform(positions, at)
+def _with_content(lines: Column, spans: Column) -> Column:
+    def passage(span: Column) -> Column:
+        content = F.array_join(_pick(lines, _line_numbers(span)), "\n")
+        return F.struct(span.alias("span"), content.alias("content"))
 
+    return F.transform(spans, passage)
 
-def _without(chunks: Column, removed: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(chunks) - 1), removed)
-    text = F.array_join(F.flatten(F.transform(kept, lambda position: chunks[position])), "\n")
-    lines = F.aggregate(removed, F.lit(0), lambda n, position: n + F.array_size(chunks[position]))
-    return _outcome(text, F.array_size(removed), lines)
+
+def _without(lines: Column, removed: Column) -> Column:
+    def outcome(kept: Column) -> Column:
+        chunks = F.array_size(F.filter(removed, lambda span: _length(span) > 1))
+        text = F.array_join(_pick(lines, kept), "\n")
+        return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
+
+    gone = F.flatten(F.transform(removed, _line_numbers))
+    return _let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
 
 
 def _outcome(text: Column, chunks: Column, lines: Column) -> Column:
@@ -148,13 +187,31 @@ def _outcome(text: Column, chunks: Column, lines: Column) -> Column:
     return F.struct(text.alias("text"), *removed)
 
 
-def _slices(lines: Column, starts: Column) -> Column:
-    def chunk(start: Column, position: Column) -> Column:
-        stop = F.coalesce(F.get(starts, position + 1), F.array_size(lines))
-        # Inside a loop, Spark's own slice copies the whole array each time.
-        return F.transform(F.sequence(start, stop - 1), lambda line: lines[line])
+def _span(first: Column, last: Column) -> Column:
+    """Two line numbers in one long. Spark's set functions are quadratic on arrays of structs."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _ends(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int")
+
+
+def _length(span: Column) -> Column:
+    first, last = _ends(span)
+    return last - first + 1
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(*_ends(span))
+
+
+def _pick(lines: Column, numbers: Column) -> Column:
+    # Inside a loop, Spark's own slice copies the whole array each time.
+    return F.transform(numbers, lambda number: lines[number])
+
 
-    return F.transform(starts, chunk)
+def _on_lines(body: Callable[[Column], Column]) -> Column:
+    return _let(F.split("text", "\n"), body)
 
 
 def _rotate(bits: Column) -> Column:

@@ -24,16 +24,21 @@ def plain_chunks(text):
     return [parts[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(parts)])]
 
 
-def plain_dedup(rows):
+def plain_dedup(rows, paragraph_words=50):
     seen = set()
     for doc_id, text in sorted(rows):
-        kept, removed = [], []
+        kept, chunks_removed = [], 0
         for chunk in map(tuple, plain_chunks(text or "")):
-            repeats = chunk in seen and len(chunk) > 1 and "".join(chunk).encode().strip()
-            (removed if repeats else kept).append(chunk)
+            if chunk in seen and len(chunk) > 1 and "".join(chunk).encode().strip():
+                chunks_removed += 1
+                continue
             seen.add(chunk)
-        rest = text and "\n".join(line for chunk in kept for line in chunk)
-        yield doc_id, rest, len(removed), sum(map(len, removed))
+            for line in chunk:
+                if line not in seen or len(line.encode().split()) <= paragraph_words:
+                    kept.append(line)
+                seen.add(line)
+        lines_removed = (text or "").count("\n") + 1 - len(kept)
+        yield doc_id, text and "\n".join(kept), chunks_removed, lines_removed
 
 
 PASSAGE = lines(0, 30)
@@ -45,6 +50,7 @@ TEXTS = [
     "\n".join(["again"] * 50),
     "\n".join(lines(2000, 20_000)),
     *ODD_TEXTS * 2,
+    *("\n".join(prose(seed % 12, 45 + seed % 12) for seed in range(n, 3 * n)) for n in range(1, 9)),
 ]
 
 
@@ -61,6 +67,15 @@ def test_a_shifted_passage_goes_but_for_its_edges_and_its_first_occurrence_stays
         assert not set(rest) & set(PASSAGE[5:-5])
 
 
+def test_a_paragraph_goes_wherever_it_stands_again_unless_that_is_turned_off(spark):
+    long, short = prose(1, 51), f" {prose(2, 50)} "
+    rows = [(1, f"a\n{long}\nb\n{short}"), (2, f"{short}\nc\n{long}\nd"), (3, long), (4, short)]
+    docs, untouched = documents(spark, rows), [(*row, 0, 0) for row in rows]
+    cut = [untouched[0], (2, f"{short}\nc\nd", 0, 1), (3, "", 0, 1), untouched[3]]
+    assert_rows(remove_repeated_chunks(docs), cut)
+    assert_rows(remove_repeated_chunks(docs, paragraph_words=None), untouched)
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_hash", lambda content: F.length(content) % 2)
     rows = list(enumerate(TEXTS[:11]))
