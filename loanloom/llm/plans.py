@@ -15,6 +15,7 @@ from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.toxicity import ToxicityModel, score_toxicity
 from loanloom.llm.warc_reader import read_warc, resolve_revisits
 from loanloom.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from loanloom.sources.folders import exists
 from loanloom.workspace import output_folder, scratch_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -39,9 +40,13 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages as WARC, read the archives back, and list what they hold for each page."""
+    """Archive all pages as WARC, read the archives back, and list what they hold for each page.
+
+    Archives that an earlier run finished in ``output`` are only read.
+    """
     archives = f"{output_folder(spark, output)}/warc"
-    write_warc(read_corpus(spark, data_dir, "pages"), archives)
+    if not exists(spark, archives):
+        write_warc(read_corpus(spark, data_dir, "pages"), archives)
     records = read_warc(spark, archives).select(
         F.col("headers")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),

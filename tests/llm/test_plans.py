@@ -20,6 +20,13 @@ def test_a_job_matches_its_sql(spark, small_dir, name):
     assert_rows(result, expected.fetchall())
 
 
+def test_a_run_that_stopped_after_archiving_can_be_repeated(spark, small_dir, tmp_path, stopped):
+    with stopped(after_publishing=1):
+        plans.warc_round_trip(spark, small_dir, str(tmp_path))
+    listed = plans.warc_round_trip(spark, small_dir, str(tmp_path)).select("page_id")
+    assert_rows(listed, read_corpus(spark, small_dir, "pages").select("page_id").collect())
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, medium_dir):
     labels = read_corpus(spark, medium_dir, "labels")
     held_out = plans.toxicity_scores(spark, medium_dir).where("held_out")
