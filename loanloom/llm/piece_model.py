@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,10 @@ from loanloom.llm.piece_search import NO_PIECE, PieceAutomaton, Viterbi
 _Kind = ModelProto.SentencePiece
 # Model files write a space as this character. Here it is a plain space, which takes one byte.
 _SPACE_MARK = "▁"
+# A unigram model scores a user-defined piece by this reward for each byte after its first.
+_USER_DEFINED_REWARD = 0.1
+# It scores an unknown character this far below its rarest piece.
+_UNKNOWN_PENALTY = 10.0
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -24,8 +29,8 @@ def parse_model(content: bytes) -> ModelProto:
     model = ModelProto.FromString(content)
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models are supported")
-    if any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    if any(piece.type == _Kind.UNUSED for piece in model.pieces):
+        raise ValueError("models with unused pieces are not supported")
     has_denormalizer = bool(model.denormalizer_spec.precompiled_charsmap)
     if model.trainer_spec.treat_whitespace_as_suffix or has_denormalizer:
         raise ValueError("models with trailing space marks or a denormalizer are not supported")
@@ -40,23 +45,29 @@ class PieceEncoder:
         self._normalize = SentencePieceProcessor(model_proto=content).normalize
         self._unknown = model.trainer_spec.unk_id
         self._byte_ids = np.zeros(256, np.int32) if model.trainer_spec.byte_fallback else None
-        scores, ids = [piece.score for piece in model.pieces], {}
+        scores, ids, defined = [piece.score for piece in model.pieces], {}, {}
         for number, piece in enumerate(model.pieces):
             if piece.type == _Kind.NORMAL:
                 ids[piece.piece.replace(_SPACE_MARK, " ")] = number
+            elif piece.type == _Kind.USER_DEFINED:
+                defined[piece.piece.replace(_SPACE_MARK, " ")] = number
+                scores[number] = _USER_DEFINED_REWARD * (len(piece.piece.encode()) - 1)
             elif piece.type == _Kind.BYTE:
                 self._byte_ids[_byte_value(piece.piece)] = number
 
-        automaton = PieceAutomaton(ids, self._unknown)
+        automaton = PieceAutomaton(ids | defined, self._unknown)
         if model.trainer_spec.model_type == TrainerSpec.BPE:
             priorities = {text: scores[number] for text, number in ids.items()}
             self._viterbi = Viterbi(automaton, MergeScores(ids, priorities), ceiling=0.0)
+            self._unmergeable = _longest_of(list(defined))
         else:
+            scores[self._unknown] = min(scores[piece] for piece in ids.values()) - _UNKNOWN_PENALTY
             self._viterbi = Viterbi(automaton, lambda _, piece: scores[piece], ceiling=math.inf)
+            self._unmergeable = None
 
         # No piece spans two bytes that stand side by side in no piece.
         self._separable = np.tile(starts_character(np.arange(256)), 256)
-        for text in map(str.encode, ids):
+        for text in map(str.encode, ids | defined):
             for left, right in zip(text, text[1:]):
                 self._separable[left << 8 | right] = False
 
@@ -64,13 +75,16 @@ class PieceEncoder:
         """The ids of each non-null text.
 
         Every path passes through the points that no piece spans. So the texts are cut there, into
-        runs that are mostly single words, and each distinct run is searched once.
+        runs that are mostly single words, and each distinct run is searched once. BPE takes the
+        user-defined pieces first, from left to right, so each of those is a run of its own.
         """
         normalized = [self._normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         data, offsets = raw_bytes(pa.array(normalized, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
+        if self._unmergeable:
+            _cut_around(self._unmergeable, data, offsets, is_cut)
         cuts = np.flatnonzero(is_cut)
 
         runs = cut_bytes(data, cuts).dictionary_encode()
@@ -111,7 +125,7 @@ class PieceDecoder:
         self._is_visible = np.array([piece.type != _Kind.CONTROL for piece in model.pieces])
 
         def surface(piece: _Kind, prefix: str) -> bytes:
-            if piece.type == _Kind.NORMAL:
+            if piece.type in (_Kind.NORMAL, _Kind.USER_DEFINED):
                 return piece.piece.replace(_SPACE_MARK, " ").removeprefix(prefix).encode()
             if piece.type == _Kind.BYTE:
                 return bytes([_byte_value(piece.piece)])
@@ -140,6 +154,22 @@ class PieceDecoder:
             return pa.array([_UNDECODED_BYTE.sub("�", text) for text in escaped], pa.string())
 
 
+def _longest_of(pieces: list[str]) -> re.Pattern[bytes] | None:
+    longest_first = sorted(map(str.encode, pieces), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, longest_first))) if pieces else None
+
+
+def _cut_around(
+    pattern: re.Pattern[bytes], data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray
+) -> None:
+    """Put a cut at both ends of each match within a text, and none inside it."""
+    for bounds in pairwise(offsets.tolist()):
+        for match in pattern.finditer(data, *bounds):
+            start, stop = match.span()
+            is_cut[start:stop] = False
+            is_cut[start] = is_cut[stop] = True
+
+
 def _byte_value(piece: str) -> int:
     """The byte that a piece such as ``<0x0A>`` stands for."""
     return int(piece[1:-1], 16)

@@ -29,7 +29,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     single precision.) ``round_trips`` says whether decoding them gives the text back, which fails
     where the model normalizes a character or does not know it.
 
-    Each row's whole ``text`` is encoded on its own. Null is empty, and has no ids.
+    Each row's whole ``text`` is encoded on its own. Null is empty, and has no ids. A model's
+    user-defined pieces are found in the text; its control pieces never are.
     """
     spark = docs.sparkSession
     layout = "token_ids array<int>, n_tokens long, round_trips boolean"

@@ -93,10 +93,36 @@ def test_both_kinds_of_model_match_the_library_on_ties_and_unknown_characters(ki
     assert PieceEncoder(content).encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_user_defined_pieces_are_refused():
+@pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
+@pytest.mark.parametrize("seed", range(4))
+def test_user_defined_pieces_match_the_library_even_where_they_overlap(kind, seed):
+    model, draw = made_up_model(kind, seed), random.Random(seed)
+    defined = ["<sep>", "<sep>a", "b<", "p><s", "\n", "\n\n", "▁日", "(.*)", f"<{'ab' * 60}>"]
+    for piece in defined:
+        model.pieces.add(piece=piece, type=Kind.USER_DEFINED)
+    content = model.SerializeToString()
+    library = SentencePieceProcessor(model_proto=content)
+    bits = [*"aaabbb  é日<>", "sep", *(piece.replace("▁", " ") for piece in defined)]
+    texts = ["".join(draw.choices(bits, k=draw.randint(0, 12))) for _ in range(300)]
+    expected = library.encode(texts)
+    encoded = PieceEncoder(content).encode(pa.array(texts))
+    assert encoded.to_pylist() == expected
+    assert PieceDecoder(content).decode(encoded).to_pylist() == list(map(library.decode, expected))
+
+
+def test_a_unigram_model_prefers_a_rare_piece_to_an_unknown_character():
+    model, texts = made_up_model(TrainerSpec.UNIGRAM, 0), ["aé", "é", "baéé b"]
+    model.pieces.add(piece="aé", score=-12)
+    content = model.SerializeToString()
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert len(model.pieces) - 1 in expected[0]
+    assert PieceEncoder(content).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_unused_pieces_are_refused():
     model = made_up_model(TrainerSpec.BPE, 0)
-    model.pieces.add(piece="<sep>", type=Kind.USER_DEFINED)
-    with pytest.raises(ValueError, match="user-defined"):
+    model.pieces.add(piece="aaaaa", type=Kind.UNUSED)
+    with pytest.raises(ValueError, match="unused"):
         parse_model(model.SerializeToString())
 
 
