@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from loanloom.llm.batches import cut_bytes, offsets_of, raw_bytes, starts_character
+from loanloom.llm.batches import cut_bytes, expand_ranges, offsets_of, raw_bytes, starts_character
 from loanloom.llm.piece_merges import MergeScores
 from loanloom.llm.piece_search import NO_PIECE, PieceAutomaton, Viterbi
 
@@ -123,6 +123,8 @@ class PieceDecoder:
         added_space = " " if rules.add_dummy_prefix or rules.remove_extra_whitespaces else ""
         self._unknown = model.trainer_spec.unk_id
         self._is_visible = np.array([piece.type != _Kind.CONTROL for piece in model.pieces])
+        if rules.remove_extra_whitespaces:
+            self._is_visible &= [piece.piece != _SPACE_MARK for piece in model.pieces]
 
         def surface(piece: _Kind, prefix: str) -> bytes:
             if piece.type in (_Kind.NORMAL, _Kind.USER_DEFINED):
@@ -141,9 +143,10 @@ class PieceDecoder:
         bounds = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         ids = id_lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
-        visible = np.flatnonzero(self._is_visible[ids])
-        openers = np.unique(np.searchsorted(visible, bounds))
-        ids[visible[openers[openers < len(visible)]]] += size
+        visible = np.flatnonzero(np.append(self._is_visible[ids], True))
+        first_visible = visible[np.searchsorted(visible, bounds[:-1])]
+        _, opening = expand_ranges(bounds[:-1], np.minimum(first_visible + 1, bounds[1:]))
+        ids[opening] += size
 
         data, offsets = raw_bytes(self._surfaces.take(ids))
         texts = cut_bytes(data, offsets[bounds])

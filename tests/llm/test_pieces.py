@@ -119,6 +119,20 @@ def test_a_unigram_model_prefers_a_rare_piece_to_an_unknown_character():
     assert PieceEncoder(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("adds_space, collapses_spaces", list(product((False, True), repeat=2)))
+def test_leading_spaces_are_decoded_as_in_the_library(adds_space, collapses_spaces):
+    model = made_up_model(TrainerSpec.UNIGRAM, 0)
+    model.normalizer_spec.add_dummy_prefix = adds_space
+    model.normalizer_spec.remove_extra_whitespaces = collapses_spaces
+    model.pieces.add(piece="▁▁c")
+    content = model.SerializeToString()
+    library = SentencePieceProcessor(model_proto=content)
+    ids = library.piece_to_id(["▁", "▁▁c", "a", "<unk>"])
+    lists = [list(own) for length in (2, 0, 3, 1) for own in product(ids, repeat=length)]
+    decoded = PieceDecoder(content).decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == list(map(library.decode, lists))
+
+
 def test_unused_pieces_are_refused():
     model = made_up_model(TrainerSpec.BPE, 0)
     model.pieces.add(piece="aaaaa", type=Kind.UNUSED)
