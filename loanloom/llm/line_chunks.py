@@ -4,8 +4,9 @@ A rolling hash over the hashes of neighbouring lines gives each gap between two
 texts are cut where that value is a local minimum (Bjørner, Blass and Gurevich, "Content-dependent
 chunking for differential compression", 2010). A cut depends on the few lines around it alone, so a
 shared passage falls into the same chunks wherever it stands. Only its outermost lines may join a
-chunk with their surroundings. Where a line is a whole paragraph, that would leave much behind, so
-long lines are also compared on their own. Everything here is a Spark expression.
+chunk with their surroundings. A passage of a few lines may hold no whole chunk, so paragraphs,
+which are runs of one or more lines with many words, are also compared, wherever they begin and end.
+Everything here is a Spark expression.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,8 @@ from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.workspace import Scratch, scratch_table
 
 PARAGRAPH_WORDS = 50
+# Overlapping spans hold a text many times over, so their bytes are put together in batches.
+_BATCH_SPANS = 10_000
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,14 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep only the first occurrence of each multi-line chunk: by ``doc_id``, then by position.
 
-    The same goes for each line of more than ``paragraph_words`` words, unless that is ``None``.
+    The same goes for each run of whole lines with more than ``paragraph_words`` words, unless that
+    is ``None``. Blank lines around such a paragraph are not part of it, and a repeat that overlaps
+    its first occurrence does not count.
     Hashes only nominate; a chunk or paragraph goes only if an earlier one has the very same bytes.
 
     Every row comes back, with ``text`` rewritten, ``n_chars`` (if there is one) kept in step, and
-    ``chunks_removed`` and ``lines_removed`` (paragraphs included), which replace columns of these
-    names.
+    ``chunks_removed`` (the chunker's own) and ``lines_removed`` (paragraphs included), which
+    replace columns of these names.
 
     Null texts, texts of one short line and chunks of white space stay as they are. Any other copy
     of an earlier text becomes empty. Rows that are equal in id and text are one document and get
@@ -99,31 +104,31 @@ def remove_repeated_chunks(
     rows = keyed(docs)
     removals = Lookup(_later_occurrences(rows.drop("row"), chunker, paragraph_words), DOCUMENT_KEY)
     untouched = _outcome(F.col("text"), F.lit(0), F.lit(0))
-    rewritten = _on_lines(lambda lines: _without(lines, F.col("removed")))
+    rewritten = _on_lines(lambda lines: _without(lines, F.col("removed"), F.col("firsts"), chunker))
     outcome = F.when(F.col("removed").isNull(), untouched).otherwise(rewritten)
     result = with_fields(removals.attach(rows), outcome, "row.*")
     if "n_chars" not in docs.columns:
         return result
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    is_changed = F.col("chunks_removed") > 0
+    is_changed = F.col("lines_removed") > 0
     return result.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
 
 
 def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int | None) -> DataFrame:
-    """The spans to be ``removed``, for each document that has any."""
+    """The spans to be ``removed``, for each document that has any, and its ``firsts`` that stay."""
 
-    def passages(lines: Column) -> Column:
-        spans = F.filter(chunker.spans(lines), lambda span: _length(span) >= chunker.min_lines)
+    def hashes(lines: Column) -> Column:
+        def with_hash(span: Column) -> Column:
+            return F.struct(span.alias("span"), _chunk_hash(_content(lines, span)).alias("hash"))
+
+        spans = F.filter(_chunks(lines, chunker), lambda span: _content(lines, span).rlike(r"\S"))
         if paragraph_words is not None:
-            spans = F.concat(spans, _paragraphs(lines, paragraph_words))
-        return _with_content(lines, spans)
+            spans = F.array_union(spans, _paragraphs(lines, paragraph_words))
+        return F.transform(spans, with_hash)
 
     with Scratch(rows.sparkSession) as scratch:
-        hashed = scratch.table(
-            rows.select(*DOCUMENT_KEY, F.inline_outer(_on_lines(passages)))
-            .where(F.col("content").rlike(r"\S"))
-            .select(*DOCUMENT_KEY, "span", _chunk_hash(F.col("content")).alias("hash"))
-        )
+        nominated = rows.select(*DOCUMENT_KEY, F.inline_outer(_on_lines(hashes)))
+        hashed = scratch.table(nominated.where(F.col("span").isNotNull()))
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
         suspects = scratch.table(
             Lookup(scratch.table(repeated), ["hash"])
@@ -134,10 +139,11 @@ def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int |
 
         # Grouping by the bytes themselves is the comparison. Each task first reduces the copies
         # of a chunk to one row, so a chunk that is everywhere weighs no more than any other.
-        suspect_chunks = _on_lines(lambda lines: _with_content(lines, F.col("suspects")))
+        suspect_chunks = _on_lines(lambda lines: _with_content(lines, F.col("batch")))
         firsts = (
             Lookup(suspects, DOCUMENT_KEY)
             .matching(rows)
+            .select(*DOCUMENT_KEY, "text", F.explode_outer(_batches("suspects")).alias("batch"))
             .select(*DOCUMENT_KEY, F.inline_outer(suspect_chunks))
             .groupBy("content")
             .agg(F.min(seniority("span")).alias("first"))
@@ -146,7 +152,8 @@ def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int |
             .agg(F.collect_list("span").alias("firsts"))
         )
         removed = F.coalesce(F.array_except("suspects", "firsts"), "suspects").alias("removed")
-        later = null_safe_join(suspects, firsts, DOCUMENT_KEY).select(*DOCUMENT_KEY, removed)
+        judged = null_safe_join(suspects, firsts, DOCUMENT_KEY)
+        later = judged.select(*DOCUMENT_KEY, removed, "firsts")
         return scratch_table(later.where(F.array_size("removed") > 0))
 
 
@@ -154,32 +161,87 @@ def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _chunks(lines: Column, chunker: Chunker) -> Column:
+    return F.filter(chunker.spans(lines), lambda span: _length(span) >= chunker.min_lines)
+
+
 def _paragraphs(lines: Column, words: int) -> Column:
-    """The spans of the lines with more than ``words`` words, which ASCII white space separates."""
+    """The shortest spans of over ``words`` words that begin, and that end, at each line with words.
+
+    Those inside a longer passage cover all of it, whatever stands around it. ASCII white space
+    separates words.
+    """
+
+    def once_per_word(line: Column, number: Column) -> Column:
+        # Once a line is a paragraph by itself, its further words change no span.
+        pieces = F.split(line, r"\s+", words + 2)
+        return F.array_repeat(number, F.array_size(F.array_remove(pieces, "")))
+
+    def spans(line_of_word: Column) -> Column:
+        def span(first: Column, word: Column) -> Column:
+            last = F.get(line_of_word, word + words)
+            begins_line = ~first.eqNullSafe(F.get(line_of_word, word - 1))
+            ends_line = ~last.eqNullSafe(F.get(line_of_word, word + (words + 1)))
+            return F.when(begins_line | ends_line, _span(first, last))
+
+        return F.array_compact(F.transform(line_of_word, span))
+
+    return _let(F.flatten(F.transform(lines, once_per_word)), spans)
+
+
+def _batches(spans: str) -> Column:
+    starts = F.sequence(F.lit(1), F.array_size(spans), F.lit(_BATCH_SPANS))
+    return F.transform(starts, lambda start: F.slice(spans, start, _BATCH_SPANS))
 
-    def span(line: Column, number: Column) -> Column:
-        is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{words}}}+\S")
-        return F.when((F.octet_length(line) > 2 * words) & is_long, _span(number, number))
 
-    return F.array_compact(F.transform(lines, span))
+def _content(lines: Column, span: Column) -> Column:
+    return F.array_join(_pick(lines, _line_numbers(span)), "\n")
 
 
 def _with_content(lines: Column, spans: Column) -> Column:
     def passage(span: Column) -> Column:
-        content = F.array_join(_pick(lines, _line_numbers(span)), "\n")
-        return F.struct(span.alias("span"), content.alias("content"))
+        return F.struct(span.alias("span"), _content(lines, span).alias("content"))
 
     return F.transform(spans, passage)
 
 
-def _without(lines: Column, removed: Column) -> Column:
-    def outcome(kept: Column) -> Column:
-        chunks = F.array_size(F.filter(removed, lambda span: _length(span) > 1))
-        text = F.array_join(_pick(lines, kept), "\n")
-        return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
+def _overlapping_copies(lines: Column, span: Column) -> Column:
+    """The spans that begin inside ``span`` and hold the same lines."""
+    first, last = _ends(span)
+
+    def copy(shift: Column) -> Column:
+        def recurs(number: Column) -> Column:
+            return lines[number].eqNullSafe(F.get(lines, number + shift))
+
+        is_copy = recurs(first) & F.forall(_line_numbers(span), recurs)
+        return F.when(is_copy, _span(first + shift, last + shift))
+
+    return F.array_compact(F.transform(F.sequence(F.lit(0), last - first), copy))
+
+
+def _without(lines: Column, removed: Column, firsts: Column, chunker: Chunker) -> Column:
+    def cut(spans: Column) -> Column:
+        def outcome(kept: Column) -> Column:
+            chunks = F.array_size(F.array_intersect(_chunks(lines, chunker), spans))
+            text = F.array_join(_pick(lines, kept), "\n")
+            return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
+
+        gone = _let(F.sort_array(spans), _covered)
+        return _let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
+
+    spared = F.flatten(F.transform(firsts, lambda span: _overlapping_copies(lines, span)))
+    return _let(F.coalesce(F.array_except(removed, spared), removed), cut)
+
+
+def _covered(spans: Column) -> Column:
+    """The line numbers in the sorted ``spans``. Each lists only those after the span before it."""
+
+    def further(span: Column, position: Column) -> Column:
+        (first, last), (_, reached) = _ends(span), _ends(F.get(spans, position - 1))
+        start = F.greatest(first, reached + 1)
+        return F.when(start <= last, F.sequence(start, last))
 
-    gone = F.flatten(F.transform(removed, _line_numbers))
-    return _let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
+    return F.flatten(F.array_compact(F.transform(spans, further)))
 
 
 def _outcome(text: Column, chunks: Column, lines: Column) -> Column:

@@ -1,5 +1,7 @@
 """Content-defined line chunks, on made-up texts."""
 
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -24,21 +26,30 @@ def plain_chunks(text):
     return [parts[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(parts)])]
 
 
+def plain_paragraphs(parts, paragraph_words):
+    """From each line with words, up and down, the shortest run of lines with enough words."""
+    counts = [len(part.encode().split()) for part in parts]
+    for start in (n for n, count in enumerate(counts) if count):
+        for way in (range(start, len(parts)), range(start, -1, -1)):
+            words = 0
+            for end in way:
+                if (words := words + counts[end]) > paragraph_words:
+                    yield min(start, end), max(start, end) + 1
+                    break
+
+
 def plain_dedup(rows, paragraph_words=50):
-    seen = set()
+    first_ends = {}
     for doc_id, text in sorted(rows):
-        kept, chunks_removed = [], 0
-        for chunk in map(tuple, plain_chunks(text or "")):
-            if chunk in seen and len(chunk) > 1 and "".join(chunk).encode().strip():
-                chunks_removed += 1
-                continue
-            seen.add(chunk)
-            for line in chunk:
-                if line not in seen or len(line.encode().split()) <= paragraph_words:
-                    kept.append(line)
-                seen.add(line)
-        lines_removed = (text or "").count("\n") + 1 - len(kept)
-        yield doc_id, text and "\n".join(kept), chunks_removed, lines_removed
+        parts, removed = (text or "").split("\n"), set()
+        edges = pairwise(accumulate(map(len, plain_chunks(text or "")), initial=0))
+        chunks = {(a, b) for a, b in edges if b - a > 1 and "".join(parts[a:b]).encode().strip()}
+        for start, stop in sorted(chunks | set(plain_paragraphs(parts, paragraph_words))):
+            if first_ends.setdefault(tuple(parts[start:stop]), (doc_id, stop)) <= (doc_id, start):
+                removed.add((start, stop))
+        gone = {n for span in removed for n in range(*span)}
+        kept = [part for n, part in enumerate(parts) if n not in gone]
+        yield doc_id, text and "\n".join(kept), len(chunks & removed), len(gone)
 
 
 PASSAGE = lines(0, 30)
@@ -76,6 +87,36 @@ def test_a_paragraph_goes_wherever_it_stands_again_unless_that_is_turned_off(spa
     assert_rows(remove_repeated_chunks(docs, paragraph_words=None), untouched)
 
 
+def test_a_passage_of_a_few_lines_goes_whole_between_any_neighbours(spark):
+    shapes = [[60 // count] * count for count in range(2, 7)]
+    shapes += [[30, 30, 5], [5, 30, 30], [2, 70, 2], [25, 0, 0, 26], [1] * 51]
+    rows, expected = [], []
+    for kind, shape in enumerate(shapes):
+        passage = [" ".join([f"word{kind}x{n}"] * words) for n, words in enumerate(shape)]
+        for copy in range(5):
+            doc_id, around = len(rows), [f"before {len(rows)}", f"after {len(rows)}"]
+            text = "\n".join([around[0], *passage, around[1]])
+            rest = "\n".join(around) if copy else text
+            rows.append((doc_id, text))
+            expected.append((doc_id, rest, len(rest), len(passage) if copy else 0))
+    result = remove_repeated_chunks(documents(spark, rows).withColumn("n_chars", F.length("text")))
+    assert_rows(result.select("doc_id", "text", "n_chars", "lines_removed"), expected)
+
+
+def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    line = prose(1, 30)
+    rows = [(1, "\n".join([line] * 5)), (2, "\n".join(["a", line, line, line, "b"]))]
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), [(1, f"{line}\n{line}"), (2, "a\nb")])
+
+
+def test_a_passage_of_more_spans_than_a_batch_goes_whole(spark):
+    passage = "\n".join(f"{n} {prose(n, 20)}" for n in range(10_100))
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd")]
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), [rows[0], (2, "c\nd")])
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_hash", lambda content: F.length(content) % 2)
     rows = list(enumerate(TEXTS[:11]))
