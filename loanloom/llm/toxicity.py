@@ -28,8 +28,6 @@ from loanloom.operators.ranking import top_per_group
 from loanloom.workspace import Scratch
 
 _FAMILY_SHINGLE_WORDS = 5
-# The document score combines this many of the best segments; more would not move it.
-_COMBINED_SEGMENTS = 8
 # A "clean" document that scores further above the lexicon's floor is most likely mislabelled.
 _MAX_CLEAN_EXCESS = 10.0
 _LEAST_DRIFT = -1e-3
@@ -69,20 +67,24 @@ class ToxicityModel:
             examples = scratch.table(_examples(docs, labels, max_examples))
             lexicon = Lexicon.fit(examples, max_tokens)
             drift = _pooled_log_odds(examples, lexicon)
-            layout = "label int, n_words long, segments long, excess double, best array<double>"
+            layout = "label int, n_words long, segments long, excess double, scores array<double>"
             scans = examples.mapInArrow(partial(_scan_examples, lexicon, drift), layout)
-            scans = scans.orderBy(F.xxhash64(*scans.columns)).limit(max_examples).toArrow()
+            scans = scratch.table(scans.withColumn("lot", F.xxhash64(*scans.columns)))
 
-        label, n_words, segments, excess = (column.to_numpy() for column in scans.columns[:4])
-        clean = label == 0
-        totals = n_words[clean].sum(), segments[clean].sum(), excess[clean].sum()
-        law = ExtremeValueLaw.fit(*totals, floor=MIN_LOG_ODDS)
-        surprises = list(map(law.joint_surprise, scans["best"].to_pylist(), n_words.tolist()))
+            label, n_words, segments, excess = _draw(scans.drop("scores"), max_examples)
+            clean = label == 0
+            totals = n_words[clean].sum(), segments[clean].sum(), excess[clean].sum()
+            law = ExtremeValueLaw.fit(*totals, floor=MIN_LOG_ODDS)
+
+            # A text may have any number of segments, so they are combined before it is collected.
+            layout = "lot long, label int, surprise double"
+            weighed = scans.mapInArrow(partial(_weigh_examples, law), layout)
+            label, surprises = _draw(weighed, max_examples)
         return cls(lexicon, drift, law, *_fit_curve(np.log1p(surprises), label))
 
     def probability(self, segments: list[Segment], n_words: int) -> float:
         """The probability that a text of ``n_words`` words with these segments is toxic."""
-        surprise = self.law.joint_surprise(_best_scores(segments), n_words)
+        surprise = self.law.joint_surprise(_scores(segments), n_words)
         return 1 / (1 + math.exp(-self.intercept - self.slope * math.log1p(surprise)))
 
 
@@ -145,8 +147,8 @@ def _scan(
         yield stop - start, maximal_segments(steps)
 
 
-def _best_scores(segments: list[Segment]) -> list[float]:
-    return sorted((segment.score for segment in segments), reverse=True)[:_COMBINED_SEGMENTS]
+def _scores(segments: list[Segment]) -> list[float]:
+    return [segment.score for segment in segments]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -192,11 +194,26 @@ def _scan_examples(
                 "n_words": pa.array(n_words, pa.int64()),
                 "segments": pa.array(map(len, found), pa.int64()),
                 "excess": pa.array(excess, pa.float64()),
-                "best": pa.array(map(_best_scores, found), pa.list_(pa.float64())),
+                "scores": pa.array(map(_scores, found), pa.list_(pa.float64())),
             }
         )
 
 
+def _weigh_examples(
+    law: ExtremeValueLaw, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        joint = map(law.joint_surprise, batch["scores"].to_pylist(), batch["n_words"].to_pylist())
+        surprises = pa.array(joint, pa.float64())
+        yield batch.select(["lot", "label"]).append_column("surprise", surprises)
+
+
+def _draw(rows: DataFrame, limit: int) -> list[np.ndarray]:
+    """The other columns of the ``limit`` rows with the smallest ``lot``."""
+    drawn = rows.orderBy("lot").limit(limit).drop("lot").toArrow()
+    return [column.to_numpy() for column in drawn.columns]
+
+
 def _fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic curve, by Newton's method with a slight ridge.
 

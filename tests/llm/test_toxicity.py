@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loanloom.llm.segments import ExtremeValueLaw, maximal_segments
+from loanloom.llm import toxicity
+from loanloom.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from loanloom.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 
@@ -86,6 +87,29 @@ def test_every_outburst_in_a_very_long_text_is_placed(spark, model):
     assert [text[passage.start : passage.stop] for passage in row.passages] == outbursts
 
 
+def test_every_unusual_segment_adds_to_the_score(model):
+    n_words, law = 10_000, model.law
+    score = (1.5 + law.log_rate + math.log(n_words)) / law.decay
+    segments = [Segment(n, n, score) for n in range(0, 3000, 100)]
+    scores = [model.probability(segments[:count], n_words) for count in (8, 9, 30)]
+    assert scores[0] < scores[1] < scores[2]
+
+
+def test_the_curve_is_fitted_on_all_segments_of_an_example(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "_fit_curve", lambda seen, _: fitted.extend(seen) or (-1.0, 1.0))
+    long = " ".join(f"{prose(n, 3000)} {' '.join(INSULTS)}" for n in range(1000, 1030))
+    rows = [(n, made_up_text(n, n % 2)) for n in range(401)] + [(401, long)]
+    marks = table(spark, [(n, n % 2) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), marks)
+    row = score_toxicity(documents(spark, rows[-1:]), model).first()
+    assert len(row.passages) == 30
+    surprise = model.law.joint_surprise([p.log_odds for p in row.passages], len(long.split()))
+    assert row.score == pytest.approx(1 / (1 + math.exp(1 - math.log1p(surprise))))
+    # An example is scanned as if it had not been learned from, which lowers its scores a little.
+    assert max(fitted) == pytest.approx(math.log1p(surprise), abs=0.1)
+
+
 def test_odd_rows_are_clean(spark, model):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
     scored = score_toxicity(docs.withColumn("score", F.lit("old")), model).collect()
