@@ -8,6 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from loanloom.jobs.analysis import run_analysis
+from loanloom.jobs.withdrawal import withdraw_deliveries
 from loanloom.plans import deliveries, lenders, loading, market, models, outliers, quality, streams
 from loanloom.register import States
 from loanloom.session import build_session
@@ -15,6 +16,12 @@ from loanloom.sources.folders import write_table
 
 Job = Callable[..., DataFrame]
 
+# Commands that take files or a stored table instead of a data folder.
+_DIRECT_COMMANDS = {
+    "analyze_csv_files": run_analysis,
+    "withdraw_deliveries": withdraw_deliveries,
+}
+
 
 def _states(text: str) -> States:
     return None if text.strip().lower() == "all" else text
@@ -49,7 +56,7 @@ def jobs() -> dict[str, Job]:
 
 def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print the start of its result or save all of it."""
-    offered = offered or {"analyze_csv_files": run_analysis, **jobs()}
+    offered = offered or _DIRECT_COMMANDS | jobs()
     arguments = vars(_parser(offered).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(), **arguments)
@@ -74,9 +81,9 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's parameter: as an option if it has a default, otherwise as a positional."""
+    parsing = _PARSING.get(parameter.annotation, {})
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, **parsing)
         return
-    parsing = _PARSING.get(parameter.annotation, {})
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)

@@ -13,6 +13,10 @@ class HeaderError(LoanloomError):
     """CSV files cannot be read by their header: it is unusable, or its names do not fit."""
 
 
+class MissingTableError(LoanloomError):
+    """A folder that should hold a stored table holds none."""
+
+
 class NoSharedFolderError(LoanloomError):
     """The session runs on a cluster but names no folder that all executors can reach."""
 

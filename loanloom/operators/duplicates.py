@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import Lookup
+from loanloom.settings import GROUP_ROWS, shuffle_tasks
 from loanloom.workspace import checkpoint
 
 
@@ -32,6 +33,16 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repeated.union(single)
 
 
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says. A mass of copies is made by many tasks."""
+    wanted, most = F.col(copies), max(1, GROUP_ROWS.get(df.sparkSession))
+    still_to_make = F.explode(F.sequence(wanted, F.lit(1), F.lit(-most)))
+    masses = df.where(wanted > most).withColumn(copies, still_to_make)
+    portions = df.where(wanted <= most).union(masses.repartition(shuffle_tasks(df.sparkSession)))
+    one_each = F.array_repeat(F.lit(True), F.least(wanted, F.lit(most)).cast("int"))
+    return portions.withColumn(copies, F.explode(one_each)).drop(copies)
+
+
 def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose unique key is not among the ``known`` ones.
 

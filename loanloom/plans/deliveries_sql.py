@@ -80,6 +80,20 @@ UNION ALL
 SELECT {LOAN_COLUMNS}, NULL FROM loans ANTI JOIN winners USING ({LOAN_KEY})
 """
 
+_BAD_DAY = "DATE '2015-04-27'"
+
+WITHDRAW_LOAN_DELIVERY = f"""
+WITH affected AS (
+    SELECT {LOAN_KEY}, update_id AS withdrawn_update_id
+    FROM {_winners("loan_updates", LOAN_KEY)} WHERE batch_date = {_BAD_DAY}),
+others AS (FROM loan_updates WHERE batch_date <> {_BAD_DAY}),
+remaining AS (WITH loan_updates AS (FROM others) SELECT *, true AS found FROM ({UPSERT_LOANS}))
+SELECT {LOAN_COLUMNS}, update_id, withdrawn_update_id,
+       CASE WHEN update_id IS NOT NULL THEN 'replaced' WHEN found THEN 'restored' ELSE 'removed' END
+           AS outcome
+FROM affected LEFT JOIN remaining USING ({LOAN_KEY})
+"""
+
 UPSERT_INSTITUTIONS = f"""
 WITH winners AS {_winners("institution_updates", LENDER_KEY)}
 SELECT {INSTITUTION_COLUMNS}, update_id, 'replaced' AS merge_action

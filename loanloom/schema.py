@@ -47,6 +47,8 @@ LOAN_KEY = (*LENDER_KEY, SEQUENCE)
 MARKET = (YEAR, STATE, COUNTY)
 # Of two delivered versions of a row, the one that is greater in these columns is the newer.
 VERSION = (FILED_AT, UPDATE_ID)
+# What a delivered row carries besides the columns of its table.
+DELIVERY_COLUMNS = (UPDATE_ID, BATCH_DATE, FILED_AT)
 
 # Figures that lenders file as free text. They are stored as filed and parsed on use.
 TEXT_NUMBERS = (INCOME, AREA_INCOME, OWNER_UNITS, TRACT_INCOME)

@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.loanloom.broadcastBytes", 64 * 1024**2)
 # A group with more aggregated rows than this is split over several tasks.
 GROUP_ROWS = Limit("spark.loanloom.groupRowsPerTask", 50_000)
 
+# A table that is kept current is laid out, when it is created, in parts of about this many rows.
+PART_ROWS = Limit("spark.loanloom.rowsPerPart", 1_000_000)
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over; salts and slices follow it."""

@@ -5,6 +5,7 @@ exists is therefore complete, and nothing is ever overwritten or deleted. This n
 output and a file system with atomic folder renames, as Structured Streaming checkpoints do.
 """
 
+import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -63,6 +64,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Create a small JSON file that must not exist yet."""
+    write_bytes(spark, path, json.dumps(note, indent=2, sort_keys=True).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` stored at ``path``, if anything."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def staging_folder(parent: str) -> str:
     """The path of a new folder in ``parent`` that readers of ``parent`` skip."""
     return posixpath.join(parent, "_staging", uuid.uuid4().hex)

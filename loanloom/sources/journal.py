@@ -4,7 +4,7 @@ One entry can add rows to several tables, such as a table and its quarantine. It
 whole, so a job that stops half-way has changed nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,6 +18,8 @@ from loanloom.sources.buckets import BUCKET, find_keys, in_buckets
 # A table is rewritten once its waiting changes reach this share of its rows.
 REWRITE_SHARE = 0.05
 
+_NOTE = "_note.json"
+
 
 def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     found = [path for path in paths if folders.exists(spark, path)]
@@ -44,6 +46,10 @@ class Entry:
         routed = rows.withColumn("table", table)
         routed.write.mode("append").partitionBy("table").parquet(self.folder)
 
+    def note(self, **facts: object) -> None:
+        """Record a few facts about this entry, which can be read back without a Spark job."""
+        folders.write_note(self.spark, f"{self.folder}/{_NOTE}", facts)
+
     def has(self, table: str) -> bool:
         """Whether this entry has written to the table."""
         return folders.exists(self.spark, f"{self.folder}/table={table}")
@@ -67,24 +73,35 @@ class Journal:
 
     def has(self, number: int) -> bool:
         """Whether entry ``number`` is published."""
-        return folders.exists(self.spark, self._folder(number))
+        return folders.exists(self.spark, self.folder(number))
 
     def last_with(self, table: str, since: int = 0) -> int:
         """The number of the newest entry from ``since`` on that wrote to ``table``, or -1."""
         for number in reversed([number for number in self.numbers() if number >= since]):
-            if folders.exists(self.spark, f"{self._folder(number)}/table={table}"):
+            if folders.exists(self.spark, f"{self.folder(number)}/table={table}"):
                 return number
         return -1
 
+    def numbers_with(self, table: str) -> list[int]:
+        """The numbers of the entries that wrote to ``table``, in order."""
+        return [n for n in self.numbers() if Entry(self.spark, n, self.folder(n)).has(table)]
+
+    def note(self, number: int) -> dict:
+        """The facts that an entry recorded."""
+        return folders.read_note(self.spark, f"{self.folder(number)}/{_NOTE}") or {}
+
     def read(self, schema: StructType, *tables: str, since: int = 0) -> DataFrame:
         """All rows that the entries from number ``since`` on added to the tables."""
-        entries = [self._folder(number) for number in self.numbers() if number >= since]
-        paths = [f"{entry}/table={table}" for entry in entries for table in tables]
+        return self.read_entries((n for n in self.numbers() if n >= since), schema, *tables)
+
+    def read_entries(self, numbers: Iterable[int], schema: StructType, *tables: str) -> DataFrame:
+        """All rows that some entries added to the tables."""
+        paths = [f"{self.folder(n)}/table={table}" for n in sorted(numbers) for table in tables]
         return _read(self.spark, paths, schema)
 
     def read_entry(self, number: int, schema: StructType, table: str) -> DataFrame:
         """The rows that one entry added to a table."""
-        return Entry(self.spark, number, self._folder(number)).read(schema, table)
+        return Entry(self.spark, number, self.folder(number)).read(schema, table)
 
     def latest(self, schema: StructType, table: str) -> DataFrame:
         """The newest version of a table that entries replace rather than add to."""
@@ -94,7 +111,7 @@ class Journal:
     def entry(self, number: int | None = None) -> Iterator[Entry]:
         """Write entry ``number``, by default the next one, and publish it when the block ends."""
         number = self._next_number() if number is None else number
-        with folders.publishing(self.spark, self._folder(number)) as staged:
+        with folders.publishing(self.spark, self.folder(number)) as staged:
             yield Entry(self.spark, number, staged)
 
     def add_entries(self, rows: DataFrame, step: Column, table: Column) -> None:
@@ -104,14 +121,15 @@ class Journal:
         routed.write.partitionBy("step", "table").parquet(staged)
         steps = folders.children(self.spark, staged, "step=")
         for number, name in enumerate(steps, self._next_number()):
-            folders.publish(self.spark, f"{staged}/{name}", self._folder(number))
+            folders.publish(self.spark, f"{staged}/{name}", self.folder(number))
+
+    def folder(self, number: int) -> str:
+        """Where an entry lies once it is published."""
+        return f"{self.root}/entry={number:08d}"
 
     def _next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
-    def _folder(self, number: int) -> str:
-        return f"{self.root}/entry={number:08d}"
-
 
 @dataclass(frozen=True)
 class IncrementalTable:

@@ -49,6 +49,12 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The published data files below a folder, with the time at which each was written."""
+    files = (file for file in Path(folder).rglob("part-*") if "_staging" not in file.parts)
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, (int, float)):
         both_nan = math.isnan(got) and math.isnan(want)

@@ -53,6 +53,16 @@ def delivered(row: dict, update_id: int, week: int = 0, filed_on: int | None = 1
     return {"update_id": update_id, "batch_date": batch_date, "filed_at": filed_at, **row}
 
 
+def delivery_days(*numbers: int) -> list[date]:
+    """The dates of the deliveries of some weeks."""
+    return [FIRST_DELIVERY + timedelta(weeks=number) for number in numbers]
+
+
+def weeks(updates: DataFrame, *numbers: int) -> DataFrame:
+    """The deliveries of some weeks."""
+    return updates.where(updates.batch_date.isin(delivery_days(*numbers)))
+
+
 def numbered(file_name: str, lines: Iterable[str]) -> list[dict]:
     """Rows of a line table."""
     return [

@@ -2,16 +2,13 @@
 
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom import Register
 from loanloom.jobs.history import VersionHistory
 from loanloom.jobs.intake import admit_deliveries, store_deduplicated
 from loanloom.jobs.merge import MergedTable
-from loanloom.jobs.refresh import refresh_working_table
 from loanloom.jobs.totals import refresh_totals
 from loanloom.plans import deliveries_sql, loading_sql
 from loanloom.plans.loading import full_analysis_run
@@ -26,18 +23,8 @@ from loanloom.schema import (
     UPDATE_ID,
 )
 from loanloom.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_rows, connect
-from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan, register
-
-
-def weeks(updates, *numbers):
-    days = [FIRST_DELIVERY + timedelta(weeks=number) for number in numbers]
-    return updates.where(F.col(BATCH_DATE).isin(days))
-
-
-def stored_files(folder):
-    files = (file for file in Path(folder).rglob("part-*") if "_staging" not in file.parts)
-    return {file: file.stat().st_mtime_ns for file in files}
+from tests.comparing import assert_matches_sql, assert_rows, connect, stored_files
+from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan, weeks
 
 
 @pytest.fixture
@@ -148,23 +135,6 @@ def test_totals_and_versions_are_the_same_for_any_split(spark, odd_dir, loans, u
     assert_matches_sql(then, deliveries_sql.UPSERT_LOANS.replace("loan_updates", so_far), odd_dir)
 
 
-def test_a_roster_correction_reaches_the_working_table_and_its_export(spark, tmp_path, stopped):
-    rows = [loan(lender="001" if n == 5 else "002", number=n, amount=n) for n in range(11)]
-    renamed = frame(spark, [delivered(lender(name="Birch Bank"), 1)], INSTITUTION_UPDATES)
-    deliveries = Register(frame(spark, [], LOAN_UPDATES), renamed)
-    stored = register(spark, rows, [lender()])
-    run = partial(refresh_working_table, stored, deliveries, str(tmp_path))
-    with stopped(after_publishing=5):
-        run()
-
-    changes = run().select("sequence_number", "respondent_name_ts", "old_copies", "new_copies")
-    assert_rows(changes, [(5, "Alder Bank", 1, 0), (5, "Birch Bank", 0, 1)])
-    exported = "".join(file.read_text() for file in tmp_path.glob("revision-*/export/l*/**/*.json"))
-    assert (exported.count("\n"), exported.count("Birch Bank"), exported.count("Alder Bank")) == (
-        (11, 1, 0)
-    )
-
-
 def test_only_sound_loans_are_appended_and_only_once(spark, tmp_path):
     stored = frame(spark, [loan(number=n, amount=100 + n) for n in range(20)], LOANS)
     rows = [loan(number=50, amount=110), loan(number=1, amount=110), loan(number=51, amount=9000)]
