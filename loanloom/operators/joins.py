@@ -216,5 +216,12 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str
         return Lookup(checkpoint(statistics), keys).attach(rows)
     values = statistics.first() or dict.fromkeys(statistics.columns)
     return rows.withColumns(
-        {field.name: F.lit(values[field.name]).cast(field.dataType) for field in statistics.schema}
+        {field.name: literal(values[field.name], field.dataType) for field in statistics.schema}
     )
+
+
+def literal(value: object, data_type: DataType) -> Column:
+    """A collected value, which may be a struct or null, as a constant of its type."""
+    if value is not None and isinstance(data_type, StructType):
+        return F.struct(*(literal(value[f.name], f.dataType).alias(f.name) for f in data_type))
+    return F.lit(value).cast(data_type)

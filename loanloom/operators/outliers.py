@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.logic import holds
-from loanloom.operators.distribution import Distribution, deviation, mean, quantile
+from loanloom.operators.distribution import Distribution, quantile, value_counts
 from loanloom.operators.joins import attach_statistics
+from loanloom.operators.limits import deviation_limits, outside, rule_limits
 
 # Customary cut-offs: interquartile ranges, median absolute deviations and standard deviations.
 IQR_MULTIPLIER = 1.5
@@ -38,11 +39,6 @@ def far_from_median(value: Column, threshold: float = MAD_THRESHOLD) -> Column:
     return holds((F.col("mad") > 0) & (F.abs(value - F.col("median")) > F.col("mad") * threshold))
 
 
-def far_from_mean(value: Column, threshold: float = Z_THRESHOLD) -> Column:
-    """True strictly beyond ``threshold`` times the row's ``std``, unless that is 0."""
-    return holds((F.col("std") > 0) & (F.abs(value - F.col("mean")) > F.col("std") * threshold))
-
-
 def iqr_fences(distribution: Distribution, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The two fences of each group of a distribution."""
     return distribution.summarize(**fences(quantile(1, 4), quantile(3, 4), multiplier))
@@ -76,18 +72,29 @@ def replace_mad_outliers(
 def zscore_outliers(
     df: DataFrame, column: str, keys: Sequence[str] = (), threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """The rows over ``threshold`` population standard deviations out, with their ``z_score``."""
-    moments = df.groupBy(*keys).agg(F.avg(column).alias("mean"), F.stddev_pop(column).alias("std"))
-    z_score = F.try_divide(F.col(column) - F.col("mean"), F.col("std"))
-    outliers = attach_statistics(df, moments, keys).where(far_from_mean(F.col(column), threshold))
-    return outliers.select(*df.columns, z_score.alias("z_score"))
+    """The rows over ``threshold`` population standard deviations out, with their ``z_score``.
+
+    The verdict is exact: a value on the limit is no outlier, however the rows are partitioned.
+    """
+    limits = deviation_limits(value_counts(df, column, keys), keys, threshold)
+    value = F.col(column)
+    z_score = F.try_divide(value - F.col("mean"), F.col("std")).alias("z_score")
+    is_far = (value < F.col("lowest")) | (value > F.col("highest"))
+    return attach_statistics(df, limits, keys).where(is_far).select(*df.columns, z_score)
+
+
+def limits_of_every_rule(distribution: Distribution, threshold: float = MAD_THRESHOLD) -> DataFrame:
+    """Each group's ``rule_limits`` at the customary cut-offs, or another for the median rule."""
+    return rule_limits(distribution, IQR_MULTIPLIER, threshold, Z_THRESHOLD)
+
+
+def verdicts(value: Column, limits: Column) -> dict[str, Column]:
+    """One flag per rule, from a struct of ``limits_of_every_rule``."""
+    return {rule: outside(value, limits[rule.replace("outlier", "range")]) for rule in RULES}
 
 
 def flag_by_every_rule(df: DataFrame, column: str, distribution: Distribution) -> DataFrame:
-    """Add one flag per rule, judging ``column`` against the row's group in ``distribution``."""
-    statistics = distribution.summarize_with_mad(
-        **fences(quantile(1, 4), quantile(3, 4)), mean=mean(), std=deviation(sample=False)
-    )
-    tests = (beyond_fences, far_from_median, far_from_mean)
-    flags = (test(F.col(column)).alias(rule) for rule, test in zip(RULES, tests, strict=True))
-    return attach_statistics(df, statistics, distribution.keys).select(*df.columns, *flags)
+    """Add one exact flag per rule, judging ``column`` against its group in ``distribution``."""
+    keys, limits = distribution.keys, limits_of_every_rule(distribution)
+    flags = verdicts(F.col(column), F.struct(*limits.drop(*keys).columns))
+    return attach_statistics(df, limits, keys).withColumns(flags).select(*df.columns, *RULES)

@@ -7,10 +7,8 @@ passes until an edge moves into another block; a group with one block finishes a
 exact integers, so the result does not depend on the size of the blocks.
 """
 
-import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 
@@ -21,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.operators.distribution import VALUE, WEIGHT, value_counts
+from loanloom.operators.exact import Moments
 from loanloom.operators.joins import Lookup
 from loanloom.operators.outliers import Z_THRESHOLD
 from loanloom.operators.ranking import OrderedGroups
@@ -120,13 +119,11 @@ def _advance(group: pa.Table, threshold: float) -> dict[str, object]:
             outcome = {"low": low, "high": high, "edges": [blocks[0].number, blocks[-1].number]}
             break
         least, greatest = parts[0][0], parts[-1][1]
-        n, total, squares = map(sum, list(zip(*parts))[2:])
-        spread = n * squares - total**2
-        # A value x stays if |n * x - total| is at most this.
-        reach = math.isqrt(math.floor(Fraction(str(threshold)) ** 2 * spread))
-        low, high = max(least, -((reach - total) // n)), min(greatest, (total + reach) // n)
+        kept = Moments(*map(sum, list(zip(*parts))[2:]))
+        low, high = kept.reach(threshold)
+        low, high = max(least, low), min(greatest, high)
         if (low, high) == (least, greatest):
-            summary = n, everything - n, least, greatest, total / n, math.sqrt(spread) / n
+            summary = kept.count, everything - kept.count, least, greatest, kept.mean, kept.std
             outcome = {"edges": None, "summary": summary}
             break
         passes += 1

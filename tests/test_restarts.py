@@ -14,7 +14,6 @@ from loanloom.plans import deliveries_sql, loading_sql
 from loanloom.plans.loading import full_analysis_run
 from loanloom.quality.deliveries import check_institutions, check_loans
 from loanloom.schema import (
-    BATCH_DATE,
     INSTITUTION_UPDATES,
     INSTITUTIONS,
     LOAN_KEY,
