@@ -8,6 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from loanloom.jobs.analysis import run_analysis
+from loanloom.jobs.multiline import load_multiline_csv
 from loanloom.jobs.withdrawal import withdraw_deliveries
 from loanloom.plans import deliveries, lenders, loading, market, models, outliers, quality, streams
 from loanloom.register import States
@@ -19,6 +20,7 @@ Job = Callable[..., DataFrame]
 # Commands that take files or a stored table instead of a data folder.
 _DIRECT_COMMANDS = {
     "analyze_csv_files": run_analysis,
+    "load_multiline_csv": load_multiline_csv,
     "withdraw_deliveries": withdraw_deliveries,
 }
 

@@ -21,6 +21,10 @@ class NoSharedFolderError(LoanloomError):
     """The session runs on a cluster but names no folder that all executors can reach."""
 
 
+class OtherRequestError(LoanloomError):
+    """A stored output was made from other arguments or input files than those asked for now."""
+
+
 class RepeatedEdgesError(LoanloomError):
     """Quantile bins cannot be told apart because two of their edges are equal."""
 

@@ -13,7 +13,7 @@ from loanloom.jobs.prepare import CLEANED_LOANS, profile_and_clean_tables, worki
 from loanloom.jobs.steps import Tables, run_together, write_tables
 from loanloom.operators import outliers
 from loanloom.operators.duplicates import duplicate_keys
-from loanloom.register import Register, States, Summary
+from loanloom.register import Register, States, Summary, parse_states
 from loanloom.reports import lenders, markets, states
 from loanloom.schema import (
     AMOUNT,
@@ -28,7 +28,8 @@ from loanloom.schema import (
     STATE,
     YEAR,
 )
-from loanloom.sources.folders import write_once
+from loanloom.sources.folders import qualified
+from loanloom.sources.requests import Request
 
 _WORKING_TABLE = "prepare_loans"
 _EXPORT = "json_export_by_state"
@@ -50,28 +51,39 @@ def run_analysis(
     Returns each result's ``output_name``, ``row_count`` and ``path``. Every result is published
     whole or not at all, so a run that was stopped is finished by calling this again with the same
     ``output``. It then works from the rows it loaded the first time, whatever the sources now hold.
+    A call with other sources or arguments is refused.
 
     The files must have exactly the register's columns, in order, unless ``by_header`` is set. Then
     columns are found by name, and further ones are carried into the working table and the export.
     """
     output = output.rstrip("/")
+    request = Request.of(
+        spark,
+        "analysis",
+        inputs={},
+        sources=[qualified(spark, files) for files in (loan_files, institution_files)],
+        states=parse_states(trend_states),
+        years=years,
+        by_header=by_header,
+    )
+    request.reserve(output)
     register = load_register(
         spark, loan_files, institution_files, output, by_header, take_new_lines=False
     )
-    tables = write_tables(spark, output, _first_tables(register))
+    tables = write_tables(request, output, _first_tables(register))
 
     reports = _reports(Summary(tables[_BY_PLACE]), Summary(tables[_BY_LENDER]), trend_states, years)
     results = _findings(register) | reports
     last_steps = {
         _EXPORT: partial(export_once, tables[_WORKING_TABLE], f"{output}/{_EXPORT}"),
-        "results": partial(write_tables, spark, output, results),
+        "results": partial(write_tables, request, output, results),
     }
     paths = {
         _EXPORT: f"{run_together(spark, last_steps)[_EXPORT]}/manifest",
         "profile_and_clean_loans": f"{output}/{CLEANED_LOANS}",
         **{name: f"{output}/{name}" for name in (_WORKING_TABLE, "null_counts", *results)},
     }
-    return write_once(spark, f"{output}/summary", partial(_count_rows, spark, paths))
+    return request.table(f"{output}/summary", partial(_count_rows, spark, paths))
 
 
 def _first_tables(register: Register) -> Tables:

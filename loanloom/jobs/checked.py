@@ -10,23 +10,23 @@ from loanloom.operators.outliers import replace_mad_outliers
 from loanloom.operators.reshape import with_shares
 from loanloom.register import Register, conforming_loans, volume_and_amount
 from loanloom.schema import AMOUNT, LOAN_KEY, STATE, TOTAL_AMOUNT, TOTAL_VOLUME, YEAR
-from loanloom.sources.folders import write_once
+from loanloom.sources.requests import Request
 
 REPAIRED_AMOUNT = "repaired_amount"
 
 
-def check_and_report(register: Register, folder: str) -> DataFrame:
+def check_and_report(register: Register, folder: str, request: Request) -> DataFrame:
     """Store the ``checked_loans``, and a ``report`` of each state's market after each check.
 
     The stages are ``reported`` (joined to the roster, as the market reports count), ``filed`` (not
     joined), ``deduplicated`` (repeats collapsed, and rows that disagree held in the quarantine of
     ``deduplication``) and ``repaired`` (with outlying amounts set to the median).
     """
-    spark = register.loans.sparkSession
+    request.reserve(f"{folder}/deduplication")
     unique = store_deduplicated(register.loans, LOAN_KEY, f"{folder}/deduplication").table
     repair = partial(replace_mad_outliers, unique, AMOUNT, REPAIRED_AMOUNT)
-    checked = write_once(spark, f"{folder}/checked_loans", repair)
-    return write_once(spark, f"{folder}/report", partial(_report, register, checked))
+    checked = request.table(f"{folder}/checked_loans", repair)
+    return request.table(f"{folder}/report", partial(_report, register, checked))
 
 
 def _report(register: Register, checked: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from loanloom.register import Register
 from loanloom.schema import CSV_LINES, TABLES
 from loanloom.sources import csv_files
 from loanloom.sources.csv_files import ACCEPTED, OUTCOMES, REJECTED, SKIPPED, WRONG_HEADER
+from loanloom.sources.folders import file_stamps
 from loanloom.sources.journal import Entry, Journal
 from loanloom.workspace import checkpoint
 
@@ -65,7 +66,7 @@ class _LineLoader(ABC):
             self.load(csv_files.read_lines(self.spark, path))
             return
         opened = Journal(self.spark, f"{self.folder}/_files")
-        stamps, names = csv_files.file_stamps(self.spark, path), None
+        stamps, names = file_stamps(self.spark, path), None
         if opened.numbers():
             stamps = stamps.subtract(opened.read(stamps.schema, "stamps"))
             # At most the listing of the source, which Spark holds in this process anyway.

@@ -8,6 +8,7 @@ from loanloom.quality.profile import describe_figure, null_counts
 from loanloom.register import Register
 from loanloom.reports.sizes import size_edges, with_size_label
 from loanloom.schema import TRACT_INCOME
+from loanloom.sources.requests import Request
 
 CLEANED_LOANS = "cleaned_loans"
 
@@ -21,10 +22,9 @@ def working_table(register: Register, keep: Column | None = None) -> DataFrame:
     return with_size_label(kept.joined(), size_edges(register))
 
 
-def profile_and_clean(register: Register, folder: str) -> DataFrame:
+def profile_and_clean(register: Register, folder: str, request: Request) -> DataFrame:
     """Store a profile of the raw joined loans and the cleaned table, and return the latter."""
-    tables = profile_and_clean_tables(register)
-    return write_tables(register.loans.sparkSession, folder, tables)[CLEANED_LOANS]
+    return write_tables(request, folder, profile_and_clean_tables(register))[CLEANED_LOANS]
 
 
 def profile_and_clean_tables(register: Register) -> Tables:

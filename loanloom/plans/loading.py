@@ -10,12 +10,19 @@ from loanloom.jobs import export, prepare
 from loanloom.jobs.analysis import run_analysis
 from loanloom.jobs.ingest import CsvTable, HeaderedTable, load_by_header, load_register
 from loanloom.jobs.steps import run_together
-from loanloom.register import MAIN_STATES, Register, States, in_states, is_conforming
+from loanloom.register import (
+    MAIN_STATES,
+    REGISTER_TABLES,
+    Register,
+    States,
+    in_states,
+    is_conforming,
+)
 from loanloom.reports.sizes import largest_first
 from loanloom.schema import INSTITUTIONS, LENDER_KEY, LOAN_KEY, LOANS
 from loanloom.sources.csv_files import infer_types, read_lines
-from loanloom.sources.folders import write_once
 from loanloom.sources.json_files import json_record
+from loanloom.sources.requests import Request
 from loanloom.sources.tables import csv_source, read_table
 from loanloom.workspace import output_folder
 
@@ -85,7 +92,8 @@ def prepare_loans(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the working table: every loan with its lender and its size label."""
     register = Register.read(spark, data_dir, further_columns=True)
     path = f"{output_folder(spark, output)}/working_table"
-    return write_once(spark, path, lambda: prepare.working_table(register))
+    request = Request.over_tables(spark, "prepare_loans", data_dir, *REGISTER_TABLES)
+    return request.table(path, lambda: prepare.working_table(register))
 
 
 def profile_and_clean_loans(
@@ -93,7 +101,8 @@ def profile_and_clean_loans(
 ) -> DataFrame:
     """Profile the joined loans, then store them with their free-text figures as numbers."""
     register = Register.read(spark, data_dir, further_columns=True)
-    return prepare.profile_and_clean(register, output_folder(spark, output))
+    request = Request.over_tables(spark, "profile_and_clean_loans", data_dir, *REGISTER_TABLES)
+    return prepare.profile_and_clean(register, output_folder(spark, output), request)
 
 
 def csv_to_json_export(
@@ -141,7 +150,8 @@ def sorted_year_extract(
     """Store one year's loans as a narrow extract, numbered from the largest amount down."""
     loans = read_table(spark, data_dir, "loans")
     path = f"{output_folder(spark, output)}/extract_{year}"
-    return write_once(spark, path, lambda: largest_first(loans, year))
+    request = Request.over_tables(spark, "sorted_year_extract", data_dir, "loans", year=year)
+    return request.table(path, lambda: largest_first(loans, year))
 
 
 def _ingest(

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.export import STATE_FOLDER, state_labels
-from loanloom.register import MAIN_STATES, Register, States
+from loanloom.register import MAIN_STATES, REGISTER_TABLES, Register, States, parse_states
 from loanloom.reports import affordability, breakdowns, counties, markets, sizes
 from loanloom.reports import states as by_state
 from loanloom.schema import COUNTY, LENDER_NAME, METRO, PURPOSE, REPORT_YEARS, SIZE
-from loanloom.sources.folders import write_once
+from loanloom.sources.requests import Request
 from loanloom.sources.tables import read_table
 from loanloom.workspace import output_folder
 
@@ -80,8 +80,10 @@ def state_report_pack(
     def build() -> DataFrame:
         return breakdowns.state_reports(register, dimensions, states).withColumns(state_labels())
 
+    asked = {"states": parse_states(states), "dimensions": sorted({d.lower() for d in dimensions})}
+    request = Request.over_tables(spark, "state_report_pack", data_dir, *REGISTER_TABLES, **asked)
     path = f"{output_folder(spark, output)}/state_reports"
-    return write_once(spark, path, build, folder_per=[STATE_FOLDER]).drop(STATE_FOLDER)
+    return request.table(path, build, folder_per=[STATE_FOLDER]).drop(STATE_FOLDER)
 
 
 def county_market_metrics(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -120,7 +122,8 @@ def market_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store volume, amount and lender count by county, with subtotals up to the whole market."""
     loans = read_table(spark, data_dir, "loans")
     path = f"{output_folder(spark, output)}/market_rollup"
-    return write_once(spark, path, lambda: counties.rollup(loans))
+    request = Request.over_tables(spark, "market_rollup", data_dir, "loans")
+    return request.table(path, lambda: counties.rollup(loans))
 
 
 def loan_size_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

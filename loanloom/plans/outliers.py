@@ -1,36 +1,58 @@
 """Jobs that find and repair outlying amounts and incomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
+from loanloom.jobs.screen import screen_and_repair
 from loanloom.operators import outliers
+from loanloom.operators.distribution import VALUE
 from loanloom.operators.outliers import IQR_MULTIPLIER, MAD_THRESHOLD, Z_THRESHOLD
 from loanloom.quality import amounts
+from loanloom.quality.profile import NUMERIC_COLUMNS
+from loanloom.quality.screening import Screening, figure, figure_columns
 from loanloom.schema import AMOUNT
+from loanloom.sources.requests import Request
 from loanloom.sources.tables import read_table
+from loanloom.workspace import output_folder
 
 
 def iqr_outliers(
-    spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER
+    spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER, column: str = AMOUNT
 ) -> DataFrame:
-    """List the loans whose amount is at or beyond the interquartile fences."""
-    loans = read_table(spark, data_dir, "loans")
-    return outliers.iqr_outliers(loans, AMOUNT, multiplier=multiplier)
+    """List the loans whose amount, or another figure, is at or beyond the interquartile fences."""
+    return outliers.iqr_outliers(*_with_numbers(spark, data_dir, column), multiplier=multiplier)
 
 
 def mad_replace_outliers(
-    spark: SparkSession, data_dir: str, threshold: float = MAD_THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = MAD_THRESHOLD, column: str = AMOUNT
 ) -> DataFrame:
-    """Return the loans with the median in place of amounts that lie far from it."""
-    loans = read_table(spark, data_dir, "loans")
-    return outliers.replace_mad_outliers(loans, AMOUNT, "repaired_amount", threshold=threshold)
+    """Return the loans with the median in place of amounts, or other figures, far from it."""
+    loans, numbers = _with_numbers(spark, data_dir, column)
+    repaired = "repaired_amount" if numbers == AMOUNT else "repaired_value"
+    return outliers.replace_mad_outliers(loans, numbers, repaired, threshold=threshold)
 
 
 def zscore_outliers(
-    spark: SparkSession, data_dir: str, threshold: float = Z_THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = Z_THRESHOLD, column: str = AMOUNT
 ) -> DataFrame:
-    """List the loans whose amount is too many standard deviations from the mean."""
-    loans = read_table(spark, data_dir, "loans")
-    return outliers.zscore_outliers(loans, AMOUNT, threshold=threshold)
+    """List the loans whose amount, or another figure, is too many deviations from the mean."""
+    return outliers.zscore_outliers(*_with_numbers(spark, data_dir, column), threshold=threshold)
+
+
+def screen_columns_for_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    columns: Sequence[str] = NUMERIC_COLUMNS,
+    threshold: float = MAD_THRESHOLD,
+) -> DataFrame:
+    """Run all three rules on any loan columns; store the findings and the repaired loans."""
+    screening = Screening.of(read_table(spark, data_dir, "loans", further_columns=True), columns)
+    asked = {"columns": screening.columns, "threshold": threshold}
+    request = Request.over_tables(spark, "screen_columns_for_outliers", data_dir, "loans", **asked)
+    return screen_and_repair(screening, threshold, output_folder(spark, output), request)
 
 
 def county_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +73,12 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def iterative_zscore_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each state's core range of amounts, in which extremes no longer hide lesser outliers."""
     return amounts.core_ranges(read_table(spark, data_dir, "loans"))
+
+
+def _with_numbers(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The loans and the column to judge: an integer column, or any other parsed as ``value``."""
+    loans = read_table(spark, data_dir, "loans")
+    (column,) = figure_columns(loans, [name])
+    if isinstance(loans.schema[column].dataType, IntegralType):
+        return loans, column
+    return loans.withColumn(VALUE, figure(loans, column)), VALUE

@@ -11,11 +11,15 @@ from loanloom.plans.shared_sql import (
     number,
     outside,
 )
+from loanloom.quality.profile import NUMERIC_COLUMNS
 
 _INCOMES = f"(SELECT {LOAN_KEY}, {number('applicant_income_000')} AS income FROM loans)"
 _FIGURES = f"""(
 SELECT column_name, {number("cell")} AS x
 FROM ({cells("loans", ("loan_amount_000", "applicant_income_000"))}) WHERE x IS NOT NULL)"""
+_ALL_FIGURES = f"""(
+SELECT {LOAN_KEY}, column_name, {number("cell")} AS x
+FROM ({cells("loans", NUMERIC_COLUMNS, LOAN_KEY)}) WHERE x IS NOT NULL)"""
 
 IQR_OUTLIERS = f"""
 SELECT * FROM loans, (SELECT {fences("loan_amount_000")} FROM loans)
@@ -53,6 +57,13 @@ SELECT column_name, iqr_outlier, mad_outlier, zscore_outlier, count(*) AS value_
 FROM ({flagged(_FIGURES, "x", "PARTITION BY column_name")}) GROUP BY ALL
 """
 
+SCREEN_COLUMNS_FOR_OUTLIERS = f"""
+SELECT {LOAN_KEY}, column_name, x AS value, iqr_outlier, mad_outlier, zscore_outlier,
+       if(mad_outlier, middle, x) AS repaired_value
+FROM ({flagged(_ALL_FIGURES, "x", "PARTITION BY column_name")})
+WHERE iqr_outlier OR mad_outlier OR zscore_outlier
+"""
+
 ITERATIVE_ZSCORE_TRIM = """
 WITH RECURSIVE amounts AS (
     SELECT state, loan_amount_000 AS x FROM loans WHERE state IS NOT NULL AND x IS NOT NULL),

@@ -35,6 +35,9 @@ States = str | Iterable[str] | None
 # The two largest markets, which the ready-made trend jobs show unless told otherwise.
 MAIN_STATES = ("VA", "MD")
 
+# The tables of a data folder that a register is read from.
+REGISTER_TABLES = ("loans", "institutions")
+
 AMOUNT_COUNT = "amount_count"
 COPIES = "_joined_rows"
 
@@ -141,10 +144,8 @@ class Register(LoanTotals):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, further_columns: bool = False) -> Self:
         """The register stored in ``data_dir``."""
-        return cls(
-            read_table(spark, data_dir, "loans", further_columns),
-            read_table(spark, data_dir, "institutions", further_columns),
-        )
+        tables = (read_table(spark, data_dir, name, further_columns) for name in REGISTER_TABLES)
+        return cls(*tables)
 
     def with_loans(self, loans: DataFrame) -> Self:
         """Other rows with a lender key and the same roster, which is not measured again."""

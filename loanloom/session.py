@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``DEFAULT_SETTINGS``, overridden by ``settings``.
 
-    Using it is optional: every job works in the caller's own session and changes no SQL setting.
+    Using it is optional: every job works in the caller's own session.
     """
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("loanloom").config(map=merged).getOrCreate()

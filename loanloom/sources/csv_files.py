@@ -62,6 +62,7 @@ _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _PLAIN_TEXT = r'(?>[^,"]*)'
 _FIELD = rf' *+(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _ANY_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNCLOSED = rf'\A(?:{_FIELD},)*+ *+"{_QUOTED_TEXT}\z'
 _FIELD_CONTENT = rf' *+"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
@@ -81,13 +82,6 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
     return number_lines(with_origin(spark.read.text(path)).where(wanted))
 
 
-def file_stamps(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``size`` and time last ``modified`` of CSV files, without opening them."""
-    fields = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
-    listing = spark.read.format("binaryFile").load(path).select(*fields)
-    return listing.toDF("file_name", "size", "modified")
-
-
 def with_origin(text: DataFrame) -> DataFrame:
     """Lines fresh from the text source, with their file and the start of their block in it."""
     return text.select(
@@ -112,20 +106,31 @@ def number_lines(text: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).select(CSV_LINES.names)
 
 
+def is_whole(text: Column) -> Column:
+    """True for any number of well-quoted fields."""
+    return text.rlike(_ANY_FIELDS)
+
+
+def is_unclosed(text: Column) -> Column:
+    """True for well-quoted fields of which the last still lacks its closing quote."""
+    return text.rlike(_UNCLOSED)
+
+
 def line_hash() -> Column:
     """A hash of ``line_text``, by which a later change to a loaded line is noticed."""
     return F.xxhash64("line_text").alias("line_hash")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Each line's ``outcome`` and, if it is accepted, its fields typed by position.
 
     Headers and blank lines are skipped. A line with too many fields, or with quotes that do not
     enclose a whole field, is rejected and keeps its ``line_text``. A short line is padded with
-    nulls, and a field that is missing or does not fit its type is null.
+    nulls, and a field that is missing or does not fit its type is null. The ``keep`` columns stay.
     """
     texts = _split(lines, schema).select(
         *_line_columns(),
+        *keep,
         *(_field_text(f"get(fields, {i})").alias(name) for i, name in enumerate(schema.names)),
     )
     return texts.withColumns(

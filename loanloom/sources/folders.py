@@ -51,6 +51,13 @@ def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``size`` and time last ``modified`` of data files, without opening them."""
+    fields = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    listing = spark.read.format("binaryFile").load(path).select(*fields)
+    return listing.toDF("file_name", "size", "modified")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     file_system, location = locate(spark, path)

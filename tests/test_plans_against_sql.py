@@ -1,4 +1,4 @@
-"""Each job whose result has a SQL statement returns exactly what DuckDB makes of that statement."""
+"""Every job runs, and one with a SQL statement returns exactly what DuckDB makes of that."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -22,7 +22,10 @@ def compare(spark, settings, name, data_dir):
     session = spark.newSession()
     for setting, value in settings.items():
         session.conf.set(setting, value)
-    assert_matches_sql(jobs()[name](session, data_dir).drop("path"), STATEMENTS[name], data_dir)
+    result = jobs()[name](session, data_dir)
+    if STATEMENTS[name]:
+        return assert_matches_sql(result.drop("path"), STATEMENTS[name], data_dir)
+    return result.collect()
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +46,9 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("tables", CASES)
 def test_result_matches_its_statement(comparisons, tables, name):
     comparisons[tables, name].result()
+
+
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if not statement])
+@pytest.mark.parametrize("tables", CASES)
+def test_a_job_without_a_statement_has_rows_unless_its_tables_are_empty(comparisons, tables, name):
+    assert bool(comparisons[tables, name].result()) == (tables != "empty_dir")

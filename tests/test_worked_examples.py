@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loanloom.jobs.prepare import profile_and_clean, working_table
+from loanloom.plans.deliveries import checked_market_report
 from loanloom.plans.loading import sorted_year_extract
 from loanloom.quality import amounts, audits, deliveries
 from loanloom.reports import affordability, counties, lenders, markets, sizes, states
@@ -224,3 +225,21 @@ def test_the_files_of_the_extract_are_in_order(spark, tmp_path, as_on_a_cluster)
     files = sorted((tmp_path / "out" / "extract_2014").glob("part-*"))
     stored = [amount for f in files for amount in pq.read_table(f)["loan_amount_000"].to_pylist()]
     assert len(files) > 1 and stored == [*range(199, -1, -1), None]
+
+
+def test_the_checked_report_stores_its_loans_and_its_quarantine(spark, tmp_path):
+    filed = [(1, 10), (1, 10), (2, 20), (3, 30), (4, 40), (5, 9000), (6, 1), (6, 2)]
+    rows = [loan(number=number, amount=amount) for number, amount in filed]
+    data_dir = write_tables(tmp_path / "data", loans=rows, institutions=[lender()] * 2)
+    report = checked_market_report(spark, data_dir, f"{tmp_path}/out")
+
+    assert_rows(
+        report.select("stage", "total_loan_volume", "total_loan_amount"),
+        [("reported", 16, 18226), ("filed", 8, 9113)]
+        + [("deduplicated", 5, 9100), ("repaired", 5, 130)],
+    )
+    checked = spark.read.parquet(f"{tmp_path}/out/checked_loans")
+    amounts = checked.select("sequence_number", "loan_amount_000", "repaired_amount")
+    assert_rows(amounts, [(1, 10, 10), (2, 20, 20), (3, 30, 30), (4, 40, 40), (5, 9000, 30)])
+    held = spark.read.parquet(f"{tmp_path}/out/deduplication/entry=*/table=quarantine")
+    assert_rows(held.select("sequence_number", "loan_amount_000"), [(6, 1), (6, 2)])
