@@ -67,6 +67,13 @@ def balanced_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def begins_run(values: np.ndarray) -> np.ndarray:
+    """Which values begin a run of equal ones."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return begins
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of a row of items starts, followed by where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

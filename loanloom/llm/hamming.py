@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import balanced_runs, expand_ranges
+from loanloom.llm.batches import balanced_runs, begins_run, expand_ranges
 from loanloom.operators.components import connected_components
 from loanloom.operators.joins import Lookup
 from loanloom.workspace import Scratch, scratch_table, ship_package
@@ -149,7 +149,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     held = np.empty((4, 0), np.int64)
     for batch in batches:
         held = np.hstack([held, np.vstack([column.to_numpy() for column in batch.columns])])
-        starts = np.flatnonzero(_changes(held[0]))
+        starts = np.flatnonzero(begins_run(held[0]))
         for run in balanced_runs(np.diff(starts) ** 2, _PAIRS_PER_STEP):
             yield held[:, starts[run.start] : starts[run.stop]]
         held = held[:, starts.max(initial=0) :]
@@ -161,13 +161,13 @@ def _tally(
     cell: np.ndarray, first_position: np.ndarray, fingerprint: np.ndarray, group: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of entries from different groups that meet on some lists, and on how many."""
-    cell_number, meetings = np.cumsum(_changes(cell)), []
+    cell_number, meetings = np.cumsum(begins_run(cell)), []
     for position in range(_BYTES):
         listed = np.flatnonzero(first_position <= position)
         lists = cell_number[listed] << 8 | (fingerprint[listed] >> 8 * position) & 0xFF
         order = np.argsort(lists, kind="stable")
-        listed, new_list = listed[order], _changes(lists[order])
-        new_group = new_list | _changes(group[listed])
+        listed, new_list = listed[order], begins_run(lists[order])
+        new_group = new_list | begins_run(group[listed])
         earlier, later = expand_ranges(_run_ends(new_group), _run_ends(new_list))
         meetings.append(listed[earlier] * len(cell) + listed[later])
     pairs, tally = np.unique(np.concatenate(meetings), return_counts=True)
@@ -189,12 +189,5 @@ def _stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     return [nodes[is_leaf], nodes[root[is_leaf]]]
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Which values begin a run of equal ones."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
-    return begins
-
-
 def _run_ends(begins: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(begins), len(begins))[np.cumsum(begins)]

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.rows import DOCUMENT_KEY, keyed, seniority, with_fields
+from loanloom.llm.rows import DOCUMENT_KEY, keyed, let, seniority, with_fields
 from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.workspace import Scratch, scratch_table
 
@@ -45,7 +45,7 @@ class Chunker:
         def cut(lines: Column) -> Column:
             return F.transform(self.spans(lines), lambda span: _pick(lines, _line_numbers(span)))
 
-        return _let(F.split(text, "\n"), cut)
+        return let(F.split(text, "\n"), cut)
 
     def spans(self, lines: Column) -> Column:
         """The span of line numbers that each chunk of ``lines`` covers."""
@@ -58,7 +58,7 @@ class Chunker:
             return F.transform(starts, span)
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _let(_let(_let(hashes, self._rolling_hashes), self._starts), between)
+        return let(let(let(hashes, self._rolling_hashes), self._starts), between)
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         """The cyclic-polynomial hash of the lines around the gap before each line."""
@@ -186,7 +186,7 @@ def _paragraphs(lines: Column, words: int) -> Column:
 
         return F.array_compact(F.transform(line_of_word, span))
 
-    return _let(F.flatten(F.transform(lines, once_per_word)), spans)
+    return let(F.flatten(F.transform(lines, once_per_word)), spans)
 
 
 def _batches(spans: str) -> Column:
@@ -226,11 +226,11 @@ def _without(lines: Column, removed: Column, firsts: Column, chunker: Chunker) -
             text = F.array_join(_pick(lines, kept), "\n")
             return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
 
-        gone = _let(F.sort_array(spans), _covered)
-        return _let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
+        gone = let(F.sort_array(spans), _covered)
+        return let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
 
     spared = F.flatten(F.transform(firsts, lambda span: _overlapping_copies(lines, span)))
-    return _let(F.coalesce(F.array_except(removed, spared), removed), cut)
+    return let(F.coalesce(F.array_except(removed, spared), removed), cut)
 
 
 def _covered(spans: Column) -> Column:
@@ -273,13 +273,8 @@ def _pick(lines: Column, numbers: Column) -> Column:
 
 
 def _on_lines(body: Callable[[Column], Column]) -> Column:
-    return _let(F.split("text", "\n"), body)
+    return let(F.split("text", "\n"), body)
 
 
 def _rotate(bits: Column) -> Column:
-    return _let(bits, lambda b: F.shiftleft(b, 1).bitwiseOR(F.shiftrightunsigned(b, 63)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, not again for each element of a loop in it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(bits, lambda b: F.shiftleft(b, 1).bitwiseOR(F.shiftrightunsigned(b, 63)))

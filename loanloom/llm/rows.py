@@ -1,6 +1,7 @@
 """Adding results to a caller's rows, whatever further columns and repeated ids they have."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def seniority(*further: str) -> Column:
 def with_fields(df: DataFrame, record: Column, columns: str = "*") -> DataFrame:
     """``columns`` and the fields of the struct ``record``, which replace columns of their names."""
     name = f"record_{uuid.uuid4().hex}"
-    packed = df.select(columns, record.alias(name))
+    packed = df.withColumn(name, record).select(columns, name)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, not again for each element of a loop in it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
