@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm import quality_rules
+from loanloom.llm.centroids import KMeans
 from loanloom.llm.decontamination import find_contamination
+from loanloom.llm.filter_audit import audit_standard_filters
 from loanloom.llm.line_chunks import remove_repeated_chunks
 from loanloom.llm.pieces import encode_pieces
 from loanloom.llm.simhash import simhash_components
+from loanloom.llm.suffix_dedup import MIN_BYTES, remove_repeated_substrings
 from loanloom.llm.tables import read_corpus
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.toxicity import ToxicityModel, score_toxicity
@@ -119,3 +122,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "passages")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str, part: str = "source") -> DataFrame:
+    """What each of five common filters removes from each source, in every order of the five."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_standard_filters(docs, labels, part)
+
+
+def substring_dedup(
+    spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES, keep_first: bool = False
+) -> DataFrame:
+    """How much of each document lies in long strings that repeat, and a digest of the rest."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_substrings(docs, min_bytes, keep_first).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = KMeans.clusters,
+    rounds: int = KMeans.rounds,
+    dimensions: int = KMeans.dimensions,
+) -> DataFrame:
+    """Each embedding's k-means cluster and distance, with the inertia and its centroid's digest."""
+    fitted = KMeans(clusters, rounds, dimensions).fit(read_corpus(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    facts = fitted.clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    described = fitted.assignments.join(F.broadcast(facts), "cluster")
+    return described.select("vec_id", "cluster", "distance", *facts.columns[1:])

@@ -9,6 +9,7 @@ CORPUS_TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
