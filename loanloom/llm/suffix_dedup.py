@@ -31,6 +31,7 @@ MIN_BYTES = 200
 CELL_STRETCHES = 512
 
 _NARROWING = 4
+_BUCKETS_PER_SLOT = 16
 
 
 def remove_repeated_substrings(
@@ -81,9 +82,7 @@ def _find(texts: DataFrame, anchors: Anchors, cell_size: int, scratch: Scratch)
     results = layout(suffix_matches.RESULT_COLUMNS)
     list_anchors = partial(suffix_matches.list_anchors, anchors)
     listed = scratch.table(texts.mapInArrow(list_anchors, layout(suffix_matches.ANCHOR_COLUMNS)))
-    shared = Lookup(scratch.table(_larger_than(1, listed).drop("count")), ["bucket"])
-    suspects = shared.matching(listed).groupBy(DOCUMENT_KEY).agg(F.collect_set("start"))
-    wanted = Lookup(scratch.table(suspects.toDF(*DOCUMENT_KEY, "suspects")), DOCUMENT_KEY)
+    wanted = Lookup(_suspects(listed, scratch), DOCUMENT_KEY)
     match_nearby = partial(suffix_matches.match_nearby, anchors, cell_size)
     rounds = [scratch.table(wanted.matching(texts).mapInArrow(match_nearby, results))]
 
@@ -99,6 +98,23 @@ def _find(texts: DataFrame, anchors: Anchors, cell_size: int, scratch: Scratch)
         stretches = _narrowed(_still_open(rounds[-1]), leads, anchors.depth)
 
 
+def _suspects(listed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Where the stretches of each document start that share their bucket with another.
+
+    The shared buckets are looked up several to a row, which takes a fraction of the memory.
+    """
+    shared = scratch.table(_larger_than(1, listed).drop("count"))
+    slot = F.pmod("bucket", F.lit(shared.count() // _BUCKETS_PER_SLOT + 1)).alias("slot")
+    slots = scratch.table(shared.groupBy(slot).agg(F.collect_list("bucket").alias("buckets")))
+    return scratch.table(
+        Lookup(slots, ["slot"])
+        .matching(listed.select("*", slot))
+        .where(F.array_contains("buckets", F.col("bucket")))
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.collect_set("start").alias("suspects"))
+    )
+
+
 def _larger_than(size: int, stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("bucket").count().where(F.col("count") > size)
 

@@ -21,8 +21,8 @@ ANCHOR_COLUMNS = "start long, bucket long"
 RESULT_COLUMNS = "start long, lead long, bucket long, bytes binary, stop long, is_copy boolean"
 
 _STRETCH = [*DOCUMENT_KEY, "start", "lead", "bucket", "bytes"]
-_SUFFIXES_PER_SORT = 2**13
-_STRETCHES_PER_STEP = 2**13
+_SUFFIXES_PER_SORT = 2**11
+_STRETCHES_PER_STEP = 2**11
 
 
 def list_anchors(anchors: Anchors, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +58,8 @@ def match_cells(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         return _match(cells, begins_run(cells["cell"].to_numpy()), is_split, depth)
 
     held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
+    for step in _in_steps(batches):
+        rows = pa.concat_batches([*held, step])
         last_cell = np.flatnonzero(begins_run(rows["cell"].to_numpy())).max(initial=0)
         if last_cell:
             yield from match(rows[:last_cell])
@@ -131,6 +131,12 @@ def _with_key(source: pa.RecordBatch, rows: np.ndarray, **columns: object) -> pa
     return pa.record_batch({key: source[key].take(rows) for key in DOCUMENT_KEY} | columns)
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _STRETCHES_PER_STEP):
+            yield batch[start : start + _STRETCHES_PER_STEP]
+
+
 def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for part in filter(len, parts):
