@@ -16,13 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.rows import DOCUMENT_KEY, keyed, let, seniority, with_fields
-from loanloom.operators.joins import Lookup, null_safe_join
+from loanloom.llm.rows import DOCUMENT_KEY, keyed, let, maximal_runs, seniority, with_fields
+from loanloom.operators.joins import Lookup
 from loanloom.workspace import Scratch, scratch_table
 
 PARAGRAPH_WORDS = 50
-# Overlapping spans hold a text many times over, so their bytes are put together in batches.
-_BATCH_SPANS = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,14 +95,15 @@ def remove_repeated_chunks(
 
     Null texts, texts of one short line and chunks of white space stay as they are. Any other copy
     of an earlier text becomes empty. Rows that are equal in id and text are one document and get
-    the same result; null ids rank last, and ties go by a hash of the text.
+    the same result; null ids rank last, and ties go by a hash of the text. Texts of any length are
+    read whole, at a cost in proportion to it.
     """
     if paragraph_words is not None and paragraph_words < 0:
         raise ValueError("a paragraph cannot have a negative number of words")
     rows = keyed(docs)
     removals = Lookup(_later_occurrences(rows.drop("row"), chunker, paragraph_words), DOCUMENT_KEY)
     untouched = _outcome(F.col("text"), F.lit(0), F.lit(0))
-    rewritten = _on_lines(lambda lines: _without(lines, F.col("removed"), F.col("firsts"), chunker))
+    rewritten = _on_lines(lambda lines: _without(lines, F.col("removed"), chunker))
     outcome = F.when(F.col("removed").isNull(), untouched).otherwise(rewritten)
     result = with_fields(removals.attach(rows), outcome, "row.*")
     if "n_chars" not in docs.columns:
@@ -115,7 +114,7 @@ def remove_repeated_chunks(
 
 
 def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int | None) -> DataFrame:
-    """The spans to be ``removed``, for each document that has any, and its ``firsts`` that stay."""
+    """The spans to be ``removed``, for each document that has any."""
 
     def hashes(lines: Column) -> Column:
         def with_hash(span: Column) -> Column:
@@ -130,31 +129,74 @@ def _later_occurrences(rows: DataFrame, chunker: Chunker, paragraph_words: int |
         nominated = rows.select(*DOCUMENT_KEY, F.inline_outer(_on_lines(hashes)))
         hashed = scratch.table(nominated.where(F.col("span").isNotNull()))
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-        suspects = scratch.table(
-            Lookup(scratch.table(repeated), ["hash"])
-            .matching(hashed)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_set("span").alias("suspects"))
-        )
-
-        # Grouping by the bytes themselves is the comparison. Each task first reduces the copies
-        # of a chunk to one row, so a chunk that is everywhere weighs no more than any other.
-        suspect_chunks = _on_lines(lambda lines: _with_content(lines, F.col("batch")))
-        firsts = (
-            Lookup(suspects, DOCUMENT_KEY)
-            .matching(rows)
-            .select(*DOCUMENT_KEY, "text", F.explode_outer(_batches("suspects")).alias("batch"))
-            .select(*DOCUMENT_KEY, F.inline_outer(suspect_chunks))
-            .groupBy("content")
-            .agg(F.min(seniority("span")).alias("first"))
-            .select("first.*")
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_list("span").alias("firsts"))
-        )
-        removed = F.coalesce(F.array_except("suspects", "firsts"), "suspects").alias("removed")
-        judged = null_safe_join(suspects, firsts, DOCUMENT_KEY)
-        later = judged.select(*DOCUMENT_KEY, removed, "firsts")
-        return scratch_table(later.where(F.array_size("removed") > 0))
+        suspects = scratch.table(Lookup(scratch.table(repeated), ["hash"]).matching(hashed))
+        claims = scratch.table(_with_sources(suspects, "hash", scratch))
+
+        refuted = Lookup(scratch.table(_refuted_sources(claims, rows, scratch)), ["source"])
+        if not refuted.table.isEmpty():
+            # Some hashes have collided. The spans in question are grouped by their bytes instead.
+            spelled_out = _with_content(refuted.matching(claims), rows, scratch)
+            exact = _with_sources(scratch.table(spelled_out), "content", scratch)
+            claims = refuted.unmatched(claims).unionByName(exact)
+        removed = F.collect_set("span").alias("removed")
+        return scratch_table(claims.where(_is_later()).groupBy(DOCUMENT_KEY).agg(removed))
+
+
+def _with_sources(spans: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Each span with the ``source`` document and the ``source_span`` of the first with its key."""
+    firsts = scratch.table(spans.groupBy(key).agg(F.min(seniority("span")).alias("first")))
+    source = F.struct(*(F.col("first")[name].alias(name) for name in DOCUMENT_KEY))
+    claim = source.alias("source"), F.col("first.span").alias("source_span")
+    return Lookup(firsts, [key]).matching(spans).select(*DOCUMENT_KEY, "span", *claim)
+
+
+def _is_later() -> Column:
+    """Whether a span stands after the end of its source."""
+    (first, _), (_, source_last) = _ends(F.col("span")), _ends(F.col("source_span"))
+    return (F.struct(*DOCUMENT_KEY) != F.col("source")) | (first > source_last)
+
+
+def _refuted_sources(claims: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sources from which some span with the same hash differs.
+
+    Overlapping spans hold a passage of short lines many times over. So neighbours with one source
+    and one distance to it are joined into a maximal run, whose bytes are compared once. Each task
+    sends two of the copies of a run, so one that is everywhere weighs no more than any other.
+    """
+    (first, last), (source_first, _) = _ends(F.col("span")), _ends(F.col("source_span"))
+    ranges = {"start": first, "stop": last + 1, "shift": first - source_first}
+    later = claims.where(_is_later()).withColumns(ranges)
+    start, end, shift = F.col("start"), F.col("stop") - 1, F.col("shift")
+    runs = maximal_runs(later, [*DOCUMENT_KEY, "source", "shift"]).withColumns(
+        {"span": _span(start, end), "source_span": _span(start - shift, end - shift)}
+    )
+    original = F.col("source").withField("span", F.col("source_span"))
+    both_sides = F.inline(F.array(F.struct(*DOCUMENT_KEY, "span"), original))
+    sides = runs.select("source", "source_span", both_sides)
+    return (
+        _with_content(sides, rows, scratch)
+        .groupBy("source", "source_span")
+        .agg((F.min("content") != F.max("content")).alias("differs"))
+        .where("differs")
+        .select("source")
+        .distinct()
+    )
+
+
+def _with_content(claims: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct claims with their span's ``content``. Each text is split only once."""
+    claim = F.struct("span", "source", "source_span")
+    asked = claims.groupBy(DOCUMENT_KEY).agg(F.collect_set(claim).alias("asked"))
+    span = F.col("span")
+    content = F.array_join(F.slice("lines", _ends(span)[0] + 1, _length(span)), "\n")
+    return (
+        Lookup(scratch.table(asked), DOCUMENT_KEY)
+        .matching(rows)
+        .withColumn("lines", F.split("text", "\n"))
+        .select(*DOCUMENT_KEY, "lines", F.inline("asked"))
+        .withColumn("content", content)
+        .drop("lines")
+    )
 
 
 def _chunk_hash(content: Column) -> Column:
@@ -189,48 +231,18 @@ def _paragraphs(lines: Column, words: int) -> Column:
     return let(F.flatten(F.transform(lines, once_per_word)), spans)
 
 
-def _batches(spans: str) -> Column:
-    starts = F.sequence(F.lit(1), F.array_size(spans), F.lit(_BATCH_SPANS))
-    return F.transform(starts, lambda start: F.slice(spans, start, _BATCH_SPANS))
-
-
 def _content(lines: Column, span: Column) -> Column:
     return F.array_join(_pick(lines, _line_numbers(span)), "\n")
 
 
-def _with_content(lines: Column, spans: Column) -> Column:
-    def passage(span: Column) -> Column:
-        return F.struct(span.alias("span"), _content(lines, span).alias("content"))
-
-    return F.transform(spans, passage)
-
-
-def _overlapping_copies(lines: Column, span: Column) -> Column:
-    """The spans that begin inside ``span`` and hold the same lines."""
-    first, last = _ends(span)
-
-    def copy(shift: Column) -> Column:
-        def recurs(number: Column) -> Column:
-            return lines[number].eqNullSafe(F.get(lines, number + shift))
-
-        is_copy = recurs(first) & F.forall(_line_numbers(span), recurs)
-        return F.when(is_copy, _span(first + shift, last + shift))
-
-    return F.array_compact(F.transform(F.sequence(F.lit(0), last - first), copy))
-
-
-def _without(lines: Column, removed: Column, firsts: Column, chunker: Chunker) -> Column:
-    def cut(spans: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            chunks = F.array_size(F.array_intersect(_chunks(lines, chunker), spans))
-            text = F.array_join(_pick(lines, kept), "\n")
-            return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
-
-        gone = let(F.sort_array(spans), _covered)
-        return let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
+def _without(lines: Column, removed: Column, chunker: Chunker) -> Column:
+    def outcome(kept: Column) -> Column:
+        chunks = F.array_size(F.array_intersect(_chunks(lines, chunker), removed))
+        text = F.array_join(_pick(lines, kept), "\n")
+        return _outcome(text, chunks, F.array_size(lines) - F.array_size(kept))
 
-    spared = F.flatten(F.transform(firsts, lambda span: _overlapping_copies(lines, span)))
-    return let(F.coalesce(F.array_except(removed, spared), removed), cut)
+    gone = let(F.sort_array(removed), _covered)
+    return let(F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone), outcome)
 
 
 def _covered(spans: Column) -> Column:

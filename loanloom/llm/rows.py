@@ -1,9 +1,9 @@
 """Adding results to a caller's rows, whatever further columns and repeated ids they have."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that agree in id and text are one document. An id that is null or reused for another text
@@ -38,3 +38,22 @@ def with_fields(df: DataFrame, record: Column, columns: str = "*") -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, not again for each element of a loop in it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def maximal_runs(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ranges from ``start`` to before ``stop``, with those that touch made one."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "stop")
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("start") > F.max("stop").over(earlier))
+        .withColumn("run", F.count_if("after_gap").over(so_far))
+        .groupBy(*keys, "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("run")
+    )
+
+
+def document_spans(ranges: DataFrame) -> DataFrame:
+    """Each document's ``maximal_runs``, in order, as ``spans``."""
+    spans = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+    return maximal_runs(ranges, DOCUMENT_KEY).groupBy(DOCUMENT_KEY).agg(spans)

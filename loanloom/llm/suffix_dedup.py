@@ -15,14 +15,14 @@ Hashes only decide which suffixes are sorted together. Every match is one of the
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loanloom.llm import suffix_matches
 from loanloom.llm.anchors import Anchors
 from loanloom.llm.batches import prepare_tasks
-from loanloom.llm.rows import DOCUMENT_KEY, keyed, let, with_fields
+from loanloom.llm.rows import DOCUMENT_KEY, document_spans, keyed, let, with_fields
 from loanloom.operators.joins import Lookup
 from loanloom.settings import shuffle_tasks
 from loanloom.workspace import Scratch, scratch_table
@@ -63,7 +63,7 @@ def remove_repeated_substrings(
         texts = rows.select(*DOCUMENT_KEY, F.col("text").cast("binary"))
         long_enough = texts.where(F.length("text") >= min_bytes)
         findings = _find(long_enough, Anchors(min_bytes), cell_stretches, scratch)
-        spans = scratch_table(_maximal_runs(findings.where("is_copy") if keep_first else findings))
+        spans = scratch_table(document_spans(findings.where("is_copy") if keep_first else findings))
     result = with_fields(Lookup(spans, DOCUMENT_KEY).attach(rows), _without_spans(), "row.*")
     if "n_chars" not in docs.columns:
         return result
@@ -157,20 +157,6 @@ def _narrowed(stretches: DataFrame, leads: int, depth: int) -> DataFrame:
     )
 
 
-def _maximal_runs(findings: DataFrame) -> DataFrame:
-    """Each document's ``spans``: its findings in order, with those that touch made one."""
-    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "stop")
-    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    return (
-        findings.withColumn("after_gap", F.col("start") > F.max("stop").over(earlier))
-        .withColumn("run", F.count_if("after_gap").over(so_far))
-        .groupBy(*DOCUMENT_KEY, "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    )
-
-
 def _without_spans() -> Column:
     spans, size = F.col("spans"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     content = F.coalesce("text", F.lit("")).cast("binary")

@@ -70,8 +70,9 @@ def test_it_matches_a_plain_loop(spark, either_scale):
     assert_rows(remove_repeated_chunks(documents(spark, rows[::-1])), plain_dedup(rows))
 
 
-def test_a_shifted_passage_goes_but_for_its_edges_and_its_first_occurrence_stays():
-    results = [text.split("\n") for _, text, _, _ in plain_dedup(enumerate(TEXTS[:5]))]
+def test_a_shifted_passage_goes_but_for_its_edges_and_its_first_occurrence_stays(spark):
+    result = remove_repeated_chunks(documents(spark, enumerate(TEXTS[:5])), paragraph_words=None)
+    results = [row.text.split("\n") for row in result.sort("doc_id").collect()]
     assert results[0] == TEXTS[0].split("\n")
     for text, rest in zip(TEXTS[1:], results[1:]):
         assert set(rest) >= set(text.split("\n")) - set(PASSAGE)
@@ -110,13 +111,28 @@ def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
     assert_rows(result.select("doc_id", "text"), [(1, f"{line}\n{line}"), (2, "a\nb")])
 
 
-def test_a_passage_of_more_spans_than_a_batch_goes_whole(spark):
+def test_a_passage_of_very_many_spans_goes_whole(spark):
     passage = "\n".join(f"{n} {prose(n, 20)}" for n in range(10_100))
     rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd")]
     result = remove_repeated_chunks(documents(spark, rows))
     assert_rows(result.select("doc_id", "text"), [rows[0], (2, "c\nd")])
 
 
+def test_copies_made_of_short_lines_are_compared_only_once(spark, monkeypatch):
+    compared, with_content = [], line_chunks._with_content
+
+    def measured(*arguments):
+        spans = with_content(*arguments)
+        compared.append(spans.agg(F.sum(F.length("content"))).first()[0])
+        return spans
+
+    monkeypatch.setattr(line_chunks, "_with_content", measured)
+    texts = ["\n".join(f"item {doc}.{line}" for line in range(300)) for doc in range(10)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts * 2)))
+    assert_rows(result.select("doc_id", "text"), enumerate(texts + [""] * 10))
+    assert compared == [2 * sum(map(len, texts))]
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_hash", lambda content: F.length(content) % 2)
     rows = list(enumerate(TEXTS[:11]))
