@@ -7,6 +7,7 @@ traced back from the end.
 
 from collections import deque
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,6 +18,7 @@ NO_PIECE = -1
 # Runs up to this length are searched side by side with NumPy, and longer ones one by one.
 _SIDE_BY_SIDE_CHARS = 96
 _MEMO_BITS = 20
+_CACHE_ENTRIES = 2**16
 
 
 class PieceAutomaton:
@@ -53,6 +55,14 @@ class PieceAutomaton:
             state = self._failure[state]
         return self._children[state].get(character, 0)
 
+    def outputs(self, state: int) -> list[tuple[int, int]]:
+        """The pieces that end in a state, longest first, each with its length."""
+        found, piece = [], self.longest.item(state)
+        while piece != NO_PIECE:
+            found.append((piece, self.lengths.item(piece)))
+            piece = self.shorter.item(piece)
+        return found
+
     def _insert(self, text: str) -> int:
         state = 0
         for character in map(ord, text):
@@ -67,15 +77,21 @@ class Viterbi:
     """Finds the pieces with the highest sum of ``score(previous piece, piece)``.
 
     Before a run's first piece stands the unknown one. No path scores above ``ceiling``, so a
-    position that reaches it is settled. On a tie the longer last piece wins.
+    position that reaches it is settled. On a tie the longer last piece wins. Scores are rounded to
+    single precision, as a model file holds them, and summed as doubles in runs of any length.
     """
 
     def __init__(
         self, automaton: PieceAutomaton, score: Callable[[int, int], float], ceiling: float
     ) -> None:
-        self._automaton, self._score, self._ceiling = automaton, score, ceiling
+        def rounded(previous: int, piece: int) -> float:
+            return float(np.float32(score(previous, piece)))
+
+        self._automaton, self._ceiling = automaton, ceiling
         self._steps = _Memo(automaton.step, np.int32)
         self._scores = _Memo(score, np.float32)
+        self._score = lru_cache(_CACHE_ENTRIES)(rounded)
+        self._outputs = lru_cache(_CACHE_ENTRIES)(automaton.outputs)
 
     def best_paths(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For runs of code points, the chosen piece that ends at each of them, or ``NO_PIECE``."""
@@ -92,12 +108,12 @@ class Viterbi:
         best, last = [0.0], [automaton.unknown]
         for end, character in enumerate(characters, 1):
             state = automaton.step(state, character)
-            piece, top, winner = automaton.longest.item(state), -np.inf, NO_PIECE
-            while piece != NO_PIECE and top < self._ceiling:
-                start = end - automaton.lengths.item(piece)
-                if (score := best[start] + self._score(last[start], piece)) > top:
+            top, winner = -np.inf, automaton.unknown
+            for piece, length in self._outputs(state):
+                if (score := best[end - length] + self._score(last[end - length], piece)) > top:
                     top, winner = score, piece
-                piece = automaton.shorter.item(piece)
+                if score >= self._ceiling:
+                    break
             best.append(top)
             last.append(winner)
         end = len(characters)

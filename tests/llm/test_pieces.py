@@ -4,6 +4,7 @@ import random
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from loanloom.llm import piece_search
 from loanloom.llm.piece_model import PieceDecoder, PieceEncoder, parse_model
-from loanloom.llm.piece_search import NO_PIECE, PieceAutomaton
+from loanloom.llm.piece_search import NO_PIECE, PieceAutomaton, Viterbi
 from loanloom.llm.pieces import decode_pieces, encode_pieces
 from loanloom.llm.plans import PIECE_MODEL, tokenizer_path
 from tests.comparing import assert_rows
@@ -160,3 +162,18 @@ def test_odd_ids_and_empty_tables(spark, model_file):
     lists = table(spark, rows, "token_ids array<long>")
     assert_rows(decode_pieces(lists, model_file).select("text"), [("",), ("",), ("a" + " ⁇ " * 3,)])
     assert not decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).collect()
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_ties_fall_alike_in_runs_of_any_length(monkeypatch, seed):
+    draw = np.random.default_rng(seed)
+    texts = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("ab", repeat=n)]
+    # Tenths tie in many ways, and how they were rounded then decides.
+    scores = [-9, *(draw.integers(-1, 2) / 10 - len(text) / 10 for text in texts)]
+    automaton = PieceAutomaton({text: number for number, text in enumerate(texts, 1)}, unknown=0)
+    search = Viterbi(automaton, lambda _, piece: scores[piece], ceiling=np.inf)
+    characters, offsets = draw.choice([97, 98, 99], 4000, p=[0.5, 0.49, 0.01]), np.arange(101) * 40
+
+    side_by_side = search.best_paths(characters, offsets)
+    monkeypatch.setattr(piece_search, "_SIDE_BY_SIDE_CHARS", 0)
+    assert np.array_equal(search.best_paths(characters, offsets), side_by_side)
