@@ -40,7 +40,10 @@ class Lexicon:
 
     @classmethod
     def fit(cls, examples: DataFrame, max_tokens: int) -> Self:
-        """Learn from ``text`` and ``label``, keeping the ``max_tokens`` with the most evidence."""
+        """Learn from ``text`` and ``label``, keeping every significant token.
+
+        The lexicon is sent to all tasks, so more than ``max_tokens`` of them are an error.
+        """
         size = F.octet_length("text").cast("long")
         marked, total = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
         share = ((marked or 0) + 1) / ((total or 0) + 2)
@@ -57,8 +60,9 @@ class Lexicon:
             "without_marked": _weight(plain, F.greatest(marked - 1, F.lit(0)), share),
         }
         listed = counts.withColumns(weights).where(F.greatest(*weights) > 0)
-        evidence = marked * F.col("log_odds")
-        table = listed.orderBy(evidence.desc(), "token").limit(max_tokens).toArrow()
+        table = listed.orderBy("token").limit(max_tokens + 1).toArrow()
+        if len(table) > max_tokens:
+            raise ValueError(f"over {max_tokens} tokens are significant; raise max_tokens")
         log_odds, *without_own = (table[name].to_numpy() for name in weights)
         return cls(table["token"].combine_chunks(), log_odds, tuple(without_own))
 

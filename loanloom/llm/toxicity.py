@@ -59,9 +59,9 @@ class ToxicityModel:
         """Learn from the texts of at most ``max_examples`` labelled ids, chosen by their hash.
 
         ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null in either are skipped,
-        and an id with both labels is toxic. Copies and most near copies of a text count once. At
-        most ``max_tokens`` tokens enter the lexicon. Without labels of both kinds the lexicon is
-        empty, and no text scores 0.5 or more.
+        and an id with both labels is toxic. Copies and most near copies of a text count once. All
+        significant tokens enter the lexicon; more than ``max_tokens`` raise ``ValueError``. Without
+        labels of both kinds the lexicon is empty, and no text scores 0.5 or more.
         """
         with Scratch(docs.sparkSession) as scratch:
             examples = scratch.table(_examples(docs, labels, max_examples))

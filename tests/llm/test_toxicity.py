@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanloom.llm import toxicity
+from loanloom.llm.lexicon import Lexicon
 from loanloom.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from loanloom.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
@@ -123,3 +125,28 @@ def test_without_labels_of_both_kinds_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, made_up_text(1, True))])
     untaught = ToxicityModel.fit(docs, table(spark, marks, LABELS))
     assert score_toxicity(docs, untaught).first().score < 0.5
+
+
+def plain_lexicon(examples):
+    """Log-odds of words and stems under a prior of ten documents, where they are significant."""
+    seen, sizes = (Counter(), Counter()), [1, 1]
+    for text, label in examples:
+        words = set(text.split())
+        seen[label].update(words | {f"{w[:n]}-" for w in words for n in (5, 7) if len(w) > n})
+        sizes[label] += len(text.encode())
+    shares = [size / sum(sizes) for size in sizes]
+    for token in seen[1]:
+        plain, marked = (seen[label][token] + 10 * shares[label] for label in (0, 1))
+        log_odds = math.log(marked / shares[1] / (plain / shares[0]))
+        if log_odds >= 1.5 and log_odds >= 3 * math.sqrt(1 / marked + 1 / plain):
+            yield token, log_odds
+
+
+def test_the_lexicon_holds_every_significant_token_or_is_refused(spark):
+    rows = [(made_up_text(n, n % 6 == 0), int(n % 6 == 0)) for n in range(400)]
+    examples, expected = table(spark, rows, "text string, label int"), dict(plain_lexicon(rows))
+    lexicon = Lexicon.fit(examples, max_tokens=1000)
+    weights = zip(lexicon.tokens.to_pylist(), lexicon.log_odds)
+    assert {token: weight for token, weight in weights if weight} == pytest.approx(expected)
+    with pytest.raises(ValueError, match="raise max_tokens"):
+        Lexicon.fit(examples, max_tokens=len(expected) - 1)
