@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import balanced_runs, begins_run, expand_ranges
 from loanloom.operators.components import connected_components
-from loanloom.operators.joins import Lookup
+from loanloom.operators.joins import Lookup, null_safe_join
 from loanloom.workspace import Scratch, scratch_table, ship_package
 
 PART_SIZE = 256
@@ -38,7 +38,7 @@ def hamming_groups(
 
     A shard of more than ``part_size`` entries, as a mass of near copies makes, is cut into parts
     that are searched apart. That already joins most of the mass. The parts then meet each other
-    in tiles, leaving out pairs that are known to be joined, so no link is lost.
+    in tiles, leaving out only pairs that are known to be joined or to be far apart.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError("only distances of 0 to 7 bits guarantee a shared byte")
@@ -54,7 +54,9 @@ def hamming_groups(
         if crowded.table.isEmpty():
             return groups
 
-        tiled = _tiles(crowded.matching(index.entries(groups)), part_size, scratch)
+        masses = Lookup(_masses(groups, part_size, scratch), ["group"])
+        members = masses.attach(crowded.matching(index.entries(groups)))
+        tiled = _tiles(scratch.table(members), max_distance, part_size, scratch)
         links = scratch.table(index.links(tiled, F.col("tile")))
         return groups if links.isEmpty() else _merge(groups, links)
 
@@ -69,28 +71,42 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return scratch_table(merged.select("fingerprint", F.coalesce("merged", "group").alias("group")))
 
 
-def _tiles(entries: DataFrame, part_size: int, scratch: Scratch) -> DataFrame:
-    """Copy entries into tiles so that any two of a shard meet, except in its largest group."""
-    shards = (
-        entries.groupBy("shard", "size", "group")
-        .count()
-        .groupBy("shard", "size")
-        .agg(F.max(F.struct("count", "group")).alias("core"))
-        .where(F.col("core.count") < F.col("size"))
-        .select(
-            "shard",
-            F.col("core.group").alias("core"),
-            F.ceil(F.col("core.count") / part_size).alias("core_parts"),
-            F.ceil((F.col("size") - F.col("core.count")) / part_size).alias("other_parts"),
-        )
-    )
-    in_core = F.col("group") == F.col("core")
-    core, others = F.col("core_parts"), F.col("other_parts")
-    own = F.when(in_core, others + _part(core)).otherwise(_part(others))
-    partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + core) - 1)
-    placed = Lookup(scratch.table(shards), ["shard"]).matching(entries)
-    placed = placed.withColumn("partner", F.explode(partners))
-    return placed.withColumn("tile", F.array(F.least(own, "partner"), F.greatest(own, "partner")))
+def _masses(groups: DataFrame, part_size: int, scratch: Scratch) -> DataFrame:
+    """The groups that fill a part: the ``pivot`` of their majority bits, and their ``radius``."""
+    sizes = groups.groupBy("group").count().where(F.col("count") >= part_size)
+    members = Lookup(scratch.table(sizes.select("group")), ["group"]).matching(groups)
+    bits = members.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    majority = F.expr("if(avg(getbit(fingerprint, bit)) > 0.5, shiftleft(1L, bit), 0) AS value")
+    votes = bits.groupBy("group", "bit").agg(majority)
+    pivots = scratch.table(votes.groupBy("group").agg(F.bit_or("value").alias("pivot")))
+    placed = Lookup(pivots, ["group"]).matching(groups).withColumn("mass", F.col("group"))
+    radii = placed.groupBy("group", "mass", "pivot").agg(F.max(_from_pivot()).alias("radius"))
+    return scratch.table(radii)
+
+
+def _from_pivot() -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("pivot")))
+
+
+def _tiles(entries: DataFrame, max_distance: int, part_size: int, scratch: Scratch) -> DataFrame:
+    """Copy entries into tiles, so that any two of a shard meet if they could add a link.
+
+    A shard's camps are its masses and, under a null ``mass``, all its other entries. A mass never
+    meets itself. By the triangle inequality, it need not meet an entry either that is further from
+    its pivot than its radius and ``max_distance`` together.
+    """
+    camps = entries.select("shard", F.col("mass").alias("rival"), "pivot", "radius").distinct()
+    faced = Lookup(scratch.table(camps), ["shard"]).matching(entries.drop("pivot", "radius"))
+    mass, rival = F.col("mass"), F.col("rival")
+    in_reach = ~rival.eqNullSafe(mass) & (_from_pivot() <= F.col("radius") + max_distance)
+    sides, meeting = faced.where(rival.isNull() | in_reach), ["shard", "mass", "rival"]
+
+    parts = scratch.table(sides.groupBy(meeting).agg(F.ceil(F.count("*") / part_size).alias("own")))
+    both = null_safe_join(parts, parts.toDF("shard", "rival", "mass", "theirs"), meeting, "inner")
+    placed = Lookup(scratch.table(both), meeting).matching(sides)
+    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("theirs") - 1)))
+    ends = F.xxhash64(mass, _part(F.col("own"))), F.xxhash64(rival, "partner")
+    return placed.withColumn("tile", F.sort_array(F.array(*ends)))
 
 
 @dataclass(frozen=True)

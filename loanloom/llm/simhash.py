@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import over_texts
 from loanloom.llm.hamming import hamming_groups
 from loanloom.llm.rows import DOCUMENT_KEY, keyed, seniority
-from loanloom.llm.words import shingle_hashes
+from loanloom.llm.words import shingle_blocks
 from loanloom.operators.joins import Lookup
 from loanloom.workspace import Scratch, scratch_table
 
@@ -26,7 +26,8 @@ def simhash_components(
     A fingerprint's bit is set if it is set in the hashes of over half of the text's shingles.
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
     component is named after the smallest id that links lead to; null only if it has no other.
-    Null and blank texts have the fingerprint zero. Further columns are ignored.
+    Null and blank texts have the fingerprint zero. Further columns are ignored. A text of any
+    length counts whole, and is gone through in blocks.
     """
     prints = _fingerprints(keyed(docs), shingle_words)
     components = Lookup(_components(prints, max_distance), ["fingerprint"])
@@ -73,9 +74,11 @@ def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
 def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
     majorities = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
-        hashes = shingle_hashes(text, shingle_words)
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+        votes = shingles = 0
+        for hashes in shingle_blocks(text, shingle_words):
+            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+            votes, shingles = votes + bits.sum(axis=0, dtype=np.uint32), shingles + len(hashes)
+        majorities[row] = votes > shingles // 2
     return pa.array(np.packbits(majorities).view(np.int64))
 
 

@@ -1,5 +1,7 @@
 """Splitting texts into words and word shingles."""
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 from typing import NamedTuple
 
@@ -12,6 +14,9 @@ from loanloom.llm.batches import cut_bytes, offsets_of, raw_bytes
 # The seed of Spark's xxhash64, so that a shingle's hash can be reproduced in SQL.
 SHINGLE_SEED = 42
 
+# A stretch of a long text that ends between two words.
+_BLOCK = re.compile(rb"(?s).{1,%d}\S*" % 2**17)
+
 # Lower-cases A-Z, keeps digits and all bytes outside ASCII, and turns the rest into zero.
 _FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0 for b in range(256)).lower()
 
@@ -58,7 +63,21 @@ def shingle_hashes(text: bytes, length: int) -> np.ndarray:
 
     Here words are what ASCII white space separates, with A-Z lower-cased.
     """
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(length, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
+    return np.concatenate(list(shingle_blocks(text, length)))
+
+
+def shingle_blocks(text: bytes, length: int) -> Iterator[np.ndarray]:
+    """``shingle_hashes`` in blocks, so that the words of a long text are never held all at once."""
+    words: list[bytes] = []
+    is_short = True
+    for block in _BLOCK.finditer(text):
+        words = words[max(0, len(words) - length + 1) :] + block[0].lower().split()
+        is_short &= len(words) < length
+        yield _hash_shingles(words, length)
+    if is_short:
+        yield _hash_shingles(words, len(words))
+
+
+def _hash_shingles(words: list[bytes], length: int) -> np.ndarray:
+    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(length))))
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from loanloom.llm import hamming
 from loanloom.llm.hamming import hamming_groups
 from loanloom.llm.simhash import drop_near_duplicates, simhash_components
+from loanloom.workspace import Scratch
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 
@@ -52,7 +53,7 @@ def assert_groups(spark, prints, max_distance, **options):
     assert sorted(found.values(), key=min) == sorted(expected.values(), key=min)
 
 
-@pytest.mark.parametrize("max_distance, shard_bytes", [(4, 2), (4, 4), (2, 3), (7, 1)])
+@pytest.mark.parametrize("max_distance, shard_bytes", [(4, 2), (4, 3), (4, 4), (2, 3), (7, 1)])
 def test_any_sharding_finds_exactly_the_close_pairs(spark, monkeypatch, max_distance, shard_bytes):
     index = hamming._ByteIndex(max_distance, shard_bytes)
     monkeypatch.setattr(hamming._ByteIndex, "sized_for", lambda *_: index)
@@ -69,6 +70,39 @@ def test_crowded_shards_lose_no_link(spark, configure):
     assert_groups(spark, mass, 4, part_size=16)
 
 
+def test_masses_that_touch_are_joined_and_far_ones_are_not_tiled(spark, monkeypatch):
+    tile_rows, tiles = [], hamming._tiles
+
+    def counted(*arguments):
+        tiled = tiles(*arguments)
+        tile_rows.extend(tiled.select("fingerprint", "mass", "rival").collect())
+        return tiled
+
+    monkeypatch.setattr(hamming, "_tiles", counted)
+    # Three masses that share their low bytes. Only the centres of the first two are close.
+    centres = {0: range(32, 40), 0xF << 48: range(40, 48), 0xFFF << 52: range(32, 40)}
+    masses = [
+        {signed(centre ^ 1 << a ^ 1 << b) for a in bits for b in bits}
+        for centre, bits in centres.items()
+    ]
+    assert_groups(spark, set().union(*masses), 4, part_size=8)
+    assert all(row.fingerprint not in masses[2] and row.mass != row.rival for row in tile_rows)
+
+
+def test_entries_of_two_masses_share_a_tile_whenever_they_are_close(spark):
+    draw = random.Random(3)
+    rows = {flipped(draw, centre, 3, range(16)): centre for centre in (0, 0xFF) for _ in range(60)}
+    rows |= {bits: bits for bits in (flipped(draw, 0xF0, 5, range(16)) for _ in range(20))}
+    groups = table(spark, rows.items(), "fingerprint long, group long")
+    with Scratch(spark) as scratch:
+        entries = groups.join(hamming._masses(groups, 8, scratch), "group", "left")
+        tiled = hamming._tiles(scratch.table(entries.withColumn("shard", F.lit(0))), 4, 8, scratch)
+        tiles = dict(tiled.groupBy("fingerprint").agg(F.collect_set(F.hash("tile"))).collect())
+    close = [(a, b) for a in rows for b in rows if rows[a] != rows[b] and (a ^ b).bit_count() <= 4]
+    assert {0, 0xFF} in ({rows[a], rows[b]} for a, b in close)
+    assert all(set(tiles[a]) & set(tiles[b]) for a, b in close)
+
+
 def test_documents_match_brute_force(spark, sample_texts):
     long = prose(1, 30_000)
     texts = [*sample_texts, *ODD_TEXTS, long, long.upper() + " more", "a b c d e", "a b c d e"]
