@@ -1,26 +1,26 @@
 """Finding passages of evaluation benchmarks in training documents."""
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import expand_ranges, lists_by_owner, offsets_of, over_texts
+from loanloom.llm.partitioned_search import search_partitioned
 from loanloom.llm.rows import DOCUMENT_KEY, keyed, with_fields
 from loanloom.llm.words import split_words
 from loanloom.llm.wu_manber import WuManber
 from loanloom.operators.joins import Lookup
-from loanloom.workspace import scratch_table
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 * 1024**2
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start: long, stop: long>>"
 _MATCHES = f"n_words long, spans {_SPANS}, items array<string>"
 
@@ -42,25 +42,19 @@ def find_contamination(
     - ``item_ids``: the items that occur, as sorted, distinct strings. A null id is empty.
     - ``contaminated``: whether any word is hit.
 
-    Null texts have no words, and each row is searched on its own. The benchmark is broadcast in
-    blocks of ``block_bytes`` of text, which take about ten times that in memory. Each block costs
-    one scan of the documents; with a single block nothing is shuffled.
+    Null texts have no words, each row is searched on its own, and texts of any length are searched
+    whole and once. A benchmark of up to ``block_bytes``, which takes about ten times that in
+    memory, is broadcast, and nothing is shuffled. Of a larger one only the shift table is.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    spark, rows = docs.sparkSession, keyed(docs)
-    blocks, earlier = _blocks(benchmark, block_bytes), []
-    index = spark.sparkContext.broadcast(_ItemIndex(next(blocks), window_words))
-    for block in blocks:
-        hits = with_fields(rows, _matches(spark, index)).where(F.array_size("items") > 0)
-        earlier.append(scratch_table(hits.select(*DOCUMENT_KEY, "spans", "items")))
-        index.destroy()
-        index = spark.sparkContext.broadcast(_ItemIndex(block, window_words))
-
-    if earlier:
-        found = _with_earlier(rows, _matches(spark, index), reduce(DataFrame.union, earlier))
+    name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(name, F.make_valid_utf8("text")).toDF("name", "text").dropna()
+    size = items.agg(F.sum(F.octet_length("name") + F.octet_length("text") + 1)).first()[0] or 0
+    if size <= block_bytes:
+        found = _search_whole_index(keyed(docs), items, window_words)
     else:
-        found = with_fields(rows, _matches(spark, index))
+        found = _search_buckets(keyed(docs), items, window_words, size)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
     report = F.struct(
         "n_words",
@@ -72,47 +66,21 @@ def find_contamination(
     return with_fields(found, report, "row.*")
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in at least one block. Only an item that is larger by itself exceeds ``limit``."""
-    name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(name, F.make_valid_utf8("text")).toDF("name", "text").dropna()
-    block, size = [], 0
-    for name, text in items.toLocalIterator():
-        own_size = len(name) + len(text.encode()) + 1
-        if block and size + own_size > limit:
-            yield block
-            block, size = [], 0
-        block.append((name, text))
-        size += own_size
-    yield block
-
-
-def _matches(spark: SparkSession, index: Broadcast) -> Column:
-    return over_texts(spark, partial(_search, index), _MATCHES)
+def _search_whole_index(rows: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    index = rows.sparkSession.sparkContext.broadcast(_ItemIndex(items.collect(), window_words))
+    return with_fields(rows, over_texts(rows.sparkSession, partial(_search, index), _MATCHES))
 
 
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
     return index.value.search(texts)
 
 
-def _with_earlier(rows: DataFrame, matches: Column, hits: DataFrame) -> DataFrame:
-    """The last block's ``matches`` together with the ``hits`` of the blocks before it."""
-    gathered = hits.groupBy(DOCUMENT_KEY).agg(
-        *(F.flatten(F.collect_set(name)).alias(f"earlier_{name}") for name in ("spans", "items"))
-    )
-    found = with_fields(Lookup(scratch_table(gathered), DOCUMENT_KEY).attach(rows), matches)
-    spans, items = (F.coalesce(F.concat(n, f"earlier_{n}"), n) for n in ("spans", "items"))
-    return found.withColumns({"spans": _united(spans), "items": items})
-
-
-def _united(spans: Column) -> Column:
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        grown = last.withField("stop", F.greatest(last.stop, span.stop))
-        merged = F.array_append(F.slice(done, 1, F.array_size(done) - 1), grown)
-        return F.when(span.start <= last.stop, merged).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+def _search_buckets(rows: DataFrame, items: DataFrame, window_words: int, size: int) -> DataFrame:
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    hits = search_partitioned(rows.select(*DOCUMENT_KEY, text), items, window_words, size)
+    counted = rows.withColumn("n_words", F.regexp_count(text, F.lit(_WORD)).cast("long"))
+    found = Lookup(hits, DOCUMENT_KEY).attach(counted)
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
 
 
 class _Windows(NamedTuple):

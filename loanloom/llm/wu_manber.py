@@ -6,6 +6,8 @@ that is zero, the block's hash leads to the bucket of patterns that end in it, t
 block narrows the bucket, and what is left is compared symbol by symbol.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from loanloom.llm.batches import GOLDEN, balanced_runs, expand_ranges
@@ -14,6 +16,20 @@ _LANE_LENGTH = 128
 _COMPARISONS_PER_STEP = 2**20
 
 
+def unshifted_starts(places: int, shift_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The places that no shift skips. Many cursors, each in its own lane, move in step."""
+    cursors = np.arange(0, places, _LANE_LENGTH)
+    lane_ends = np.minimum(cursors + _LANE_LENGTH, places)
+    stops = [cursors[:0]]
+    while len(cursors):
+        shifts = shift_at(cursors)
+        stops.append(cursors[shifts <= 0])
+        cursors = cursors + np.maximum(shifts, 1)
+        running = cursors < lane_ends
+        cursors, lane_ends = cursors[running], lane_ends[running]
+    return np.concatenate(stops)
+
+
 class WuManber:
     """The tables for distinct patterns of one length, given as the rows of a matrix."""
 
@@ -35,7 +51,8 @@ class WuManber:
 
     def search(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and pattern number of every occurrence, overlapping ones included, in any order."""
-        starts = self._unshifted(symbols)
+        places = len(symbols) - self.length + 1
+        starts = unshifted_starts(places, lambda at: self._shifts[self._slots(symbols, at)])
         buckets = self._buckets(symbols, starts)
         low, high = (np.searchsorted(self._sorted_buckets, buckets, s) for s in ("left", "right"))
         found = [np.empty((2, 0), np.int64)]
@@ -49,20 +66,6 @@ class WuManber:
         start, pattern = np.hstack(found)
         return start, pattern
 
-    def _unshifted(self, symbols: np.ndarray) -> np.ndarray:
-        """The starts that no shift skips. Many cursors, each in its own lane, move in step."""
-        end = max(0, len(symbols) - self.length + 1)
-        cursors = np.arange(0, end, _LANE_LENGTH)
-        lane_ends = np.minimum(cursors + _LANE_LENGTH, end)
-        stops = [cursors[:0]]
-        while len(cursors):
-            shifts = self._shifts[self._slots(symbols, cursors)]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            running = cursors < lane_ends
-            cursors, lane_ends = cursors[running], lane_ends[running]
-        return np.concatenate(stops)
-
     def _slots(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The table slot of the last block of the windows at ``starts``."""
         hashes = self._hashes(symbols, starts + self.length - self._block)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.decontamination import find_contamination
 from loanloom.llm.wu_manber import WuManber
+from loanloom.workspace import Scratch
 from tests.comparing import assert_rows, plan_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 
@@ -75,3 +76,21 @@ def test_empty_tables_and_the_plan(spark):
     assert_rows(clean.select(REPORT), [(1, 2, 0, [], [], False)])
     assert "Exchange" not in plan_of(clean) and plan_of(clean).count("ArrowEvalPython") == 1
     assert not find_contamination(docs.limit(0), items).collect()
+
+
+def test_a_large_benchmark_is_searched_with_little_more_than_its_hits(spark, monkeypatch):
+    places, store = [], Scratch.table
+
+    def counted(scratch, rows):
+        stored = store(scratch, rows)
+        if "doc_id" in stored.columns:
+            places.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    items = [(n, prose(n, 200)) for n in range(200)]
+    rows = [(n, f"{prose(1000 + n, 500)} {prose(n, 11)}") for n in range(100)]
+    found = find_contamination(documents(spark, rows), table(spark, items, ITEMS), block_bytes=99)
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(n, 11, [f"{n}"]) for n, _ in rows])
+    surviving, confirmed = places
+    assert confirmed == 200 and surviving < 300
