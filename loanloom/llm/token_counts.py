@@ -27,7 +27,8 @@ from loanloom.llm.batches import (
 BATCH_BYTES = 256 * 1024
 PIECE_CHARS = 16 * 1024
 
-_WORD_END = re.compile(r"(?<=[^\W_])(?=\W)")
+# Where a token may end: after a word, before white space, or between a symbol and a word.
+_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S)(?=\s)|(?<=[^\w\s])(?=[^\W_])")
 _PROBE_CHARS = 128
 
 
@@ -155,8 +156,8 @@ def _lengths(
 
 def _safe_pieces(tokenizer: _AnyTokenizer, text: str, size: int) -> Iterator[str]:
     start, earliest = 0, size
-    while word_end := _WORD_END.search(text, earliest):
-        cut = word_end.start()
+    while boundary := _BOUNDARY.search(text, earliest):
+        cut = boundary.start()
         resume = _resume_after(tokenizer, text, cut)
         if resume is None:
             earliest = cut + min(size, _PROBE_CHARS)

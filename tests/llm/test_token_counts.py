@@ -1,6 +1,7 @@
 """Token counts, held against each library's count of the uncut text."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from loanloom.llm import token_counts
 from loanloom.llm.batches import balanced_runs
 from loanloom.llm.plans import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
 from loanloom.llm.token_counts import count_tokens
@@ -44,6 +46,15 @@ def test_very_long_texts_repeated_rows_clashing_columns_and_no_rows(spark):
     assert not count_tokens(documents(spark, []), path).collect()
 
 
+@pytest.mark.parametrize("line", ["-=" * 20 + "\n", "a_b_", "😀 "])
+def test_a_long_text_without_word_ends_is_cut_too(line):
+    path, text = tokenizer_path(COUNTING_TOKENIZER), line * 3000
+    tokenizer = token_counts._load(".json", Path(path).read_bytes())
+    pieces = list(token_counts._safe_pieces(tokenizer, text, 1000))
+    assert max(map(len, pieces)) < 1100
+    assert [sum(tokenizer.lengths(pieces))] == list(library_counts(path, [text]))
+
+
 def test_batches_are_balanced_by_bytes():
     runs = balanced_runs(np.array([4, 4, 4, 25, 0, 1, 9]), limit=10)
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 4), (4, 7)]
