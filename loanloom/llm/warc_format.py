@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import quote
@@ -17,7 +18,9 @@ _GZIP_LEVEL = 3
 _GZIP_FORMAT = 31
 _GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 _RECORD_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", re.IGNORECASE)
+# A line that is neither a field nor the rest of one, such as the blank line after a header.
+_NO_FIELD = re.compile(rb"\r\n(?![ \t])[^:\r]*+\r\n")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _STEP_BYTES = 8192
 
@@ -30,6 +33,14 @@ class Record(NamedTuple):
     payload: bytes
 
 
+class _Fields(NamedTuple):
+    """A run of header fields. If a blank line ends it: each length that it states, and where."""
+
+    start: int
+    stop: int
+    lengths: list[tuple[int, int]]
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in upper-case base 32, as web archives state it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -58,6 +69,7 @@ class ArchiveRange:
         self._start, self._stop = start, stop
         self._held = file.read_at(min(stop + _STEP_BYTES, self._size) - start, start)
         self._compressed = bool(_GZIP_MAGIC.match(file.read_at(min(3, self._size), 0)))
+        self._fields = _Fields(0, 0, [])
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """Offset and successor of all that looks like a whole record, even inside a payload."""
@@ -88,14 +100,30 @@ class ArchiveRange:
         return self._held[at : at + count]
 
     def _end_of_plain(self, offset: int) -> int | None:
-        head = self._read(offset, _STEP_BYTES)
-        while _is_unfinished(head) and offset + len(head) < self._size:
-            head = self._read(offset, 2 * len(head))
-        length = _record_length(head)
+        length = _record_length(self._read(offset, _STEP_BYTES)) or self._long_record_length(offset)
         if length and self._read(offset + length - len(BLANK_LINE), len(BLANK_LINE)) == BLANK_LINE:
             return offset + length
         return None
 
+    def _long_record_length(self, offset: int) -> int | None:
+        """For a header of any size. All magic within one run of fields shares the scan of it."""
+        if not self._fields.start <= offset < self._fields.stop:
+            self._fields = self._scan_fields(offset)
+        _, stop, lengths = self._fields
+        if (stated := bisect_left(lengths, (offset, 0))) == len(lengths):
+            return None
+        return stop - offset + lengths[stated][1] + 2 * len(BLANK_LINE)
+
+    def _scan_fields(self, offset: int) -> _Fields:
+        head = self._read(offset, _STEP_BYTES)
+        while not (end := _NO_FIELD.search(head)):
+            if offset + len(head) >= self._size:
+                return _Fields(offset, self._size, [])
+            head = self._read(offset, 2 * len(head))
+        stated = _CONTENT_LENGTH.finditer(head, 0, end.end()) if end[0] == BLANK_LINE else ()
+        lengths = [(offset + match.start(), int(match[1])) for match in stated]
+        return _Fields(offset, offset + end.start(), lengths)
+
     def _end_of_member(self, offset: int) -> int | None:
         head, inflated, end = b"", 0, None
         try:

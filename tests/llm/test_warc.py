@@ -1,14 +1,17 @@
 """Writing and reading WARC archives. All pages and records are made up for the tests."""
 
 import gzip
+import io
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.errors import WriteError
-from loanloom.llm.warc_format import format_record, payload_digest
+from loanloom.llm.warc_format import ArchiveRange, format_record, payload_digest
 from loanloom.llm.warc_reader import DamagedArchiveError, _exits, read_warc, resolve_revisits
 from loanloom.llm.warc_writer import write_warc
 from tests.comparing import assert_rows
@@ -39,6 +42,40 @@ def test_quoted_records_are_not_taken_for_real_ones(spark, tmp_path):
         assert_rows(found.select("record_id", "offset", "payload"), expected)
 
 
+def read_in_order(content):
+    """Offset and block of each record, going through a plain archive from its start."""
+    stream = io.BytesIO(content)
+    while (offset := stream.tell()) < len(content):
+        fields = dict(line.partition(b":")[::2] for line in iter(stream.readline, b"\r\n"))
+        yield offset, stream.read(int(fields[b"Content-Length"]))
+        stream.read(4)
+
+
+def test_nested_archives_read_as_they_do_in_order(spark, tmp_path):
+    draw = random.Random(8)
+    made = [b"", b"\r\n\r\n", b"a: WARC/1.0\r\n" * 700, b"Content-Length: 0\r\n\r\n\r\n\r\n"]
+    for number in range(25):
+        name = "x" * 9000 if number % 7 == 0 else number
+        made.append(resource(name, b"".join(draw.choices(made, k=3))[: draw.randint(0, 30_000)]))
+    content = b"".join(made[4:])
+    (tmp_path / "nested.warc").write_bytes(content)
+    found = read_warc(spark, str(tmp_path), 7001)
+    assert_rows(found.select("offset", "payload"), read_in_order(content))
+
+
+def test_a_payload_of_false_magic_is_scanned_once(monkeypatch):
+    scans, scan = [], ArchiveRange._scan_fields
+
+    def noted(archive, offset):
+        scans.append(offset)
+        return scan(archive, offset)
+
+    monkeypatch.setattr(ArchiveRange, "_scan_fields", noted)
+    record = resource("real", b"a: WARC/1.0\r\n" * 8000)
+    archive = ArchiveRange(pa.BufferReader(record), 0, len(record))
+    assert list(archive.candidates()) == [(0, len(record))] and len(scans) == 1
+
+
 def test_each_candidate_jumps_to_the_end_of_its_own_chain():
     offsets, successors = np.array([0, 5, 7, 10, 20]), np.array([10, 7, 99, 20, 31])
     assert _exits(offsets, successors).tolist() == [31, 99, 99, 31, 31]
