@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns of ``documents`` and drop
-any others. Every stage accepts nulls, repeated rows and an empty table.
+any others. Every stage accepts nulls, repeated rows and an empty table, and works on the whole of
+a text however long it is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from loanloom.llm.plans import PIECE_MODEL, TOXIC_FROM, fit_toxicity, tokenizer_
 from loanloom.llm.simhash import drop_near_duplicates
 from loanloom.llm.tables import columns_of, read_corpus
 from loanloom.llm.toxicity import score_toxicity
-from loanloom.sources.folders import exists, write_table
+from loanloom.sources.requests import Request
 from loanloom.workspace import output_folder
 
 DOCUMENT_COLUMNS = columns_of("documents")
@@ -61,13 +64,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``, and return the last one's table.
 
     Each stage is stored as Parquet in ``<output>/<stage>`` and read again by the next. A run with
-    the same ``output`` goes on after the last stage that was finished.
+    the same ``output`` goes on after the last stage that was finished, or is refused if the tables
+    have changed since.
     """
     folder = output_folder(spark, output)
+    request = Request.over_tables(spark, "pipeline", sf_dir, "documents", "labels", "benchmark")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
-        if not exists(spark, path):
-            write_table(stage(spark, docs, sf_dir), path)
-        docs = spark.read.parquet(path)
+        docs = request.table(f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
