@@ -1,5 +1,6 @@
 """Ready-to-run corpus jobs: each takes a session and a folder of tables."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import quality_rules
 from loanloom.llm.centroids import KMeans
+from loanloom.llm.chat import format_chats, read_back
 from loanloom.llm.decontamination import find_contamination
 from loanloom.llm.filter_audit import audit_standard_filters
 from loanloom.llm.line_chunks import remove_repeated_chunks
@@ -16,15 +18,20 @@ from loanloom.llm.suffix_dedup import MIN_BYTES, remove_repeated_substrings
 from loanloom.llm.tables import read_corpus
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.toxicity import ToxicityModel, score_toxicity
+from loanloom.llm.url_filter import UrlClassifier, judge_urls
+from loanloom.llm.url_rules import host_and_path
 from loanloom.llm.warc_reader import read_warc, resolve_revisits
 from loanloom.llm.warc_writer import PAGE_ID_FIELD, write_warc
 from loanloom.sources.folders import exists
+from loanloom.sources.requests import Request
 from loanloom.workspace import output_folder, scratch_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOXIC_FROM = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 def tokenizer_path(name: str) -> str:
     """A bare file name lies in the folder that ``TOKENIZER_DIR`` names; a path stays as it is."""
@@ -45,9 +52,12 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages as WARC, read the archives back, and list what they hold for each page.
 
-    Archives that an earlier run finished in ``output`` are only read.
+    Archives that an earlier run finished in ``output`` are only read. If the pages have changed
+    since, the folder is refused.
     """
-    archives = f"{output_folder(spark, output)}/warc"
+    folder = output_folder(spark, output)
+    Request.over_tables(spark, "warc_round_trip", data_dir, "pages").reserve(folder)
+    archives = f"{folder}/warc"
     if not exists(spark, archives):
         write_warc(read_corpus(spark, data_dir, "pages"), archives)
     records = read_warc(spark, archives).select(
@@ -72,6 +82,29 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_corpus(spark, data_dir, "documents"))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
+    """All conversations as training text with loss flags, or digests of what that reads back as."""
+    formatted = format_chats(read_corpus(spark, data_dir, "conversations"))
+    return read_back(formatted) if verify else formatted
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labels: str, rules: str | None = None
+) -> DataFrame:
+    """Whether to allow or block each page, by a table of rules and else by a learned classifier.
+
+    ``labels`` is a Parquet table of ``url`` and ``blocked``, and ``rules`` one of ``verdict``,
+    ``host`` and ``path``. A fifth of the labelled hosts are held out, and the accuracy on them is
+    logged.
+    """
+    labelled = spark.read.parquet(labels)
+    held_out = F.crc32(host_and_path(F.col("url"))[0]) % 5 == 0
+    classifier = UrlClassifier.fit(labelled.where(~held_out))
+    _log.warning("Accuracy on held-out hosts: %s", classifier.accuracy(labelled.where(held_out)))
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, classifier, spark.read.parquet(rules) if rules else ()).drop("url")
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     encoded = encode_pieces(read_corpus(spark, data_dir, "documents"), tokenizer_path(tokenizer))

@@ -1,9 +1,7 @@
 """Allowing or blocking URLs: by explicit rules first, and by a learned classifier for the rest."""
 
-import string
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple, Self
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -12,21 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.rows import with_fields
+from loanloom.llm.url_rules import Rules, apply_rules, host_and_path
 from loanloom.workspace import Scratch
 
 NGRAM_LENGTHS = (3, 4, 5)
 HASH_BUCKETS = 2**17
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-
-
-class UrlRule(NamedTuple):
-    """A verdict for the URLs on ``host`` or a subdomain of it whose path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str
-
 
 @dataclass(frozen=True)
 class UrlClassifier:
@@ -64,48 +53,23 @@ class UrlClassifier:
         score = vector_to_array(F.col("probability"))[1].alias("block_score")
         return with_fields(self.model.transform(rows), F.struct(score), "row.*")
 
-
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """The ``host`` after the first ``://``, with A-Z lower-cased, and the ``path`` that follows.
-
-    Both are empty for null and for text without ``://``. A port or user stays part of the host.
-    """
-    text = F.coalesce(url.cast("string"), F.lit(""))
-    host, path = (F.regexp_extract(text, _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return host.alias("host"), path.alias("path")
-
-
-def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add ``host``, ``path``, and the longest ``rule`` that fits ``url`` with its ``verdict``.
-
-    Both are null if no rule fits. Among rules of equal length, one that blocks wins.
-    """
-    if wrong := [rule for rule in rules if rule.verdict not in ("allow", "block")]:
-        raise ValueError(f"a rule must allow or block: {wrong}")
-    ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r))
-    table = F.lit([list(rule) for rule in ranked]).cast("array<array<string>>")
-
-    def fits(rule: Column) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule[1]))
-        return on_host & F.col("path").startswith(rule[2])
-
-    best = F.get(F.filter(table, fits), 0)
-    ruling = F.struct(F.concat(best[1], best[2]).alias("rule"), best[0].alias("verdict"))
-    return with_fields(with_fields(pages, F.struct(*host_and_path(F.col("url")))), ruling)
+    def accuracy(self, labelled: DataFrame) -> float | None:
+        """The share of labelled rows, best not those it learned from, that it judges rightly."""
+        is_right = (F.col("verdict") == "block") == F.col("blocked").cast("boolean")
+        return judge_urls(labelled, self).agg(F.avg(is_right.cast("int"))).first()[0]
 
 
 def judge_urls(
     pages: DataFrame,
     classifier: UrlClassifier,
-    rules: Sequence[UrlRule] = (),
+    rules: Rules = (),
     threshold: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to rows with a ``url``.
 
     The verdict is the rule's. Without one, a URL is blocked if its score reaches ``threshold``.
-    Each row is judged by its whole URL alone, a null URL as an empty one, and nothing is
-    shuffled. The new columns replace columns of the same names.
+    Each row is judged by its whole URL alone, a null URL as an empty one. The new columns replace
+    columns of the same names.
     """
     learned = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     scored = classifier.score(apply_rules(pages, rules))

@@ -1,9 +1,12 @@
 """The corpus pipeline on made-up documents, with something planted for each stage."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loanloom.errors import OtherRequestError
 from loanloom.llm.pieces import decode_pieces
 from loanloom.llm.plans import PIECE_MODEL, tokenizer_path
 from loanloom.llm.tables import CORPUS_TABLES, columns_of
@@ -51,6 +54,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     decoded = decode_pieces(encoded, tokenizer_path(PIECE_MODEL)).select("doc_id", "text")
     assert_rows(decoded, [(n, text or "") for n, text in CLEAN.items()])
     assert corpus_pipeline.run(spark, corpus, str(tmp_path)).inputFiles() == encoded.inputFiles()
+    with pytest.raises(OtherRequestError, match="input documents was"):
+        corpus_pipeline.run(spark, str(shutil.copytree(corpus, tmp_path / "other")), str(tmp_path))
 
 
 def test_an_empty_table_with_clashing_columns_passes_through(spark, corpus):

@@ -3,10 +3,16 @@
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from loanloom import cli
+from loanloom.errors import OtherRequestError
 from loanloom.llm import plans, plans_sql
 from loanloom.llm.tables import CORPUS_TABLES, read_corpus
 from tests.comparing import assert_rows
+from tests.llm.test_line_chunks import plain_dedup
+from tests.llm.test_simhash import plain_simhash
+from tests.llm.test_token_counts import library_counts
 
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "benchmark_overlap"])
@@ -21,12 +27,53 @@ def test_a_job_matches_its_sql(spark, small_dir, name):
 
 
 def test_a_run_that_stopped_after_archiving_can_be_repeated(spark, small_dir, tmp_path, stopped):
-    with stopped(after_publishing=1):
+    with stopped(after_publishing=2):
         plans.warc_round_trip(spark, small_dir, str(tmp_path))
     listed = plans.warc_round_trip(spark, small_dir, str(tmp_path)).select("page_id")
     assert_rows(listed, read_corpus(spark, small_dir, "pages").select("page_id").collect())
 
 
+def test_archives_of_other_pages_are_refused(spark, small_dir, medium_dir, tmp_path, stopped):
+    with stopped(after_publishing=1):
+        plans.warc_round_trip(spark, small_dir, str(tmp_path))
+    with pytest.raises(OtherRequestError, match="input pages was"):
+        plans.warc_round_trip(spark, medium_dir, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def texts(spark, small_dir):
+    return dict(read_corpus(spark, small_dir, "documents").select("doc_id", "text").collect())
+
+
+def test_line_dedup_matches_a_plain_loop(spark, small_dir, texts):
+    result = plans.line_chunk_dedup(spark, small_dir).drop("lang", "source", "n_chars")
+    assert_rows(result, plain_dedup(texts.items()))
+
+
+def test_piece_ids_are_the_librarys(spark, small_dir, texts):
+    library = SentencePieceProcessor(model_file=plans.tokenizer_path(plans.PIECE_MODEL))
+    result = plans.piece_encoding(spark, small_dir).select("doc_id", "token_ids")
+    assert_rows(result, zip(texts, library.encode(list(texts.values()))))
+
+
+def test_fingerprints_are_given_as_sixteen_hex_digits(spark, small_dir, texts):
+    expected = [(n, f"{plain_simhash(text) % 2**64:016x}") for n, text in texts.items()]
+    assert_rows(plans.simhash_groups(spark, small_dir).select("doc_id", "fingerprint"), expected)
+
+
+def test_only_texts_beyond_the_token_limit_are_over_it(spark, small_dir, texts):
+    counts = list(library_counts(plans.tokenizer_path(plans.COUNTING_TOKENIZER), texts.values()))
+    result = plans.token_counts(spark, small_dir, limit=counts[0]).drop("n_bytes")
+    assert_rows(result, [(n, count, count > counts[0]) for n, count in zip(texts, counts)])
+
+
+def test_chats_are_formatted_from_the_command_line(spark, small_dir, tmp_path):
+    command = ["chat_formatting", small_dir, "--verify", "--save", f"{tmp_path}/chats"]
+    cli.main(command, cli.jobs_in(plans))
+    (turns,) = spark.read.parquet(f"{tmp_path}/chats").agg(F.sum("n_turns")).first()
+    assert turns == read_corpus(spark, small_dir, "conversations").count()
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, medium_dir):
     labels = read_corpus(spark, medium_dir, "labels")
     held_out = plans.toxicity_scores(spark, medium_dir).where("held_out")
