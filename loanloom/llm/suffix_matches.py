@@ -70,7 +70,8 @@ def match_cells(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _suspects(anchors: Anchors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     data, offsets = raw_bytes(batch["text"])
-    listed = batch["suspects"]
+    # Slices of bytes, because Arrow never lets go of a memoryview that it is given as a value.
+    texts, listed = data.tobytes(), batch["suspects"]
     wanted = np.sort(listed.value_parent_indices().to_numpy() << 32 | listed.flatten().to_numpy())
     for found in anchors.stretches(batch["text"]):
         names = found.owner << 32 | found.start
@@ -78,7 +79,7 @@ def _suspects(anchors: Anchors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
         owner, start, count, lead, bucket = (column[is_wanted] for column in found)
         begins = offsets[owner] + start
         ends = begins + count + anchors.depth - 1
-        pieces = [data.data[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+        pieces = [texts[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
         content = pa.array(pieces, pa.binary())
         yield _with_key(batch, owner, start=start, lead=lead, bucket=bucket, bytes=content)
 
