@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
+from loanloom.llm.batches import begins_run
+
 
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, depth: int
@@ -17,16 +19,20 @@ def sort_suffixes(
     """The order of some suffixes by their first ``depth`` bytes, which each must have.
 
     The second array says how many of those bytes each shares with the one before it in that order.
+    A start may be given several times, for suffixes whose bytes are stored only once.
     """
     windows = sliding_window_view(data, depth)
-    buffers = [None, pa.py_buffer(windows[starts])]
-    order = pc.sort_indices(pa.Array.from_buffers(pa.binary(depth), len(starts), buffers))
-    order = order.to_numpy().view(np.int64)
+    stored, copy_of = np.unique(starts, return_inverse=True)
+    buffers = [None, pa.py_buffer(windows[stored])]
+    by_bytes = pc.sort_indices(pa.Array.from_buffers(pa.binary(depth), len(stored), buffers))
+    by_bytes = by_bytes.to_numpy().view(np.int64)
+    shared = _common_prefixes(windows, stored[by_bytes])
 
-    heads = windows[starts[order]]
-    differs = np.ones((len(starts), depth + 1), bool)
-    np.not_equal(heads[1:], heads[:-1], out=differs[1:, :depth])
-    return order, differs.argmax(axis=1)
+    ranks = np.empty(len(stored), np.min_scalar_type(len(stored)))
+    ranks[by_bytes] = np.arange(len(stored))
+    order = np.argsort(ranks[copy_of], kind="stable")
+    ranks = ranks[copy_of[order]]
+    return order, np.where(begins_run(ranks), shared[ranks], depth)
 
 
 def longest_previous_factors(
@@ -42,6 +48,18 @@ def longest_previous_factors(
     return np.maximum(left, right), np.where(left >= right, left_rank, right_rank)
 
 
+def _common_prefixes(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What each window shares with the one before it. Most part ways within a few bytes."""
+    depth, alike = windows.shape[1], np.arange(1, len(starts))
+    shared = np.append(0, np.full(len(alike), depth))
+    for width in (16, depth):
+        differs = windows[starts[alike], :width] != windows[starts[alike - 1], :width]
+        first = differs.argmax(axis=1)
+        parted = differs[np.arange(len(alike)), first]
+        shared[alike[parted]], alike = first[parted], alike[~parted]
+    return shared
+
+
 def _previous_smaller(
     positions: np.ndarray, shared: np.ndarray, shortest: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ ANCHOR_COLUMNS = "start long, bucket long"
 RESULT_COLUMNS = "start long, lead long, bucket long, bytes binary, stop long, is_copy boolean"
 
 _STRETCH = [*DOCUMENT_KEY, "start", "lead", "bucket", "bytes"]
-_SUFFIXES_PER_SORT = 2**11
+_SUFFIXES_PER_SORT = 2**13
 _STRETCHES_PER_STEP = 2**11
 
 
@@ -88,13 +88,15 @@ def _match(
     stretches: pa.RecordBatch, begins_cell: np.ndarray, goes_on: np.ndarray, depth: int
 ) -> Iterator[pa.RecordBatch]:
     """The findings within each cell, and those stretches that go on and still have a first copy."""
-    data, offsets = raw_bytes(stretches["bytes"])
-    counts = np.diff(offsets) - depth + 1
+    coded = stretches["bytes"].dictionary_encode()
+    data, offsets = raw_bytes(coded.dictionary)
+    stored_as = coded.indices.to_numpy()
+    begins, counts = offsets[stored_as], np.diff(offsets)[stored_as] - depth + 1
     is_alone = begins_cell & np.append(begins_cell[1:], True)
     compared = np.where(is_alone, 0, counts)
     owner, shift = expand_ranges(np.zeros_like(compared), compared)
     places = _corpus_order(stretches)
-    starts, positions = offsets[owner] + shift, places[owner] + shift
+    starts, positions = begins[owner] + shift, places[owner] + shift
 
     is_copy, is_source = np.zeros((2, len(owner)), bool)
     bounds = np.unique(offsets_of(compared)[np.append(begins_cell, True)])
