@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.llm.quality_rules import calibrate_rules, judge_quality, measure_texts
-from loanloom.llm.risk_control import binomial_upper_bound, calibrate
+from loanloom.llm.risk_control import GRID_STEPS, _ladder, binomial_upper_bound, calibrate
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 
@@ -87,3 +87,27 @@ def test_without_labels_only_the_base_rules_reject(spark):
     judged = judge_quality(measured, thresholds)
     assert_rows(judged.select("doc_id", "kept"), [(1, True), (2, False)])
     assert judge_quality(measured.limit(0), thresholds).count() == 0
+
+
+def test_each_stratum_takes_its_best_rung_that_the_binomial_tail_allows(spark):
+    draw, rows = np.random.default_rng(9), []
+    for stratum, size in (("large", 3000), ("small", 400), ("tiny", 30)):
+        for good, holdout in (draw.random((size, 2)) < [0.7, 0.6]).tolist():
+            step = int(np.clip(draw.normal(60 if good else 110, 20), 0, GRID_STEPS - 1))
+            rows.append((stratum, good, holdout, (step + 0.5) / GRID_STEPS))
+    labelled = table(spark, rows, "stratum string, good boolean, holdout boolean, junk double")
+    signals, expected = {"junk": F.col("junk")}, []
+    ladder = [rung["junk"] / GRID_STEPS for rung in _ladder(labelled.where("NOT holdout"), signals)]
+
+    for stratum in ("large", "small", "tiny"):
+        good, bad = ([r[3] for r in rows if r[:3] == (stratum, kind, True)] for kind in (1, 0))
+        allowed, n = [], len(good)
+        for rung, cutoff in enumerate(ladder):
+            lost, caught = (sum(junk > cutoff for junk in kind) for kind in (good, bad))
+            tail = sum(math.comb(n, k) * 19 ** (n - k) for k in range(lost + 1)) / 20**n
+            if tail <= 0.05 / 3:
+                allowed.append((lost - caught, rung, cutoff))
+        expected += [(stratum, min(allowed)[2])] if allowed else []
+    chosen = calibrate(labelled, signals, risk=0.05, confidence=0.95).table
+    assert len(expected) == 2
+    assert_rows(chosen.select("stratum", "cutoffs.junk"), expected)
