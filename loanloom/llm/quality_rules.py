@@ -39,7 +39,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     ``word_chars`` (code points in words), ``n_lines`` (lines with a word), ``n_dup_lines`` (those
     equal to an earlier one), ``n_repeat_words`` (words in a window of ``REPEAT_WINDOW`` that occurs
     more than once), ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_punctuation``, and a
-    ``text_hash`` by which copies are known. The later steps do not need the text itself.
+    ``text_hash`` by which copies are known. The later steps do not need the text itself. A text
+    of any length is measured whole, which takes about thirty times its size in a task's memory.
     """
     layout = ", ".join(f"{name} long" for name in _MEASURES)
     measured = with_fields(docs, over_texts(docs.sparkSession, _measure_all, layout))
