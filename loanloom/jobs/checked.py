@@ -15,13 +15,15 @@ from loanloom.sources.requests import Request
 REPAIRED_AMOUNT = "repaired_amount"
 
 
-def check_and_report(register: Register, folder: str, request: Request) -> DataFrame:
+def check_and_report(register: Register, folder: str, request: Request | None = None) -> DataFrame:
     """Store the ``checked_loans``, and a ``report`` of each state's market after each check.
 
     The stages are ``reported`` (joined to the roster, as the market reports count), ``filed`` (not
     joined), ``deduplicated`` (repeats collapsed, and rows that disagree held in the quarantine of
-    ``deduplication``) and ``repaired`` (with outlying amounts set to the median).
+    ``deduplication``) and ``repaired`` (with outlying amounts set to the median). Given the
+    ``request`` that the register was read for, tables of other input are refused.
     """
+    request = request or Request.of(register.loans.sparkSession, "check_and_report", inputs={})
     request.reserve(f"{folder}/deduplication")
     unique = store_deduplicated(register.loans, LOAN_KEY, f"{folder}/deduplication").table
     repair = partial(replace_mad_outliers, unique, AMOUNT, REPAIRED_AMOUNT)

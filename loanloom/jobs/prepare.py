@@ -22,8 +22,12 @@ def working_table(register: Register, keep: Column | None = None) -> DataFrame:
     return with_size_label(kept.joined(), size_edges(register))
 
 
-def profile_and_clean(register: Register, folder: str, request: Request) -> DataFrame:
-    """Store a profile of the raw joined loans and the cleaned table, and return the latter."""
+def profile_and_clean(register: Register, folder: str, request: Request | None = None) -> DataFrame:
+    """Store a profile of the raw joined loans and the cleaned table, and return the latter.
+
+    Given the ``request`` that the register was read for, tables of other input are refused.
+    """
+    request = request or Request.of(register.loans.sparkSession, "profile_and_clean", inputs={})
     return write_tables(request, folder, profile_and_clean_tables(register))[CLEANED_LOANS]
 
 

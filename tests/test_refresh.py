@@ -113,6 +113,17 @@ def test_one_row_that_moves_no_edge_rewrites_one_part_and_no_table(spark, steady
     assert CurrentExport(table, f"{tmp_path}/export").records("md").count() == 110
 
 
+def test_a_resend_writes_no_record_and_an_emptied_part_is_unlisted(spark, steady, tmp_path):
+    def deliver(update_id, **changed):
+        row = delivered(loan(number=900, amount=50, state="WV", **changed), update_id)
+        refresh_working_table(steady, deliveries_of(spark, [row]), str(tmp_path))
+        return set(tmp_path.glob("export/entry=*/records/**/*.json"))
+
+    assert deliver(1) == deliver(2) == deliver(3, flag="N")
+    export = CurrentExport(WorkingTable(spark, f"{tmp_path}/working_table"), f"{tmp_path}/export")
+    assert export.records("WV").isEmpty() and export.records().count() == 330
+
+
 def test_moved_edges_relabel_untouched_loans_and_a_withdrawal_takes_it_back(spark, tmp_path):
     stored = register(spark, [loan(number=n, amount=10 * n) for n in range(11)], [lender()])
     smaller = [delivered(loan(number=50 + n, amount=-10 - n, state="WV"), n) for n in range(2)]
