@@ -1,4 +1,4 @@
-"""Taking a delivery that turned out to be bad back out of the stored loans."""
+"""Taking a delivery that turned out to be bad back out of the stored loans or lenders."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.jobs.merge import OUTCOME, PREVIOUS_UPDATE, MergedTable
-from loanloom.schema import LOAN_KEY, LOAN_UPDATES, LOANS, UPDATE_ID
+from loanloom.schema import DELIVERY_COLUMNS, UPDATE_ID
 
 
 def withdraw_deliveries(spark: SparkSession, table: str, dates: Sequence[str]) -> DataFrame:
-    """Withdraw the deliveries of some dates (YYYY-MM-DD) from a stored, merged loan table.
+    """Withdraw the deliveries of some dates (YYYY-MM-DD) from a merged table of loans or lenders.
 
-    Lists the rows that now stand for each loan that they had set, with the ``withdrawn_update_id``
+    Lists the rows that now stand for each key that they had set, with the ``withdrawn_update_id``
     and the ``outcome``: ``replaced`` by another delivery's version, ``restored`` to the rows that
     the table began with, or ``removed``. The list is stored with the table. The order of
     withdrawals does not matter, and repeating one changes nothing.
     """
-    loans = MergedTable(spark, table.rstrip("/"), LOAN_UPDATES, LOAN_KEY)
-    affected = loans.withdraw([date.fromisoformat(day) for day in dates])
+    merged = MergedTable.open(spark, table.rstrip("/"))
+    affected = merged.withdraw([date.fromisoformat(day) for day in dates])
+    content = (name for name in merged.schema.names if name not in DELIVERY_COLUMNS)
     withdrawn = F.col(PREVIOUS_UPDATE).alias("withdrawn_update_id")
-    return affected.select(*LOANS.names, UPDATE_ID, withdrawn, OUTCOME)
+    return affected.select(*content, UPDATE_ID, withdrawn, OUTCOME)

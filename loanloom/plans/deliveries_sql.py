@@ -17,6 +17,8 @@ from loanloom.plans.shared_sql import (
     percent,
 )
 
+_BAD_DAY = "DATE '2015-04-27'"
+
 
 def _winners(updates: str, key: str) -> str:
     return f"""(
@@ -24,6 +26,20 @@ def _winners(updates: str, key: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {NEWEST_FIRST}) = 1)"""
 
 
+def _withdrawn(updates: str, key: str, columns: str, merged: str) -> str:
+    return f"""
+WITH affected AS (
+    SELECT {key}, update_id AS withdrawn_update_id
+    FROM {_winners(updates, key)} WHERE batch_date = {_BAD_DAY}),
+others AS (FROM {updates} WHERE batch_date <> {_BAD_DAY}),
+remaining AS (WITH {updates} AS (FROM others) SELECT *, true AS found FROM ({merged}))
+SELECT {columns}, update_id, withdrawn_update_id,
+       CASE WHEN update_id IS NOT NULL THEN 'replaced' WHEN found THEN 'restored' ELSE 'removed' END
+           AS outcome
+FROM affected LEFT JOIN remaining USING ({key})
+"""
+
+
 CHECK_LOAN_DELIVERIES = f"""
 SELECT update_id, count(*) OVER (PARTITION BY {LOAN_KEY}) AS key_count,
        iqr_outlier, mad_outlier, zscore_outlier,
@@ -80,20 +96,6 @@ UNION ALL
 SELECT {LOAN_COLUMNS}, NULL FROM loans ANTI JOIN winners USING ({LOAN_KEY})
 """
 
-_BAD_DAY = "DATE '2015-04-27'"
-
-WITHDRAW_LOAN_DELIVERY = f"""
-WITH affected AS (
-    SELECT {LOAN_KEY}, update_id AS withdrawn_update_id
-    FROM {_winners("loan_updates", LOAN_KEY)} WHERE batch_date = {_BAD_DAY}),
-others AS (FROM loan_updates WHERE batch_date <> {_BAD_DAY}),
-remaining AS (WITH loan_updates AS (FROM others) SELECT *, true AS found FROM ({UPSERT_LOANS}))
-SELECT {LOAN_COLUMNS}, update_id, withdrawn_update_id,
-       CASE WHEN update_id IS NOT NULL THEN 'replaced' WHEN found THEN 'restored' ELSE 'removed' END
-           AS outcome
-FROM affected LEFT JOIN remaining USING ({LOAN_KEY})
-"""
-
 UPSERT_INSTITUTIONS = f"""
 WITH winners AS {_winners("institution_updates", LENDER_KEY)}
 SELECT {INSTITUTION_COLUMNS}, update_id, 'replaced' AS merge_action
@@ -105,6 +107,12 @@ UNION ALL
 SELECT {INSTITUTION_COLUMNS}, NULL, 'kept' FROM institutions ANTI JOIN winners USING ({LENDER_KEY})
 """
 
+WITHDRAW_LOAN_DELIVERY = _withdrawn("loan_updates", LOAN_KEY, LOAN_COLUMNS, UPSERT_LOANS)
+
+WITHDRAW_INSTITUTION_DELIVERY = _withdrawn(
+    "institution_updates", LENDER_KEY, INSTITUTION_COLUMNS, UPSERT_INSTITUTIONS
+)
+
 DEDUPLICATE_LOANS = f"""
 SELECT *, count(*) OVER (PARTITION BY {LOAN_KEY}) > 1 AS key_conflict
 FROM (SELECT *, count(*) AS copies FROM loans GROUP BY ALL)

@@ -7,6 +7,7 @@ call ``start`` on its class in ``loanloom.streaming``.
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schema import LOAN_UPDATES
+from loanloom.sources.origins import growing_folder
 from loanloom.sources.tables import csv_source, read_table, table_path
 from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
 from loanloom.streaming.loading import CsvIngest, HeaderedCsvIngest, JsonExport, LoanUpsert
@@ -40,7 +41,8 @@ def stream_duplicate_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Report, as rows arrive, the loan keys that were already stored or delivered."""
-    job = DuplicateKeys(spark, output_folder(spark, output), read_table(spark, data_dir, "loans"))
+    folder = growing_folder(spark, output, "duplicate keys", data_dir, "loans")
+    job = DuplicateKeys(spark, folder, read_table(spark, data_dir, "loans"))
     return job.catch_up(_deliveries(spark, data_dir))
 
 
@@ -48,7 +50,8 @@ def stream_outlier_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert for each arriving amount outside the fences of its state's stored loans."""
-    job = OutlierAlerts(spark, output_folder(spark, output), read_table(spark, data_dir, "loans"))
+    folder = growing_folder(spark, output, "outlier alerts", data_dir, "loans")
+    job = OutlierAlerts(spark, folder, read_table(spark, data_dir, "loans"))
     return job.catch_up(_deliveries(spark, data_dir))
 
 

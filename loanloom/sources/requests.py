@@ -37,7 +37,7 @@ class Request:
 
         Give the arguments in one spelling, such as sorted codes, so that equal requests are equal.
         """
-        stamps = {f"input {name}": stamp for name, stamp in _stamps(spark, inputs).items()}
+        stamps = {f"input {name}": stamp for name, stamp in input_stamps(spark, inputs).items()}
         return cls(spark, json.loads(json.dumps({"job": job, **arguments, **stamps})))
 
     @classmethod
@@ -86,14 +86,19 @@ class Request:
     def _contrast(self, stored: dict | None) -> str:
         if stored is None:
             return "does not say what it was made from"
-        return "was made for another request: " + ", ".join(
-            f"{name} was {stored.get(name)} and is now {self.facts.get(name)}"
-            for name in sorted({*stored, *self.facts})
-            if stored.get(name) != self.facts.get(name)
-        )
+        return f"was made for another request: {differences(stored, self.facts)}"
 
 
-def _stamps(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, str]:
+def differences(before: Mapping[str, object], now: Mapping[str, object]) -> str:
+    """The facts in which two records differ, in words."""
+    return ", ".join(
+        f"{name} was {before.get(name)} and is now {now.get(name)}"
+        for name in sorted({*before, *now})
+        if before.get(name) != now.get(name)
+    )
+
+
+def input_stamps(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, str]:
     """A digest of the names, sizes and times of each input's files, summed up by the executors."""
     if not inputs:
         return {}

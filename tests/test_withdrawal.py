@@ -12,7 +12,7 @@ from loanloom.plans import deliveries_sql
 from loanloom.schema import LOAN_KEY, LOAN_UPDATES, LOANS, UPDATE_ID
 from loanloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows, stored_files
-from tests.made_up import delivered, delivery_days, frame, loan, weeks
+from tests.made_up import delivered, delivery_days, frame, lender, loan, weeks, write_tables
 
 BAD_DAY = str(*delivery_days(1))
 UPDATES = [
@@ -107,6 +107,35 @@ def test_the_list_matches_its_statement_on_odd_rows(spark, odd_dir, as_on_a_clus
     assert_matches_sql(listed, statement, odd_dir)
 
 
+def test_a_roster_delivery_is_withdrawn_by_the_same_command(spark, tmp_path):
+    roster = [lender(), lender(name="Alder Trust"), lender(lender="002")]
+    updates = [
+        *(delivered(lender(lender=f"00{n}", name="Wrong"), n, 1, filed_on=5) for n in (1, 2, 3)),
+        delivered(lender(lender="002", name="Birch Bank"), 9, week=0),
+    ]
+    data_dir = write_tables(tmp_path / "data", institutions=roster, institution_updates=updates)
+    merge = partial(cli.jobs()["upsert_institutions"], spark, data_dir, f"{tmp_path}/roster")
+    merge()
+
+    listed = withdraw_deliveries(spark, f"{tmp_path}/roster", [BAD_DAY])
+    expected = [
+        ("001", "Alder Bank", None, 1, "restored"),
+        ("001", "Alder Trust", None, 1, "restored"),
+        ("002", "Birch Bank", 9, 2, "replaced"),
+        ("003", None, None, 3, "removed"),
+    ]
+    names = "respondent_id", "respondent_name_ts", UPDATE_ID
+    assert_rows(listed.select(*names, "withdrawn_update_id", "outcome"), expected)
+    assert_rows(merge().select(*names), [row[:3] for row in expected[:3]])
+
+
+def test_the_roster_list_matches_its_statement_on_odd_rows(spark, odd_dir):
+    listed = cli.jobs()["withdraw_institution_delivery"](spark, odd_dir, dates=[BAD_DAY])
+    statement = deliveries_sql.WITHDRAW_INSTITUTION_DELIVERY.replace("2015-04-27", BAD_DAY)
+    assert not listed.isEmpty()
+    assert_matches_sql(listed, statement, odd_dir)
+
+
 def test_a_folder_without_a_table_is_refused(spark, tmp_path):
     with pytest.raises(MissingTableError):
         withdraw_deliveries(spark, str(tmp_path), [BAD_DAY])
