@@ -1,15 +1,15 @@
 """Rejecting junk documents by simple text statistics, with cutoffs calibrated on labels."""
 
 import string
-from collections import Counter
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import over_texts
+from loanloom.llm.repetition import Units
 from loanloom.llm.risk_control import Thresholds, calibrate
 from loanloom.llm.rows import with_fields
 from loanloom.operators.joins import Lookup
@@ -40,7 +40,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     equal to an earlier one), ``n_repeat_words`` (words in a window of ``REPEAT_WINDOW`` that occurs
     more than once), ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_punctuation``, and a
     ``text_hash`` by which copies are known. The later steps do not need the text itself. A text
-    of any length is measured whole, which takes about thirty times its size in a task's memory.
+    of any length is measured whole, and prose takes about nine times its size in a task's memory.
     """
     layout = ", ".join(f"{name} long" for name in _MEASURES)
     measured = with_fields(docs, over_texts(docs.sparkSession, _measure_all, layout))
@@ -108,30 +108,22 @@ def _signals() -> dict[str, Column]:
 
 
 def _measure_all(texts: pa.Array) -> pa.Array:
-    layout = pa.struct([(name, pa.int64()) for name in _MEASURES])
-    return pa.array([_measure(text) for text in texts.cast(pa.binary()).to_pylist()], layout)
+    words, lines = Units.words(texts), Units.lines(texts)
+    counts = _count_characters(texts) | {
+        "n_words": words.counts(),
+        "n_lines": lines.counts(),
+        "n_dup_lines": lines.later_copies(),
+        "n_repeat_words": words.in_repeated_windows(REPEAT_WINDOW),
+    }
+    return pa.StructArray.from_arrays([counts[name] for name in _MEASURES], _MEASURES)
 
 
-def _measure(text: bytes) -> dict[str, int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    counts = {
-        name: len(text) - len(text.translate(None, characters))
-        for name, characters in _CHARACTER_COUNTS.items()
-    }
-    return counts | {
-        "n_words": len(words),
-        "word_chars": len(text.translate(None, _NOT_WORD_CHARS)),
-        "n_lines": len(lines),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": _repeated_words(words),
-    }
+def _count_characters(texts: pa.Array) -> dict[str, np.ndarray]:
+    encoded = texts.cast(pa.binary()).to_pylist()
 
+    def other_than(characters: bytes) -> np.ndarray:
+        return np.array([len(text.translate(None, characters)) for text in encoded], np.int64)
 
-def _repeated_words(words: list[bytes]) -> int:
-    shifted = (islice(words, shift, None) for shift in range(REPEAT_WINDOW))
-    windows = list(map(b" ".join, zip(*shifted)))
-    if len(set(windows)) == len(windows):
-        return 0
-    occurrences = np.fromiter(map(Counter(windows).get, windows), np.int64, len(windows))
-    return int(np.count_nonzero(np.convolve(occurrences > 1, np.ones(REPEAT_WINDOW, np.int8))))
+    sizes = pc.binary_length(texts).to_numpy()
+    counts = {name: sizes - other_than(wanted) for name, wanted in _CHARACTER_COUNTS.items()}
+    return counts | {"word_chars": other_than(_NOT_WORD_CHARS)}
