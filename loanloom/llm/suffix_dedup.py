@@ -13,6 +13,7 @@ Language Models Better" (2022), without one suffix array of everything:
 Hashes only decide which suffixes are sorted together. Every match is one of the bytes themselves.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ CELL_STRETCHES = 512
 
 _NARROWING = 4
 _BUCKETS_PER_SLOT = 16
+_LONGEST_CHARACTER = 4
 
 
 def remove_repeated_substrings(
@@ -167,18 +169,30 @@ def _without_spans() -> Column:
         fields |= {"removed_spans": removed, "kept_bytes": kept}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    def gaps(data: Column) -> Column:
+    def gaps(piece: Callable[[Column, Column], Column]) -> Column:
         starts, stops = F.array_prepend(spans.stop, size * 0), F.array_append(spans.start, size)
-        return F.zip_with(starts, stops, lambda a, b: _cut(data, a, b - a).cast("string"))
+        # Spark leaves a string's bytes alone, even where they are no valid UTF-8.
+        return F.array_join(F.zip_with(starts, stops, piece).cast("array<string>"), "")
 
-    def joined(pieces: Column) -> Column:
-        # Spark leaves a string's bytes alone until it is asked to make them valid.
-        mended = F.transform(pieces, lambda p: F.btrim(F.make_valid_utf8(p), F.lit("�")))
-        return outcome(F.array_join(mended, ""), F.array_join(pieces, "").cast("binary"), spans)
+    def shortened(data: Column) -> Column:
+        kept = gaps(lambda start, stop: _cut(data, start, stop - start)).cast("binary")
+        return outcome(gaps(lambda start, stop: _characters(data, start, stop)), kept, spans)
 
     nothing = F.array().cast("array<struct<start: long, stop: long>>")
     untouched = outcome(F.col("text"), content, nothing)
-    return F.when(spans.isNull(), untouched).otherwise(let(let(content, gaps), joined))
+    return F.when(spans.isNull(), untouched).otherwise(let(content, shortened))
+
+
+def _characters(data: Column, start: Column, stop: Column) -> Column:
+    """The characters of UTF-8 ``data`` that lie wholly from byte ``start`` to before ``stop``."""
+
+    def boundary(at: Column, direction: int) -> Column:
+        *nearer, furthest = (at + direction * step for step in range(_LONGEST_CHARACTER))
+        inside = (_cut(data, place, F.lit(1)).between(b"\x80", b"\xbf") for place in nearer)
+        return F.coalesce(*(F.when(~cuts, place) for cuts, place in zip(inside, nearer)), furthest)
+
+    first = boundary(start, 1)
+    return _cut(data, first, boundary(stop, -1) - first)
 
 
 def _cut(data: Column, start: Column, length: Column) -> Column:

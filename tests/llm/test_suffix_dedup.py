@@ -115,6 +115,25 @@ def test_repeated_rows_null_ids_cut_characters_and_clashing_columns(spark):
     )
 
 
+def test_the_text_keeps_exactly_the_characters_that_lost_no_byte(spark):
+    draw = random.Random(4)
+    # Characters of every width that share first or last bytes, and the replacement character.
+    texts = ["".join(draw.choices("aäö¤€₤😀😁🐀\ufffd", k=draw.randint(0, 9))) for _ in range(80)]
+    texts += ["\ufffd0123456789\ufffd", "x0123456789y"]
+    result = remove_repeated_substrings(documents(spark, enumerate(texts)), 8, keep_first=False)
+
+    def survivors(text, spans):
+        ends = np.cumsum([len(character.encode()) for character in text])
+        for character, start, stop in zip(text, [0, *ends], ends):
+            if all(stop <= first or last <= start for first, last in spans):
+                yield character
+
+    plain = plain_dedup(enumerate(texts), 8, keep_first=False)
+    expected = [(n, "".join(survivors(texts[n], spans))) for n, _, _, spans, _ in plain]
+    assert expected[-2][1] == "\ufffd\ufffd"
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not remove_repeated_substrings(documents(spark, [])).collect()
     with pytest.raises(ValueError):
