@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from loanloom.jobs.current_export import CurrentExport
 from loanloom.jobs.merge import MergedTable
 from loanloom.jobs.prepare import working_table
 from loanloom.jobs.refresh import refresh_working_table
-from loanloom.jobs.revisions import WorkingTable
+from loanloom.jobs.revisions import WorkingTable, _passed_amounts
 from loanloom.operators.duplicates import repeat_rows
 from loanloom.plans.deliveries_sql import REFRESH_WORKING_TABLE
 from loanloom.register import is_conforming
@@ -151,6 +152,54 @@ def test_a_roster_correction_arrives_wherever_a_run_stops(spark, tmp_path, stopp
     assert [exported.count(text) for text in ("\n", "Birch Bank", "Alder Bank")] == [11, 1, 0]
 
 
+def test_a_roster_correction_reads_its_own_part_and_no_merged_loans(
+    spark, steady, tmp_path, monkeypatch
+):
+    refresh_working_table(steady, deliveries_of(spark), str(tmp_path))
+    loans, roster = merged_tables(spark, tmp_path)
+    renamed = deliveries_of(spark, lenders=[delivered(lender(name="Birch Bank"), 1)])
+    roster.merge(renamed.institutions)
+
+    table = WorkingTable(spark, f"{tmp_path}/working_table")
+    monkeypatch.setattr(table, "_counted", counted := Mock(wraps=table._counted))
+    for reader in ("read", "first_rows"):
+        monkeypatch.setattr(loans, reader, partial(pytest.fail, "the merged loans were opened"))
+    table.refresh(loans, roster)
+
+    assert [len(*call.args) for call in counted.call_args_list] == [1]
+    totals = table.changes().groupBy("respondent_name_ts").sum("old_copies", "new_copies")
+    assert_rows(totals, [("Bank 1", 9, 0), ("Birch Bank", 0, 9)])
+
+
+def test_a_repeated_roster_key_is_corrected_and_restored(spark, tmp_path):
+    rows = [loan(lender="002", number=n, amount=n) for n in range(100)] + [loan(amount=None)] * 3
+    stored = register(spark, rows, [lender(), lender(), lender(name="Alder Trust")])
+
+    def deliver(loans=(), lenders=()):
+        changes = refresh_working_table(stored, deliveries_of(spark, loans, lenders), str(tmp_path))
+        return changes.select("sequence_number", "respondent_name_ts", "old_copies", "new_copies")
+
+    # Far-apart numbers lie in parts that the snapshot's index does not list for this lender.
+    numbers = [10**n for n in range(4, 9)]
+    added = deliver([delivered(loan(number=n, amount=None), n) for n in numbers]).collect()
+    corrected = deliver(lenders=[delivered(lender(name="Birch Bank"), 1)])
+    first = [(1, "Alder Bank", 6, 0), (1, "Alder Trust", 3, 0), (1, "Birch Bank", 0, 3)]
+    assert_rows(corrected, first + [(n, "Birch Bank", 0, 1) for n in numbers])
+
+    merged_tables(spark, tmp_path)[1].withdraw(delivery_days(0))
+    assert_rows(deliver(), added)
+
+
+def test_the_amounts_that_an_edge_passed_reach_the_parquet_reader(spark, small_dir):
+    (passed,) = _passed_amounts([0, 10.2, 20.5, 99], [1, 10.7, 23.0, 98])
+    rows = read_table(spark, small_dir, "loans").select("loan_amount_000").where(passed)
+    assert "GreaterThanOrEqual(loan_amount_000,21)" in plan_of(rows)
+
+    (huge,) = _passed_amounts([0, 2.0**62, 2.0**63], [0, 2.0**63, 2.0**63])
+    amounts = frame(spark, [2**62, 2**63 - 1], "loan_amount_000 long")
+    assert_rows(amounts.where(huge), [(2**63 - 1,)])
+
+
 def test_a_mass_of_copies_is_made_by_several_tasks(spark, as_on_a_cluster):
     counted = frame(spark, [("none", 0), ("few", 20), ("mass", 101)], "name string, copies long")
     rows = repeat_rows(counted, "copies").withColumn("task", F.spark_partition_id()).checkpoint()
