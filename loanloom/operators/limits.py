@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.logic import holds, present
 from loanloom.operators.distribution import VALUE, WEIGHT, Distribution
-from loanloom.operators.exact import Grid, Moments, as_written, power_sums
+from loanloom.operators.exact import Grid, Moments, as_written, nearest_double, power_sums
 from loanloom.operators.joins import attach_statistics
 from loanloom.operators.ranking import OrderedGroups
 from loanloom.workspace import checkpoint, ship_package
@@ -34,7 +34,21 @@ def deviation_limits(counts: DataFrame, keys: Sequence[str], threshold: float) -
         return moments.mean, moments.std, *grid.within(*moments.reach(threshold, grid.step))
 
     layout = f"mean double, std double, lowest {grid.kind}, highest {grid.kind}"
-    return _per_group(power_sums(counts, keys), keys, limits, layout)
+    return _per_group(_with_values(power_sums(counts, keys)), keys, limits, layout)
+
+
+def fence_limits(distribution: Distribution, multiplier: float) -> DataFrame:
+    """Each group's ``iqr_range``, with the nearest doubles to its two fences."""
+    _check_thresholds(multiplier)
+    grid = Grid.of(distribution.counts.schema[VALUE].dataType)
+
+    def limits(count: int, around: list) -> tuple:
+        fences = _fences(_quartiles(count, around), multiplier)
+        return *map(nearest_double, fences), grid.within(*fences, strictly=True)
+
+    facts = distribution.summarize(_count=F.sum(WEIGHT), around=_around_quartiles(1, 2, 3))
+    layout = f"lower_fence double, upper_fence double, iqr_range {_range_type(grid)}"
+    return _per_group(facts.where(present("_count")), distribution.keys, limits, layout)
 
 
 def rule_limits(
@@ -47,16 +61,13 @@ def rule_limits(
 
     def limits(sums: list, around: list, distant: list) -> tuple:
         moments = Moments.from_sums(sums)
-        p25, median, p75 = (
-            _between(*around[2 * k - 2 : 2 * k], Fraction((moments.count - 1) * k % 4, 4))
-            for k in (1, 2, 3)
-        )
-        margin = (p75 - p25) * as_written(multiplier)
+        quartiles = _quartiles(moments.count, around)
+        median = quartiles[1]
         mad = sum(abs(Fraction(value) - median) for value in distant) / 2
         reach = mad * as_written(mad_threshold)
         return (
             float(median),
-            grid.within(p25 - margin, p75 + margin, strictly=True),
+            grid.within(*_fences(quartiles, multiplier), strictly=True),
             grid.within(median - reach, median + reach) if mad else None,
             grid.within(*moments.reach(z_threshold, grid.step)),
         )
@@ -67,9 +78,9 @@ def rule_limits(
     for further in (around, _at_middle_distance(centred.where(present(VALUE)), keys, grid)):
         facts = facts.unionByName(further, allowMissingColumns=True)
     merged = (F.first(name, ignorenulls=True).alias(name) for name in ("sums", "around", "distant"))
-    span = f"struct<lowest {grid.kind}, highest {grid.kind}>"
+    span = _range_type(grid)
     layout = f"median double, iqr_range {span}, mad_range {span}, zscore_range {span}"
-    return _per_group(facts.groupBy(*keys).agg(*merged), keys, limits, layout)
+    return _per_group(_with_values(facts.groupBy(*keys).agg(*merged)), keys, limits, layout)
 
 
 def _around_quartiles(*quarters: int) -> Column:
@@ -96,15 +107,35 @@ def _at_middle_distance(centred: DataFrame, keys: Sequence[str], grid: Grid) ->
     return Distribution(keys, ordered).summarize(distant=_around_quartiles(2))
 
 
+def _quartiles(count: int, around: Sequence[float]) -> list[Fraction]:
+    return [
+        _between(*around[2 * k - 2 : 2 * k], Fraction((count - 1) * k % 4, 4)) for k in (1, 2, 3)
+    ]
+
+
+def _fences(quartiles: Sequence[Fraction], multiplier: float) -> tuple[Fraction, Fraction]:
+    p25, _, p75 = quartiles
+    margin = (p75 - p25) * as_written(multiplier)
+    return p25 - margin, p75 + margin
+
+
 def _between(lower: float, upper: float, share: Fraction) -> Fraction:
     return Fraction(lower) + (Fraction(upper) - Fraction(lower)) * share
 
 
+def _range_type(grid: Grid) -> str:
+    return f"struct<lowest {grid.kind}, highest {grid.kind}>"
+
+
+def _with_values(facts: DataFrame) -> DataFrame:
+    return facts.where(F.size("sums") > 0)
+
+
 def _per_group(facts: DataFrame, keys: Sequence[str], limits: Callable, layout: str) -> DataFrame:
-    """Apply ``limits`` to the other columns of each group that has values."""
+    """Apply ``limits`` to the other columns of each group."""
     ship_package(facts.sparkSession)
     computed = F.udf(limits, layout, useArrow=False)(*facts.drop(*keys).columns).alias("limits")
-    return facts.where(F.size("sums") > 0).select(*keys, computed).select(*keys, "limits.*")
+    return facts.select(*keys, computed).select(*keys, "limits.*")
 
 
 def _check_thresholds(*thresholds: float) -> None:

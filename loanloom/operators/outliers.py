@@ -2,17 +2,22 @@
 
 Statistics ignore nulls, and a null is never an outlier. Pass a column that can hold NaN through
 ``finite`` first.
+
+Quartiles of whole numbers such as amounts are quarters, which doubles hold without rounding. For
+a column of fractions, or a cut-off such as 2.3, the limits are worked out exactly instead, so that
+a rule run alone gives the verdicts of ``flag_by_every_rule``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loanloom.functions.logic import holds
 from loanloom.operators.distribution import Distribution, quantile, value_counts
 from loanloom.operators.joins import attach_statistics
-from loanloom.operators.limits import deviation_limits, outside, rule_limits
+from loanloom.operators.limits import deviation_limits, fence_limits, outside, rule_limits
 
 # Customary cut-offs: interquartile ranges, median absolute deviations and standard deviations.
 IQR_MULTIPLIER = 1.5
@@ -48,8 +53,12 @@ def iqr_outliers(
     df: DataFrame, column: str, keys: Sequence[str] = (), multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """The rows at or beyond their group's interquartile fences, with those fences."""
-    group_fences = iqr_fences(Distribution.of(df, column, keys), multiplier)
-    return attach_statistics(df, group_fences, keys).where(beyond_fences(F.col(column)))
+    distribution, value = Distribution.of(df, column, keys), F.col(column)
+    if _fits_doubles(df, column, multiplier):
+        limits, is_far = iqr_fences(distribution, multiplier), beyond_fences(value)
+    else:
+        limits, is_far = fence_limits(distribution, multiplier), outside(value, F.col("iqr_range"))
+    return attach_statistics(df, limits, keys).where(is_far).select(*df.columns, *FENCES)
 
 
 def replace_mad_outliers(
@@ -60,11 +69,16 @@ def replace_mad_outliers(
     threshold: float = MAD_THRESHOLD,
 ) -> DataFrame:
     """Add ``repaired``, which is the group's median in place of a far value, and ``replaced``."""
-    statistics = Distribution.of(df, column, keys).summarize_with_mad()
-    replaced = far_from_median(F.col(column), threshold)
+    distribution, value = Distribution.of(df, column, keys), F.col(column)
+    if _fits_doubles(df, column, threshold):
+        statistics, replaced = distribution.summarize_with_mad(), far_from_median(value, threshold)
+    else:
+        limits = limits_of_every_rule(distribution, threshold)
+        statistics = limits.select(*keys, "median", "mad_range")
+        replaced = outside(value, F.col("mad_range"))
     return attach_statistics(df, statistics, keys).select(
         *df.columns,
-        F.when(replaced, F.col("median")).otherwise(F.col(column)).alias(repaired),
+        F.when(replaced, F.col("median")).otherwise(value).alias(repaired),
         replaced.alias("replaced"),
     )
 
@@ -98,3 +112,8 @@ def flag_by_every_rule(df: DataFrame, column: str, distribution: Distribution) -
     keys, limits = distribution.keys, limits_of_every_rule(distribution)
     flags = verdicts(F.col(column), F.struct(*limits.drop(*keys).columns))
     return attach_statistics(df, limits, keys).withColumns(flags).select(*df.columns, *RULES)
+
+
+def _fits_doubles(df: DataFrame, column: str, cutoff: float) -> bool:
+    """Whether a rule rounds nothing in doubles, given values below 10**13."""
+    return isinstance(df.select(column).schema[0].dataType, IntegralType) and cutoff % 0.5 == 0

@@ -73,6 +73,35 @@ def test_all_three_rules_agree_with_fractions(spark, kind, either_scale):
     assert [row for row in flagged if tuple(row[2:]) != expected[row.g][row.x]] == []
 
 
+def test_a_rule_run_alone_judges_fractions_exactly(spark, either_scale):
+    groups = awkward_groups("double")
+    cells = [(number, x) for number, group in enumerate(groups) for x in (*group, None)]
+    rows = frame(spark, [*cells, (len(groups), None)], "g int, x double")
+    flags = [flags_by_fractions(group) | {None: (False,) * 3} for group in groups]
+    fenced = outliers.iqr_outliers(rows, "x", ["g"])
+    replaced = outliers.replace_mad_outliers(rows, "x", "repaired", ["g"]).where("replaced")
+    for rule, found in enumerate((fenced, replaced)):
+        expected = sorted((g, x) for g, x in cells if flags[g][x][rule])
+        assert sorted(map(tuple, found.select("g", "x").collect())) == expected
+
+
+def test_a_cutoff_counts_as_it_was_typed(spark):
+    # In doubles, 50 * 2.3 falls short of 115 and 50 * 1.1 exceeds 55.
+    values = frame(spark, [-115, -50, 0, 50, 116], "x long")
+    repaired = outliers.replace_mad_outliers(values, "x", "repaired", threshold=2.3)
+    assert_rows(repaired.where("replaced"), [(116, 0, True)])
+    values = frame(spark, [-55, 0, 25, 50, 104], "x long")
+    assert outliers.iqr_outliers(values, "x", multiplier=1.1).collect() == [(-55, -55, 105)]
+
+
+@pytest.mark.parametrize("values", [[], [None, None]])
+def test_a_column_without_values_has_no_outliers(spark, values):
+    rows = frame(spark, values, "x double")
+    assert outliers.iqr_outliers(rows, "x").isEmpty()
+    repaired = outliers.replace_mad_outliers(rows, "x", "repaired")
+    assert_rows(repaired, [(None, None, False)] * len(values))
+
+
 def test_sums_of_doubles_lose_nothing(spark):
     values = [0.1, 0.1, -1e300, 1e300, 5e-324, 0.0, LARGEST, *(2.0**n for n in range(-1074, 1024))]
     values += [math.nextafter(2.0**n, 0) for n in range(-1000, 1024, 7)]
