@@ -1,6 +1,7 @@
 """Streaming jobs, run over the files that have arrived so far.
 
-Run again with the same ``output``, a job takes only the files that are new. To keep one running,
+Run again with the same ``output``, a job takes only the files that are new. It refuses the folder
+of another job, whose checkpoint would make it skip files that it never saw. To keep one running,
 call ``start`` on its class in ``loanloom.streaming``.
 """
 
@@ -13,27 +14,32 @@ from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
 from loanloom.streaming.loading import CsvIngest, HeaderedCsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
-from loanloom.workspace import output_folder
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, by_header: bool = False
 ) -> DataFrame:
     """Load loan CSV files as they arrive, and account for the lines of each file."""
-    job = (HeaderedCsvIngest if by_header else CsvIngest)(spark, output_folder(spark, output))
+    kind = "streamed CSV files by header" if by_header else "streamed CSV files"
+    folder = growing_folder(spark, output, kind, data_dir)
+    job = (HeaderedCsvIngest if by_header else CsvIngest)(spark, folder)
     return job.catch_up(csv_arrivals(spark, csv_source(spark, data_dir, "loan")))
 
 
 def stream_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append each arriving conforming loan, with its lender, to the JSON export of its state."""
-    institutions = read_table(spark, data_dir, "institutions")
-    job = JsonExport(spark, output_folder(spark, output), institutions)
+    """Append each arriving conforming loan, with its lender, to the JSON export of its state.
+
+    Records are never rewritten, so a changed roster is refused. ``refresh_working_table`` keeps an
+    export that follows the roster.
+    """
+    folder = growing_folder(spark, output, "streamed JSON export", data_dir, "institutions")
+    job = JsonExport(spark, folder, read_table(spark, data_dir, "institutions"))
     return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_loan_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest version of every delivered loan while deliveries arrive out of order."""
-    job = LoanUpsert(spark, output_folder(spark, output))
+    job = LoanUpsert(spark, growing_folder(spark, output, "streamed loans", data_dir))
     return job.catch_up(_deliveries(spark, data_dir))
 
 
@@ -59,13 +65,13 @@ def stream_daily_filings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Monitor filings per day and state, with missing amounts and rows that come weeks late."""
-    job = DailyFilings(spark, output_folder(spark, output))
+    job = DailyFilings(spark, growing_folder(spark, output, "daily filings", data_dir))
     return job.catch_up(_deliveries(spark, data_dir))
 
 
 def stream_state_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep volume, amount and share per year and state live as loans are added and corrected."""
-    job = StateShares(spark, output_folder(spark, output))
+    job = StateShares(spark, growing_folder(spark, output, "state shares", data_dir))
     return job.catch_up(_deliveries(spark, data_dir))
 
 
@@ -73,8 +79,8 @@ def stream_top_lenders(
     spark: SparkSession, data_dir: str, output: str | None = None, top: int = 10
 ) -> DataFrame:
     """Keep a live list of each state's leading lenders by distinct conforming loans delivered."""
-    institutions = read_table(spark, data_dir, "institutions")
-    job = TopLenders(spark, output_folder(spark, output), institutions, top)
+    folder = growing_folder(spark, output, "top lenders", data_dir)
+    job = TopLenders(spark, folder, read_table(spark, data_dir, "institutions"), top)
     return job.catch_up(_deliveries(spark, data_dir))
 
 

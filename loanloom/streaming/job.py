@@ -32,12 +32,19 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, entry: Entry) -> None:
         """Write one batch of the transformed stream."""
 
+    def refresh(self) -> None:
+        """Bring up to date what the job derives from its stored batches, if anything.
+
+        It is called at every start and after every batch, replays included.
+        """
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored result as of the last finished batch."""
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files ``every`` interval, or without one take what is there and stop."""
+        self.refresh()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(arrivals)
@@ -57,6 +64,7 @@ class StreamJob(ABC):
         if self.journal.has(number):
             # The state store only advances if a replayed batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        with self.journal.entry(number) as entry:
-            self.store(batch, entry)
+        else:
+            with self.journal.entry(number) as entry:
+                self.store(batch, entry)
+        self.refresh()

@@ -1,10 +1,11 @@
 """Market reports that stay current as loans are delivered."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.errors import OtherRequestError
 from loanloom.functions.logic import present
 from loanloom.jobs.totals import VERSION_COLUMNS, replacement_movements
 from loanloom.operators.duplicates import newest_per_key
@@ -23,7 +24,8 @@ from loanloom.schema import (
     YEAR,
     result_schema,
 )
-from loanloom.sources.journal import Entry, IncrementalTable
+from loanloom.sources.journal import Entry, IncrementalTable, Journal
+from loanloom.sources.origins import digest_rows
 from loanloom.streaming.job import StreamJob
 from loanloom.workspace import checkpoint
 
@@ -67,7 +69,12 @@ class StateShares(StreamJob):
 
 
 class TopLenders(StreamJob):
-    """The ``top`` lender names of each state, by the distinct conforming loans delivered."""
+    """The ``top`` lender names of each state, by the distinct conforming loans delivered.
+
+    Batches store counts per lender key, which depend on neither the roster nor ``top``. So a
+    restart with a corrected roster or a longer list ranks every loan delivered so far anew,
+    without reading any of them again. Each ranking is an entry below ``rankings``.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, institutions: DataFrame, top: int = 10
@@ -75,9 +82,12 @@ class TopLenders(StreamJob):
         super().__init__(spark, folder)
         self.top = top
         self._names = institutions.where(present(LENDER_NAME)).select(*LENDER_KEY, LENDER_NAME)
-        schema = result_schema((STATE, LENDER_NAME), "loan_count long")
-        add_up = partial(sum_per_key, keys=[STATE, LENDER_NAME])
-        self._counts = IncrementalTable(self.journal, "counts", schema, add_up)
+        self._rankings = Journal(spark, f"{folder}/rankings")
+        schema = result_schema((STATE, *LENDER_KEY), "loan_count long")
+        add_up = partial(sum_per_key, keys=[STATE, *LENDER_KEY])
+        self._counts = IncrementalTable(self.journal, "lender_counts", schema, add_up)
+        if self.journal.last_with("counts") >= 0:
+            raise OtherRequestError(f"{folder} holds counts by name; name another output folder")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Pass on each state and loan key once, in the batch that first brings it.
@@ -95,13 +105,28 @@ class TopLenders(StreamJob):
 
     def store(self, batch: DataFrame, entry: Entry) -> None:
         per_lender = batch.groupBy(STATE, *LENDER_KEY).agg(F.count("*").alias("loan_count"))
-        named = Lookup(checkpoint(per_lender), LENDER_KEY).matching(self._names).distinct()
-        self._counts.add(entry, self._counts.combine(named.drop(*LENDER_KEY)))
-        counts = self._counts.read(including=entry)
+        self._counts.add(entry, per_lender)
+
+    def refresh(self) -> None:
+        """Store a ranking, unless the last is that of these batches, this roster and ``top``."""
+        batches = self.journal.numbers()
+        if not batches:
+            return
+        basis = {"batch": batches[-1], "roster": self._roster_digest, "top": self.top}
+        if self._rankings.note(max(self._rankings.numbers(), default=0)) == basis:
+            return
+        named = Lookup(checkpoint(self._counts.read()), LENDER_KEY).matching(self._names).distinct()
+        counts = sum_per_key(named.drop(*LENDER_KEY), [STATE, LENDER_NAME])
         order = [F.desc("loan_count"), LENDER_NAME]
-        entry.write("ranking", top_per_group(counts, [STATE], order, self.top, "lender_rank"))
+        with self._rankings.entry() as entry:
+            entry.write("ranking", top_per_group(counts, [STATE], order, self.top, "lender_rank"))
+            entry.note(**basis)
 
     def result(self) -> DataFrame:
         """The current ranking."""
         schema = result_schema((STATE,), f"lender_rank int, {LENDER_NAME} string, loan_count long")
-        return self.journal.latest(schema, "ranking")
+        return self._rankings.latest(schema, "ranking")
+
+    @cached_property
+    def _roster_digest(self) -> str:
+        return digest_rows(self._names)

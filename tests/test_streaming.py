@@ -2,18 +2,20 @@
 
 import os
 import random
+from itertools import count
 
 import pytest
 
+from loanloom.errors import OtherRequestError
 from loanloom.plans import streams, streams_sql
-from loanloom.schema import CSV_LINES, LOAN_KEY, LOAN_UPDATES, LOANS, TABLES
+from loanloom.schema import CSV_LINES, INSTITUTIONS, LOAN_KEY, LOAN_UPDATES, LOANS, TABLES
 from loanloom.sources.tables import read_table
 from loanloom.streaming.arrivals import csv_arrivals, parquet_arrivals
 from loanloom.streaming.loading import CsvIngest, HeaderedCsvIngest, JsonExport, LoanUpsert
 from loanloom.streaming.monitors import DailyFilings, DuplicateKeys, OutlierAlerts
 from loanloom.streaming.reports import StateShares, TopLenders
-from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import delivered, loan, odd_tables, write_file
+from tests.comparing import assert_matches_sql, assert_rows, stored_files
+from tests.made_up import delivered, frame, lender, loan, odd_tables, write_file
 
 STREAMS = [
     (CsvIngest, "loan_csv_lines", [], streams_sql.STREAM_CSV_INGEST),
@@ -72,6 +74,52 @@ def test_a_running_stream_moves_a_corrected_loan_and_ignores_an_older_version(sp
         query.stop()
 
 
+@pytest.fixture
+def rank_lenders(spark, tmp_path):
+    """A function that delivers so many loans per lender id, and catches up with a roster."""
+    numbers = count()
+
+    def catch_up(names, top=10, **loans):
+        ids = [(key, next(numbers)) for key, size in loans.items() for _ in range(size)]
+        if rows := [delivered(loan(lender=key, number=n), n) for key, n in ids]:
+            write_file(tmp_path / "inbox" / f"{next(numbers)}.parquet", rows, LOAN_UPDATES)
+        roster = frame(spark, [lender(lender=key, name=name) for key, name in names], INSTITUTIONS)
+        job = TopLenders(spark, str(tmp_path / "job"), roster, top)
+        arrivals = parquet_arrivals(spark, str(tmp_path / "inbox"), LOAN_UPDATES)
+        return job.catch_up(arrivals).drop("state")
+
+    return catch_up
+
+
+def test_earlier_loans_are_ranked_by_the_current_roster_and_length(rank_lenders, tmp_path):
+    names = [("a", "Alder"), ("b", "Birch")]
+    assert_rows(rank_lenders(names, top=1, a=4, b=3, c=2), [(1, "Alder", 4)])
+    counts = stored_files(tmp_path / "job" / "tables")
+    assert_rows(rank_lenders(names), [(1, "Alder", 4), (2, "Birch", 3)])
+
+    names += [("c", "Birch")] * 2
+    assert_rows(rank_lenders(names), [(1, "Birch", 5), (2, "Alder", 4)])
+    rankings = stored_files(tmp_path / "job" / "rankings")
+    rank_lenders(names[::-1])
+    assert stored_files(tmp_path / "job" / "rankings") == rankings
+    assert stored_files(tmp_path / "job" / "tables") == counts
+
+    assert_rows(rank_lenders([("a", "Aspen")], a=2), [(1, "Aspen", 6)])
+
+
+def test_a_stop_between_counts_and_ranking_loses_nothing(rank_lenders, stopped):
+    names = [("a", "Alder")]
+    with stopped(after_publishing=1):
+        rank_lenders(names, a=2)
+    assert_rows(rank_lenders(names), [(1, "Alder", 2)])
+
+
+def test_counts_by_name_are_not_continued(rank_lenders, tmp_path):
+    (tmp_path / "job" / "tables" / "entry=00000000" / "table=counts").mkdir(parents=True)
+    with pytest.raises(OtherRequestError, match="counts by name"):
+        rank_lenders([], a=1)
+
+
 def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
     job, inbox = DailyFilings(spark, str(tmp_path / "job")), tmp_path / "inbox"
     write_file(inbox / "new.parquet", [delivered(loan(), 1)], LOAN_UPDATES)
