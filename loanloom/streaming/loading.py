@@ -127,7 +127,7 @@ class JsonExport(StreamJob):
     def store(self, batch: DataFrame, entry: Entry) -> None:
         """Publish the batch state by state; a replay adds only the states not yet reached."""
         staged = folders.staging_folder(self.folder)
-        write_json_lines(self._lenders.attach(batch), staged, state_labels())
+        write_json_lines(self._lenders.attach(batch), staged, state_labels(), batch.count())
         for state in folders.children(self.spark, staged, STATE_FOLDER):
             target = f"{self._records}/{state}/batch={entry.number:08d}"
             if not folders.exists(self.spark, target):
