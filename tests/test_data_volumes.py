@@ -8,9 +8,10 @@ import pytest
 
 from loanloom.cli import jobs
 from loanloom.operators import joins
+from loanloom.plans import deliveries_sql
 from loanloom.settings import BROADCAST_BYTES
 from loanloom.sources import folders
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import delivered, frame, lender, loan, write_tables
 
 LOAN_COUNT = 3000
@@ -121,3 +122,19 @@ def test_product_export_is_compressed_and_leaves_most_loans_in_place(run):
     manifest, stages = run("json_export_by_product")
     assert_compressed(manifest)
     assert whole_shuffles(stages) == 0
+
+
+def test_a_filtered_join_loses_and_repeats_no_match(spark, outgrown):
+    assert_joins_like_nested_loops(spark, joins.SparseLookup)
+
+
+def test_a_filtered_join_matches_nan_and_either_zero(spark, outgrown):
+    table = frame(spark, [float("nan"), *map(float, range(200))], "key double")
+    rows = frame(spark, [float("nan"), -0.0, 0.5, None], "key double")
+    assert_rows(joins.SparseLookup(table, ["key"]).unmatched(rows), [(0.5,), (None,)])
+
+
+def test_refresh_shuffles_the_loans_only_to_lay_out_the_snapshot(run, market_dir):
+    changes, stages = run("refresh_working_table")
+    assert_matches_sql(changes, deliveries_sql.REFRESH_WORKING_TABLE, market_dir)
+    assert whole_shuffles(stages) == 1
