@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.logic import holds, present
 from loanloom.operators.duplicates import newest_per_key, unseen
-from loanloom.operators.joins import Lookup
+from loanloom.operators.joins import SparseLookup
 from loanloom.schema import BATCH_DATE, UPDATE_ID, VERSION, result_schema
 from loanloom.sources.journal import Journal
-from loanloom.workspace import checkpoint
+from loanloom.workspace import Scratch, checkpoint, scratch_table
 
 _FIRST_ROWS = "first_rows"
 _DELIVERED = "delivered"
@@ -49,15 +49,15 @@ class VersionHistory:
             fresh = unseen(fresh, earlier, [UPDATE_ID])
         if fresh.isEmpty():
             return
-        with self.journal.entry() as entry:
+        with Scratch(self.journal.spark) as scratch, self.journal.entry() as entry:
             versions = entry.write(_DELIVERED, fresh)
             if self.journal.has(1):
-                touched = Lookup(checkpoint(versions.select(self.keys).distinct()), self.keys)
-                versions = versions.unionByName(touched.matching(earlier))
-            periods = checkpoint(self._periods(versions))
+                touched = checkpoint(versions.select(self.keys).distinct())
+                versions = versions.unionByName(SparseLookup(touched, self.keys).matching(earlier))
+            periods = scratch.table(self._periods(versions))
             ends = periods.groupBy(self.keys).agg(F.min("valid_from").alias("valid_to"))
             first_rows = self.journal.read(self.schema, _FIRST_ROWS)
-            replaced = Lookup(checkpoint(ends), self.keys).matching(first_rows)
+            replaced = SparseLookup(scratch.table(ends), self.keys).matching(first_rows)
             restated = periods.unionByName(replaced, allowMissingColumns=True)
             entry.write(_RESTATED, restated.withColumn("revision", F.lit(entry.number)))
 
@@ -65,10 +65,12 @@ class VersionHistory:
         """Each version, in force from ``valid_from`` to before ``valid_to``; null is unbounded."""
         restated = self.journal.read(self._stored, _RESTATED)
         newest = restated.groupBy(self.keys).agg(F.max("revision").alias("newest"))
-        everything = self.journal.read(self._stored, _FIRST_ROWS, _RESTATED)
-        marked = Lookup(checkpoint(newest), self.keys).attach(everything)
-        is_current = F.col("revision").eqNullSafe(F.col("newest"))
-        return marked.where(is_current).drop("revision", "newest")
+        touched = SparseLookup(scratch_table(newest), self.keys)
+        if len(self.journal.numbers_with(_RESTATED)) > 1:
+            is_current = F.col("revision") == F.col("newest")
+            restated = touched.attach(restated).where(is_current).drop("newest")
+        untouched = touched.unmatched(self.journal.read(self._stored, _FIRST_ROWS))
+        return untouched.union(restated).drop("revision")
 
     def read_as_of(self, day: date) -> DataFrame:
         """The table as it stood after the deliveries up to ``day``."""

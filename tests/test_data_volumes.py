@@ -138,3 +138,9 @@ def test_refresh_shuffles_the_loans_only_to_lay_out_the_snapshot(run, market_dir
     changes, stages = run("refresh_working_table")
     assert_matches_sql(changes, deliveries_sql.REFRESH_WORKING_TABLE, market_dir)
     assert whole_shuffles(stages) == 1
+
+
+def test_history_leaves_untouched_loans_in_place(run, market_dir):
+    versions, stages = run("loan_version_history")
+    assert_matches_sql(versions, deliveries_sql.LOAN_VERSION_HISTORY, market_dir)
+    assert whole_shuffles(stages) == 0
