@@ -8,7 +8,7 @@ import pytest
 
 from loanloom.cli import jobs
 from loanloom.operators import joins
-from loanloom.plans import deliveries_sql
+from loanloom.plans import deliveries_sql, loading_sql
 from loanloom.settings import BROADCAST_BYTES
 from loanloom.sources import folders
 from tests.comparing import assert_matches_sql, assert_rows
@@ -144,3 +144,9 @@ def test_history_leaves_untouched_loans_in_place(run, market_dir):
     versions, stages = run("loan_version_history")
     assert_matches_sql(versions, deliveries_sql.LOAN_VERSION_HISTORY, market_dir)
     assert whole_shuffles(stages) == 0
+
+
+def test_selected_states_come_back_whole_from_compressed_files(run, market_dir):
+    records, stages = run("json_export_selected_states")
+    assert_matches_sql(records, loading_sql.JSON_EXPORT_SELECTED_STATES, market_dir)
+    assert 0 < sum(stage.outputBytes() for stage in stages) < 100 * LOAN_COUNT
