@@ -150,3 +150,9 @@ def test_selected_states_come_back_whole_from_compressed_files(run, market_dir):
     records, stages = run("json_export_selected_states")
     assert_matches_sql(records, loading_sql.JSON_EXPORT_SELECTED_STATES, market_dir)
     assert 0 < sum(stage.outputBytes() for stage in stages) < 100 * LOAN_COUNT
+
+
+def test_state_export_is_compressed_and_leaves_most_loans_in_place(run):
+    manifest, stages = run("json_export_by_state")
+    assert_compressed(manifest)
+    assert whole_shuffles(stages) == 0
