@@ -156,3 +156,9 @@ def test_state_export_is_compressed_and_leaves_most_loans_in_place(run):
     manifest, stages = run("json_export_by_state")
     assert_compressed(manifest)
     assert whole_shuffles(stages) == 0
+
+
+def test_enriching_leaves_the_loans_of_large_lenders_in_place(run, market_dir):
+    loans, stages = run("enrich_loans")
+    assert_matches_sql(loans, loading_sql.ENRICH_LOANS, market_dir)
+    assert whole_shuffles(stages) == 0
