@@ -162,3 +162,10 @@ def test_enriching_leaves_the_loans_of_large_lenders_in_place(run, market_dir):
     loans, stages = run("enrich_loans")
     assert_matches_sql(loans, loading_sql.ENRICH_LOANS, market_dir)
     assert whole_shuffles(stages) == 0
+
+
+def test_withdrawing_leaves_unaffected_loans_in_place(run, market_dir):
+    affected, stages = run("withdraw_loan_delivery")
+    assert not affected.isEmpty()
+    assert_matches_sql(affected, deliveries_sql.WITHDRAW_LOAN_DELIVERY, market_dir)
+    assert whole_shuffles(stages) == 0
