@@ -169,3 +169,9 @@ def test_withdrawing_leaves_unaffected_loans_in_place(run, market_dir):
     assert not affected.isEmpty()
     assert_matches_sql(affected, deliveries_sql.WITHDRAW_LOAN_DELIVERY, market_dir)
     assert whole_shuffles(stages) == 0
+
+
+def test_merging_leaves_untouched_loans_in_place(run, market_dir):
+    loans, stages = run("upsert_loans")
+    assert_matches_sql(loans, deliveries_sql.UPSERT_LOANS, market_dir)
+    assert whole_shuffles(stages) == 0
