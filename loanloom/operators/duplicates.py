@@ -1,18 +1,40 @@
 """Repeated keys, repeated rows and competing versions. Null equals null throughout."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import Lookup
-from loanloom.settings import GROUP_ROWS, shuffle_tasks
+from loanloom.operators.joins import Lookup, SparseLookup
+from loanloom.settings import GROUP_ROWS, KEY_ROWS, shuffle_tasks
 from loanloom.workspace import checkpoint
 
+_LOAD_BUCKETS = 1024
+
+
+def aggregate_per_key(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy`` and ``agg`` for nearly unique keys, with a bounded number of them in a task.
+
+    Combining rows before the shuffle would hold every key of a split and save nothing, so they are
+    dealt out first, to as many tasks as they call for. Only the hash buckets that a mass of repeats
+    crowds are combined first, which keeps that mass from landing on one task.
+    """
+    spark, bucket = df.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_LOAD_BUCKETS))
+    loads = dict(df.groupBy(bucket).count().collect())
+    total, most = sum(loads.values()), max(1, KEY_ROWS.get(spark))
+    if total <= most:
+        return df.groupBy(*keys).agg(*aggregates)
+    crowded = bucket.isin([n for n, load in loads.items() if load > total / _LOAD_BUCKETS + most])
+    tasks = max(shuffle_tasks(spark), math.ceil(total / most))
+    dealt = df.where(~crowded).repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
+    return dealt.union(df.where(crowded).groupBy(*keys).agg(*aggregates))
+
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row has, with their ``row_count``."""
-    return df.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    counts = aggregate_per_key(df, keys, F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
 
 
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,7 +43,7 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Repeated keys are found first, from the key columns alone, so that only their rows have to be
     compared in full.
     """
-    marked = Lookup(checkpoint(duplicate_keys(df, keys)), keys).attach(df)
+    marked = SparseLookup(checkpoint(duplicate_keys(df, keys)), keys).attach(df)
     key_rows = F.col("row_count")
     single = marked.where(key_rows.isNull()).select(*df.columns, F.lit(1), F.lit(False))
     repeated = (

@@ -31,6 +31,9 @@ PART_ROWS = Limit("spark.loanloom.rowsPerPart", 1_000_000)
 # A JSON export of more records than this is compressed with gzip, in files of at most this many.
 PLAIN_JSON_RECORDS = Limit("spark.loanloom.plainJsonRecords", 1_000_000)
 
+# An aggregate over nearly unique keys gives each task about this many rows.
+KEY_ROWS = Limit("spark.loanloom.keyRowsPerTask", 500_000)
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over; salts and slices follow it."""

@@ -44,7 +44,8 @@ class Entry:
     def route(self, rows: DataFrame, table: Column) -> None:
         """Add each row to the table that the expression names, in one pass."""
         routed = rows.withColumn("table", table)
-        routed.write.mode("append").partitionBy("table").parquet(self.folder)
+        with folders.unsorted_writes(rows.sparkSession):
+            routed.write.mode("append").partitionBy("table").parquet(self.folder)
 
     def note(self, **facts: object) -> None:
         """Record a few facts about this entry, which can be read back without a Spark job."""

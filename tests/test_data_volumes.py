@@ -8,6 +8,7 @@ import pytest
 
 from loanloom.cli import jobs
 from loanloom.operators import joins
+from loanloom.operators.duplicates import duplicate_keys
 from loanloom.plans import deliveries_sql, loading_sql
 from loanloom.settings import BROADCAST_BYTES
 from loanloom.sources import folders
@@ -175,3 +176,15 @@ def test_merging_leaves_untouched_loans_in_place(run, market_dir):
     loans, stages = run("upsert_loans")
     assert_matches_sql(loans, deliveries_sql.UPSERT_LOANS, market_dir)
     assert whole_shuffles(stages) == 0
+
+
+def test_deduplicating_shuffles_only_the_keys_of_unique_loans(run, market_dir):
+    loans, stages = run("deduplicate_loans")
+    assert_matches_sql(loans, deliveries_sql.DEDUPLICATE_LOANS, market_dir)
+    assert whole_shuffles(stages) == 1
+
+
+def test_keys_that_are_dealt_out_are_counted_with_a_mass_of_repeats(spark, configure):
+    configure({"spark.loanloom.keyRowsPerTask": "100"})
+    keys = frame(spark, [None, None, 3, *range(500), *[7] * 400], "key int")
+    assert_rows(duplicate_keys(keys, ["key"]), [(None, 2), (3, 2), (7, 401)])
