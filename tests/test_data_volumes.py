@@ -188,3 +188,9 @@ def test_keys_that_are_dealt_out_are_counted_with_a_mass_of_repeats(spark, confi
     configure({"spark.loanloom.keyRowsPerTask": "100"})
     keys = frame(spark, [None, None, 3, *range(500), *[7] * 400], "key int")
     assert_rows(duplicate_keys(keys, ["key"]), [(None, 2), (3, 2), (7, 401)])
+
+
+def test_cleaning_leaves_the_loans_of_large_lenders_in_place(run, market_dir):
+    loans, stages = run("profile_and_clean_loans")
+    assert_matches_sql(loans, loading_sql.PROFILE_AND_CLEAN_LOANS, market_dir)
+    assert whole_shuffles(stages) == 0
