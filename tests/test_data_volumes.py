@@ -200,3 +200,9 @@ def test_checked_report_shuffles_only_the_keys_of_unique_loans(run, market_dir):
     report, stages = run("checked_market_report")
     assert_matches_sql(report, deliveries_sql.CHECKED_MARKET_REPORT, market_dir)
     assert whole_shuffles(stages) == 1
+
+
+def test_preparing_leaves_the_loans_of_large_lenders_in_place(run, market_dir):
+    loans, stages = run("prepare_loans")
+    assert_matches_sql(loans, loading_sql.PREPARE_LOANS, market_dir)
+    assert whole_shuffles(stages) == 0
