@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import clamp
 from loanloom.models.holdout import ROLE, Estimates, compare_models, indicator, is_train, row_role
-from loanloom.operators.joins import attach_statistics
+from loanloom.operators.duplicates import aggregate_per_key
+from loanloom.operators.joins import SkewedLookup, attach_statistics
 from loanloom.operators.regression import LinearModel, logistic_regression
 from loanloom.register import is_conforming
 from loanloom.reports.affordability import loan_to_income
@@ -58,9 +59,8 @@ def estimate_purposes(loans: DataFrame) -> Estimates:
         "lender_baseline": LinearModel(slopes={"lender_odds": 1.0}),
         "combined": combined,
     }
-    per_key = rows.groupBy(*LOAN_KEY, ROLE).agg(
-        *(F.avg(_log_loss(model.probability())).alias(name) for name, model in models.items())
-    )
+    means = (F.avg(_log_loss(model.probability())).alias(name) for name, model in models.items())
+    per_key = aggregate_per_key(rows, [*LOAN_KEY, ROLE], *means)
     losses = {name: F.col(name) for name in models}
     chosen, errors = compare_models(per_key, losses, parameters={"combined": len(features)})
     probability = models[chosen].probability().alias("purchase_probability")
@@ -77,7 +77,7 @@ def _with_train_counts(
     own = {f"{group}_loans": F.lit(1.0), f"{group}_purchases": F.col("purchase")}
     counts = train.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in own.items()))
     others = {name: F.zeroifnull(name) - part * indicator(is_train()) for name, part in own.items()}
-    return attach_statistics(rows, counts, keys).withColumns(others)
+    return attach_statistics(rows, counts, keys, SkewedLookup).withColumns(others)
 
 
 def _rate(group: str, prior: Column, prior_loans: int) -> Column:

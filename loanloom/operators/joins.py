@@ -294,7 +294,9 @@ def _every_part(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1))
 
 
-def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach_statistics(
+    rows: DataFrame, statistics: DataFrame, keys: Sequence[str], lookup: type[Lookup] = Lookup
+) -> DataFrame:
     """Give each row the statistics of its group, which has at most one row in ``statistics``.
 
     Without keys the whole table is the group, and its statistics become literals.
@@ -302,7 +304,7 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str
     if taken := sorted(set(rows.columns) & set(statistics.columns) - set(keys)):
         raise ValueError(f"rename the columns {taken}: their names are needed for statistics")
     if keys:
-        return Lookup(checkpoint(statistics), keys).attach(rows)
+        return lookup(checkpoint(statistics), keys).attach(rows)
     values = statistics.first() or dict.fromkeys(statistics.columns)
     return rows.withColumns(
         {field.name: literal(values[field.name], field.dataType) for field in statistics.schema}

@@ -68,7 +68,9 @@ def run(spark, market_dir, outgrown, tmp_path):
         jvm_context.listenerBus().waitUntilEmpty()
         job_ids = jvm_context.statusTracker().getJobIdsForTag(tag)
         stages = {stage for job in job_ids for stage in tracker.getJobInfo(job).stageIds}
-        return result, [jvm_context.statusStore().lastStageAttempt(stage) for stage in stages]
+        # A long session forgets skipped stages first; they never ran, so they have no figures.
+        known = filter(tracker.getStageInfo, stages)
+        return result, [jvm_context.statusStore().lastStageAttempt(stage) for stage in known]
 
     return run_job
 
@@ -206,3 +208,11 @@ def test_preparing_leaves_the_loans_of_large_lenders_in_place(run, market_dir):
     loans, stages = run("prepare_loans")
     assert_matches_sql(loans, loading_sql.PREPARE_LOANS, market_dir)
     assert whole_shuffles(stages) == 0
+
+
+def test_purpose_errors_are_averaged_by_as_many_tasks_as_the_loans_call_for(run, configure):
+    configure({"spark.loanloom.keyRowsPerTask": "100"})
+    estimates, stages = run("predict_loan_purpose")
+    assert estimates.where("purchase_probability BETWEEN 0.01 AND 0.99").count() == LOAN_COUNT
+    readers = [stage for stage in stages if stage.shuffleReadRecords() > LOAN_COUNT / 2]
+    assert [stage.numTasks() for stage in readers] == [LOAN_COUNT // 100]
