@@ -80,6 +80,11 @@ def whole_shuffles(stages):
     return sum(stage.shuffleWriteRecords() > LOAN_COUNT / 2 for stage in stages)
 
 
+def passes(stages):
+    """How many times over the stages read the loans, as input or from a stored copy."""
+    return sum(stage.inputRecords() // LOAN_COUNT for stage in stages)
+
+
 def assert_compressed(manifest):
     rows = manifest.collect()
     assert sum(row.row_count for row in rows) == LOAN_COUNT
@@ -180,6 +185,23 @@ def test_merging_leaves_untouched_loans_in_place(run, market_dir):
     assert whole_shuffles(stages) == 0
 
 
+def test_merging_reads_no_loans_just_to_count_them(run, market_dir, configure):
+    configure({BROADCAST_BYTES.name: BROADCAST_BYTES.default})
+    loans, stages = run("upsert_loans")
+    assert_matches_sql(loans, deliveries_sql.UPSERT_LOANS, market_dir)
+    # They are digested, stored and merged.
+    assert passes(stages) == 3
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(0, True), (62, True), (63, False)])
+def test_a_table_measured_while_it_is_stored_takes_the_same_route(spark, outgrown, size, broadcast):
+    table = frame(spark, [None, *range(100)][:size], "key int")
+    stored, plain = joins.Lookup.stored(table, ["key"]), joins.Lookup(table, ["key"])
+    assert stored._fits_broadcast == plain._fits_broadcast == broadcast
+    rows = frame(spark, [None, 3, 3, 200], "key int")
+    assert_rows(stored.unmatched(rows), plain.unmatched(rows).collect())
+
+
 def test_deduplicating_shuffles_only_the_keys_of_unique_loans(run, market_dir):
     loans, stages = run("deduplicate_loans")
     assert_matches_sql(loans, deliveries_sql.DEDUPLICATE_LOANS, market_dir)

@@ -92,6 +92,33 @@ def test_a_stopped_merge_leaves_whole_deliveries_and_a_restart_adds_the_rest(
     assert stored_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("counts_noted", [True, False])
+def test_the_snapshot_is_rewritten_once_placed_updates_exceed_its_share(
+    spark, tmp_path, counts_noted
+):
+    table = MergedTable(spark, str(tmp_path), LOAN_UPDATES, LOAN_KEY)
+    first_rows = frame(spark, [loan(number=n) for n in (1, 1, 2, None)], LOANS)
+    if counts_noted:
+        table.create(first_rows)
+    else:
+        with table.journal.entry(0) as entry:
+            entry.write("snapshot", first_rows.to(LOAN_UPDATES))
+
+    rows = [delivered(loan(number=key, amount=n), n) for n, key in enumerate([1, None, 1, 3, 4])]
+    for so_far, snapshots in ((0, 1), (3, 1), (4, 2), (5, 2)):
+        table.merge(frame(spark, rows[:so_far], LOAN_UPDATES), rewrite_share=0.5)
+        assert len(table.journal.numbers_with("snapshot")) == snapshots
+    expected = [(1, 2), (2, 100), (3, 3), (4, 4), (None, 100)]
+    assert_rows(table.read().select("sequence_number", "loan_amount_000"), expected)
+
+
+def test_a_first_row_with_a_version_beats_an_older_update(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), LOAN_UPDATES, LOAN_KEY)
+    table.create(frame(spark, [delivered(loan(), 1, filed_on=9)], LOAN_UPDATES))
+    table.merge(frame(spark, [delivered(loan(), 2, filed_on=3)], LOAN_UPDATES))
+    assert_rows(table.read().select(UPDATE_ID), [(1,)])
+
+
 @pytest.mark.parametrize("arrivals", [[(0,), (0, 1, 2)], [(0, 2), (0, 2, 3)], [(3,)]])
 def test_totals_are_carried_forward_without_touching_stored_ones(
     odd_dir, loans, updates, tmp_path, arrivals
