loan_version_history: match the stored loans only once

Symptom: The stored loans were scanned and joined to the delivered keys twice: on every delivery to copy out the replaced ones, and on reading to leave those same ones out.
Evidence: On 5 million loans, each of the two joins read all stored loans and had its own table of the same 404,026 keys aggregated, stored, measured and broadcast.
Fix: A delivery now stores just its periods and never opens the loans. Reading ends each loan at the first period of its key, in one left join. Histories that are already stored read as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1196 -> 1088 s, shuffle 1.89 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 3.40 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5238 -> 4332 s, shuffle 11.27 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 34.50 -> 20.77 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1141 -> 1002 s, shuffle 1.60 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.26 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -12,7 +12,7 @@ from loanloom.operators.duplicates import newest_per_key, unseen
 from loanloom.operators.joins import SparseLookup
 from loanloom.schema import BATCH_DATE, UPDATE_ID, VERSION, result_schema
 from loanloom.sources.journal import Journal
-from loanloom.workspace import Scratch, checkpoint, scratch_table
+from loanloom.workspace import Scratch, scratch_table
 
 _FIRST_ROWS = "first_rows"
 _DELIVERED = "delivered"
@@ -23,7 +23,8 @@ class VersionHistory:
     """The first rows of a table, and the periods of the updates that replaced them.
 
     A delivery states the whole history of the keys that it touches anew, and leaves all others as
-    stored. ``schema`` is that of the table's rows.
+    stored. A first row ends where the earliest period of its key begins, so a delivery never has
+    to open the first rows. ``schema`` is that of the table's rows.
     """
 
     def __init__(
@@ -52,25 +53,26 @@ class VersionHistory:
         with Scratch(self.journal.spark) as scratch, self.journal.entry() as entry:
             versions = entry.write(_DELIVERED, fresh)
             if self.journal.has(1):
-                touched = checkpoint(versions.select(self.keys).distinct())
+                touched = scratch.table(versions.select(self.keys).distinct())
                 versions = versions.unionByName(SparseLookup(touched, self.keys).matching(earlier))
-            periods = scratch.table(self._periods(versions))
-            ends = periods.groupBy(self.keys).agg(F.min("valid_from").alias("valid_to"))
-            first_rows = self.journal.read(self.schema, _FIRST_ROWS)
-            replaced = SparseLookup(scratch.table(ends), self.keys).matching(first_rows)
-            restated = periods.unionByName(replaced, allowMissingColumns=True)
-            entry.write(_RESTATED, restated.withColumn("revision", F.lit(entry.number)))
+            periods = self._periods(versions)
+            entry.write(_RESTATED, periods.withColumn("revision", F.lit(entry.number)))
 
     def read(self) -> DataFrame:
         """Each version, in force from ``valid_from`` to before ``valid_to``; null is unbounded."""
-        restated = self.journal.read(self._stored, _RESTATED)
-        newest = restated.groupBy(self.keys).agg(F.max("revision").alias("newest"))
-        touched = SparseLookup(scratch_table(newest), self.keys)
-        if len(self.journal.numbers_with(_RESTATED)) > 1:
-            is_current = F.col("revision") == F.col("newest")
-            restated = touched.attach(restated).where(is_current).drop("newest")
-        untouched = touched.unmatched(self.journal.read(self._stored, _FIRST_ROWS))
-        return untouched.union(restated).drop("revision")
+        # Older histories also hold copies of the replaced first rows here.
+        periods = self.journal.read(self._stored, _RESTATED).where(present(UPDATE_ID))
+        # Deliveries only add up, so no earlier revision of a key begins before its newest one.
+        facts = [F.min("valid_from").alias("replaced_on")]
+        if revised := len(self.journal.numbers_with(_RESTATED)) > 1:
+            facts.append(F.max("revision").alias("newest"))
+        per_key = periods.groupBy(self.keys).agg(*facts)
+        touched = SparseLookup.stored(per_key, self.keys, scratch_table)
+        if revised:
+            periods = touched.attach(periods).where(F.col("revision") == F.col("newest"))
+        first_rows = touched.attach(self.journal.read(self._stored, _FIRST_ROWS))
+        ended = first_rows.withColumn("valid_to", F.col("replaced_on")).select(self._stored.names)
+        return ended.union(periods.select(self._stored.names)).drop("revision")
 
     def read_as_of(self, day: date) -> DataFrame:
         """The table as it stood after the deliveries up to ``day``."""

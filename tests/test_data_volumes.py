@@ -154,6 +154,14 @@ def test_history_leaves_untouched_loans_in_place(run, market_dir):
     assert whole_shuffles(stages) == 0
 
 
+def test_history_opens_the_stored_loans_once(run, market_dir, configure):
+    configure({BROADCAST_BYTES.name: BROADCAST_BYTES.default})
+    versions, stages = run("loan_version_history")
+    assert_matches_sql(versions, deliveries_sql.LOAN_VERSION_HISTORY, market_dir)
+    # They are digested, stored and given their end dates.
+    assert passes(stages) == 3
+
+
 def test_selected_states_come_back_whole_from_compressed_files(run, market_dir):
     records, stages = run("json_export_selected_states")
     assert_matches_sql(records, loading_sql.JSON_EXPORT_SELECTED_STATES, market_dir)

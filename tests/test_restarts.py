@@ -23,7 +23,7 @@ from loanloom.schema import (
 )
 from loanloom.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows, connect, stored_files
-from tests.made_up import FIRST_DELIVERY, delivered, frame, lender, loan, weeks
+from tests.made_up import FIRST_DELIVERY, delivered, delivery_days, frame, lender, loan, weeks
 
 
 @pytest.fixture
@@ -161,6 +161,32 @@ def test_totals_and_versions_are_the_same_for_any_split(spark, odd_dir, loans, u
     assert_matches_sql(then, deliveries_sql.UPSERT_LOANS.replace("loan_updates", so_far), odd_dir)
 
 
+def dated(versions):
+    return versions.select("sequence_number", UPDATE_ID, "valid_from", "valid_to")
+
+
+def test_a_late_delivery_moves_the_end_of_every_first_row_of_its_key(spark, tmp_path):
+    history = VersionHistory(spark, str(tmp_path), LOANS, LOAN_KEY)
+    history.create(frame(spark, [loan(number=n) for n in (1, 1, 2, None)], LOANS))
+    on_time = [delivered(loan(number=key), n, 1, filed_on=9) for n, key in enumerate([1, 3, None])]
+    for rows in (on_time, [], [delivered(loan(number=1), 7, week=0)]):
+        history.update(frame(spark, rows, LOAN_UPDATES))
+
+    one, two = delivery_days(0, 1)
+    expected = [(1, None, None, one)] * 2 + [(1, 7, one, two), (1, 0, two, None), (3, 1, two, None)]
+    assert_rows(dated(history.read()), expected + [(key, None, None, None) for key in (2, None)])
+
+
+def test_stored_copies_of_replaced_first_rows_are_not_listed_twice(spark, tmp_path):
+    history = VersionHistory(spark, str(tmp_path), LOANS, LOAN_KEY)
+    history.create(frame(spark, [loan()], LOANS))
+    rows = [loan(valid_to=FIRST_DELIVERY), loan(update_id=5, valid_from=FIRST_DELIVERY)]
+    versions = frame(spark, rows, history.read().schema)
+    with history.journal.entry() as entry:
+        entry.write("restated", versions.withColumn("revision", F.lit(entry.number)))
+    assert_rows(history.read(), versions.collect())
+
+
 def test_only_sound_loans_are_appended_and_only_once(spark, tmp_path):
     stored = frame(spark, [loan(number=n, amount=100 + n) for n in range(20)], LOANS)
     rows = [loan(number=50, amount=110), loan(number=1, amount=110), loan(number=51, amount=9000)]
