@@ -197,8 +197,8 @@ def test_merging_reads_no_loans_just_to_count_them(run, market_dir, configure):
     configure({BROADCAST_BYTES.name: BROADCAST_BYTES.default})
     loans, stages = run("upsert_loans")
     assert_matches_sql(loans, deliveries_sql.UPSERT_LOANS, market_dir)
-    # They are digested, stored and merged.
-    assert passes(stages) == 3
+    # They are stored, which also digests them, and merged.
+    assert passes(stages) == 2
 
 
 @pytest.mark.parametrize(("size", "broadcast"), [(0, True), (62, True), (63, False)])
