@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from loanloom.operators.duplicates import newest_per_key, unseen
 from loanloom.operators.joins import SparseLookup
 from loanloom.schema import BATCH_DATE, UPDATE_ID, VERSION, result_schema
 from loanloom.sources.journal import Journal
+from loanloom.sources.origins import Origin
 from loanloom.workspace import Scratch, scratch_table
 
 _FIRST_ROWS = "first_rows"
@@ -36,11 +38,15 @@ class VersionHistory:
         period = result_schema([UPDATE_ID], "valid_from date, valid_to date, revision int")
         self._stored = StructType([*schema, *period])
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first rows, unless an earlier run did."""
+    def create(self, rows: DataFrame, origin: Origin | None = None) -> None:
+        """Store the table's first rows, and record their ``origin``, unless an earlier run did."""
         if not self.journal.has(0):
             with self.journal.entry(0) as entry:
-                entry.write(_FIRST_ROWS, rows)
+                write = partial(entry.write, _FIRST_ROWS)
+                if origin:
+                    origin.store(rows, write)
+                else:
+                    write(rows)
 
     def update(self, updates: DataFrame) -> None:
         """Take in the updates that are not in yet. Those with a null key field are ignored."""

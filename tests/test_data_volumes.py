@@ -158,8 +158,8 @@ def test_history_opens_the_stored_loans_once(run, market_dir, configure):
     configure({BROADCAST_BYTES.name: BROADCAST_BYTES.default})
     versions, stages = run("loan_version_history")
     assert_matches_sql(versions, deliveries_sql.LOAN_VERSION_HISTORY, market_dir)
-    # They are digested, stored and given their end dates.
-    assert passes(stages) == 3
+    # They are stored, which also digests them, and given their end dates.
+    assert passes(stages) == 2
 
 
 def test_selected_states_come_back_whole_from_compressed_files(run, market_dir):
